@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.operators import goals
 from meterlake.plans import reporting
 from meterlake.queries.inputs import BASELINE_YEAR, REPORT_YEAR, Inputs, scratch_store
+from meterlake.sources.store import Store
 
 LED_DEADLINE = date(2017, 6, 30)
 
@@ -52,21 +53,25 @@ def at_risk_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_eui_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_eui_report(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store the monthly intensity report: each site's month, year to date and year before."""
     data = Inputs(spark, data_dir)
     report = goals.monthly_eui_report(data.meter_months(), data.buildings(), data.targets())
-    return reporting.publish_monthly_eui(scratch_store(spark, "monthly-eui"), report)
+    store = store or scratch_store(spark, "monthly-eui")
+    return reporting.publish_monthly_eui(store, report)
 
 
-def quarterly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_scorecard(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Store the quarterly scorecard: intensity, ticket flow and overdue work per site."""
     data = Inputs(spark, data_dir)
     years = range(BASELINE_YEAR, REPORT_YEAR + 1)
     scorecard = goals.quarterly_scorecard(
         data.meter_months(), data.buildings(), data.targets(), data.tickets(), years
     )
-    return reporting.publish_scorecard(scratch_store(spark, "scorecard"), scorecard)
+    store = store or scratch_store(spark, "scorecard")
+    return reporting.publish_scorecard(store, scorecard)
 
 
 def steam_trap_review(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from meterlake.queries.inputs import REPORT_YEAR, Inputs, scratch_store
 from meterlake.rules import Rules
 from meterlake.sources.meter_files import from_numbered_lines
 from meterlake.sources.scratch import scratch_location
+from meterlake.sources.store import Store
 
 REVISED_RULES = Rules(tariff_eur_per_kwh=0.25, peak_first_hour=7, peak_last_hour=22)
 
@@ -98,7 +99,7 @@ def data_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.unionByName(quality.building_completeness(data.readings()))
 
 
-def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_profile(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store the catalogue that profiles every column of the main published relations."""
     data = Inputs(spark, data_dir)
     hourly = data.household_hourly()
@@ -111,7 +112,8 @@ def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "metric_building_daily": layer["metric_building_daily"],
         "metric_site_monthly": layer["metric_site_monthly"],
     }
-    return reporting.publish_catalogue(scratch_store(spark, "catalogue"), relations)
+    store = store or scratch_store(spark, "catalogue")
+    return reporting.publish_catalogue(store, relations)
 
 
 def adhoc_layer_sql(

@@ -1,9 +1,10 @@
-WITH hourly AS {{household_metric_hourly}},
-daily AS {{household_metric_daily}},
-buildings AS {{dim_building}},
-building_hours AS {{metric_building_hourly}},
-building_days AS {{metric_building_daily}},
-site_months AS {{metric_site_monthly}},
+-- Each relation gets one extra row of nulls, so that an empty one still shows its columns.
+WITH hourly AS ({{household_metric_hourly}} UNION ALL BY NAME SELECT NULL AS household_id),
+daily AS ({{household_metric_daily}} UNION ALL BY NAME SELECT NULL AS household_id),
+buildings AS ({{dim_building}} UNION ALL BY NAME SELECT NULL AS site_id),
+building_hours AS ({{metric_building_hourly}} UNION ALL BY NAME SELECT NULL AS site_id),
+building_days AS ({{metric_building_daily}} UNION ALL BY NAME SELECT NULL AS site_id),
+site_months AS ({{metric_site_monthly}} UNION ALL BY NAME SELECT NULL AS site_id),
 cells AS (
     SELECT 'household_metric_hourly' AS table_name, *
     FROM (UNPIVOT (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM hourly) ON *)
@@ -29,8 +30,8 @@ cells AS (
     FROM cells
 )
 SELECT table_name, column_name, data_type,
-    count(*) AS row_count,
-    count(*) - count(text) AS null_count,
+    count(*) - 1 AS row_count,
+    row_count - count(text) AS null_count,
     if(data_type = 'double', NULL, count(DISTINCT text)) AS distinct_count,
     min(TRY_CAST(text AS DOUBLE)) FILTER (is_number) AS min_number,
     max(TRY_CAST(text AS DOUBLE)) FILTER (is_number) AS max_number,

@@ -6,43 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.models import anomalies, clustering, disaggregation, forecast, triage, usage_type
 from meterlake.queries.inputs import REPORT_YEAR, Inputs, scratch_store
+from meterlake.sources.store import Store
 
 # Household zones are learned from the readings before this day.
 ZONE_TRAINING_END = date(2008, 1, 1)
 
 
-def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_shape_clusters(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Six groups of buildings by the shape of their daily electricity profile."""
-    store = scratch_store(spark, "clusters")
+    store = store or scratch_store(spark, "clusters")
     return clustering.cluster_load_shapes(Inputs(spark, data_dir).readings(), store)
 
 
-def building_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_load_forecast(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Day-ahead forecasts of each building's hourly electricity, tested over the report year."""
-    store = scratch_store(spark, "forecast")
+    store = store or scratch_store(spark, "forecast")
     return forecast.backtest_forecasts(Inputs(spark, data_dir).readings(), store, REPORT_YEAR)
 
 
-def usage_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_type_inference(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Each building's usage as its electricity load suggests it, beside its listed usage."""
-    data, store = Inputs(spark, data_dir), scratch_store(spark, "usage")
+    store = store or scratch_store(spark, "usage")
+    data = Inputs(spark, data_dir)
     return usage_type.infer_usage(data.readings(), data.buildings(), store)
 
 
-def work_order_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_order_triage(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Ticket categories predicted from descriptions, learned from before the report year."""
-    tickets, store = Inputs(spark, data_dir).tickets(), scratch_store(spark, "triage")
+    store = store or scratch_store(spark, "triage")
+    tickets = Inputs(spark, data_dir).tickets()
     return triage.triage_tickets(tickets, store, train_before=date(REPORT_YEAR, 1, 1))
 
 
-def zone_disaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_disaggregation(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Hourly kitchen, laundry and climate use, estimated from the main meter alone."""
-    staged, store = Inputs(spark, data_dir).household_staged(), scratch_store(spark, "zones")
+    store = store or scratch_store(spark, "zones")
+    staged = Inputs(spark, data_dir).household_staged()
     return disaggregation.disaggregate_zones(staged, store, train_before=ZONE_TRAINING_END)
 
 
-def hourly_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_anomaly_scores(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Every reading scored against its meter's normal load for that hour, day and season."""
-    data, store = Inputs(spark, data_dir), scratch_store(spark, "anomalies")
+    store = store or scratch_store(spark, "anomalies")
+    data = Inputs(spark, data_dir)
     anomalies.learn_normal_loads(data.readings(), store)
     return anomalies.score_readings(data.readings(), data.buildings(), store)

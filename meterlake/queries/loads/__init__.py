@@ -1,38 +1,47 @@
-"""Incremental jobs, run from an empty store over the whole history of their input."""
+"""Incremental jobs. Each applies the part of its input that the store does not hold yet."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.plans import household_refresh, meter_table, ticket_table
 from meterlake.plans.loads import catch_up
 from meterlake.queries.inputs import AS_OF, Inputs, scratch_store
+from meterlake.sources.store import Store
 
 
-def meter_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_readings_upsert(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Merge the feed, in three loads, into a table of one current reading per meter and hour."""
-    store = scratch_store(spark, "meter-table")
+    store = store or scratch_store(spark, "meter-table")
     feed = Inputs(spark, data_dir).readings()
     catch_up(store, feed, "received_at", meter_table.upsert_readings, loads=3)
     return meter_table.stored_readings(store).drop("source")
 
 
-def meter_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_backfill_merge(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Fill the holes in the stored feed from file exports, and count where the two disagree."""
-    data, store = Inputs(spark, data_dir), scratch_store(spark, "meter-table")
-    meter_table.upsert_readings(store, data.readings(), "whole feed")
+    store = store or scratch_store(spark, "meter-table")
+    data = Inputs(spark, data_dir)
+    catch_up(store, data.readings(), "received_at", meter_table.upsert_readings)
     return meter_table.backfill_from_files(store, data.raw("meter_file_lines"))
 
 
-def household_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_daily_refresh(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Keep the stored daily household metrics current over three loads of readings."""
-    store = scratch_store(spark, "household-days")
+    store = store or scratch_store(spark, "household-days")
     raw = Inputs(spark, data_dir).raw("household_readings")
     catch_up(store, raw, "received_at", household_refresh.refresh_daily, loads=3)
     return household_refresh.stored_days(store)
 
 
-def work_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_orders_merge(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Merge later changes and new tickets, in two loads, into the stored tickets."""
-    data, store = Inputs(spark, data_dir), scratch_store(spark, "tickets")
+    store = store or scratch_store(spark, "tickets")
+    data = Inputs(spark, data_dir)
     ticket_table.seed_tickets(store, data.raw("work_orders"))
     updates = data.raw("work_order_updates")
     catch_up(store, updates, "update_id", ticket_table.apply_updates, loads=2)

@@ -4,65 +4,78 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.plans.household_refresh import stored_hours
 from meterlake.queries.inputs import AS_OF, scratch_store
+from meterlake.sources.store import Store
 from meterlake.sources.tables import read_table, stream_table
 from meterlake.streaming import household, meter_feed, meter_files, tickets
 
 FILES_PER_BATCH = 1000
 
 
-def stream_household_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_household_hourly(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Keep hourly household consumption, cost and power quality up to date."""
-    store = scratch_store(spark, "household-hours")
+    store = store or scratch_store(spark, "household-hours")
     raw = stream_table(spark, data_dir, "household_readings", FILES_PER_BATCH)
     household.start_hourly_metrics(raw, store).awaitTermination()
     return stored_hours(store)
 
 
-def stream_high_usage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_high_usage_alerts(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Raise one alert per household and day once the day passes 30 kWh."""
-    store = scratch_store(spark, "usage-alerts")
+    store = store or scratch_store(spark, "usage-alerts")
     raw = stream_table(spark, data_dir, "household_readings", FILES_PER_BATCH)
     household.start_high_usage_alerts(raw, store).awaitTermination()
     return household.stored_alerts(store)
 
 
-def stream_voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_voltage_excursions(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Track the episodes in which a household's voltage leaves the 220 to 240 V band."""
-    store = scratch_store(spark, "voltage")
+    store = store or scratch_store(spark, "voltage")
     raw = stream_table(spark, data_dir, "household_readings", FILES_PER_BATCH)
     household.start_voltage_excursions(raw, store).awaitTermination()
     return household.stored_excursions(store)
 
 
-def stream_meter_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_meter_file_ingest(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Stage wide meter files as they arrive, and keep a ledger of them."""
-    store = scratch_store(spark, "file-ingest")
+    store = store or scratch_store(spark, "file-ingest")
     # No limit on a batch, since one meter file's lines may span several Parquet files.
     lines = stream_table(spark, data_dir, "meter_file_lines")
     meter_files.start_line_ingest(lines, store).awaitTermination()
     return meter_files.stored_ledger(store)
 
 
-def stream_site_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_site_daily(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Keep daily consumption per site current, ignoring resent rows and counting late ones."""
-    store = scratch_store(spark, "site-days")
+    store = store or scratch_store(spark, "site-days")
     feed = stream_table(spark, data_dir, "meter_readings", FILES_PER_BATCH)
     buildings = read_table(spark, data_dir, "building_metadata")
     meter_feed.start_site_daily(feed, buildings, store).awaitTermination()
     return meter_feed.stored_site_days(store)
 
 
-def stream_silent_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_meters(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Keep each meter's latest reading, and flag those that are silent while their site reports."""
-    store = scratch_store(spark, "meter-status")
+    store = store or scratch_store(spark, "meter-status")
     feed = stream_table(spark, data_dir, "meter_readings", FILES_PER_BATCH)
     meter_feed.start_silent_meters(feed, store).awaitTermination()
     return meter_feed.stored_meter_status(store)
 
 
-def stream_urgent_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_urgent_backlog(
+    spark: SparkSession, data_dir: str, store: Store | None = None
+) -> DataFrame:
     """Keep each building's backlog of unresolved High or Critical tickets current."""
-    store = scratch_store(spark, "backlog")
+    store = store or scratch_store(spark, "backlog")
     updates = stream_table(spark, data_dir, "work_order_updates", FILES_PER_BATCH)
     exported = read_table(spark, data_dir, "work_orders")
     tickets.start_urgent_backlog(updates, exported, store, AS_OF).awaitTermination()

@@ -1,5 +1,6 @@
 """The few file operations the jobs need, on any file system that Spark itself can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches only this path, as Spark's readers take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob matches anything."""
     file_system, path = _resolve(spark, pattern)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.wide_files import file_ledger, stage_meter_files
+from meterlake.sources.filesystem import escape_glob
 from meterlake.sources.meter_files import (
     FILE_KEY,
     MeterFiles,
@@ -33,7 +34,7 @@ def start_folder_ingest(
     """
 
     def apply_batch(pending: Transaction, batch: DataFrame) -> None:
-        paths = [row.path for row in batch.collect()]
+        paths = [escape_glob(row.path) for row in batch.collect()]
         if paths:
             _ingest(pending, read_meter_files(store.spark, paths, names="*"))
 
