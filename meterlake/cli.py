@@ -48,8 +48,9 @@ def _build_buildings(args: Namespace) -> None:
 
 def _load_context(args: Namespace) -> None:
     """Load ticket and measure CSV files beside the buildings layer."""
-    spark = build_session()
-    context_layer.load_context_layer(spark, args.tickets, args.measures, args.store, args.as_of)
+    context_layer.load_context_layer(
+        build_session(), args.tickets, args.measures, args.store, args.as_of, args.targets
+    )
 
 
 def _change_rules(args: Namespace) -> None:
@@ -94,6 +95,12 @@ def _query(args: Namespace) -> None:
     _deliver(query(spark, args.data_dir, **options), args.name, args)
 
 
+def _unused(args: Namespace) -> None:
+    """List the folders in a store that no table uses any more."""
+    for folder in Store(build_session(), args.store).unused_folders():
+        print(folder)
+
+
 def _list(_: Namespace) -> None:
     """List the saved queries and jobs."""
     for name, query in saved_queries().items():
@@ -122,6 +129,7 @@ def _parser() -> ArgumentParser:
     buildings = command("build-buildings", _build_buildings, "input store")
     buildings.add_argument("--metadata", help="default: metadata.csv in the input folder")
     context = command("load-context", _load_context, "tickets measures store")
+    context.add_argument("--targets", help="a CSV file of site_id and target_eui")
     context.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     command("change-rules", _change_rules, "store", rules, output)
     command("reports", _reports, "store", output)
@@ -130,6 +138,7 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, "name data_dir", output)
     query.add_argument("--store", help="keep the job's tables here, and resume from them")
     query.add_argument("--grain", choices=GRAINS, default="month", help="of a new store")
+    command("unused", _unused, "store")
     command("list", _list, "")
     return parser
 

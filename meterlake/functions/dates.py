@@ -51,10 +51,14 @@ def weekday_type(day: Column | str) -> Column:
     return F.when(is_weekend(day), "Weekend").otherwise("Weekday")
 
 
+def season_number(day: Column | str) -> Column:
+    """0 for December to February, up to 3 for September to November."""
+    return (F.month(day) % 12 / 3).cast("int")
+
+
 def season(day: Column | str) -> Column:
-    """The meteorological season of the northern hemisphere; winter starts in December."""
-    quarter = (F.month(day) % 12 / 3).cast("int")
-    return F.get(F.lit(["Winter", "Spring", "Summer", "Autumn"]), quarter)
+    """The name of the meteorological season in the northern hemisphere."""
+    return F.get(F.lit(["Winter", "Spring", "Summer", "Autumn"]), season_number(day))
 
 
 def is_peak_hour(hour: Column, rules: Rules = DEFAULT_RULES) -> Column:

@@ -53,13 +53,13 @@ def parse_iso_timestamp(text: Column) -> Column:
 
 def parse_day_first_timestamp(date_text: Column, time_text: Column) -> Column:
     """A wall-clock time from ``d/M/yyyy`` and ``H:mm:ss``, padded or not."""
-    date, time = F.trim(date_text), F.trim(time_text)
-    readable = _has_shape(date, rf"\d\d?/\d\d?/{_YEAR}") & _has_shape(time, r"\d\d?:\d\d:\d\d")
-    day = F.substring_index(date, "/", 1)
-    month = F.substring_index(F.substring_index(date, "/", 2), "/", -1)
-    year = F.substring_index(date, "/", -1)
-    year_first = F.concat_ws(" ", F.concat_ws("-", year, month, day), time)
-    return F.when(readable, year_first.try_cast("timestamp_ntz"))
+    is_date = _has_shape(date_text, rf" *\d\d?/\d\d?/{_YEAR} *")
+    is_time = _has_shape(time_text, r" *\d\d?:\d\d:\d\d *")
+    day = F.ltrim(F.substring_index(date_text, "/", 1))
+    month = F.substring_index(F.substring_index(date_text, "/", 2), "/", -1)
+    year = F.rtrim(F.substring_index(date_text, "/", -1))
+    year_first = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), F.trim(time_text))
+    return F.when(is_date & is_time, year_first.try_cast("timestamp_ntz"))
 
 
 def parsed_once(value: Column) -> Column:

@@ -9,7 +9,10 @@ from meterlake.sources.store import Store
 
 NORMAL_LOADS = "normal_loads"
 
-_SLOT_KEY = [*METER_KEY, "hour", "is_weekend", "season"]
+# A meter has a slot for each season, kind of day and hour, numbered in that order.
+_HOURS = 24
+_SLOTS_PER_SEASON = 2 * _HOURS
+_SLOTS = 4 * _SLOTS_PER_SEASON
 
 # A slot with fewer readings borrows its normal load from the same hour in other slots.
 _MIN_READINGS = 5
@@ -23,49 +26,63 @@ _MIN_SPREAD_KWH = 0.001
 
 
 def _in_slots(readings: DataFrame) -> DataFrame:
-    return finite_readings(readings).withColumns(
-        {"hour": F.hour("ts"), "is_weekend": dates.is_weekend("ts"), "season": dates.season("ts")}
+    within_season = dates.is_weekend("ts").cast("int") * _HOURS + F.hour("ts")
+    slot = dates.season_number("ts") * _SLOTS_PER_SEASON + within_season
+    return finite_readings(readings).withColumn("slot", slot)
+
+
+def _slot_statistics(readings: DataFrame) -> DataFrame:
+    """Every slot of every meter, with zeros for the slots that have no readings."""
+    quartiles = F.percentile_approx("kwh", [0.25, 0.5, 0.75], 200)
+    statistics = F.struct(
+        F.count("*").alias("readings"),
+        quartiles[1].alias("median"),
+        ((quartiles[2] - quartiles[0]) / _QUARTILE_DEVIATIONS).alias("spread"),
+    )
+    return (
+        _in_slots(readings)
+        .groupBy("slot", *METER_KEY)
+        .agg(statistics.alias("statistics"))
+        .groupBy(*METER_KEY)
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "statistics"))).alias("observed"))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))))
+        .withColumn("statistics", F.try_element_at("observed", "slot"))
+        .select(*METER_KEY, "slot", "statistics.*")
+        .fillna(0)
     )
 
 
-def _pooled(value: str, *slot_columns: str, min_readings: int = 1) -> Column:
-    """The mean of a slot statistic over the meter's slots that agree in the given columns."""
-    alike = Window.partitionBy(*METER_KEY, *slot_columns)
+def _pooled(value: str, cycle: int = 1, min_readings: int = 1) -> Column:
+    """The mean of a statistic over the meter's slots that lie a multiple of ``cycle`` apart."""
+    alike = Window.partitionBy(*METER_KEY, F.col("slot") % cycle)
     readings = F.sum("readings").over(alike)
     weighted = F.sum(F.col(value) * F.col("readings")).over(alike)
     return F.when(readings >= min_readings, weighted / readings)
 
 
 def learn_normal_loads(readings: DataFrame, store: Store) -> None:
-    """Store every meter's ``expected_kwh`` and ``spread_kwh`` per hour, kind of day and season.
+    """Store every meter's ``expected_kwh`` and ``spread_kwh`` for each of its slots.
 
-    They come from the median and the quartiles, so the faults to be found barely move them. A
-    meter has at most 192 slots, and the quartiles are sketched before the shuffle.
+    They come from the median and the quartiles, so the faults to be found barely move them. The
+    quartiles are sketched before the shuffle.
     """
-    quartiles = F.percentile_approx("kwh", [0.25, 0.5, 0.75], 200)
-    slots = (
-        _in_slots(readings)
-        .groupBy(*_SLOT_KEY)
-        .agg(
-            F.count("*").alias("readings"),
-            quartiles[1].alias("median"),
-            ((quartiles[2] - quartiles[0]) / _QUARTILE_DEVIATIONS).alias("spread"),
-        )
-    )
     expected = F.coalesce(
         F.when(F.col("readings") >= _MIN_READINGS, F.col("median")),
-        _pooled("median", "hour", "is_weekend", min_readings=_MIN_READINGS),
-        _pooled("median", "hour", min_readings=_MIN_READINGS),
-        _pooled("median"),
+        _pooled("median", _SLOTS_PER_SEASON, _MIN_READINGS),
+        _pooled("median", _HOURS, _MIN_READINGS),
+        "usual_kwh",
     )
     trust = F.col("readings") / (F.col("readings") + _PRIOR_READINGS)
     spread = F.greatest(
-        trust * F.col("spread") + (1 - trust) * _pooled("spread"),
-        _MIN_RELATIVE_SPREAD * F.greatest("expected_kwh", _pooled("median")),
+        trust * F.col("spread") + (1 - trust) * F.col("usual_spread"),
+        _MIN_RELATIVE_SPREAD * F.greatest("expected_kwh", "usual_kwh"),
         F.lit(_MIN_SPREAD_KWH),
     )
-    normal = slots.withColumn("expected_kwh", expected).select(
-        *_SLOT_KEY, "readings", "expected_kwh", spread.alias("spread_kwh")
+    normal = (
+        _slot_statistics(readings)
+        .withColumns({"usual_kwh": _pooled("median"), "usual_spread": _pooled("spread")})
+        .withColumn("expected_kwh", expected)
+        .select(*METER_KEY, "slot", "readings", "expected_kwh", spread.alias("spread_kwh"))
     )
     with store.transaction() as pending:
         pending.replace(NORMAL_LOADS, normal)
@@ -77,18 +94,14 @@ def score_readings(
     """Score every finite reading against the stored normal loads.
 
     ``anomaly_score`` is the number of spreads between a reading and its expected load, in either
-    direction. It is null for a meter or slot that the model has never seen.
+    direction. A meter that the model has never seen gets neither a score nor attributes.
     """
+    attributes = ("site_id", "primaryspaceusage")
+    normal = with_attributes(store.read(NORMAL_LOADS), buildings, *attributes)
     score = F.abs(F.col("kwh") - F.col("expected_kwh")) / F.col("spread_kwh")
-    compared = _in_slots(readings).join(store.read(NORMAL_LOADS), _SLOT_KEY, "left")
-    return with_attributes(compared, buildings, "site_id", "primaryspaceusage").select(
-        *METER_KEY,
-        "site_id",
-        "primaryspaceusage",
-        "ts",
-        "kwh",
-        "expected_kwh",
-        "spread_kwh",
-        score.alias("anomaly_score"),
-        (score > threshold).alias("is_anomaly"),
+    return (
+        _in_slots(readings)
+        .join(normal, ["slot", *METER_KEY], "left")
+        .select(*METER_KEY, *attributes, "ts", "kwh", "expected_kwh", "spread_kwh")
+        .withColumns({"anomaly_score": score, "is_anomaly": score > threshold})
     )

@@ -1,4 +1,12 @@
-"""Day-ahead forecasts of each building's hourly electricity."""
+"""Day-ahead forecasts of each building's hourly electricity.
+
+An hour's forecast is the median of that hour on the last three days of the same kind, weekday or
+weekend. That follows a change of level within two days and ignores a single spike. With fewer
+values it is the latest of them, and with none it is the naive forecast: the mean of all earlier
+dates. A building's first date has no forecast.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,6 +14,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.dates import is_weekend
 from meterlake.models.evaluation import record_report
 from meterlake.operators.buildings import finite_readings, of_meter
+from meterlake.operators.day_rows import HOURS_PER_DAY, pack_days, unpack_days
 from meterlake.rules import ELECTRICITY
 from meterlake.sources.store import Store
 
@@ -13,57 +22,67 @@ FORECASTS = "load_forecasts"
 ERRORS = "forecast_errors"
 
 
-def day_ahead_forecasts(hours: DataFrame) -> DataFrame:
-    """Forecast each distinct ``building_id`` and ``ts`` from the ``actual_kwh`` of earlier dates.
+def _days_before(readings: DataFrame, end: date) -> DataFrame:
+    usable = finite_readings(of_meter(readings, ELECTRICITY)).where(F.to_date("ts") < end)
+    return pack_days(usable, ["building_id"], "avg(kwh)")
 
-    ``predicted_kwh`` is the median of the last three values at the same time on the same kind of
-    day, weekday or weekend. That follows a change of level within two days and ignores one spike.
-    With fewer values it is the last one, and with none it is ``naive_kwh``, the mean of all earlier
-    dates. A building's first date has no forecast. To forecast hours that are still to come, add
-    them with a null ``actual_kwh``.
-    """
-    dated = hours.withColumn("date", F.to_date("ts"))
-    earlier_days = (
+
+def _naive_forecasts(days: DataFrame) -> DataFrame:
+    metered = F.array_compact("hours")
+    earlier = (
         Window.partitionBy("building_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     )
-    naive_kwh = F.try_divide(F.sum("kwh").over(earlier_days), F.sum("hours").over(earlier_days))
-    naive = (
-        dated.groupBy("building_id", "date")
-        .agg(F.sum("actual_kwh").alias("kwh"), F.count("actual_kwh").alias("hours"))
-        .select("building_id", "date", naive_kwh.alias("naive_kwh"))
-        .where(F.isnotnull("naive_kwh"))
+    mean_so_far = F.try_divide(F.sum("kwh").over(earlier), F.sum("metered").over(earlier))
+    return (
+        days.groupBy("building_id", "date")
+        .agg(
+            F.sum(F.aggregate(metered, F.lit(0.0), lambda total, kwh: total + kwh)).alias("kwh"),
+            F.sum(F.size(metered)).alias("metered"),
+        )
+        .select("building_id", "date", mean_so_far.alias("naive_kwh"))
     )
 
+
+def _forecast_hours(days: DataFrame) -> DataFrame:
+    # Spark would infer this filter for one side of the join only, and then scan once for each.
+    days = days.withColumn("date", F.to_date("day_start")).where(F.isnotnull("date"))
     # A date occurs once in this window, so every preceding row is from an earlier date.
-    time_of_day = F.col("ts") - F.col("date").cast("timestamp_ntz")
-    same_slot = Window.partitionBy(time_of_day, is_weekend("date"), "building_id").orderBy("date")
-    last, second, third = (F.lag("actual_kwh", back).over(same_slot) for back in (1, 2, 3))
+    past_the_hour = F.col("day_start") - F.col("date").cast("timestamp_ntz")
+    alike = Window.partitionBy("building_id", is_weekend("date"), past_the_hour).orderBy("date")
+    recent = {f"back_{back}": F.lag("hours", back).over(alike) for back in (1, 2, 3)}
+    with_past = (
+        days.join(_naive_forecasts(days), ["building_id", "date"])
+        .withColumns(recent)
+        .where(F.isnotnull("naive_kwh"))
+    )
+
+    last, second, third = (F.get(name, "hour") for name in recent)
     median = F.greatest(F.least(last, second), F.least(F.greatest(last, second), third))
-    recent_kwh = F.when(third.isNotNull(), median).otherwise(last)
-    return (
-        dated.withColumn("recent_kwh", recent_kwh)
-        .join(naive, ["building_id", "date"])
-        .select(
-            "building_id",
-            "ts",
-            "actual_kwh",
-            F.coalesce("recent_kwh", "naive_kwh").alias("predicted_kwh"),
-            "naive_kwh",
-        )
+    has_all = (last + second + third).isNotNull()
+    predicted = F.coalesce(F.when(has_all, median), last, second, third, "naive_kwh")
+    return unpack_days(with_past, "actual_kwh").select(
+        "building_id", "ts", "actual_kwh", predicted.alias("predicted_kwh"), "naive_kwh"
     )
 
 
+def forecast_day(readings: DataFrame, day: date) -> DataFrame:
+    """The 24 hours of a coming day, for every building with readings before it."""
+    history = _days_before(readings, day)
+    upcoming = history.select(
+        "building_id",
+        F.lit(day).cast("timestamp_ntz").alias("day_start"),
+        F.array_repeat(F.lit(None).cast("double"), HOURS_PER_DAY).alias("hours"),
+    )
+    hours = _forecast_hours(history.unionByName(upcoming.distinct()))
+    return hours.where(F.to_date("ts") == day).select("building_id", "ts", "predicted_kwh")
+
+
 def backtest_forecasts(readings: DataFrame, store: Store, year: int) -> DataFrame:
     """Forecast every metered hour of a past year, and store the model's and the naive error."""
-    hours = (
-        finite_readings(of_meter(readings, ELECTRICITY))
-        .where(F.year("ts") <= year)
-        .groupBy("building_id", "ts")
-        .agg(F.avg("kwh").alias("actual_kwh"))
-    )
+    hours = _forecast_hours(_days_before(readings, date(year + 1, 1, 1)))
     actual = F.col("actual_kwh")
     with store.transaction() as pending:
-        pending.replace(FORECASTS, day_ahead_forecasts(hours).where(F.year("ts") == year))
+        pending.replace(FORECASTS, hours.where((F.year("ts") == year) & actual.isNotNull()))
         errors = pending.read(FORECASTS).agg(
             F.count("*").alias("hours"),
             F.avg(F.abs(F.col("predicted_kwh") - actual)).alias("model_mean_error_kwh"),

@@ -1,7 +1,7 @@
 """A building's usage, inferred from how its electricity load runs over the week.
 
 The classifier picks the usage whose mean shape is nearest, favouring common usages. One building
-can be taken out of a mean exactly, so every building is judged by a model that has not seen its own
+can be taken out of a mean exactly, so every building is scored by a model that has not seen its own
 label, and all those models come from one aggregation.
 """
 
@@ -30,35 +30,37 @@ _LABEL = "primaryspaceusage"
 _SLOTS = 16
 # The squared distance that lies between even like buildings, so that none wins by coincidence.
 _NOISE_FLOOR = 0.1
+# A usage that is sixteen times as common may be twice as far away, in squared distance.
+_COMMONNESS_EXPONENT = 0.25
 
 
 def _best_usage(usages: Column) -> Column:
     """The lowest ``cost`` and its ``usage``, with the row's own shape left out of its group."""
 
-    def judge(usage: Column) -> Column:
+    def candidate(usage: Column) -> Column:
         size = usage["buildings"]
         others = size - usage[_LABEL].eqNullSafe(F.col(_LABEL)).cast("int")
         # Leaving a member out moves the mean away from it by the factor size / others.
         stretch = F.try_divide(size, others)
         distance = squared_distance("shape", usage["mean_shape"]) * stretch * stretch
-        cost = settled(F.try_divide(distance + _NOISE_FLOOR, F.pow(others, 0.25)))
+        cost = settled(F.try_divide(distance + _NOISE_FLOOR, F.pow(others, _COMMONNESS_EXPONENT)))
         return F.when(others > 0, F.struct(cost.alias("cost"), usage[_LABEL].alias("usage")))
 
-    return F.array_min(F.transform(usages, judge))
+    return F.array_min(F.transform(usages, candidate))
 
 
 def _predict(shapes: DataFrame, usages: DataFrame, passes: int) -> DataFrame:
-    judged = shapes.withColumn("best", F.lit(None).cast("struct<cost: double, usage: string>"))
+    scored = shapes.withColumn("best", F.lit(None).cast("struct<cost: double, usage: string>"))
     for number in range(passes):
         if number:
-            judged = materialize(judged, "usage-pass")
+            scored = materialize(scored, "usage-pass")
         share = usages.where(F.pmod(F.xxhash64(_LABEL), passes) == number)
-        judged = (
-            judged.withColumn("usages", share.agg(F.collect_list(F.struct("*"))).scalar())
+        scored = (
+            scored.withColumn("usages", share.agg(F.collect_list(F.struct("*"))).scalar())
             .withColumn("best", F.least("best", _best_usage(F.col("usages"))))
             .drop("usages")
         )
-    return judged.select("building_id", _LABEL, F.col("best.usage").alias("predicted_usage"))
+    return scored.select("building_id", _LABEL, F.col("best.usage").alias("predicted_usage"))
 
 
 def infer_usage(readings: DataFrame, buildings: DataFrame, store: Store) -> DataFrame:

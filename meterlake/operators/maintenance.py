@@ -31,9 +31,11 @@ def usage_during(
     months that it overlaps. That turns the range join into an equi-join with one partner per key.
     """
     metered = Observation()
+    each_day = (F.expr(f"sum(total_kwh) FILTER (WHERE day = {day})") for day in range(1, 32))
     blocks = materialize(
-        days.groupBy("building_id", F.trunc("date", "month").alias("block_month"))
-        .agg(F.collect_list(F.struct("date", "total_kwh")).alias("block"))
+        days.withColumn("day", F.dayofmonth("date"))
+        .groupBy("building_id", F.trunc("date", "month").alias("block_month"))
+        .agg(F.array(*each_day).alias("block"))
         .observe(metered, F.min("block_month").alias("first"), F.max("block_month").alias("last")),
         "month-blocks",
     )
@@ -47,18 +49,23 @@ def usage_during(
         months = F.sequence(low, high, F.expr("INTERVAL 1 MONTH"))
         return F.when(overlaps, months).otherwise(F.array())
 
-    def usage_between(name: str, start: Column, end: Column) -> list[Column]:
-        inside = F.filter("block", lambda day: day["date"].between(start, end))
-        kwh = F.sum(F.aggregate(inside, F.lit(0.0), lambda total, day: total + day["total_kwh"]))
-        count = F.zeroifnull(F.sum(F.array_size(inside)))
+    def amounts_between(start: Column, end: Column) -> Column:
+        first = F.greatest(F.datediff(start, "block_month"), F.lit(0))
+        length = F.greatest(F.datediff(end, "block_month") - first + 1, F.lit(0))
+        return F.when(start <= end, F.array_compact(F.slice("block", first + 1, length)))
+
+    def usage_in(name: str) -> list[Column]:
+        kwh = F.sum(F.aggregate(name, F.lit(0.0), lambda total, amount: total + amount))
+        count = F.zeroifnull(F.sum(F.array_size(name)))
         return [F.when(count > 0, kwh).alias(f"kwh_{name}"), count.alias(f"days_{name}")]
 
     wanted = F.array_distinct(F.concat(*(months_between(*span) for span in spans.values())))
     return (
         rows.select("*", F.explode_outer(wanted).alias("block_month"))
         .join(blocks, ["building_id", "block_month"], "left")
+        .withColumns({name: amounts_between(*span) for name, span in spans.items()})
         .groupBy(*rows.columns)
-        .agg(*(column for name, span in spans.items() for column in usage_between(name, *span)))
+        .agg(*(column for name in spans for column in usage_in(name)))
     )
 
 

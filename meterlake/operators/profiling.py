@@ -38,11 +38,10 @@ def profile_table(table: DataFrame, families: Sequence[Sequence[str]] = ()) -> D
     for name in keys:
         key_sets.setdefault(family_of.get(name, name), []).append(name)
 
-    # The empty grouping set is the whole table; it alone counts rows and fractional values.
-    grouped = table.groupingSets([[], *key_sets.values()], *keys) if keys else table.groupBy()
-    is_whole_table = F.grouping_id() == 2 ** len(keys) - 1 if keys else F.lit(True)
+    # Every grouping set covers the whole table, so only the first counts rows and fractions.
+    grouped = table.groupingSets(list(key_sets.values()), *keys) if keys else table.groupBy()
     groups = grouped.agg(
-        is_whole_table.alias("_whole"),
+        (F.grouping(keys[0]) == 0 if keys else F.lit(True)).alias("_first_set"),
         F.count("*").alias("_rows"),
         *(
             F.struct(
@@ -51,11 +50,11 @@ def profile_table(table: DataFrame, families: Sequence[Sequence[str]] = ()) -> D
             for name in measures
         ),
     )
-    whole = F.col("_whole")
+    is_counted = F.col("_first_set")
     columns = (
         groups.select(
-            F.inline(F.array(*(_summary(field, whole) for field in table.schema))),
-            F.when(whole, F.col("_rows")).alias("rows"),
+            F.inline(F.array(*(_summary(field, is_counted) for field in table.schema))),
+            F.when(is_counted, F.col("_rows")).alias("rows"),
         )
         .groupBy("column_name")
         .agg(

@@ -10,17 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import is_finite
-from meterlake.operators.buildings import (
-    FLAGGED_METERS,
-    METER_KEY,
-    READING_KEY,
-    has_valid_kwh,
-    meter_days,
-)
+from meterlake.operators.buildings import FLAGGED_METERS, METER_KEY, has_valid_kwh, meter_days
+from meterlake.operators.day_rows import HOURS_PER_DAY, pack_days
 from meterlake.rules import DEFAULT_RULES, ELECTRICITY, Rules
 
 MINUTES_PER_DAY = 1440
-HOURS_PER_DAY = 24
 RELATIVE_TOLERANCE = 1e-9
 
 
@@ -112,52 +106,54 @@ def household_checks(
     return reduce(DataFrame.unionByName, reports)
 
 
+def _meter_tallies(readings: DataFrame) -> DataFrame:
+    """Per meter, the counts behind the checks on single rows, on times and on days."""
+    row_counts = [F.count("*").alias("rows"), F.count_if(~is_finite("kwh")).alias("non_finite")]
+    packed = pack_days(readings.where(has_valid_kwh()), METER_KEY, "count(*)", also=row_counts)
+    days = packed.groupBy(F.to_date("day_start").alias("date"), *METER_KEY).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("non_finite").alias("non_finite"),
+        F.sum(F.size(F.filter("hours", lambda copies: copies > 0))).alias("times"),
+        F.sum(F.size(F.filter("hours", lambda copies: copies > 1))).alias("repeated_times"),
+    )
+    is_dated = F.isnotnull("date")
+    return days.groupBy(*METER_KEY).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("non_finite").alias("non_finite"),
+        F.sum(F.when(~is_dated, F.col("rows"))).alias("undated"),
+        F.sum(F.when(is_dated, F.col("times"))).alias("times"),
+        F.sum(F.when(is_dated, F.col("repeated_times"))).alias("repeated_times"),
+        F.count("date").alias("days"),
+        F.count_if(is_dated & (F.col("rows") > HOURS_PER_DAY)).alias("long_days"),
+    )
+
+
 def building_checks(readings: DataFrame, buildings: DataFrame) -> DataFrame:
     """Check staged meter readings against their key, the clock and the building dimension.
 
-    The readings are scanned once. Each grain, from time up to building, counts what can be checked
-    there and hands the counts of the finer grains on.
+    The readings are scanned once, and their counts are handed up from meters to buildings.
     """
-    checks: list[str] = []
-
-    def examine(rows: DataFrame, by: list, **new: tuple[Column, Column]) -> DataFrame:
-        """Group by ``by``, counting for each new check where it applies and where it fails."""
-        carried = [f"{name}_{count}" for name in checks for count in ("checked", "failed")]
-        counts = [F.sum(name).alias(name) for name in carried]
-        for name, (applies, fails) in new.items():
-            counts.append(F.count_if(applies).alias(f"{name}_checked"))
-            counts.append(F.count_if(applies & fails).alias(f"{name}_failed"))
-        checks.extend(new)
-        return rows.groupBy(*by).agg(*counts)
-
-    always, rows_seen = F.lit(True), F.col("ts_present_checked")
+    meters = _meter_tallies(readings)
     is_listed, meter_type = F.isnotnull("listed"), F.col("meter_type")
+    needs_flag = is_listed & meter_type.isin(*FLAGGED_METERS)
     flags = (F.when(meter_type == name, F.col(f"has_{name}")) for name in FLAGGED_METERS)
-    is_flagged = F.coalesce(*flags, F.lit(False))
-
-    times = examine(
-        readings.where(has_valid_kwh()),
-        READING_KEY,
-        ts_present=(always, F.isnull("ts")),
-        finite_kwh=(always, ~is_finite("kwh")),
-    )
-    days = examine(
-        times,
-        [F.to_date("ts").alias("date"), *METER_KEY],
-        unique_reading=(F.isnotnull("ts"), rows_seen > 1),
-    )
-    meters = examine(days, METER_KEY, day_length=(F.isnotnull("date"), rows_seen > HOURS_PER_DAY))
-    metered_buildings = examine(
-        meters.join(buildings.withColumn("listed", always), "building_id", "left"),
-        ["building_id", "listed", "sqft"],
-        meter_flagged=(is_listed & meter_type.isin(*FLAGGED_METERS), ~is_flagged),
-    )
-    totals = examine(
-        metered_buildings,
-        [],
-        building_listed=(always, ~is_listed),
-        area_positive=(is_listed, F.zeroifnull("sqft") <= 0),
-    )
-    return _report(
-        totals, {name: (F.sum(f"{name}_checked"), F.sum(f"{name}_failed")) for name in checks}
+    per_building = (
+        meters.join(buildings.withColumn("listed", F.lit(True)), "building_id", "left")
+        .groupBy("building_id", "listed", "sqft")
+        .agg(
+            *(F.sum(name).alias(name) for name in meters.columns if name not in METER_KEY),
+            F.count_if(needs_flag).alias("flags_due"),
+            F.count_if(needs_flag & ~F.coalesce(*flags, F.lit(False))).alias("flags_missing"),
+        )
     )
+    lacks_area = is_listed & (F.zeroifnull("sqft") <= 0)
+    checks = {
+        "ts_present": (F.sum("rows"), F.sum("undated")),
+        "finite_kwh": (F.sum("rows"), F.sum("non_finite")),
+        "unique_reading": (F.sum("times"), F.sum("repeated_times")),
+        "day_length": (F.sum("days"), F.sum("long_days")),
+        "building_listed": (F.count("*"), F.count_if(~is_listed)),
+        "area_positive": (F.count_if(is_listed), F.count_if(lacks_area)),
+        "meter_flagged": (F.sum("flags_due"), F.sum("flags_missing")),
+    }
+    return _report(per_building, checks)

@@ -1,4 +1,4 @@
-"""The context layer: maintenance tickets and efficiency measures, stored beside the buildings."""
+"""The context layer: maintenance tickets, efficiency measures and site targets."""
 
 import logging
 from datetime import date
@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.parsing import parse_decimal
 from meterlake.operators.measures import MEASURE_FIELDS, measure_catalogue
 from meterlake.operators.work_orders import TICKET_FIELDS, ticket_table
 from meterlake.plans.layer import Layer, layer_properties
@@ -18,11 +19,12 @@ logger = logging.getLogger(__name__)
 NAME = "context"
 _TICKETS = "work_orders"
 _MEASURES = "measures"
+_TARGETS = "site_targets"
 
 
 def define_context_layer(tickets: DataFrame, measures: DataFrame, targets: DataFrame) -> Layer:
     """The layer as views over typed tickets, the measure catalogue and the site targets."""
-    return Layer(NAME, {_TICKETS: tickets, _MEASURES: measures, "site_targets": targets})
+    return Layer(NAME, {_TICKETS: tickets, _MEASURES: measures, _TARGETS: targets})
 
 
 def open_context_layer(spark: SparkSession, location: str) -> Layer:
@@ -40,11 +42,16 @@ def export_tickets(raw_tickets: DataFrame, export_dir: str) -> str:
 
 
 def load_context_layer(
-    spark: SparkSession, tickets_path: str, measures_path: str, location: str, as_of: date
+    spark: SparkSession,
+    tickets_path: str,
+    measures_path: str,
+    location: str,
+    as_of: date,
+    targets_path: str | None = None,
 ) -> Layer | None:
-    """Load ticket and measure CSV files into the buildings layer's store and publish them.
+    """Load CSV files of tickets, measures and site targets beside the buildings, and publish them.
 
-    Tickets without a closing date count as open until ``as_of``. The measures are optional. If
+    Tickets without a closing date count as open until ``as_of``. Only the tickets are required. If
     the store does not exist yet, this only warns and returns None.
     """
     store = Store(spark, location)
@@ -56,6 +63,9 @@ def load_context_layer(
         tables[_MEASURES] = measure_catalogue(read_table_csv(spark, measures_path, MEASURE_FIELDS))
     else:
         logger.warning("Skipping the measures: %s not found", measures_path)
+    if targets_path:
+        targets = read_table_csv(spark, targets_path, ["site_id", "target_eui"])
+        tables[_TARGETS] = targets.withColumn("target_eui", parse_decimal(targets["target_eui"]))
     with store.transaction() as pending:
         row_counts = {table: pending.replace(table, rows) for table, rows in tables.items()}
         pending.properties.setdefault(NAME, {"row_counts": {}})["row_counts"].update(row_counts)

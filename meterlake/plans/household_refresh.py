@@ -7,7 +7,7 @@ those, so the minute rows of earlier loads are never needed again.
 from dataclasses import asdict
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterlake.operators import household
@@ -15,7 +15,7 @@ from meterlake.operators.household import DAY_KEY
 from meterlake.plans.loads import Counts, apply_once
 from meterlake.rules import DEFAULT_RULES, Rules
 from meterlake.sources.scratch import materialize
-from meterlake.sources.store import PERIOD, Store, Transaction, periods_of
+from meterlake.sources.store import PERIOD, Store, Transaction
 
 HOURS = "metric_hourly"
 DAYS = "metric_daily"
@@ -24,7 +24,7 @@ _RUNNING_COLUMNS = ["voltage_sum", "voltage_count", "power_sum", "last_received_
 
 
 class Revision(NamedTuple):
-    """What some readings changed: the touched ``days``, all their ``hours``, and the periods."""
+    """The ``days`` that some readings touched, all their ``hours``, and the periods replaced."""
 
     days: DataFrame
     hours: DataFrame
@@ -39,21 +39,20 @@ def merge_hours(pending: Transaction, raw: DataFrame, rules: Rules) -> Revision:
     """Add raw readings to the stored hours, rewriting only the periods that they fall in."""
     if pending.properties.setdefault("rules", asdict(rules)) != asdict(rules):
         raise ValueError(f"The metrics in {pending.location} are kept under different rules")
-    period = pending.period("date_day")
     staged = household.stage_readings(raw, keep=["received_at"])
     added = household.hourly_sums(staged, also=_last_received("received_at"))
-    added = materialize(added.withColumn(PERIOD, period), "added-hours")
-    periods = periods_of(added)
+    added = materialize(added, "added-hours")
+    periods = pending.touched_periods(HOURS, added, "date_day")
 
     sums = added
     if HOURS in pending:
         both = added.unionByName(pending.read(HOURS, periods).select(*added.columns))
         sums = household.combine_hourly_sums(both, also=_last_received("last_received_at"))
     hours = household.hourly_metrics(sums, rules, keep=_RUNNING_COLUMNS)
-    pending.replace_periods(HOURS, hours.withColumn(PERIOD, period), periods)
+    pending.replace_periods(HOURS, hours.withColumn(PERIOD, pending.period("date_day")), periods)
 
     days = added.select(*DAY_KEY).distinct()
-    return Revision(days, pending.read(HOURS, periods).join(days, DAY_KEY, "left_semi"), periods)
+    return Revision(days, pending.last_written(HOURS).join(days, DAY_KEY, "left_semi"), periods)
 
 
 def replace_days(pending: Transaction, table: str, rows: DataFrame, revision: Revision) -> None:
@@ -65,13 +64,14 @@ def replace_days(pending: Transaction, table: str, rows: DataFrame, revision: Re
 def refresh_daily(
     store: Store, raw: DataFrame, load_id: str, rules: Rules = DEFAULT_RULES
 ) -> Counts:
-    """Apply one load of raw readings, recomputing only the household days that it touches."""
+    """Apply one load of raw readings: recompute and count the household days that it touches."""
 
     def merge(pending: Transaction) -> Counts:
         revision = merge_hours(pending, raw, rules)
         days = household.daily_metrics(revision.hours, rules, _last_received("last_received_at"))
-        replace_days(pending, DAYS, days, revision)
-        return {"periods_rewritten": len(revision.periods)}
+        counts = Observation()
+        replace_days(pending, DAYS, days.observe(counts, F.count("*").alias("days")), revision)
+        return dict(counts.get)
 
     return apply_once(store, load_id, merge)
 

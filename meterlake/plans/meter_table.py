@@ -1,19 +1,16 @@
 """A stored table of one current reading per building, meter type and hour."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meterlake.operators.buildings import (
-    METER_KEY,
-    READING_KEY,
-    finite_readings,
-    valid_readings,
-)
+from meterlake.operators.buildings import METER_KEY, READING_KEY, finite_readings, valid_readings
 from meterlake.operators.wide_files import stage_meter_files
 from meterlake.plans.loads import Counts, apply_once
 from meterlake.sources.meter_files import from_numbered_lines
 from meterlake.sources.scratch import materialize
-from meterlake.sources.store import PERIOD, Store, Transaction, periods_of
+from meterlake.sources.store import PERIOD, Store, Transaction
 
 READINGS = "current_readings"
 REJECTED = "rejected_meter_readings"
@@ -22,6 +19,8 @@ CONFLICTS = "backfill_conflicts"
 # Two values for one hour that are further apart than this disagree.
 CONFLICT_KWH = 1e-6
 
+MAX_BROADCAST_READINGS = 500_000
+
 
 def stored_readings(store: Store) -> DataFrame:
     """The current readings. ``source`` is ``feed`` or ``file``; only the feed has arrival times."""
@@ -39,8 +38,7 @@ def _rejected(feed: DataFrame) -> DataFrame:
 
 def _merge_feed(pending: Transaction, accepted: DataFrame) -> Counts:
     """Let offered and stored versions compete in one aggregation, within the touched periods."""
-    period = pending.period("ts").alias(PERIOD)
-    periods = periods_of(accepted.select(period))
+    periods = pending.touched_periods(READINGS, accepted, "ts")
     version = F.struct("received_at", "kwh")
     existing = pending.read(READINGS, periods) if READINGS in pending else accepted.limit(0)
     versions = accepted.select(*READING_KEY, version.alias("offered")).unionByName(
@@ -62,7 +60,7 @@ def _merge_feed(pending: Transaction, accepted: DataFrame) -> Counts:
             winner["kwh"].alias("kwh"),
             winner["received_at"].alias("received_at"),
             F.when(winner["received_at"].isNull(), "file").otherwise("feed").alias("source"),
-            period,
+            pending.period("ts").alias(PERIOD),
         )
     )
     pending.replace_periods(READINGS, merged, periods)
@@ -83,6 +81,25 @@ def upsert_readings(store: Store, feed: DataFrame, load_id: str) -> Counts:
     return apply_once(store, load_id, merge)
 
 
+def _file_readings(file_lines: DataFrame) -> DataFrame:
+    staged = stage_meter_files(from_numbered_lines(file_lines), keep=["export_id", "line_no"])
+    latest = F.max(F.struct("export_id", "line_no", "kwh"))
+    return finite_readings(staged).groupBy(*READING_KEY).agg(latest["kwh"].alias("kwh"))
+
+
+def _count_per_meter(**kinds: DataFrame) -> DataFrame:
+    """Each kind's number of rows under its name, and the sum of ``kwh`` in those that have one."""
+    tagged = (rows.withColumn("kind", F.lit(name)) for name, rows in kinds.items())
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+        .groupBy(*METER_KEY)
+        .agg(
+            *(F.count_if(F.col("kind") == name).alias(name) for name in kinds),
+            F.sum("kwh").alias("total_kwh"),
+        )
+    )
+
+
 def backfill_from_files(store: Store, file_lines: DataFrame) -> DataFrame:
     """Fill the table's holes from the numbered lines of wide exports, and report per meter.
 
@@ -90,41 +107,31 @@ def backfill_from_files(store: Store, file_lines: DataFrame) -> DataFrame:
     never change, so the new ones are appended and no file is rewritten. Hours on which both sides
     disagree go to the conflicts table with both values.
     """
-    staged = stage_meter_files(from_numbered_lines(file_lines), keep=["export_id", "line_no"])
-    offered = (
-        finite_readings(staged)
-        .groupBy(*READING_KEY)
-        .agg(F.max(F.struct("export_id", "line_no", "kwh"))["kwh"].alias("file_kwh"))
+    offered = _file_readings(file_lines).withColumn(PERIOD, store.period("ts"))
+    offered = materialize(offered, "file-readings")
+    before = store.read(READINGS)
+    # A small export is broadcast, so that the table need not be shuffled. Its rows are counted
+    # because readings compress too well for their file size to say what they take in memory.
+    strategy = "broadcast" if offered.count() <= MAX_BROADCAST_READINGS else "merge"
+    file_values = offered.select(*READING_KEY, F.col("kwh").alias("file_kwh"))
+    matched = materialize(
+        store.read(READINGS, store.touched_periods(READINGS, offered, "ts"))
+        .select(*READING_KEY, F.col("kwh").alias("stored_kwh"))
+        .join(file_values.hint(strategy), READING_KEY),
+        "matched-readings",
     )
-    before = store.read(READINGS).select(*READING_KEY, F.col("kwh").alias("stored_kwh"))
-    compared = materialize(offered.join(before, READING_KEY, "left"), "backfill")
-    is_new = F.isnull("stored_kwh")
     # Rounding keeps a difference of exactly the tolerance from counting as more.
-    is_conflict = F.round(F.abs(F.col("file_kwh") - F.col("stored_kwh")), 10) > CONFLICT_KWH
-
+    difference = F.round(F.abs(F.col("file_kwh") - F.col("stored_kwh")), 10)
+    conflicts = matched.where(difference > CONFLICT_KWH)
+    inserted = offered.join(matched.hint(strategy), READING_KEY, "left_anti").withColumns(
+        {"received_at": F.lit(None).cast("timestamp_ntz"), "source": F.lit("file")}
+    )
     with store.transaction() as pending:
-        inserted = compared.where(is_new).select(
-            *METER_KEY,
-            "ts",
-            F.col("file_kwh").alias("kwh"),
-            F.lit(None).cast("timestamp_ntz").alias("received_at"),
-            F.lit("file").alias("source"),
-            pending.period("ts").alias(PERIOD),
-        )
         pending.append(READINGS, inserted.hint("rebalance", PERIOD), partition_by=PERIOD)
-        pending.replace(CONFLICTS, compared.where(is_conflict))
-
-    from_file = F.isnotnull("file_kwh")
-    return (
-        before.unionByName(compared, allowMissingColumns=True)
-        .groupBy(*METER_KEY)
-        .agg(
-            F.count_if(~from_file).alias("feed_rows"),
-            F.count_if(is_new).alias("inserted_rows"),
-            F.count_if(from_file & ~is_new).alias("matched_rows"),
-            F.count_if(is_conflict).alias("conflicting_rows"),
-            F.sum(F.when(is_new, F.col("file_kwh")).when(~from_file, F.col("stored_kwh"))).alias(
-                "total_kwh"
-            ),
-        )
+        pending.replace(CONFLICTS, conflicts)
+    return _count_per_meter(
+        feed_rows=before,
+        inserted_rows=store.last_written(READINGS),
+        matched_rows=matched,
+        conflicting_rows=store.read(CONFLICTS),
     )

@@ -18,6 +18,12 @@ def annual_eui(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals.annual_eui(data.meter_months(), data.buildings())
 
 
+def usage_annual_eui(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly electricity intensity of each kind of building, as a benchmark for its peers."""
+    data = Inputs(spark, data_dir)
+    return goals.group_eui(data.meter_months(), data.buildings(), ["primaryspaceusage"])
+
+
 def site_target_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's electricity intensity in the report year against its target."""
     data = Inputs(spark, data_dir)

@@ -13,13 +13,13 @@ from meterlake.plans.context_layer import define_context_layer
 from meterlake.queries.inputs import REPORT_YEAR, Inputs, scratch_store
 from meterlake.rules import Rules
 from meterlake.sources.meter_files import from_numbered_lines
-from meterlake.sources.scratch import scratch_location
+from meterlake.sources.scratch import materialize, scratch_location
 from meterlake.sources.store import Store
 
 REVISED_RULES = Rules(tariff_eur_per_kwh=0.25, peak_first_hour=7, peak_last_hour=22)
 
 # An analyst's question across all three layers: how does each site stand against its target, how
-# many homes would its electricity supply, and how much help does the catalogue hold for its backlog?
+# many homes would its electricity supply, and how many measures apply to its backlog?
 SITE_OVERVIEW_SQL = """
 WITH site_use AS (
     SELECT b.site_id,
@@ -102,7 +102,7 @@ def data_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_profile(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store the catalogue that profiles every column of the main published relations."""
     data = Inputs(spark, data_dir)
-    hourly = data.household_hourly()
+    hourly = materialize(data.household_hourly(), "household-hours")
     layer = define_buildings_layer(data.readings(), building_dimension(data.buildings()))
     relations = {
         "household_metric_hourly": hourly,

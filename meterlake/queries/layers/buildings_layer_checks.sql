@@ -2,7 +2,9 @@ WITH readings AS (
     SELECT 'files' AS source, * FROM {{meter_file_staging}}
     UNION ALL SELECT 'feed', ts, building_id, meter_type, kwh FROM meter_readings WHERE kwh >= 0
 ), listed AS (
-    SELECT DISTINCT source, meter_type, b.* FROM readings JOIN {{dim_building}} b USING (building_id)
+    SELECT DISTINCT source, meter_type, b.*
+    FROM readings
+    JOIN {{dim_building}} b USING (building_id)
 ), examined AS (
     SELECT source, 'ts_present' AS check_name, ts IS NULL AS failed FROM readings
     UNION ALL SELECT source, 'finite_kwh', NOT isfinite(kwh) FROM readings

@@ -3,8 +3,8 @@ WITH outside AS (
     FROM {{household_staging}}
     WHERE voltage_v NOT BETWEEN 220 AND 240
 ), marked AS (
-    SELECT *, reading_ts - lag(reading_ts) OVER (PARTITION BY household_id, side ORDER BY reading_ts)
-        AS gap
+    SELECT *, reading_ts - lag(reading_ts)
+        OVER (PARTITION BY household_id, side ORDER BY reading_ts) AS gap
     FROM outside
 ), numbered AS (
     SELECT *, count(*) FILTER (gap > INTERVAL 5 MINUTE)

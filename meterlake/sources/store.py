@@ -26,6 +26,8 @@ PERIOD = "period"
 GRAINS = ("month", "day")
 
 _UNPARTITIONED = ""
+# The letter keeps Spark from taking a write's id for a number.
+_WRITE_PREFIX = "write=w"
 
 
 class Snapshot:
@@ -63,6 +65,15 @@ class Snapshot:
         """A table, or only the given partitions of it. Later commits do not affect the result."""
         return self._read_folders(table, self.folders(table, partitions))
 
+    def touched_periods(self, table: str, rows: DataFrame, day: str) -> list[int]:
+        """The periods of a table that merging these rows would affect, by their ``day`` column.
+
+        The calendar bounds their number. A table that does not exist yet has none.
+        """
+        if table not in self:
+            return []
+        return sorted(period for (period,) in rows.select(self.period(day)).distinct().collect())
+
     def last_written(self, table: str) -> DataFrame:
         """Only the rows of the latest write to a table."""
         write = self._state["tables"][table]["last_write"]
@@ -73,7 +84,7 @@ class Snapshot:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{table}")
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*map(filesystem.escape_glob, folders)).select(*schema.names)
 
 
 class Transaction(Snapshot):
@@ -84,7 +95,7 @@ class Transaction(Snapshot):
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> int:
         """Add rows to a table, creating it if need be."""
-        write = f"write=w{uuid4().hex}"
+        write = _WRITE_PREFIX + uuid4().hex
         target = f"{self.location}/{table}/{write}"
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
@@ -154,7 +165,15 @@ class Store(Snapshot):
         filesystem.publish_text(self.spark, self._commit_file(version), json.dumps(state))
         self._state, self.version = state, version
 
+    def unused_folders(self) -> list[str]:
+        """The writes that no table uses any more, or that were never committed.
 
-def periods_of(rows: DataFrame) -> list[int]:
-    """The distinct periods among some rows; the calendar bounds their number."""
-    return sorted(row[PERIOD] for row in rows.select(PERIOD).distinct().collect())
+        A retention job may remove them once no earlier reader and no writer is running.
+        """
+        unused = []
+        for table in self._state["tables"]:
+            root = f"{self.location}/{table}/"
+            used = {folder.removeprefix(root).split("/")[0] for folder in self.folders(table)}
+            names = filesystem.list_names(self.spark, root)
+            unused += [root + n for n in names if n.startswith(_WRITE_PREFIX) and n not in used]
+        return sorted(unused)

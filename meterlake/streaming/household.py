@@ -10,7 +10,7 @@ from meterlake.operators.voltage import MAX_GAP, SIDE_KEY, excursion_fragments,
 from meterlake.plans.household_refresh import merge_hours, replace_days
 from meterlake.rules import DEFAULT_RULES, HIGH_USAGE_KWH, VOLTAGE_BAND, Rules
 from meterlake.sources.scratch import materialize
-from meterlake.sources.store import PERIOD, Store, Transaction, periods_of
+from meterlake.sources.store import PERIOD, Store, Transaction
 from meterlake.streaming.sink import start_stream
 
 REJECTED = "rejected_readings"
@@ -80,16 +80,15 @@ def start_voltage_excursions(
     """
 
     def apply_batch(pending: Transaction, batch: DataFrame) -> None:
-        period = pending.period("end_ts")
         pieces = materialize(excursion_fragments(batch, band), "voltage-fragments")
         if EPISODES in pending:
             reached = materialize(_episodes_within_reach(pending, pieces), "voltage-episodes")
             pieces = pieces.unionByName(reached)
         pending.upsert(
             EPISODES,
-            merge_episodes(pieces).withColumn(PERIOD, period),
+            merge_episodes(pieces).withColumn(PERIOD, pending.period("end_ts")),
             outdated=pieces.select(*SIDE_KEY, "start_ts"),
-            periods=periods_of(pieces.withColumn(PERIOD, period)),
+            periods=pending.touched_periods(EPISODES, pieces, "end_ts"),
         )
 
     voltages = stage_readings(raw).select("household_id", "reading_ts", "voltage_v")

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.dates import whole_hours_between
 from meterlake.operators.buildings import METER_KEY, READING_KEY, finite_readings, with_attributes
-from meterlake.sources.scratch import materialize
-from meterlake.sources.store import PERIOD, Store, Transaction, periods_of
+from meterlake.sources.store import PERIOD, Store, Transaction
 from meterlake.streaming.sink import start_stream
 
 SEEN = "seen_readings"
 SITE_DAYS = "site_daily"
 METER_STATUS = "meter_status"
+CHANGED_METERS = "changed_meters"
 SITE_CLOCKS = "site_clocks"
 
 _SITE_DAY_SUMS = ("total_kwh", "readings_count", "late_readings")
@@ -22,7 +22,7 @@ _REPORTING_METER = ["source_site", *METER_KEY]
 
 
 def _news(pending: Transaction, batch: DataFrame, periods: list[int]) -> DataFrame:
-    """The batch's readings that are new, or that were late so far and now turn out to be on time."""
+    """The batch's readings that are new, or that were late so far and turn out to be on time."""
     copies = batch.withColumn("was_late", F.lit(None).cast("boolean"))
     if SEEN in pending:
         seen = pending.read(SEEN, periods).withColumn("was_late", F.col("is_late"))
@@ -68,9 +68,9 @@ def start_site_daily(
     """
 
     def apply_batch(pending: Transaction, batch: DataFrame) -> None:
-        period = pending.period("ts")
-        periods = periods_of(batch.withColumn(PERIOD, period))
-        pending.append(SEEN, _news(pending, batch, periods).withColumn(PERIOD, period), PERIOD)
+        periods = pending.touched_periods(SEEN, batch, "ts")
+        news = _news(pending, batch, periods).withColumn(PERIOD, pending.period("ts"))
+        pending.append(SEEN, news, partition_by=PERIOD)
         _add_to_site_days(pending, pending.last_written(SEEN), buildings, periods)
 
     is_late = F.col("received_at") > F.col("ts") + late_after
@@ -93,7 +93,9 @@ def start_silent_meters(
     """
 
     def apply_batch(pending: Transaction, batch: DataFrame) -> None:
-        meters = materialize(batch, "changed-meters")
+        # Reading the batch back also restores adaptive execution, which stateful streams turn off.
+        pending.replace(CHANGED_METERS, batch)
+        meters = pending.read(CHANGED_METERS)
         if METER_STATUS in pending:
             unchanged = pending.read(METER_STATUS).join(meters, _REPORTING_METER, "left_anti")
             meters = meters.unionByName(unchanged.select(*meters.columns))

@@ -23,7 +23,7 @@ def start_urgent_backlog(
     """Keep each building's backlog of urgent tickets current, on top of a full export.
 
     The backlog is counted anew from the merged tickets, so closing, reopening or moving a ticket
-    needs no special care, and an emptied backlog loses its row. Overdue tickets are judged as of
+    needs no special care, and an emptied backlog loses its row. Overdue tickets are counted as of
     the given date, or of the day on which a batch runs.
     """
 

@@ -6,7 +6,7 @@ All names and texts here, the corrupted ones included, are made up for the tests
 from datetime import date, datetime, timedelta
 from random import Random
 
-from tests.builders import building, file_lines, minute, reading, ticket
+from tests.builders import at, building, file_lines, minute, reading, ticket
 
 NAN, INF = float("nan"), float("inf")
 
@@ -41,7 +41,7 @@ def _household_readings(rng: Random) -> list[dict]:
             dead, volts = rng.random() < 0.2, rng.choice([215, 219.95, 220, 230, 240, 245])
             kw = rng.choice([0.6, 3, 3, 90])
             for step in range(25):
-                moment = datetime.fromisoformat(start) + timedelta(minutes=step * rng.choice([1, 5]))
+                moment = at(start) + timedelta(minutes=step * rng.choice([1, 5]))
                 submeters = (None if dead else 1, 5, rng.choice([0, 17]))
                 row = minute(moment, kw, rng.choice([volts] * 5 + [None]), submeters, household)
                 row["received_at"] += timedelta(days=rng.choice([0, 0, 0, 400]))
@@ -100,7 +100,8 @@ def _meter_file_lines(rng: Random) -> list[dict]:
         for name in ("electricity_cleaned.csv", "steam_cleaned.csv", "Gas_cleaned.csv", "gas.csv"):
             columns = rng.choices(BUILDINGS, k=rng.randint(1, 9))
             lines = [line(len(columns)) for _ in range(40)]
-            rows += file_lines([",".join(["timestamp", *columns]), *lines, "", lines[0]], name, export)
+            header = ",".join(["timestamp", *columns])
+            rows += file_lines([header, *lines, "", lines[0]], name, export)
     rng.shuffle(rows)
     return rows
 
@@ -135,7 +136,7 @@ def _ticket(rng: Random, work_order_id: str) -> dict:
         sqft=rng.choice(ODD_NUMBERS),
         priority=rng.choice(["Critical", "Critical", "High", "Low", "critical", None]),
         category=rng.choice(CATEGORIES),
-        status=rng.choice(["Closed", "Closed", "Closed", "Open", "In Progress", "closed", "", None]),
+        status=rng.choice(["Closed"] * 3 + ["Open", "In Progress", "closed", "", None]),
         description=_text(rng),
         resolution_notes=_text(rng),
     )

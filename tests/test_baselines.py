@@ -56,7 +56,8 @@ def segment_exactly(days, loads):
         cut = min(range(14, count - 13), key=lambda cut: error(0, cut) + error(cut, count))
         left, right = mean(loads[:cut]), mean(loads[cut:])
         if abs(left - right) > Fraction(15, 100) * max(left, right):
-            return segment_exactly(days[:cut], loads[:cut]) + segment_exactly(days[cut:], loads[cut:])
+            earlier = segment_exactly(days[:cut], loads[:cut])
+            return earlier + segment_exactly(days[cut:], loads[cut:])
     return [(days[0], days[-1], count, approx(float(mean(loads))))]
 
 

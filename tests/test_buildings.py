@@ -29,6 +29,7 @@ timestamp,A,B.1,Unlisted
 
 not a time,5,n/a
 """
+GAS = b"timestamp,Unlisted\r\n2016-01-01 00:00:00,0\r\n"
 
 
 def write_export(folder):
@@ -36,7 +37,7 @@ def write_export(folder):
     (folder / "metadata.csv").write_text(METADATA)
     (folder / "electricity_cleaned.csv").write_text(ELECTRICITY)
     (folder / "electricity.csv").write_text(ELECTRICITY)
-    (folder / "2016/gas_cleaned.csv").write_bytes(b"timestamp,Unlisted\r\n2016-01-01 00:00:00,0\r\n")
+    (folder / "2016/gas_cleaned.csv").write_bytes(GAS)
     return str(folder)
 
 

@@ -66,7 +66,7 @@ def test_the_number_of_tickets_does_not_change_eui(spark, listed, targets):
     assert values(at_risk) == [("A", "North", 11, 10, 3, 2)]
 
 
-def test_scorecard_judges_tickets_as_of_each_quarters_end(spark, listed, targets, store):
+def test_scorecard_counts_tickets_as_of_each_quarters_end(spark, listed, targets, store):
     tickets = tickets_of(
         spark,
         ticket("30 days old", "2017-03-01", "2017-04-01"),

@@ -43,7 +43,9 @@ def test_upsert_counts_its_changes_and_sets_rejects_aside(store):
     assert upsert(store, "resent", *second) == {"inserted": 0, "updated": 0, "rejected": 3}
 
 
-def test_backfill_fills_holes_but_yields_to_the_feed(spark, store):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_backfill_fills_holes_but_yields_to_the_feed(spark, store, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(meter_table, "MAX_BROADCAST_READINGS", broadcast_limit)
     upsert(store, "feed", reading("2016-01-01 00:00", 1.0, meter="gas"))
     lines = file_lines(["timestamp,A", "2016-01-01 00:00:00,7", "2016-01-01 01:00:00,8"], export=1)
     lines += file_lines(["timestamp,A", "2016-01-01 01:00:00,2"], export=2)
@@ -65,12 +67,13 @@ def test_backfill_fills_holes_but_yields_to_the_feed(spark, store):
 def test_refresh_adds_late_readings_to_their_day_and_leaves_other_periods_alone(spark, store):
     def refresh(load_id, *rows, rules=Rules()):
         raw = frame(spark, "household_readings", rows)
-        household_refresh.refresh_daily(store, raw, load_id, rules)
+        return household_refresh.refresh_daily(store, raw, load_id, rules)
 
     refresh("first", minute("2007-01-01 08:00"), minute("2007-02-01 08:00"), minute("2007-02-02"))
     january = store.folders(household_refresh.DAYS, [200701])
+    late = minute("2007-02-01 08:00", volts=210), minute("2007-02-01 09:00", volts=250)
     for _ in range(2):
-        refresh("late", minute("2007-02-01 08:00", volts=210), minute("2007-02-01 09:00", volts=250))
+        assert refresh("late", *late) == {"days": 1}
 
     days = household_refresh.stored_days(store).orderBy("date_day")
     assert values(days, "readings_count", "avg_voltage") == [(1, 230), (3, 235), (1, 230)]

@@ -59,11 +59,13 @@ def test_context_loads_by_column_name_and_leaves_other_tables_alone(spark, tmp_p
         writer.writeheader()
         writer.writerow(ticket("WO-1", "2018-02-01", description='Says "hot",\nagain'))
     (tmp_path / "measures.csv").write_text("eem_name,eem_id,document,cat_lev1,cat_lev2\nSeal,7,,,")
-    paths = str(tmp_path / "tickets.csv"), str(tmp_path / "measures.csv")
+    (tmp_path / "targets.csv").write_text("site_id,target_eui\nNorth,13.5")
+    *paths, targets = (str(tmp_path / f"{name}.csv") for name in ("tickets", "measures", "targets"))
     for _ in range(2):
-        layer = load_context_layer(spark, *paths, built_store.location, AS_OF)
+        layer = load_context_layer(spark, *paths, built_store.location, AS_OF, targets)
 
-    assert layer.row_counts == {"work_orders": 1, "measures": 1}
+    assert layer.row_counts == {"work_orders": 1, "measures": 1, "site_targets": 1}
+    assert values(spark.table("context_site_targets")) == [("North", 13.5)]
     assert values(spark.table("context_work_orders"), "description", "days_open") == [
         ('Says "hot",\nagain', 28)
     ]
@@ -89,7 +91,7 @@ def test_analysts_can_query_but_not_change_the_layers(spark, tmp_path, built_sto
         "SET spark.sql.ansi.enabled = false",
         "SELECT 1; DROP VIEW context_work_orders",
         "EXECUTE IMMEDIATE 'DROP VIEW context_work_orders'",
-        f"WITH t AS (SELECT 1 a) INSERT OVERWRITE DIRECTORY '{tmp_path}/x' USING csv SELECT * FROM t",
+        f"WITH t AS (SELECT 1 a) INSERT OVERWRITE DIRECTORY '{tmp_path}/x' USING csv TABLE t",
         "FROM context_work_orders INSERT INTO context_work_orders SELECT *",
     ]:
         with pytest.raises(ValueError, match="read-only"):

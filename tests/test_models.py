@@ -119,7 +119,8 @@ def test_forecasts_beat_the_naive_mean_and_never_look_ahead(sample, store, new_s
     assert errors.model_mean_error_kwh <= 0.5 * errors.naive_mean_error_kwh
 
     day, kwh = F.to_date("ts"), F.col("kwh")
-    changed = sample.readings().withColumn("kwh", F.when(day >= "2017-06-15", kwh * 9).otherwise(kwh))
+    raised = F.when(day >= "2017-06-15", kwh * 9).otherwise(kwh)
+    changed = sample.readings().withColumn("kwh", raised)
     after_change = forecast.backtest_forecasts(changed, new_store(), 2017)
     assert_same_rows(
         after_change.where(day <= "2017-06-15").drop("actual_kwh"),
@@ -127,13 +128,10 @@ def test_forecasts_beat_the_naive_mean_and_never_look_ahead(sample, store, new_s
     )
 
 
-def test_an_hour_still_to_come_is_forecast_without_its_last_spike(spark):
-    hours = spark.createDataFrame(
-        [("A", at(f"2017-01-0{day} 08:00"), kwh) for day, kwh in enumerate([4.0, 5.0, 90.0, None], 2)],
-        "building_id string, ts timestamp_ntz, actual_kwh double",
-    )
-    tomorrow = forecast.day_ahead_forecasts(hours).where("actual_kwh IS NULL")
-    assert values(tomorrow, "predicted_kwh") == [(5,)]
+def test_a_coming_day_is_forecast_without_the_last_spike(spark):
+    rows = [reading(f"2017-01-0{day} 08:00", kwh) for day, kwh in [(2, 4.0), (3, 5.0), (4, 90.0)]]
+    tomorrow = forecast.forecast_day(frame(spark, "meter_readings", rows), date(2017, 1, 5))
+    assert values(tomorrow.orderBy("ts"), "predicted_kwh") == [(33,)] * 8 + [(5,)] + [(33,)] * 15
 
 
 def test_every_metered_building_gets_a_known_usage(spark, data_dir):
@@ -220,7 +218,8 @@ def test_zones_are_estimated_for_every_later_hour(spark, data_dir):
     estimates = learning.zone_disaggregation(spark, data_dir)
     estimated = [f"est_{zone}_wh" for zone in SUBMETERS]
     assert_finite_and_not_negative(estimates, *estimated)
-    assert_matches_sql(estimates.drop(*estimated), connect(data_dir), expand_sql(MEASURED_ZONES_SQL))
+    measured = estimates.drop(*estimated)
+    assert_matches_sql(measured, connect(data_dir), expand_sql(MEASURED_ZONES_SQL))
 
 
 def test_zone_estimates_beat_the_mean_without_seeing_the_submeters(sample, store, new_store):
@@ -272,6 +271,11 @@ def test_a_load_is_unusual_only_at_the_wrong_time(spark, store):
     }
     rows = [{**row, "kwh": faults.get(row["ts"], row["kwh"])} for row in rows]
     readings = frame(spark, "meter_readings", rows)
+    listed = frame(spark, "building_metadata", [building("A")])
     anomalies.learn_normal_loads(readings, store)
-    scores = anomalies.score_readings(readings, frame(spark, "building_metadata", []), store)
+    scores = anomalies.score_readings(readings, listed, store)
     assert {ts for (ts,) in values(scores.where("is_anomaly"), "ts")} == set(faults)
+
+    unseen_season = [reading("2017-10-04 03:00", 20.0), reading("2017-10-04 04:00", 200.0)]
+    later = anomalies.score_readings(frame(spark, "meter_readings", unseen_season), listed, store)
+    assert values(later.orderBy("ts"), "is_anomaly") == [(False,), (True,)]

@@ -49,6 +49,16 @@ def test_upsert_rewrites_only_the_given_periods(spark, store):
     assert store.read("t", [3]).columns == changed.columns
 
 
+def test_only_writes_that_no_table_uses_are_listed_as_unused(spark, store):
+    with store.transaction() as pending:
+        pending.replace("t", rows_of(spark, (1, "a", 1), (2, "b", 1)), PERIOD)
+    first_write = store.folders("t")[0].rsplit("/", 1)[0]
+    for period, unused in [(1, []), (2, [first_write])]:
+        with store.transaction() as pending:
+            pending.replace_periods("t", rows_of(spark, (period, "c", 2)), [period])
+        assert store.unused_folders() == unused
+
+
 def test_a_second_writer_is_refused(spark, store):
     rival = Store(spark, store.location)
     with store.transaction() as pending:
