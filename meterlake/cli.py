@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from meterlake.operators.quality import building_checks
@@ -150,7 +151,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("meterlake").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"meterlake: {error}", file=sys.stderr)
         return 1
     return 0

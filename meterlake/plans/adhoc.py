@@ -33,5 +33,5 @@ def run_read_only(spark: SparkSession, statement: str, **parameters) -> DataFram
         # Spark's grammar admits nothing but a query here, and describing it runs nothing.
         spark.sql(f"DESCRIBE QUERY {statement}", args=parameters)
     except ParseException as error:
-        raise ValueError("Only a single, well-formed read-only query can be run") from error
+        raise ValueError(f"Not a single read-only query: {error}") from error
     return spark.sql(statement, args=parameters)

@@ -73,7 +73,7 @@ def refresh_daily(
         replace_days(pending, DAYS, days.observe(counts, F.count("*").alias("days")), revision)
         return dict(counts.get)
 
-    return apply_once(store, load_id, merge)
+    return apply_once(store, DAYS, load_id, merge)
 
 
 def stored_hours(store: Store) -> DataFrame:

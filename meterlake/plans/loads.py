@@ -18,11 +18,14 @@ def finished_loads(store: Store) -> dict[str, Counts]:
     return store.properties.get("loads", {})
 
 
-def apply_once(store: Store, load_id: str, merge: Callable[[Transaction], Counts]) -> Counts:
+def apply_once(
+    store: Store, job: str, load_id: str, merge: Callable[[Transaction], Counts]
+) -> Counts:
     """Run ``merge`` unless the load is finished already, and return the load's counts.
 
     The load is recorded in the same commit as its changes, so it is never half applied.
     """
+    store.claim(job)
     if load_id not in finished_loads(store):
         with store.transaction() as pending:
             pending.properties.setdefault("loads", {})[load_id] = merge(pending)

@@ -78,7 +78,7 @@ def upsert_readings(store: Store, feed: DataFrame, load_id: str) -> Counts:
         rejected = pending.append(REJECTED, _rejected(feed).withColumn("load_id", F.lit(load_id)))
         return {**_merge_feed(pending, valid_readings(feed)), "rejected": rejected}
 
-    return apply_once(store, load_id, merge)
+    return apply_once(store, READINGS, load_id, merge)
 
 
 def _file_readings(file_lines: DataFrame) -> DataFrame:

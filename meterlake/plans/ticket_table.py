@@ -45,7 +45,7 @@ def seed_tickets(store: Store, raw_tickets: DataFrame) -> Counts:
         tickets = _versioned(pending, unchanged).hint("rebalance", PERIOD)
         return {"inserted": pending.replace(TICKETS, tickets, PERIOD), "updated": 0}
 
-    return apply_once(store, "full ticket export", seed)
+    return apply_once(store, TICKETS, "full ticket export", seed)
 
 
 def merge_updates(pending: Transaction, updates: DataFrame) -> Counts:
@@ -74,4 +74,4 @@ def merge_updates(pending: Transaction, updates: DataFrame) -> Counts:
 
 def apply_updates(store: Store, updates: DataFrame, load_id: str) -> Counts:
     """Merge one load of ticket changes, and count the tickets inserted and updated."""
-    return apply_once(store, load_id, lambda pending: merge_updates(pending, updates))
+    return apply_once(store, TICKETS, load_id, lambda pending: merge_updates(pending, updates))

@@ -154,6 +154,12 @@ class Store(Snapshot):
     def _commit_file(self, version: int) -> str:
         return f"{self.location}/_commits/{version:010d}.json"
 
+    def claim(self, job: str) -> None:
+        """Reserve the store for one incremental job, so that no other one misreads its progress."""
+        owner = self.properties.setdefault("job", job)
+        if owner != job:
+            raise ValueError(f"{self.location} belongs to the {owner} job, not to the {job} job")
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit all changes made in the block, or none of them if the block fails.

@@ -5,6 +5,6 @@ could then never forget a past hour. Jobs whose state grows with time therefore
 stored tables, of which a batch reads only the periods that it touches.
 
 Every ``start_*`` function returns the running query. Without an ``interval`` such as
-``"5 minutes"`` it works through the available input and stops; starting it again resumes. Give
-each job a store of its own.
+``"5 minutes"`` it works through the available input and stops; starting it again resumes. Each
+job needs a store of its own.
 """

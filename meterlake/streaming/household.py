@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.operators.household import rejected_readings, stage_readings
 from meterlake.operators.household_reports import high_usage_alerts
 from meterlake.operators.voltage import MAX_GAP, SIDE_KEY, excursion_fragments, merge_episodes
-from meterlake.plans.household_refresh import merge_hours, replace_days
+from meterlake.plans.household_refresh import HOURS, merge_hours, replace_days
 from meterlake.rules import DEFAULT_RULES, HIGH_USAGE_KWH, VOLTAGE_BAND, Rules
 from meterlake.sources.scratch import materialize
 from meterlake.sources.store import PERIOD, Store, Transaction
@@ -30,7 +30,7 @@ def start_hourly_metrics(
         merge_hours(pending, batch, rules)
         pending.append(REJECTED, rejected_readings(batch))
 
-    return start_stream(raw, store, apply_batch, interval)
+    return start_stream(raw, store, HOURS, apply_batch, interval)
 
 
 def start_high_usage_alerts(
@@ -45,7 +45,7 @@ def start_high_usage_alerts(
         revision = merge_hours(pending, batch, DEFAULT_RULES)
         replace_days(pending, ALERTS, high_usage_alerts(revision.hours, limit_kwh), revision)
 
-    return start_stream(raw, store, apply_batch, interval)
+    return start_stream(raw, store, ALERTS, apply_batch, interval)
 
 
 def stored_alerts(store: Store) -> DataFrame:
@@ -92,7 +92,7 @@ def start_voltage_excursions(
         )
 
     voltages = stage_readings(raw).select("household_id", "reading_ts", "voltage_v")
-    return start_stream(voltages, store, apply_batch, interval)
+    return start_stream(voltages, store, EPISODES, apply_batch, interval)
 
 
 def stored_excursions(store: Store) -> DataFrame:

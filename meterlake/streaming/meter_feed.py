@@ -75,7 +75,7 @@ def start_site_daily(
 
     is_late = F.col("received_at") > F.col("ts") + late_after
     readings = finite_readings(feed).select(*READING_KEY, "kwh", is_late.alias("is_late"))
-    return start_stream(readings, store, apply_batch, interval)
+    return start_stream(readings, store, SITE_DAYS, apply_batch, interval)
 
 
 def stored_site_days(store: Store) -> DataFrame:
@@ -109,13 +109,13 @@ def start_silent_meters(
         pending.replace(METER_STATUS, status.withColumn("is_silent", is_silent))
 
     latest = F.max(F.struct("ts", "received_at", "kwh"))
-    last_readings = (
+    changes = (
         finite_readings(feed)
         .groupBy(*METER_KEY, "source_site")
         .agg(latest["ts"].alias("last_ts"), latest["kwh"].alias("last_kwh"))
         .select(*_REPORTING_METER, "last_ts", "last_kwh")
     )
-    return start_stream(last_readings, store, apply_batch, interval, output_mode="update")
+    return start_stream(changes, store, METER_STATUS, apply_batch, interval, output_mode="update")
 
 
 def stored_meter_status(store: Store) -> DataFrame:

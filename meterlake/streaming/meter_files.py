@@ -45,7 +45,7 @@ def start_folder_ingest(
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing_dir)
     )
-    return start_stream(arrivals.select("path"), store, apply_batch, interval)
+    return start_stream(arrivals.select("path"), store, LEDGER, apply_batch, interval)
 
 
 def start_line_ingest(
@@ -56,7 +56,7 @@ def start_line_ingest(
     def apply_batch(pending: Transaction, batch: DataFrame) -> None:
         _ingest(pending, from_numbered_lines(batch))
 
-    return start_stream(lines, store, apply_batch, interval)
+    return start_stream(lines, store, LEDGER, apply_batch, interval)
 
 
 def stored_ledger(store: Store) -> DataFrame:

@@ -11,6 +11,7 @@ from meterlake.sources.store import Store, Transaction
 def start_stream(
     stream: DataFrame,
     store: Store,
+    job: str,
     apply_batch: Callable[[Transaction, DataFrame], None],
     interval: str | None = None,
     output_mode: str = "append",
@@ -33,6 +34,7 @@ def start_stream(
             apply_batch(pending, batch)
             pending.properties["last_batch"] = batch_id
 
+    store.claim(job)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(commit)

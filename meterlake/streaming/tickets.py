@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.work_orders import urgent_backlog
-from meterlake.plans.ticket_table import merge_updates, seed_tickets, stored_tickets
+from meterlake.plans.ticket_table import TICKETS, merge_updates, seed_tickets, stored_tickets
 from meterlake.sources.store import Store, Transaction
 from meterlake.streaming.sink import start_stream
 
@@ -38,7 +38,7 @@ def start_urgent_backlog(
         seed_tickets(store, raw_tickets)
         with store.transaction() as first:
             recount(first)
-    return start_stream(updates, store, apply_batch, interval)
+    return start_stream(updates, store, TICKETS, apply_batch, interval)
 
 
 def stored_backlog(store: Store) -> DataFrame:

@@ -82,6 +82,13 @@ def test_refresh_adds_late_readings_to_their_day_and_leaves_other_periods_alone(
         refresh("dearer", minute("2007-03-01"), rules=Rules(0.3))
 
 
+def test_a_store_is_refused_to_a_second_job(spark, store):
+    upsert(store, "first", reading("2016-01-01", 1.0))
+    raw = frame(spark, "household_readings", [minute("2007-01-01")])
+    with pytest.raises(ValueError, match="belongs to the current_readings job"):
+        household_refresh.refresh_daily(Store(spark, store.location), raw, "first")
+
+
 def test_an_older_change_delivered_later_never_wins(spark, store):
     def apply(load_id, *rows):
         return ticket_table.apply_updates(store, frame(spark, "work_order_updates", rows), load_id)
