@@ -39,6 +39,11 @@ def percent_change(new: Column, old: Column) -> Column:
     return F.try_divide(100 * (new - old), old)
 
 
+def array_sum(numbers: Column | str) -> Column:
+    """The sum of an array without nulls, as a double; 0 if it is empty."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """``value`` held within a range; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

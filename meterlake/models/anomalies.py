@@ -1,18 +1,23 @@
 """How unusual each reading is for its own meter at that hour, kind of day and season."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import dates
 from meterlake.operators.buildings import METER_KEY, finite_readings, with_attributes
+from meterlake.operators.day_rows import HOURS_PER_DAY, pack_days
+from meterlake.operators.joins import broadcast_if_few
 from meterlake.sources.store import Store
 
 NORMAL_LOADS = "normal_loads"
 
-# A meter has a slot for each season, kind of day and hour, numbered in that order.
-_HOURS = 24
-_SLOTS_PER_SEASON = 2 * _HOURS
-_SLOTS = 4 * _SLOTS_PER_SEASON
+_ATTRIBUTES = ("site_id", "primaryspaceusage")
+
+# A meter has a slot for each season, weekday or weekend, and hour, numbered in that order.
+_DAY_KINDS = 4 * 2
+_SLOTS_PER_SEASON = 2 * HOURS_PER_DAY
 
 # A slot with fewer readings borrows its normal load from the same hour in other slots.
 _MIN_READINGS = 5
@@ -25,30 +30,46 @@ _MIN_RELATIVE_SPREAD = 0.05
 _MIN_SPREAD_KWH = 0.001
 
 
-def _in_slots(readings: DataFrame) -> DataFrame:
-    within_season = dates.is_weekend("ts").cast("int") * _HOURS + F.hour("ts")
-    slot = dates.season_number("ts") * _SLOTS_PER_SEASON + within_season
-    return finite_readings(readings).withColumn("slot", slot)
+def _day_kind(ts: str) -> Column:
+    return dates.season_number(ts) * 2 + dates.is_weekend(ts).cast("int")
+
+
+def _for_each(count: int, value: Callable[[Column], Column]) -> Column:
+    """Generate a row for each number below ``count``, with the number and its value."""
+    return F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(count - 1)), value))
 
 
 def _slot_statistics(readings: DataFrame) -> DataFrame:
-    """Every slot of every meter, with zeros for the slots that have no readings."""
-    quartiles = F.percentile_approx("kwh", [0.25, 0.5, 0.75], 200)
-    statistics = F.struct(
-        F.count("*").alias("readings"),
-        quartiles[1].alias("median"),
-        ((quartiles[2] - quartiles[0]) / _QUARTILE_DEVIATIONS).alias("spread"),
-    )
+    """Every slot of every meter, with zeros for the slots that have no readings.
+
+    Repeated readings of an hour count as their mean, so the calendar bounds a meter's history.
+    """
+
+    def days_of(kind: Column) -> Column:
+        return F.filter("history", lambda day: day["kind"] == kind)["kwh"]
+
+    def loads_at(hour: Column) -> Column:
+        return F.sort_array(F.array_compact(F.transform("days", lambda day: day[hour])))
+
+    def quantile(fraction: float) -> Column:
+        return F.zeroifnull(F.get("loads", (fraction * F.size("loads")).cast("int")))
+
+    clock_hour = dates.hour_start(F.to_date("ts"), F.hour("ts"))
+    hourly = finite_readings(readings).withColumn("ts", clock_hour)
+    day = F.struct(_day_kind("day_start").alias("kind"), "kwh")
     return (
-        _in_slots(readings)
-        .groupBy("slot", *METER_KEY)
-        .agg(statistics.alias("statistics"))
+        pack_days(hourly, METER_KEY, kwh="avg(kwh)")
         .groupBy(*METER_KEY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "statistics"))).alias("observed"))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))))
-        .withColumn("statistics", F.try_element_at("observed", "slot"))
-        .select(*METER_KEY, "slot", "statistics.*")
-        .fillna(0)
+        .agg(F.collect_list(day).alias("history"))
+        .select(*METER_KEY, _for_each(_DAY_KINDS, days_of).alias("kind", "days"))
+        .select(*METER_KEY, "kind", _for_each(HOURS_PER_DAY, loads_at).alias("hour", "loads"))
+        .select(
+            *METER_KEY,
+            (F.col("kind") * HOURS_PER_DAY + F.col("hour")).alias("slot"),
+            F.size("loads").alias("readings"),
+            quantile(0.5).alias("median"),
+            ((quantile(0.75) - quantile(0.25)) / _QUARTILE_DEVIATIONS).alias("spread"),
+        )
     )
 
 
@@ -60,16 +81,16 @@ def _pooled(value: str, cycle: int = 1, min_readings: int = 1) -> Column:
     return F.when(readings >= min_readings, weighted / readings)
 
 
-def learn_normal_loads(readings: DataFrame, store: Store) -> None:
+def learn_normal_loads(readings: DataFrame, buildings: DataFrame, store: Store) -> None:
     """Store every meter's ``expected_kwh`` and ``spread_kwh`` for each of its slots.
 
     They come from the median and the quartiles, so the faults to be found barely move them. The
-    quartiles are sketched before the shuffle.
+    building's site and usage are stored with them, so that scoring needs only one join.
     """
     expected = F.coalesce(
         F.when(F.col("readings") >= _MIN_READINGS, F.col("median")),
         _pooled("median", _SLOTS_PER_SEASON, _MIN_READINGS),
-        _pooled("median", _HOURS, _MIN_READINGS),
+        _pooled("median", HOURS_PER_DAY, _MIN_READINGS),
         "usual_kwh",
     )
     trust = F.col("readings") / (F.col("readings") + _PRIOR_READINGS)
@@ -85,23 +106,20 @@ def learn_normal_loads(readings: DataFrame, store: Store) -> None:
         .select(*METER_KEY, "slot", "readings", "expected_kwh", spread.alias("spread_kwh"))
     )
     with store.transaction() as pending:
-        pending.replace(NORMAL_LOADS, normal)
+        pending.replace(NORMAL_LOADS, with_attributes(normal, buildings, *_ATTRIBUTES))
 
 
-def score_readings(
-    readings: DataFrame, buildings: DataFrame, store: Store, threshold: float = 6.0
-) -> DataFrame:
+def score_readings(readings: DataFrame, store: Store, threshold: float = 6.0) -> DataFrame:
     """Score every finite reading against the stored normal loads.
 
     ``anomaly_score`` is the number of spreads between a reading and its expected load, in either
     direction. A meter that the model has never seen gets neither a score nor attributes.
     """
-    attributes = ("site_id", "primaryspaceusage")
-    normal = with_attributes(store.read(NORMAL_LOADS), buildings, *attributes)
     score = F.abs(F.col("kwh") - F.col("expected_kwh")) / F.col("spread_kwh")
     return (
-        _in_slots(readings)
-        .join(normal, ["slot", *METER_KEY], "left")
-        .select(*METER_KEY, *attributes, "ts", "kwh", "expected_kwh", "spread_kwh")
+        finite_readings(readings)
+        .withColumn("slot", _day_kind("ts") * HOURS_PER_DAY + F.hour("ts"))
+        .join(broadcast_if_few(store.read(NORMAL_LOADS)), ["slot", *METER_KEY], "left")
+        .select(*METER_KEY, *_ATTRIBUTES, "ts", "kwh", "expected_kwh", "spread_kwh")
         .withColumns({"anomaly_score": score, "is_anomaly": score > threshold})
     )

@@ -14,7 +14,7 @@ from meterlake.sources.store import Store
 CLUSTERS = "load_shape_clusters"
 
 _HOURS = 24
-_SHAPES_PER_TASK = 200_000
+_SHAPES_PER_TASK = 50_000
 
 
 def _assign_clusters(shapes: DataFrame, clusters: int, seed: int) -> DataFrame:

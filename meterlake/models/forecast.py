@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.dates import is_weekend
+from meterlake.functions.numeric import array_sum
 from meterlake.models.evaluation import record_report
 from meterlake.operators.buildings import finite_readings, of_meter
 from meterlake.operators.day_rows import HOURS_PER_DAY, pack_days, unpack_days
@@ -24,11 +25,11 @@ ERRORS = "forecast_errors"
 
 def _days_before(readings: DataFrame, end: date) -> DataFrame:
     usable = finite_readings(of_meter(readings, ELECTRICITY)).where(F.to_date("ts") < end)
-    return pack_days(usable, ["building_id"], "avg(kwh)")
+    return pack_days(usable, ["building_id"], actual_kwh="avg(kwh)")
 
 
 def _naive_forecasts(days: DataFrame) -> DataFrame:
-    metered = F.array_compact("hours")
+    metered = F.array_compact("actual_kwh")
     earlier = (
         Window.partitionBy("building_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -36,7 +37,7 @@ def _naive_forecasts(days: DataFrame) -> DataFrame:
     return (
         days.groupBy("building_id", "date")
         .agg(
-            F.sum(F.aggregate(metered, F.lit(0.0), lambda total, kwh: total + kwh)).alias("kwh"),
+            F.sum(array_sum(metered)).alias("kwh"),
             F.sum(F.size(metered)).alias("metered"),
         )
         .select("building_id", "date", mean_so_far.alias("naive_kwh"))
@@ -49,18 +50,18 @@ def _forecast_hours(days: DataFrame) -> DataFrame:
     # A date occurs once in this window, so every preceding row is from an earlier date.
     past_the_hour = F.col("day_start") - F.col("date").cast("timestamp_ntz")
     alike = Window.partitionBy("building_id", is_weekend("date"), past_the_hour).orderBy("date")
-    recent = {f"back_{back}": F.lag("hours", back).over(alike) for back in (1, 2, 3)}
+    recent = {f"back_{back}": F.lag("actual_kwh", back).over(alike) for back in (1, 2, 3)}
     with_past = (
         days.join(_naive_forecasts(days), ["building_id", "date"])
         .withColumns(recent)
         .where(F.isnotnull("naive_kwh"))
     )
 
-    last, second, third = (F.get(name, "hour") for name in recent)
+    last, second, third = map(F.col, recent)
     median = F.greatest(F.least(last, second), F.least(F.greatest(last, second), third))
     has_all = (last + second + third).isNotNull()
     predicted = F.coalesce(F.when(has_all, median), last, second, third, "naive_kwh")
-    return unpack_days(with_past, "actual_kwh").select(
+    return unpack_days(with_past).select(
         "building_id", "ts", "actual_kwh", predicted.alias("predicted_kwh"), "naive_kwh"
     )
 
@@ -71,7 +72,7 @@ def forecast_day(readings: DataFrame, day: date) -> DataFrame:
     upcoming = history.select(
         "building_id",
         F.lit(day).cast("timestamp_ntz").alias("day_start"),
-        F.array_repeat(F.lit(None).cast("double"), HOURS_PER_DAY).alias("hours"),
+        F.array_repeat(F.lit(None).cast("double"), HOURS_PER_DAY).alias("actual_kwh"),
     )
     hours = _forecast_hours(history.unionByName(upcoming.distinct()))
     return hours.where(F.to_date("ts") == day).select("building_id", "ts", "predicted_kwh")

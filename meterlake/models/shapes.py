@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.numeric import is_finite
+from meterlake.functions.numeric import array_sum, is_finite
 from meterlake.operators.buildings import finite_readings, of_meter
 from meterlake.rules import ELECTRICITY
 
@@ -14,25 +14,23 @@ def load_shapes(readings: DataFrame, slot: Column, slots: int) -> DataFrame:
     Where that is unknown, the ``shape`` holds the neutral 1 and ``is_complete`` is false. Values
     are rounded so that the noise of summation cannot make one run differ from the next.
     """
-    level = F.col("level")
+    means = (F.expr(f"avg(kwh) FILTER (WHERE slot = {number})") for number in range(slots))
+    known, level = F.array_compact("means"), F.col("level")
     has_level = (level > 0) & is_finite(level)
 
-    def relative_load(number: Column) -> Column:
-        return F.coalesce(F.when(has_level, F.round(F.col("means")[number] / level, 9)), F.lit(1.0))
+    def relative_load(mean: Column) -> Column:
+        return F.coalesce(F.when(has_level, F.round(mean / level, 9)), F.lit(1.0))
 
     return (
         finite_readings(of_meter(readings, ELECTRICITY))
-        .groupBy("building_id", slot.cast("int").alias("slot"))
-        .agg(F.avg("kwh").alias("kwh"))
+        .withColumn("slot", slot)
         .groupBy("building_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", "kwh"))).alias("means"),
-            F.avg("kwh").alias("level"),
-        )
+        .agg(F.array(*means).alias("means"))
+        .withColumn("level", array_sum(known) / F.size(known))
         .select(
             "building_id",
-            F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), relative_load).alias("shape"),
-            (has_level & (F.size("means") == slots)).alias("is_complete"),
+            F.transform("means", relative_load).alias("shape"),
+            (has_level & (F.size(known) == slots)).alias("is_complete"),
         )
     )
 
@@ -44,5 +42,4 @@ def mean_shape(slots: int) -> Column:
 
 def squared_distance(left: Column | str, right: Column | str) -> Column:
     """The squared Euclidean distance between two shapes."""
-    squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    return array_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from meterlake.functions import dates
 from meterlake.functions.numeric import exceeds, percent_change, round_half_up, settled
 from meterlake.operators.buildings import (
-    current_readings,
     finite_readings,
     of_meter,
     sqft_days,
     valid_readings,
     with_attributes,
 )
+from meterlake.operators.day_rows import pack_current_days, per_hour, unpack_days
 from meterlake.rules import DEFAULT_RULES, ELECTRICITY, Rules
 
 NIGHT_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
@@ -101,24 +101,28 @@ def site_peak_demand(
 
     Only the current version of a reading counts, since a resent row would double a peak.
     """
-    current = current_readings(finite_readings(of_meter(readings, meter_type)))
+    current = pack_current_days(finite_readings(of_meter(readings, meter_type)), ["building_id"])
     sited = with_attributes(current, buildings, "site_id").where(F.isnotnull("site_id"))
     site_month = ["site_id", "year", "month"]
-    # One pass yields a row per site and time, and a row with a null time per building.
+    # One pass yields a row per site and day, and a row without a time per building.
+    per_day, per_building = [*site_month, "day_start"], [*site_month, "building_id"]
     loads = (
-        sited.withColumns({"year": F.year("ts"), "month": F.month("ts")})
-        .groupingSets(
-            [[*site_month, "ts"], [*site_month, "building_id"]], *site_month, "ts", "building_id"
-        )
-        .agg(F.round(F.sum("kwh"), 6).alias("load"), F.max("kwh").alias("highest"))
+        sited.withColumns({"year": F.year("day_start"), "month": F.month("day_start")})
+        .groupingSets([per_day, per_building], *per_day, "building_id")
+        .agg(per_hour("sum(kwh[{hour}])").alias("load"), F.max(F.array_max("kwh")).alias("highest"))
     )
-    is_site_load = F.isnotnull("ts")
-    load = F.when(is_site_load, F.col("load"))
-    return loads.groupBy(*site_month).agg(
-        F.min(F.when(is_site_load, F.struct(-load, "ts")))["ts"].alias("peak_ts"),
-        F.max(load).alias("peak_kwh"),
-        F.sum(F.when(~is_site_load, F.col("highest"))).alias("separate_peaks_kwh"),
-        F.try_divide(F.avg(load), F.max(load)).alias("load_factor"),
+    load = F.col("load")
+    own_peak = F.when(F.isnull("ts") & (F.col("hour") == 0), F.col("highest"))
+    return (
+        unpack_days(loads)
+        .withColumn("load", F.when(F.isnotnull("ts"), F.round(load, 6)))
+        .groupBy(*site_month)
+        .agg(
+            F.min(F.when(load.isNotNull(), F.struct(-load, "ts")))["ts"].alias("peak_ts"),
+            F.max(load).alias("peak_kwh"),
+            F.sum(own_peak).alias("separate_peaks_kwh"),
+            F.try_divide(F.avg(load), F.max(load)).alias("load_factor"),
+        )
     )
 
 

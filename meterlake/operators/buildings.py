@@ -63,12 +63,6 @@ def of_meter(rows: DataFrame, meter_type: str) -> DataFrame:
     return rows.where(F.col("meter_type") == meter_type)
 
 
-def current_readings(readings: DataFrame) -> DataFrame:
-    """One reading per meter and time: the one received last, and the highest on a tie."""
-    latest = readings.groupBy(*READING_KEY).agg(F.max(F.struct("received_at", "kwh")).alias("last"))
-    return latest.select(*METER_KEY, "ts", "last.kwh", "last.received_at")
-
-
 def with_attributes(
     rows: DataFrame, buildings: DataFrame, *attributes: str, listed_only: bool = False
 ) -> DataFrame:

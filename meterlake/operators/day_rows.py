@@ -1,4 +1,4 @@
-"""A meter's day as one row, with its 24 hours side by side.
+"""A meter's day as one row, with its 24 hours side by side in arrays.
 
 Grouping hourly readings by meter and time hardly reduces them, and shuffles the meter's long key
 with every single value. Grouping them by day, with an aggregate for each hour, gives the same
@@ -13,24 +13,51 @@ from pyspark.sql import functions as F
 HOURS_PER_DAY = 24
 
 
+def per_hour(aggregate: str) -> Column:
+    """The array of a SQL aggregate for each hour of the day, which ``{hour}`` stands for."""
+    each_hour = (aggregate.format(hour=hour) for hour in range(HOURS_PER_DAY))
+    return F.expr(f"array({', '.join(each_hour)})")
+
+
 def pack_days(
-    readings: DataFrame, keys: Sequence[str], aggregate: str, also: Sequence[Column] = ()
+    readings: DataFrame, keys: Sequence[str], also: Sequence[Column] = (), **aggregates: str
 ) -> DataFrame:
-    """Group by ``keys`` and ``ts``, with the results of a SQL aggregate in the array ``hours``.
+    """Group by ``keys`` and ``ts``, with each named SQL aggregate as an array over the hours.
 
-    ``day_start`` is the time of the array's first element. It is midnight for readings on the
+    ``day_start`` is the time of the arrays' first element. It is midnight for readings on the
     hour; readings at other minutes get rows of their own, so no two times are ever merged. The
     aggregates in ``also`` span the whole row.
     """
-    each_hour = (f"{aggregate} FILTER (WHERE hour = {hour})" for hour in range(HOURS_PER_DAY))
+    arrays = (
+        per_hour(aggregate + " FILTER (WHERE hour = {hour})").alias(name)
+        for name, aggregate in aggregates.items()
+    )
     return (
-        readings.withColumn("hour", F.zeroifnull(F.hour("ts")))
+        readings.withColumn("hour", F.hour("ts"))
         .groupBy(F.timestamp_add("HOUR", -F.col("hour"), "ts").alias("day_start"), *keys)
-        .agg(F.array(*map(F.expr, each_hour)).alias("hours"), *also)
+        .agg(*arrays, *also)
+    )
+
+
+def pack_current_days(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Packed ``kwh`` and ``received_at`` of the reading received last; the highest wins a tie.
+
+    Meters deliver whole days, so each delivery is packed first and the deliveries are then
+    compared hour by hour. Readings that arrive one by one give the same result, more slowly.
+    """
+    deliveries = pack_days(readings, [*keys, "received_at"], kwh="max(kwh)")
+    if_delivered = " FILTER (WHERE kwh[{hour}] IS NOT NULL)"
+    return deliveries.groupBy("day_start", *keys).agg(
+        per_hour("max_by(kwh[{hour}], received_at)" + if_delivered).alias("kwh"),
+        per_hour("max(received_at)" + if_delivered).alias("received_at"),
     )
 
 
-def unpack_days(days: DataFrame, name: str) -> DataFrame:
-    """One row for each ``hour`` and ``ts`` of packed days, with its value in the named column."""
-    hours = days.select("*", F.posexplode("hours").alias("hour", name))
-    return hours.withColumn("ts", F.timestamp_add("HOUR", "hour", "day_start"))
+def unpack_days(days: DataFrame) -> DataFrame:
+    """A row for each ``hour`` and ``ts`` of packed days, with every array cut to that hour."""
+    values = {name: F.get(name, "hour") for name, kind in days.dtypes if kind.startswith("array")}
+    return (
+        days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
+        .withColumns({**values, "ts": F.timestamp_add("HOUR", "hour", "day_start")})
+        .drop("day_start")
+    )

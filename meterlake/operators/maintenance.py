@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meterlake.functions.numeric import falls_below, percent_change
+from meterlake.functions.numeric import array_sum, falls_below, percent_change
 from meterlake.functions.text import empty_to_null, mentions
 from meterlake.operators.buildings import of_meter
 from meterlake.operators.work_orders import period_end
@@ -55,7 +55,7 @@ def usage_during(
         return F.when(start <= end, F.array_compact(F.slice("block", first + 1, length)))
 
     def usage_in(name: str) -> list[Column]:
-        kwh = F.sum(F.aggregate(name, F.lit(0.0), lambda total, amount: total + amount))
+        kwh = F.sum(array_sum(name))
         count = F.zeroifnull(F.sum(F.array_size(name)))
         return [F.when(count > 0, kwh).alias(f"kwh_{name}"), count.alias(f"days_{name}")]
 

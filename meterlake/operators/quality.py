@@ -109,12 +109,12 @@ def household_checks(
 def _meter_tallies(readings: DataFrame) -> DataFrame:
     """Per meter, the counts behind the checks on single rows, on times and on days."""
     row_counts = [F.count("*").alias("rows"), F.count_if(~is_finite("kwh")).alias("non_finite")]
-    packed = pack_days(readings.where(has_valid_kwh()), METER_KEY, "count(*)", also=row_counts)
+    packed = pack_days(readings.where(has_valid_kwh()), METER_KEY, row_counts, copies="count(*)")
     days = packed.groupBy(F.to_date("day_start").alias("date"), *METER_KEY).agg(
         F.sum("rows").alias("rows"),
         F.sum("non_finite").alias("non_finite"),
-        F.sum(F.size(F.filter("hours", lambda copies: copies > 0))).alias("times"),
-        F.sum(F.size(F.filter("hours", lambda copies: copies > 1))).alias("repeated_times"),
+        F.sum(F.size(F.filter("copies", lambda count: count > 0))).alias("times"),
+        F.sum(F.size(F.filter("copies", lambda count: count > 1))).alias("repeated_times"),
     )
     is_dated = F.isnotnull("date")
     return days.groupBy(*METER_KEY).agg(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterlake.operators.buildings import METER_KEY, READING_KEY, finite_readings, valid_readings
+from meterlake.operators.day_rows import pack_current_days, pack_days, unpack_days
+from meterlake.operators.joins import broadcast_if_few
 from meterlake.operators.wide_files import stage_meter_files
 from meterlake.plans.loads import Counts, apply_once
 from meterlake.sources.meter_files import from_numbered_lines
@@ -19,8 +21,6 @@ CONFLICTS = "backfill_conflicts"
 # Two values for one hour that are further apart than this disagree.
 CONFLICT_KWH = 1e-6
 
-MAX_BROADCAST_READINGS = 500_000
-
 
 def stored_readings(store: Store) -> DataFrame:
     """The current readings. ``source`` is ``feed`` or ``file``; only the feed has arrival times."""
@@ -32,34 +32,41 @@ def _rejected(feed: DataFrame) -> DataFrame:
         F.when(F.isnull("ts"), "missing_timestamp")
         .when(F.isnull("kwh"), "missing_kwh")
         .when(F.col("kwh") < 0, "negative_kwh")
+        .when(F.isnull("received_at"), "missing_arrival_time")
     )
     return feed.withColumn("reject_reason", reason).where(F.isnotnull("reject_reason"))
 
 
+def _side_by_side(accepted: DataFrame, existing: DataFrame) -> DataFrame:
+    """The ``offered`` and the ``stored`` version of each reading; a missing one holds nulls."""
+    offered = pack_current_days(accepted, METER_KEY)
+    stored = pack_days(existing, METER_KEY, old_kwh="max(kwh)", old_received_at="max(received_at)")
+    hours = unpack_days(offered.join(stored, ["day_start", *METER_KEY], "full"))
+    return hours.where(F.isnotnull("kwh") | F.isnotnull("old_kwh")).select(
+        *READING_KEY,
+        F.struct("received_at", "kwh").alias("offered"),
+        F.expr("struct(old_received_at AS received_at, old_kwh AS kwh)").alias("stored"),
+    )
+
+
 def _merge_feed(pending: Transaction, accepted: DataFrame) -> Counts:
-    """Let offered and stored versions compete in one aggregation, within the touched periods."""
     periods = pending.touched_periods(READINGS, accepted, "ts")
-    version = F.struct("received_at", "kwh")
     existing = pending.read(READINGS, periods) if READINGS in pending else accepted.limit(0)
-    versions = accepted.select(*READING_KEY, version.alias("offered")).unionByName(
-        existing.select(*READING_KEY, version.alias("stored")), allowMissingColumns=True
-    )
-    changes = Observation()
-    winner = F.greatest("offered", "stored")
+    changes, is_new = Observation(), F.isnull("stored.kwh")
     merged = (
-        versions.groupBy(*READING_KEY)
-        .agg(F.max("offered").alias("offered"), F.max("stored").alias("stored"))
+        _side_by_side(accepted, existing)
         .observe(
             changes,
-            F.count_if(F.isnull("stored")).alias("inserted"),
-            F.count_if(F.col("offered") > F.col("stored")).alias("updated"),
+            F.count_if(is_new).alias("inserted"),
+            F.count_if(~is_new & (F.col("offered") > F.col("stored"))).alias("updated"),
         )
+        .withColumn("winner", F.greatest("offered", "stored"))
         .select(
             *METER_KEY,
             "ts",
-            winner["kwh"].alias("kwh"),
-            winner["received_at"].alias("received_at"),
-            F.when(winner["received_at"].isNull(), "file").otherwise("feed").alias("source"),
+            "winner.kwh",
+            "winner.received_at",
+            F.when(F.isnull("winner.received_at"), "file").otherwise("feed").alias("source"),
             pending.period("ts").alias(PERIOD),
         )
     )
@@ -110,20 +117,18 @@ def backfill_from_files(store: Store, file_lines: DataFrame) -> DataFrame:
     offered = _file_readings(file_lines).withColumn(PERIOD, store.period("ts"))
     offered = materialize(offered, "file-readings")
     before = store.read(READINGS)
-    # A small export is broadcast, so that the table need not be shuffled. Its rows are counted
-    # because readings compress too well for their file size to say what they take in memory.
-    strategy = "broadcast" if offered.count() <= MAX_BROADCAST_READINGS else "merge"
+    # Unlike an outer join, an inner one can broadcast a small export and leave the table in place.
     file_values = offered.select(*READING_KEY, F.col("kwh").alias("file_kwh"))
     matched = materialize(
         store.read(READINGS, store.touched_periods(READINGS, offered, "ts"))
         .select(*READING_KEY, F.col("kwh").alias("stored_kwh"))
-        .join(file_values.hint(strategy), READING_KEY),
+        .join(broadcast_if_few(file_values), READING_KEY),
         "matched-readings",
     )
     # Rounding keeps a difference of exactly the tolerance from counting as more.
     difference = F.round(F.abs(F.col("file_kwh") - F.col("stored_kwh")), 10)
     conflicts = matched.where(difference > CONFLICT_KWH)
-    inserted = offered.join(matched.hint(strategy), READING_KEY, "left_anti").withColumns(
+    inserted = offered.join(broadcast_if_few(matched), READING_KEY, "left_anti").withColumns(
         {"received_at": F.lit(None).cast("timestamp_ntz"), "source": F.lit("file")}
     )
     with store.transaction() as pending:

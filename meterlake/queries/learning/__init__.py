@@ -59,5 +59,5 @@ def hourly_anomaly_scores(
     """Every reading scored against its meter's normal load for that hour, day and season."""
     store = store or scratch_store(spark, "anomalies")
     data = Inputs(spark, data_dir)
-    anomalies.learn_normal_loads(data.readings(), store)
-    return anomalies.score_readings(data.readings(), data.buildings(), store)
+    anomalies.learn_normal_loads(data.readings(), data.buildings(), store)
+    return anomalies.score_readings(data.readings(), store)

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.operators import joins
 from meterlake.plans import household_refresh, meter_table, ticket_table
 from meterlake.plans.loads import finished_loads
 from meterlake.queries import loads
@@ -45,7 +46,7 @@ def test_upsert_counts_its_changes_and_sets_rejects_aside(store):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_backfill_fills_holes_but_yields_to_the_feed(spark, store, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(meter_table, "MAX_BROADCAST_READINGS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     upsert(store, "feed", reading("2016-01-01 00:00", 1.0, meter="gas"))
     lines = file_lines(["timestamp,A", "2016-01-01 00:00:00,7", "2016-01-01 01:00:00,8"], export=1)
     lines += file_lines(["timestamp,A", "2016-01-01 01:00:00,2"], export=2)

@@ -272,10 +272,10 @@ def test_a_load_is_unusual_only_at_the_wrong_time(spark, store):
     rows = [{**row, "kwh": faults.get(row["ts"], row["kwh"])} for row in rows]
     readings = frame(spark, "meter_readings", rows)
     listed = frame(spark, "building_metadata", [building("A")])
-    anomalies.learn_normal_loads(readings, store)
-    scores = anomalies.score_readings(readings, listed, store)
+    anomalies.learn_normal_loads(readings, listed, store)
+    scores = anomalies.score_readings(readings, store)
     assert {ts for (ts,) in values(scores.where("is_anomaly"), "ts")} == set(faults)
 
     unseen_season = [reading("2017-10-04 03:00", 20.0), reading("2017-10-04 04:00", 200.0)]
-    later = anomalies.score_readings(frame(spark, "meter_readings", unseen_season), listed, store)
+    later = anomalies.score_readings(frame(spark, "meter_readings", unseen_season), store)
     assert values(later.orderBy("ts"), "is_anomaly") == [(False,), (True,)]
