@@ -47,11 +47,7 @@ def recommend_measures(
         applies |= mentions("measure_name", term)
     leaders = top_buildings(readings, meter_type, n)
     shortlist = leaders.agg(F.collect_list(F.struct("building_id", "total_kwh"))).scalar()
-    return (
-        measures.where(applies)
-        .withColumn("shortlist", shortlist)
-        .select(F.inline("shortlist"), "eem_id", "category", "measure_name")
-    )
+    return measures.where(applies).select(F.inline(shortlist), "eem_id", "category", "measure_name")
 
 
 def _terms(texts: DataFrame) -> DataFrame:

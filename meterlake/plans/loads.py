@@ -6,12 +6,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.sources.scratch import materialize
 from meterlake.sources.store import Store, Transaction
 
 logger = logging.getLogger(__name__)
 
 Counts = dict[str, int]
 
+# A load reads its rows more than once, and Spark cannot skip Parquet data by a zoneless time. So a
+# backlog up to this share of its source is copied out first.
+_MAX_COPIED_SHARE = 0.2
+
 
 def finished_loads(store: Store) -> dict[str, Counts]:
     """The ids of the loads that a store holds, oldest first, with the counts they reported."""
@@ -43,19 +48,29 @@ def catch_up(
     """Apply the rows that have reached an append-only source since the last finished load.
 
     ``arrival`` is a time or number that is higher for new rows than for all rows loaded so far.
-    A long backlog can be cut into several ``loads``, so that a failure repeats only one of them.
+    Its whole range is cut into ``loads`` equal parts, so that a failure repeats only one of them.
+    A restart makes the same cuts, and a short backlog falls into the last part alone.
     """
     position, kind = F.col(arrival), source.schema[arrival].dataType
     prefix = f"{arrival} up to "
     marks = [load.removeprefix(prefix) for load in finished_loads(store) if load.startswith(prefix)]
-    waiting = source.where(position > F.lit(marks[-1]).cast(kind)) if marks else source
-    first, last = waiting.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
+    is_waiting = position > F.lit(marks[-1]).cast(kind) if marks else F.lit(True)
+    first, last, next_up, waiting_share = source.agg(
+        F.min(position),
+        F.max(position),
+        F.min(F.when(is_waiting, position)),
+        F.avg(is_waiting.cast("int")),
+    ).first()
+    if next_up is None:
         if not marks:
-            apply_load(store, waiting, "create empty tables")
+            apply_load(store, source.limit(0), "create empty tables")
         return
-    for step in range(1, loads + 1):
-        mark = str(first + (last - first) * step // loads)
-        is_due = position <= F.lit(mark).cast(kind)
-        apply_load(store, waiting.where(is_due), prefix + mark)
+
+    waiting = source.where(is_waiting)
+    if waiting_share <= _MAX_COPIED_SHARE:
+        waiting = materialize(waiting, "waiting-rows")
+    cuts = (first + (last - first) * step // loads for step in range(1, loads + 1))
+    for cut in sorted({cut for cut in cuts if cut >= next_up}):
+        is_due = position <= F.lit(str(cut)).cast(kind)
+        apply_load(store, waiting.where(is_due), f"{prefix}{cut}")
         waiting = waiting.where(~is_due)

@@ -50,8 +50,12 @@ def seed_tickets(store: Store, raw_tickets: DataFrame) -> Counts:
 
 def merge_updates(pending: Transaction, updates: DataFrame) -> Counts:
     """Replace each ticket with its latest change, unless the stored state is later still."""
-    offered = first_per_group(_versioned(pending, updates), ["ticket_key"], [F.desc("version")], 1)
-    stored = pending.read(TICKETS).select(
+    versions = _versioned(pending, updates)
+    offered = first_per_group(versions, ["ticket_key"], [F.desc("version")], 1)
+    # With the table narrowed to the offered tickets first, a small load need not shuffle it.
+    keys = versions.select("ticket_key").distinct()
+    concerned = pending.read(TICKETS).join(keys, "ticket_key", "left_semi")
+    stored = concerned.select(
         "ticket_key", F.col("version").alias("old_version"), F.col(PERIOD).alias("old_period")
     )
     is_new = F.isnull("old_period")

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.dates import whole_hours_between
 from meterlake.operators.buildings import METER_KEY, READING_KEY, finite_readings, with_attributes
+from meterlake.operators.joins import broadcast_if_few
+from meterlake.sources.scratch import materialize
 from meterlake.sources.store import PERIOD, Store, Transaction
 from meterlake.streaming.sink import start_stream
 
@@ -21,22 +23,31 @@ _SITE_DAY_SUMS = ("total_kwh", "readings_count", "late_readings")
 _REPORTING_METER = ["source_site", *METER_KEY]
 
 
-def _news(pending: Transaction, batch: DataFrame, periods: list[int]) -> DataFrame:
+def _seen_on_the_same_days(pending: Transaction, batch: DataFrame) -> DataFrame:
+    """The earlier readings of the batch's meter days; for a small batch, the rest stay in place."""
+    meter_day = ["date", *METER_KEY]
+    days = batch.withColumn("date", F.to_date("ts")).select(*meter_day).distinct()
+    days = materialize(days, "meter-days")
+    seen = pending.read(SEEN, pending.touched_periods(SEEN, days, "date"))
+    return seen.withColumn("date", F.to_date("ts")).join(broadcast_if_few(days), meter_day, "semi")
+
+
+def _news(pending: Transaction, batch: DataFrame) -> DataFrame:
     """The batch's readings that are new, or that were late so far and turn out to be on time."""
     copies = batch.withColumn("was_late", F.lit(None).cast("boolean"))
     if SEEN in pending:
-        seen = pending.read(SEEN, periods).withColumn("was_late", F.col("is_late"))
+        seen = _seen_on_the_same_days(pending, batch).withColumn("was_late", F.col("is_late"))
         copies = copies.unionByName(seen.select(*copies.columns))
     return (
         copies.groupBy(*READING_KEY, "kwh")
         .agg(F.bool_and("is_late").alias("is_late"), F.bool_and("was_late").alias("was_late"))
         .where(~F.col("is_late").eqNullSafe(F.col("was_late")))
+        .withColumn(PERIOD, pending.period("ts"))
     )
 
 
-def _add_to_site_days(
-    pending: Transaction, news: DataFrame, buildings: DataFrame, periods: list[int]
-) -> None:
+def _add_to_site_days(pending: Transaction, news: DataFrame, buildings: DataFrame) -> None:
+    periods = pending.touched_periods(SITE_DAYS, news, "ts")
     is_new = F.isnull("was_late")
     meter_days = news.groupBy(F.to_date("ts").alias("date"), *METER_KEY).agg(
         F.sum(F.when(is_new, F.col("kwh"))).alias("total_kwh"),
@@ -68,10 +79,8 @@ def start_site_daily(
     """
 
     def apply_batch(pending: Transaction, batch: DataFrame) -> None:
-        periods = pending.touched_periods(SEEN, batch, "ts")
-        news = _news(pending, batch, periods).withColumn(PERIOD, pending.period("ts"))
-        pending.append(SEEN, news, partition_by=PERIOD)
-        _add_to_site_days(pending, pending.last_written(SEEN), buildings, periods)
+        pending.append(SEEN, _news(pending, batch), partition_by=PERIOD)
+        _add_to_site_days(pending, pending.last_written(SEEN), buildings)
 
     is_late = F.col("received_at") > F.col("ts") + late_after
     readings = finite_readings(feed).select(*READING_KEY, "kwh", is_late.alias("is_late"))

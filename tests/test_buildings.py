@@ -15,30 +15,7 @@ from meterlake.sources import meter_files
 from meterlake.sources.tables import read_table
 from tests.builders import at, building, file_lines, frame, reading, values, write_tables
 from tests.comparison import assert_same_rows
-
-METADATA = """\
-occupants,site_id,building_id,primaryspaceusage,sub_primaryspaceusage,sqft,sqm,lat,lng,timezone,\
-industry,yearbuilt,numberoffloors,electricity,gas,hotwater,chilledwater,steam,water,solar
-12,North,A,"Office, small",,100,9.3,,,,,1989.0,,Yes,,,,,Yes,
-,North,B.1,Education,,300,27.9,,,,,c. 1920,2,Yes,No,,,,,
-"""
-ELECTRICITY = """\
-timestamp,A,B.1,Unlisted
-2016-01-01 08:00:00,10,30,
-2016-01-02 08:00:00,10,30,-1
-
-not a time,5,n/a
-"""
-GAS = b"timestamp,Unlisted\r\n2016-01-01 00:00:00,0\r\n"
-
-
-def write_export(folder):
-    (folder / "2016").mkdir(parents=True)
-    (folder / "metadata.csv").write_text(METADATA)
-    (folder / "electricity_cleaned.csv").write_text(ELECTRICITY)
-    (folder / "electricity.csv").write_text(ELECTRICITY)
-    (folder / "2016/gas_cleaned.csv").write_bytes(GAS)
-    return str(folder)
+from tests.sample_files import METADATA, write_export
 
 
 def readings_of(spark, rows):

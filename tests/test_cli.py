@@ -4,8 +4,7 @@ from meterlake.cli import main
 from meterlake.plans.household_layer import open_household_layer
 from meterlake.rules import Rules
 from meterlake.sources.store import Store
-from tests.test_buildings import write_export
-from tests.test_household import MINUTE_FILE
+from tests.sample_files import MINUTE_FILE, write_export
 
 
 def test_layers_share_a_store_and_answer_sql(spark, tmp_path, capsys):

@@ -19,22 +19,7 @@ from meterlake.plans.household_layer import (
 from meterlake.plans.layer import Layer, LayerNotBuiltError
 from meterlake.rules import Rules
 from tests.builders import frame, minute, values
-
-# Readings made up for the tests; the last two are unusable on purpose.
-MINUTE_FILE = """\
-Date;Time;Global_active_power;Global_reactive_power;Voltage;Global_intensity;\
-Sub_metering_1;Sub_metering_2;Sub_metering_3
-1/1/2007;02:00:00;1.0;0.1;230;4.4;0;0;17
-1/1/2007;02:01:00;1.0;0.1;231;4.4;0;0;17
-1/1/2007;08:00:00;3.0;0.2;232;13.0;18;1;17
-1/1/2007;08:01:00;3.0;0.2;233;13.0;18;1;17
-07/01/2007;10:00:00;2.0;0.15;229;9.0;10;5;17
-07/01/2007;10:01:00;2.0;0.15;228;9.0;10;5;17
-20/1/2007;06:00:00;1.0;0.1;215;4.4;0;0;17
-15/7/2007;14:00:00;1.5;0.05;235;6.5;5;2;10
-15/7/2007;14:01:00;?;?;?;?;?;?;
-31/9/2007;14:02:00;1.5;0.05;235;6.5;5;2;10
-"""
+from tests.sample_files import MINUTE_FILE
 
 
 def build(spark, folder, text=MINUTE_FILE):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import joins
 from meterlake.plans import household_refresh, meter_table, ticket_table
-from meterlake.plans.loads import finished_loads
+from meterlake.plans.loads import catch_up, finished_loads
 from meterlake.queries import loads
 from meterlake.queries.catalog import expected_sql
 from meterlake.rules import Rules
@@ -124,9 +124,16 @@ def test_a_restart_continues_with_the_unfinished_load(spark, odd_dir, store, mon
     restarted = Store(spark, store.location)
     assert len(finished_loads(restarted)) == 2
     assert_matches_sql(job(spark, odd_dir, restarted), connect(odd_dir), expected_sql(job.__name__))
-    caught_up = restarted.version
     job(spark, odd_dir, restarted)
-    assert restarted.version == caught_up
+    assert restarted.version == len(finished_loads(restarted)) == 3
+
+
+def test_a_short_backlog_is_one_load(spark, store):
+    rows = [reading(f"2016-{month:02}-01", 1.0) for month in range(1, 13)]
+    for arrived in (rows[:10], rows):
+        feed = frame(spark, "meter_readings", arrived)
+        catch_up(store, feed, "received_at", meter_table.upsert_readings, loads=3)
+    assert [counts["inserted"] for counts in finished_loads(store).values()] == [4, 3, 3, 2]
 
 
 @pytest.mark.parametrize(
