@@ -117,6 +117,12 @@ def test_site_peak_counts_only_current_readings(spark):
     assert values(peaks) == [("North", 2016, 1, at("2016-01-01 08:00"), 7, 13, 1)]
 
 
+@pytest.mark.parametrize(("bump", "spikes"), [(1e-7, 0), (1e-3, 1)])
+def test_a_steady_meter_has_no_spikes(spark, bump, spikes):
+    rows = [reading(f"2016-01-{day:02}", 5.0 + bump * (day == 9)) for day in range(1, 21)]
+    assert diagnostics.consumption_spikes(readings_of(spark, rows)).count() == spikes
+
+
 def test_outages_run_across_days_and_clock_changes(spark):
     covered = ["2016-03-26 22:00", "2016-03-26 23:30", "2016-03-27 04:00", "2016-03-27 06:00"]
     rows = [reading(ts, 1.0) for ts in covered] + [reading("2016-03-27 05:00", -999.0)]

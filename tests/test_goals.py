@@ -79,6 +79,17 @@ def test_scorecard_counts_tickets_as_of_each_quarters_end(spark, listed, targets
     assert counts == [(2, 0, 1), (0, 1, 1), (0, 1, 0), (0, 0, 0)]
 
 
+def test_led_work_counts_up_to_and_on_the_deadline(spark):
+    schools = frame(spark, "building_metadata", [building(n, usage="Education") for n in "ABC"])
+    work = [("A", "2017-06-30", "led-A"), ("B", "2017-07-01", "LED"), ("C", "2017-06-01", "oiled")]
+    tickets = [
+        ticket(name, closed=day, building_id=name, category="Lighting", resolution_notes=notes)
+        for name, day, notes in work
+    ]
+    progress = goals.led_retrofit_progress(schools, tickets_of(spark, *tickets), date(2017, 6, 30))
+    assert values(progress) == [("North", 3, 1, 1 / 3)]
+
+
 def test_rerunning_a_month_replaces_that_month_only(spark, listed, targets, store):
     def publish(january, february, month=None):
         months = months_of(spark, ("2017-01-01", january), ("2017-02-01", february))

@@ -8,6 +8,7 @@ from pytest import approx
 
 from meterlake.operators import household_reports as reports
 from meterlake.operators.metric_slices import metric_slice
+from meterlake.operators.quality import household_completeness
 from meterlake.plans.household_layer import (
     build_household_layer,
     change_rules,
@@ -138,6 +139,12 @@ def test_a_day_of_exactly_the_limit_is_not_high_usage(spark):
     assert column(flags, "is_high_usage") == [False, True]
 
 
+def test_a_day_is_complete_from_nine_tenths_of_its_minutes(spark):
+    rows = [minute("2007-01-01")] * 1295 + [minute("2007-01-02")] * 1296
+    days = household_completeness(layer_of(spark, rows)["stg_readings"]).orderBy("date")
+    assert column(days, "is_complete") == [False, True]
+
+
 def test_checks_notice_a_corrupted_layer(layer):
     daily = layer["metric_daily"].withColumns(
         {"peak_kwh": F.lit(None).cast("double"), "estimated_cost_eur": F.lit(9.0)}

@@ -65,6 +65,14 @@ def test_backfill_fills_holes_but_yields_to_the_feed(spark, store, monkeypatch,
     assert values(after, "kwh", "source") == [(1, "feed"), (0, "feed")]
 
 
+@pytest.mark.parametrize(("cell", "conflicts"), [("5.000001", 0), ("5.000002", 1)])
+def test_values_conflict_only_beyond_the_tolerance_of_a_backfill(spark, store, cell, conflicts):
+    upsert(store, "feed", reading("2016-01-01 00:00", 5.0, meter="gas"))
+    lines = file_lines(["timestamp,A", f"2016-01-01 00:00:00,{cell}"])
+    summary = meter_table.backfill_from_files(store, frame(spark, "meter_file_lines", lines))
+    assert values(summary, "matched_rows", "conflicting_rows") == [(1, conflicts)]
+
+
 def test_refresh_adds_late_readings_to_their_day_and_leaves_other_periods_alone(spark, store):
     def refresh(load_id, *rows, rules=Rules()):
         raw = frame(spark, "household_readings", rows)
@@ -96,7 +104,8 @@ def test_an_older_change_delivered_later_never_wins(spark, store):
 
     ticket_table.seed_tickets(store, frame(spark, "work_orders", [ticket("1"), ticket("2")]))
     moved = update(10, "2018-02-20", "1", created="2016-05-05", priority="Low")
-    assert apply("a", moved, moved, update(11, "2018-02-20", "3")) == {"inserted": 1, "updated": 1}
+    new = update(11, "2018-02-20", "3", created="2018-02-20")
+    assert apply("a", moved, moved, new) == {"inserted": 1, "updated": 1}
     assert apply("b", moved, update(12, "2018-02-19", "1")) == {"inserted": 0, "updated": 0}
     tickets = ticket_table.stored_tickets(store, AS_OF).orderBy("work_order_id")
     assert values(tickets, "work_order_id", "priority", "last_update_id") == [

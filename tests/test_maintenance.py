@@ -5,6 +5,7 @@ import math
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from meterlake.operators import maintenance, measures, work_orders
 from meterlake.operators.buildings import meter_days
@@ -53,6 +54,13 @@ def test_a_missing_column_is_named(spark, tmp_path):
         read_table_csv(spark, str(tmp_path / "table.csv"), ["a", "c"])
 
 
+def test_files_with_columns_in_different_orders_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "second.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+        read_table_csv(spark, str(tmp_path), ["a", "b"]).collect()
+
+
 def test_context_loads_by_column_name_and_leaves_other_tables_alone(spark, tmp_path, built_store):
     with open(tmp_path / "tickets.csv", "w", newline="") as file:
         writer = csv.DictWriter(file, ["extra", *reversed(work_orders.TICKET_FIELDS)])

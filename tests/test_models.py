@@ -170,6 +170,18 @@ def test_a_buildings_own_label_does_not_affect_its_prediction(sample, new_store,
     assert before.predicted_usage == after.predicted_usage
 
 
+@pytest.mark.parametrize("label", [None, "Day", "Night"])
+def test_a_borderline_building_cannot_pull_its_own_usage_towards_itself(spark, store, label):
+    at_noon = {"day": 10.0, "night": 0.0, "borderline": 5.5}
+    rows = [reading("2017-01-02 12:00", kwh, name) for name, kwh in at_noon.items()]
+    rows += [reading("2017-01-02 00:00", 10 - kwh, name) for name, kwh in at_noon.items()]
+    listed = [building(name, usage=usage) for name, usage in zip(at_noon, ["Day", "Night", label])]
+    predictions = usage_type.infer_usage(
+        frame(spark, "meter_readings", rows), frame(spark, "building_metadata", listed), store
+    )
+    assert dict(values(predictions, "building_id", "predicted_usage"))["borderline"] == "Day"
+
+
 def test_a_misspelt_usage_does_not_take_over_from_the_right_one(spark, store):
     rng, rows, listed = Random(0), [], []
     for number in range(200):

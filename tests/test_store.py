@@ -1,9 +1,11 @@
 """Commits, and where scratch files go."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import materialize, scratch_location
 from meterlake.sources.store import PERIOD, Store
 from tests.builders import values
 
@@ -80,3 +82,11 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     written = materialize(spark.range(1), "numbers").inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     assert written and all(shared.removeprefix("file:") in path for path in written)
+
+
+def test_a_cluster_never_gets_scratch_space_on_one_machine():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_location(SimpleNamespace(sparkContext=cluster, conf={}), "rows")
+    configured = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:/work"})
+    assert scratch_location(configured, "rows").startswith("hdfs:/work/meterlake/rows-")
