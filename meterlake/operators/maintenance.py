@@ -21,6 +21,21 @@ from meterlake.sources.scratch import materialize
 _PERCENTAGE = r"(?<![0-9])([0-9]++(?:\.[0-9]++)?) ?%"
 
 
+def _month_blocks(days: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """Each building month's daily kWh as an array, and the first and last month among them."""
+    each_day = (F.expr(f"sum(total_kwh) FILTER (WHERE day = {day})") for day in range(1, 32))
+    extent, month = Observation(), F.unix_date("block_month")
+    blocks = materialize(
+        days.withColumn("day", F.dayofmonth("date"))
+        .groupBy("building_id", F.trunc("date", "month").alias("block_month"))
+        .agg(F.array(*each_day).alias("block"))
+        .observe(extent, F.min(month).alias("first"), F.max(month).alias("last")),
+        "month-blocks",
+    )
+    first, last = (F.date_from_unix_date(F.lit(extent.get[end])) for end in ("first", "last"))
+    return blocks, first, last
+
+
 def usage_during(
     rows: DataFrame, days: DataFrame, spans: Mapping[str, tuple[Column, Column]]
 ) -> DataFrame:
@@ -30,16 +45,7 @@ def usage_during(
     The days are packed into one block per building and month, and each row looks up only the
     months that it overlaps. That turns the range join into an equi-join with one partner per key.
     """
-    metered = Observation()
-    each_day = (F.expr(f"sum(total_kwh) FILTER (WHERE day = {day})") for day in range(1, 32))
-    blocks = materialize(
-        days.withColumn("day", F.dayofmonth("date"))
-        .groupBy("building_id", F.trunc("date", "month").alias("block_month"))
-        .agg(F.array(*each_day).alias("block"))
-        .observe(metered, F.min("block_month").alias("first"), F.max("block_month").alias("last")),
-        "month-blocks",
-    )
-    first_month, last_month = (F.lit(metered.get[end]).cast("date") for end in ("first", "last"))
+    blocks, first_month, last_month = _month_blocks(days)
 
     def months_between(start: Column, end: Column) -> Column:
         """Cut to the metered months, as a placeholder date can make a span last for millennia."""

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ MEASURE_FIELDS = ("eem_id", *_TEXT_FIELDS)
 # Shorter words are mostly articles and prepositions.
 _WORD = "[A-Za-z]{4,}"
 _TERM = ["category", "word"]
+_WORDING = ["category", "words", "size"]
+
+MEASURES_PER_SECTION = 4000
 
 
 def measure_catalogue(raw: DataFrame) -> DataFrame:
@@ -50,55 +55,68 @@ def recommend_measures(
     return measures.where(applies).select(F.inline(shortlist), "eem_id", "category", "measure_name")
 
 
-def _terms(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("word", F.explode("words"))
-
+def _word_index(measures: DataFrame) -> DataFrame:
+    """For each category and word, the ids and word counts of the measures that use it.
 
-def _restricted(texts: DataFrame, key: str, others: DataFrame) -> DataFrame:
-    """Keep only the words that ``others`` use in the same category; ``size`` counts them all."""
-    vocabulary = _terms(others).select(*_TERM).distinct()
+    Of measures with the same words only the first is listed. A large catalogue is indexed in
+    separate sections, so that not even its commonest word has a long list.
+    """
+    sections = measures.count() // MEASURES_PER_SECTION + 1
+    users = F.collect_list(F.struct("eem_id", F.size("words").alias("size")))
     return (
-        _terms(texts.withColumn("size", F.size("words")))
-        .join(vocabulary, _TERM, "left_semi")
-        .groupBy(key, "category", "size")
-        .agg(F.sort_array(F.collect_list("word")).alias("words"))
+        measures.groupBy("category", distinct_words("measure_name", _WORD).alias("words"))
+        .agg(F.min("eem_id").alias("eem_id"))
+        .withColumn("word", F.explode("words"))
+        .groupBy(*_TERM, F.pmod(F.xxhash64("eem_id"), sections).alias("section"))
+        .agg(F.struct(users["eem_id"].alias("ids"), users["size"].alias("sizes")).alias("users"))
+    )
+
+
+def _closest_measures(wordings: DataFrame, index: DataFrame, n: int) -> DataFrame:
+    """Look up each wording's words; a measure shares as many as the times it turns up."""
+
+    def closest(size: int, ids: np.ndarray, sizes: np.ndarray) -> list[dict]:
+        found, first, shared = np.unique(ids, return_index=True, return_counts=True)
+        similarity = shared / (size + sizes[first] - shared)
+        best = np.argsort(-similarity, kind="stable")[:n]
+        return [{"eem_id": found[i], "similarity": similarity[i]} for i in best]
+
+    @F.pandas_udf("array<struct<eem_id: bigint, similarity: double>>")
+    def closest_in_section(size: pd.Series, ids: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series(map(closest, size, ids, sizes))
+
+    matches = closest_in_section("size", F.flatten("hits.ids"), F.flatten("hits.sizes"))
+    candidates = (
+        wordings.withColumn("word", F.explode("words"))
+        .join(index, _TERM)
+        .groupBy(*_WORDING, "section")
+        .agg(F.collect_list("users").alias("hits"))
+        .select(*_WORDING, F.inline(matches))
     )
+    return first_per_group(candidates, _WORDING, [F.desc("similarity"), "eem_id"], n)
 
 
 def ticket_measure_match(tickets: DataFrame, measures: DataFrame, n: int = 3) -> DataFrame:
     """For each unresolved ticket, the ``n`` measures of its category with the closest wording.
 
     Similarity is shared words over words in either text; ties go to the lower ``eem_id``. The
-    result is exact, yet tickets are never paired with the catalogue. A word that the other side
-    never uses matters only for a text's length, so both sides shrink to their distinct sets of
-    common words, and only these meet, through a shared word. For a given number of shared words
-    the shortest measures win, whatever the ticket's length, so ``n`` of them are enough.
+    result is exact, yet no row is made per ticket and measure. A word that no measure uses matters
+    only for a ticket's length, so tickets shrink to far fewer distinct wordings, and each of those
+    is looked up once in an index of the catalogue's words.
     """
-    catalogue = (
-        measures.where(F.isnotnull("category"))
-        .groupBy("category", distinct_words("measure_name", _WORD).alias("words"))
-        .agg(F.min("eem_id").alias("eem_id"))
+    index = _word_index(measures)
+    requests = materialize(
+        tickets.where(is_unresolved())
+        .withColumn("words", distinct_words("description", _WORD))
+        .withColumn("size", F.size("words"))
+        .withColumn("word", F.explode("words"))
+        .join(index, _TERM, "left_semi")
+        .groupBy("work_order_id", "category", "size")
+        .agg(F.sort_array(F.collect_list("word")).alias("words")),
+        "ticket-wordings",
     )
-    unresolved = tickets.where(is_unresolved()).select(
-        "work_order_id", "category", distinct_words("description", _WORD).alias("words")
-    )
-    requests = materialize(_restricted(unresolved, "work_order_id", catalogue), "ticket-words")
-
-    wording = ["category", "words"]
-    shortest = ["measure_size", "eem_id"]
-    offers = _restricted(catalogue, "eem_id", requests).withColumnRenamed("size", "measure_size")
-    postings = _terms(first_per_group(offers, wording, shortest, n)).select(*_TERM, *shortest)
-    overlaps = (
-        _terms(requests.select(*wording).distinct())
-        .join(postings, _TERM)
-        .groupBy(*wording, *shortest)
-        .agg(F.count("*").alias("shared"))
-    )
-    candidates = first_per_group(overlaps, [*wording, "shared"], shortest, n).drop("rank")
-
-    shared = F.col("shared")
-    scored = requests.join(candidates, wording).withColumn(
-        "similarity", shared / (F.col("size") + F.col("measure_size") - shared)
+    wordings = requests.select(*_WORDING).distinct()
+    suggestions = materialize(_closest_measures(wordings, index, n), "suggestions")
+    return requests.join(suggestions, _WORDING, "left").select(
+        "work_order_id", F.col("rank").alias("match_rank"), "eem_id", "similarity"
     )
-    best = first_per_group(scored, ["work_order_id"], [F.desc("similarity"), "eem_id"], n)
-    return best.select("work_order_id", F.col("rank").alias("match_rank"), "eem_id", "similarity")

@@ -120,7 +120,8 @@ def test_a_ticket_is_overdue_from_its_thirty_first_day(spark):
 
 
 def test_a_period_includes_both_ends_and_nothing_outside(spark):
-    days = days_of(spark, {"2017-01-30": math.inf, "2017-01-31": 1.0, "2017-03-01": 2.0})
+    outside = {"0001-01-01": 7.0, "2017-01-30": math.inf}
+    days = days_of(spark, {**outside, "2017-01-31": 1.0, "2017-03-01": 2.0})
     tickets = tickets_of(
         spark,
         ticket("ends", "2017-01-31", "2017-03-01"),
@@ -163,7 +164,9 @@ def test_a_spike_goes_to_the_nearest_ticket_that_was_still_open(spark):
     assert values(found, "related_tickets", "nearest_work_order_id") == [(3, "1 two days after")]
 
 
-def test_matching_reads_the_whole_text_and_ignores_order_case_and_repeats(spark):
+@pytest.mark.parametrize("section_size", [1, 4000])
+def test_matching_reads_the_whole_text_as_a_set_of_words(spark, monkeypatch, section_size):
+    monkeypatch.setattr(measures, "MEASURES_PER_SECTION", section_size)
     names = ["Clean the chiller pump", "PUMP, chiller: clean", "Pump", "Swap pump", "Tune pump"]
     rows = [{"eem_id": n, "cat_lev1": "HVAC", "eem_name": name} for n, name in enumerate(names)]
     catalogue = measures.measure_catalogue(frame(spark, "efficiency_measures", rows))
