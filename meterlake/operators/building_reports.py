@@ -21,6 +21,7 @@ from meterlake.operators.buildings import (
 from meterlake.operators.day_rows import pack_current_days, per_hour, unpack_days
 from meterlake.rules import DEFAULT_RULES, ELECTRICITY, Rules
 
+# The hours in which an overnight setback schedule should lower the load.
 NIGHT_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
 
 

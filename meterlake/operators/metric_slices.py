@@ -10,6 +10,7 @@ from meterlake.functions.energy import estimated_cost
 from meterlake.operators.household import ZONES, hourly_sums, time_attributes
 from meterlake.rules import DEFAULT_RULES, Rules
 
+# The columns of the time dimension that the metrics can be sliced by.
 DIMENSIONS = (
     "date_day",
     "year",

@@ -7,7 +7,7 @@ those, so the minute rows of earlier loads are never needed again.
 from dataclasses import asdict
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators import household
@@ -69,9 +69,8 @@ def refresh_daily(
     def merge(pending: Transaction) -> Counts:
         revision = merge_hours(pending, raw, rules)
         days = household.daily_metrics(revision.hours, rules, _last_received("last_received_at"))
-        counts = Observation()
-        replace_days(pending, DAYS, days.observe(counts, F.count("*").alias("days")), revision)
-        return dict(counts.get)
+        replace_days(pending, DAYS, days, revision)
+        return {"days": revision.days.count()}
 
     return apply_once(store, DAYS, load_id, merge)
 

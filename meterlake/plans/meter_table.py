@@ -12,7 +12,7 @@ from meterlake.operators.wide_files import stage_meter_files
 from meterlake.plans.loads import Counts, apply_once
 from meterlake.sources.meter_files import from_numbered_lines
 from meterlake.sources.scratch import materialize
-from meterlake.sources.store import PERIOD, Store, Transaction
+from meterlake.sources.store import PERIOD, Store, Transaction, gather_periods
 
 READINGS = "current_readings"
 REJECTED = "rejected_meter_readings"
@@ -37,13 +37,16 @@ def _rejected(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reject_reason", reason).where(F.isnotnull("reject_reason"))
 
 
-def _side_by_side(accepted: DataFrame, existing: DataFrame) -> DataFrame:
+def _side_by_side(pending: Transaction, accepted: DataFrame, periods: list[int]) -> DataFrame:
     """The ``offered`` and the ``stored`` version of each reading; a missing one holds nulls."""
+    existing = pending.read(READINGS, periods) if READINGS in pending else accepted.limit(0)
     offered = pack_current_days(accepted, METER_KEY)
     stored = pack_days(existing, METER_KEY, old_kwh="max(kwh)", old_received_at="max(received_at)")
-    hours = unpack_days(offered.join(stored, ["day_start", *METER_KEY], "full"))
+    days = offered.join(stored, ["day_start", *METER_KEY], "full")
+    hours = unpack_days(gather_periods(days.withColumn(PERIOD, pending.period("day_start"))))
     return hours.where(F.isnotnull("kwh") | F.isnotnull("old_kwh")).select(
         *READING_KEY,
+        PERIOD,
         F.struct("received_at", "kwh").alias("offered"),
         F.expr("struct(old_received_at AS received_at, old_kwh AS kwh)").alias("stored"),
     )
@@ -51,10 +54,9 @@ def _side_by_side(accepted: DataFrame, existing: DataFrame) -> DataFrame:
 
 def _merge_feed(pending: Transaction, accepted: DataFrame) -> Counts:
     periods = pending.touched_periods(READINGS, accepted, "ts")
-    existing = pending.read(READINGS, periods) if READINGS in pending else accepted.limit(0)
     changes, is_new = Observation(), F.isnull("stored.kwh")
     merged = (
-        _side_by_side(accepted, existing)
+        _side_by_side(pending, accepted, periods)
         .observe(
             changes,
             F.count_if(is_new).alias("inserted"),
@@ -67,10 +69,10 @@ def _merge_feed(pending: Transaction, accepted: DataFrame) -> Counts:
             "winner.kwh",
             "winner.received_at",
             F.when(F.isnull("winner.received_at"), "file").otherwise("feed").alias("source"),
-            pending.period("ts").alias(PERIOD),
+            PERIOD,
         )
     )
-    pending.replace_periods(READINGS, merged, periods)
+    pending.replace_periods(READINGS, merged, periods, gathered=True)
     return dict(changes.get)
 
 
@@ -132,7 +134,7 @@ def backfill_from_files(store: Store, file_lines: DataFrame) -> DataFrame:
         {"received_at": F.lit(None).cast("timestamp_ntz"), "source": F.lit("file")}
     )
     with store.transaction() as pending:
-        pending.append(READINGS, inserted.hint("rebalance", PERIOD), partition_by=PERIOD)
+        pending.append(READINGS, inserted, partition_by=PERIOD)
         pending.replace(CONFLICTS, conflicts)
     return _count_per_meter(
         feed_rows=before,

@@ -43,7 +43,7 @@ def publish_monthly_eui(
     rows = report.withColumn(PERIOD, F.col("year") * 100 + F.col("month"))
     with store.transaction() as pending:
         if month is None:
-            pending.replace(MONTHLY_EUI, rows.hint("rebalance", PERIOD), partition_by=PERIOD)
+            pending.replace(MONTHLY_EUI, rows, partition_by=PERIOD)
         else:
             period = month[0] * 100 + month[1]
             pending.replace_periods(MONTHLY_EUI, rows.where(F.col(PERIOD) == period), [period])

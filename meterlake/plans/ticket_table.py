@@ -42,7 +42,7 @@ def seed_tickets(store: Store, raw_tickets: DataFrame) -> Counts:
         unchanged = raw_tickets.withColumns(
             {"changed_at": never.cast("timestamp_ntz"), "update_id": never.cast("bigint")}
         )
-        tickets = _versioned(pending, unchanged).hint("rebalance", PERIOD)
+        tickets = _versioned(pending, unchanged)
         return {"inserted": pending.replace(TICKETS, tickets, PERIOD), "updated": 0}
 
     return apply_once(store, TICKETS, "full ticket export", seed)

@@ -30,6 +30,14 @@ _UNPARTITIONED = ""
 _WRITE_PREFIX = "write=w"
 
 
+def gather_periods(rows: DataFrame) -> DataFrame:
+    """Bring each period's rows together, or every task would write a small file for every period.
+
+    Spark still spreads a large period over as many tasks as its size calls for.
+    """
+    return rows.hint("rebalance", PERIOD)
+
+
 class Snapshot:
     """The tables and properties of a store at one moment."""
 
@@ -93,8 +101,15 @@ class Transaction(Snapshot):
     Every write returns the number of rows that it wrote.
     """
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> int:
-        """Add rows to a table, creating it if need be."""
+    def append(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, gathered: bool = False
+    ) -> int:
+        """Add rows to a table, creating it if need be.
+
+        Rows for a table kept by period pass `gather_periods`, unless they are ``gathered`` already.
+        """
+        if partition_by == PERIOD and not gathered:
+            rows = gather_periods(rows)
         write = _WRITE_PREFIX + uuid4().hex
         target = f"{self.location}/{table}/{write}"
         written = Observation()
@@ -118,12 +133,14 @@ class Transaction(Snapshot):
         self._state["tables"].pop(table, None)
         return self.append(table, rows, partition_by)
 
-    def replace_periods(self, table: str, rows: DataFrame, periods: Iterable[int]) -> int:
+    def replace_periods(
+        self, table: str, rows: DataFrame, periods: Iterable[int], gathered: bool = False
+    ) -> int:
         """Replace the given periods of a table with ``rows`` and leave the others untouched."""
         if table in self:
             for period in periods:
                 self._state["tables"][table]["folders"].pop(str(period), None)
-        return self.append(table, rows, PERIOD)
+        return self.append(table, rows, PERIOD, gathered)
 
     def upsert(self, table: str, rows: DataFrame, outdated: DataFrame, periods: list[int]) -> int:
         """Within the given periods, drop the rows whose key is in ``outdated`` and add ``rows``."""

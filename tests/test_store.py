@@ -51,6 +51,13 @@ def test_upsert_rewrites_only_the_given_periods(spark, store):
     assert store.read("t", [3]).columns == changed.columns
 
 
+def test_many_tasks_write_one_file_for_a_small_period(spark, store):
+    rows = spark.range(600, numPartitions=20).withColumn(PERIOD, F.col("id") % 3)
+    with store.transaction() as pending:
+        pending.append("t", rows, partition_by=PERIOD)
+    assert len(store.read("t").inputFiles()) == 3
+
+
 def test_only_writes_that_no_table_uses_are_listed_as_unused(spark, store):
     with store.transaction() as pending:
         pending.replace("t", rows_of(spark, (1, "a", 1), (2, "b", 1)), PERIOD)
