@@ -50,8 +50,11 @@ _ADDITIVE_OVER_DAYS = [
 def parse_readings(raw: DataFrame) -> DataFrame:
     """Add the typed columns to raw rows, and a ``reject_reason`` that is null for usable ones."""
     reading_ts = parse_day_first_timestamp(F.col("reading_date"), F.col("reading_time"))
-    typed = raw.select("*", parsed_once(reading_ts).alias("reading_ts")).withColumns(
-        {name: parse_decimal(F.col(field)) for name, field in MEASURES.items()}
+    measures = {name: parse_decimal(F.col(field)) for name, field in MEASURES.items()}
+    typed = (
+        raw.withColumn("reading_ts", parsed_once(reading_ts))
+        .withColumn("global_active_power_kw", parsed_once(measures.pop("global_active_power_kw")))
+        .withColumns(measures)
     )
     power = F.col("global_active_power_kw")
     reason = (

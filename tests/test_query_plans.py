@@ -45,6 +45,11 @@ def test_the_feed_is_scanned_once_and_only_for_electricity(spark, odd_dir, execu
 def test_a_household_report_reads_and_parses_only_what_it_needs(spark, odd_dir, executed_plan):
     plan = executed_plan(QUERIES["monthly_cost_breakdown"](spark, odd_dir))
     assert plan.count("FileScan") == 1 and "voltage" not in plan and "Python" not in plan
+    assert plan.count("RLIKE(reading_date") == plan.count("RLIKE(global_active_power") == 1
+
+
+def test_recommendations_rank_the_buildings_without_sorting_them_all(spark, odd_dir, executed_plan):
+    assert "TakeOrderedAndProject" in executed_plan(QUERIES["recommend_measures"](spark, odd_dir))
 
 
 @pytest.mark.parametrize(
