@@ -96,6 +96,17 @@ def _query(args: Namespace) -> None:
     _deliver(query(spark, args.data_dir, **options), args.name, args)
 
 
+def _compact(args: Namespace) -> None:
+    """Merge the small folders that loads and streams have appended to a store's tables."""
+    store = Store(build_session(), args.store)
+    if not store.version:
+        raise FileNotFoundError(f"There is no store in {args.store}")
+    with store.transaction() as pending:
+        rewritten = {table: pending.compact(table) for table in pending.tables}
+    for table, rows in rewritten.items():
+        print(f"{table:32}{rows} rows rewritten")
+
+
 def _unused(args: Namespace) -> None:
     """List the folders in a store that no table uses any more."""
     for folder in Store(build_session(), args.store).unused_folders():
@@ -139,6 +150,7 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, "name data_dir", output)
     query.add_argument("--store", help="keep the job's tables here, and resume from them")
     query.add_argument("--grain", choices=GRAINS, default="month", help="of a new store")
+    command("compact", _compact, "store")
     command("unused", _unused, "store")
     command("list", _list, "")
     return parser

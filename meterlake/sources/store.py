@@ -9,6 +9,7 @@ always writes to a new folder, and a numbered commit file lists the folders of e
 Readers see the last commit only. Nothing is ever deleted, and a store has one writer at a time.
 """
 
+import fnmatch
 import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -25,6 +26,9 @@ from meterlake.sources import filesystem
 PERIOD = "period"
 GRAINS = ("month", "day")
 
+# Compaction leaves folders of this size alone, so its cost does not grow with a table's history.
+COMPACT_BELOW_BYTES = 256 * 1024 * 1024
+
 _UNPARTITIONED = ""
 # The letter keeps Spark from taking a write's id for a number.
 _WRITE_PREFIX = "write=w"
@@ -49,6 +53,11 @@ class Snapshot:
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    @property
+    def tables(self) -> list[str]:
+        """The names of the stored tables."""
+        return list(self._state["tables"])
+
     @property
     def properties(self) -> dict:
         """Small JSON values that are committed with the tables, such as the finished loads."""
@@ -149,6 +158,26 @@ class Transaction(Snapshot):
             rows = rows.unionByName(kept)
         return self.replace_periods(table, rows, periods)
 
+    def compact(self, table: str, below_bytes: int = COMPACT_BELOW_BYTES) -> int:
+        """Rewrite the small folders that appends have left in each partition as one."""
+        root, folders = f"{self.location}/{table}/", self._state["tables"][table]["folders"]
+
+        def is_small(name: str) -> bool:
+            return filesystem.size_in_bytes(self.spark, root + name) < below_bytes
+
+        merged = []
+        for partition, names in folders.items():
+            if len(names) > 1 and len(small := set(filter(is_small, names))) > 1:
+                folders[partition] = [name for name in names if name not in small]
+                merged += small
+        if not merged:
+            return 0
+        rows = self._read_folders(table, [root + name for name in merged])
+        if _UNPARTITIONED in folders:
+            return self.append(table, rows.hint("rebalance"))
+        column = merged[0].split("/")[1].partition("=")[0]
+        return self.append(table, rows.hint("rebalance", column), column, gathered=True)
+
 
 class Store(Snapshot):
     """The last commit in a folder, and the way to make the next one.
@@ -189,14 +218,19 @@ class Store(Snapshot):
         self._state, self.version = state, version
 
     def unused_folders(self) -> list[str]:
-        """The writes that no table uses any more, or that were never committed.
+        """The writes that no table uses, and the replaced partitions of those still in use.
 
         A retention job may remove them once no earlier reader and no writer is running.
         """
-        unused = []
-        for table in self._state["tables"]:
-            root = f"{self.location}/{table}/"
-            used = {folder.removeprefix(root).split("/")[0] for folder in self.folders(table)}
-            names = filesystem.list_names(self.spark, root)
-            unused += [root + n for n in names if n.startswith(_WRITE_PREFIX) and n not in used]
+
+        def inside(folder: str, pattern: str) -> set[str]:
+            names = fnmatch.filter(filesystem.list_names(self.spark, folder), pattern)
+            return {f"{folder}/{name}" for name in names}
+
+        unused = set()
+        for table in self.tables:
+            used = set(self.folders(table))
+            partly_used = {folder.rpartition("/")[0] for folder in used}
+            for write in inside(f"{self.location}/{table}", _WRITE_PREFIX + "*") - used:
+                unused |= (inside(write, "*=*") - used) if write in partly_used else {write}
         return sorted(unused)

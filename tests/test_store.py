@@ -1,5 +1,6 @@
 """Commits, and where scratch files go."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -58,16 +59,40 @@ def test_many_tasks_write_one_file_for_a_small_period(spark, store):
     assert len(store.read("t").inputFiles()) == 3
 
 
-def test_only_writes_that_no_table_uses_are_listed_as_unused(spark, store):
+def test_only_folders_that_no_table_uses_are_listed_as_unused(spark, store):
     with store.transaction() as pending:
+        pending.replace("numbers", spark.range(3))
         pending.replace("t", rows_of(spark, (1, "a", 1), (2, "b", 1)), PERIOD)
     first_write = store.folders("t")[0].rsplit("/", 1)[0]
-    for period, unused in [(1, []), (2, [first_write])]:
+    for period, unused in [(1, store.folders("t", [1])), (2, [first_write])]:
         with store.transaction() as pending:
             pending.replace_periods("t", rows_of(spark, (period, "c", 2)), [period])
         assert store.unused_folders() == unused
 
 
+@pytest.mark.parametrize(("partition_by", "files"), [(None, 1), (PERIOD, 2), ("key", 3)])
+def test_compaction_keeps_every_row_in_one_file_per_partition(spark, store, partition_by, files):
+    batch = [(1, "a", 1), (1, "a", 1), (2, "b=c/d", None), (2, None, 3)]
+    with store.transaction() as pending:
+        for _ in range(3):
+            pending.append("t", rows_of(spark, *batch), partition_by)
+    earlier = store.read("t")
+    with store.transaction() as pending:
+        assert [pending.compact("t"), pending.compact("t")] == [12, 0]
+    assert Counter(values(store.read("t"))) == Counter(values(earlier)) == Counter(batch * 3)
+    assert len(store.read("t").inputFiles()) == files and len(store.unused_folders()) == 3
+
+
+def test_compaction_leaves_large_folders_in_place(spark, store):
+    with store.transaction() as pending:
+        for size in (50_000, 2, 0, 3):
+            pending.append("numbers", spark.range(size))
+        large = pending.folders("numbers")[0]
+        assert pending.compact("numbers", below_bytes=20_000) == 5
+    assert store.folders("numbers")[0] == large and len(store.folders("numbers")) == 2
+    assert store.read("numbers").count() == 50_005
+
+
 def test_a_second_writer_is_refused(spark, store):
     rival = Store(spark, store.location)
     with store.transaction() as pending:
