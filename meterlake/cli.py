@@ -11,9 +11,10 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from meterlake.operators.quality import building_checks
+from meterlake.operators.quality import building_checks, ticket_checks
 from meterlake.plans import adhoc, buildings_layer, context_layer, household_layer
 from meterlake.queries.catalog import saved_queries
+from meterlake.queries.settings import default_settings, parse_settings
 from meterlake.rules import DEFAULT_RULES, Rules
 from meterlake.session import build_session
 from meterlake.sources.store import GRAINS, Store
@@ -69,12 +70,15 @@ def _reports(args: Namespace) -> None:
 
 def _check(args: Namespace) -> None:
     """Run the quality checks of the layers in a store."""
-    for layer in adhoc.publish_stored_layers(build_session(), args.store):
-        if layer.name == household_layer.NAME:
-            _deliver(household_layer.check_household_layer(layer), "household_checks", args)
-        elif layer.name == buildings_layer.NAME:
-            checks = building_checks(layer["stg_meter_readings"], layer["dim_building"])
-            _deliver(checks, "buildings_checks", args)
+    stored = adhoc.publish_stored_layers(build_session(), args.store)
+    layers = {layer.name: layer for layer in stored}
+    if household := layers.get(household_layer.NAME):
+        _deliver(household_layer.check_household_layer(household), "household_checks", args)
+    if buildings := layers.get(buildings_layer.NAME):
+        listed = buildings["dim_building"]
+        _deliver(building_checks(buildings["stg_meter_readings"], listed), "buildings_checks", args)
+        if context := layers.get(context_layer.NAME):
+            _deliver(ticket_checks(context["work_orders"], listed), "context_checks", args)
 
 
 def _sql(args: Namespace) -> None:
@@ -91,8 +95,10 @@ def _query(args: Namespace) -> None:
         raise ValueError(f"There is no saved query {args.name}; see the list command")
     if args.store and "store" not in inspect.signature(query).parameters:
         raise ValueError(f"{args.name} takes no store")
+    options = parse_settings(query, args.set)
     spark = build_session()
-    options = {"store": Store(spark, args.store, args.grain)} if args.store else {}
+    if args.store:
+        options["store"] = Store(spark, args.store, args.grain)
     _deliver(query(spark, args.data_dir, **options), args.name, args)
 
 
@@ -114,9 +120,11 @@ def _unused(args: Namespace) -> None:
 
 
 def _list(_: Namespace) -> None:
-    """List the saved queries and jobs."""
+    """List the saved queries and jobs, with their settings and defaults."""
     for name, query in saved_queries().items():
         print(f"{name:32}{query.__doc__}")
+        for setting in default_settings(query):
+            print(f"{'':34}--set {setting}")
 
 
 def _parser() -> ArgumentParser:
@@ -148,6 +156,9 @@ def _parser() -> ArgumentParser:
     command("check", _check, "store", output)
     command("sql", _sql, "store statement", output)
     query = command("query", _query, "name data_dir", output)
+    query.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="see the list command"
+    )
     query.add_argument("--store", help="keep the job's tables here, and resume from them")
     query.add_argument("--grain", choices=GRAINS, default="month", help="of a new store")
     command("compact", _compact, "store")

@@ -1,6 +1,7 @@
 """Matching in free text. Only ASCII letters are compared without case."""
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,12 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def normalized(text: Column | str) -> Column:
+    """The whole text in lower case, with single spaces between its words and none around them."""
+    spaced = F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " "))
+    return F.translate(spaced, ascii_uppercase, ascii_lowercase)
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the regular expression occurs anywhere in the text; false for null text."""
     return F.coalesce(F.rlike(text, F.lit(f"(?i){pattern}")), F.lit(False))

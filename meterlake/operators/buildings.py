@@ -63,6 +63,11 @@ def of_meter(rows: DataFrame, meter_type: str) -> DataFrame:
     return rows.where(F.col("meter_type") == meter_type)
 
 
+def of_site(rows: DataFrame, buildings: DataFrame, site_id: str) -> DataFrame:
+    """The rows of the buildings that are listed under one site."""
+    return rows.join(buildings.where(F.col("site_id") == site_id), "building_id", "left_semi")
+
+
 def with_attributes(
     rows: DataFrame, buildings: DataFrame, *attributes: str, listed_only: bool = False
 ) -> DataFrame:

@@ -168,6 +168,27 @@ def voltage_anomaly_days(
     return lowest.orderBy("household_id", "rank").drop("rank")
 
 
+def power_factor(staged: DataFrame, poor_below: float = 0.9) -> DataFrame:
+    """Each month's active over apparent energy, and the readings whose own factor was poor.
+
+    Reactive power counts whatever its sign. Readings without it, or that feed the grid, do not.
+    """
+    kw, kvar = F.col("global_active_power_kw"), F.abs("global_reactive_power_kw")
+    apparent = F.hypot("active_kwh", "reactive_kvarh")
+    return (
+        staged.where((kw >= 0) & kvar.isNotNull())
+        .groupBy("household_id", F.trunc(F.to_date("reading_ts"), "month").alias("month_start"))
+        .agg(
+            (F.sum(kw) / 60).alias("active_kwh"),
+            (F.sum(kvar) / 60).alias("reactive_kvarh"),
+            F.count("*").alias("readings_count"),
+            F.count_if(kw < poor_below * F.hypot(kw, kvar)).alias("poor_readings"),
+        )
+        .withColumn("power_factor", F.try_divide("active_kwh", apparent))
+        .orderBy("household_id", "month_start")
+    )
+
+
 def yearly_totals(daily: DataFrame) -> DataFrame:
     """Consumption, cost and days with data per calendar year."""
     return (

@@ -3,7 +3,7 @@
 A check never raises. It reports how many things it ``checked`` and how many were ``violations``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from meterlake.functions.numeric import is_finite
 from meterlake.operators.buildings import FLAGGED_METERS, METER_KEY, has_valid_kwh, meter_days
 from meterlake.operators.day_rows import HOURS_PER_DAY, pack_days
-from meterlake.rules import DEFAULT_RULES, ELECTRICITY, Rules
+from meterlake.rules import (
+    DEFAULT_RULES,
+    ELECTRICITY,
+    TICKET_CATEGORIES,
+    TICKET_PRIORITIES,
+    TICKET_STATUSES,
+    Rules,
+)
 
 MINUTES_PER_DAY = 1440
 RELATIVE_TOLERANCE = 1e-9
@@ -157,3 +164,38 @@ def building_checks(readings: DataFrame, buildings: DataFrame) -> DataFrame:
         "meter_flagged": (F.sum("flags_due"), F.sum("flags_missing")),
     }
     return _report(per_building, checks)
+
+
+def ticket_checks(tickets: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Check typed tickets against their key, their labels, their dates and the building list.
+
+    A check that compares two values counts only the tickets that have both.
+    """
+
+    def is_unknown(label: str, known: Sequence[str]) -> Column:
+        return F.isnull(label) | ~F.col(label).isin(*known)
+
+    own = {
+        "created_date_present": F.isnull("created_date"),
+        "dates_in_order": F.col("closed_date") < F.col("created_date"),
+        "status_fits_dates": (F.col("status") == "Closed") == F.isnull("closed_date"),
+        "known_priority": is_unknown("priority", TICKET_PRIORITIES),
+        "known_category": is_unknown("category", TICKET_CATEGORIES),
+        "known_status": is_unknown("status", TICKET_STATUSES),
+    }
+    # Tickets that fare alike are counted before the join, so a building brings few rows to it.
+    tallies = tickets.withColumns(own).groupBy("building_id", "site_id", *own).count()
+    listed = buildings.select("building_id", F.struct("site_id").alias("listed"))
+    failing = {
+        **{name: F.col(name) for name in own},
+        "building_listed": F.isnull("listed"),
+        "site_agrees": F.col("site_id") != F.col("listed.site_id"),
+    }
+    count = F.col("count")
+    checks = {
+        name: (F.sum(F.when(bad.isNotNull(), count)), F.sum(F.when(bad, count)))
+        for name, bad in failing.items()
+    }
+    ids = tickets.groupBy("work_order_id").count()
+    key_check = check_rows(ids, unique_ticket=F.isnull("work_order_id") | (count > 1))
+    return key_check.unionByName(_report(tallies.join(listed, "building_id", "left"), checks))

@@ -1,6 +1,7 @@
 """Saved queries: each takes a session and a folder of input tables, and returns its result.
 
-They fix the parameters of the library's operators and jobs. Those that take a ``store`` keep their
-tables in it and resume from it; without one they start afresh under ``spark.checkpoint.dir``. Where
-SQL can state a result, a file named after the query does so, and the tests compare the two.
+Their keyword-only arguments are settings, such as the year or the meter type; each docstring
+describes the defaults. Those that take a ``store`` keep their tables in it and resume from it;
+without one they start afresh under ``spark.checkpoint.dir``. Where SQL can state a result, a file
+named after the query does so, and the tests compare the two.
 """

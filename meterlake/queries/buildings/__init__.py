@@ -1,11 +1,14 @@
 """Building meters: staging, metrics, comparisons and diagnostics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import baselines, buildings, diagnostics, sketches
 from meterlake.operators import building_reports as reports
 from meterlake.operators.wide_files import stage_meter_files
 from meterlake.queries.inputs import BASELINE_YEAR, REPORT_YEAR, Inputs
+from meterlake.rules import ELECTRICITY
 from meterlake.sources.meter_files import from_numbered_lines
 
 
@@ -41,45 +44,57 @@ def metric_site_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).site_months()
 
 
-def building_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_hourly_profile(
+    spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
+) -> DataFrame:
     """The average electricity load by hour of day for each kind of building."""
     data = Inputs(spark, data_dir)
-    return reports.hourly_profile(data.readings(), data.buildings())
+    return reports.hourly_profile(data.readings(), data.buildings(), meter_type)
 
 
-def building_weekday_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_weekday_load(
+    spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
+) -> DataFrame:
     """The portfolio's average hourly electricity load on weekdays and at weekends."""
-    return reports.weekday_load(Inputs(spark, data_dir).meter_days())
+    return reports.weekday_load(Inputs(spark, data_dir).meter_days(), meter_type)
 
 
-def meter_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_mix(
+    spark: SparkSession, data_dir: str, *, meter_types: Sequence[str] | None = None
+) -> DataFrame:
     """Each site's consumption by meter type, as amounts and shares."""
     data = Inputs(spark, data_dir)
-    return reports.meter_mix(data.meter_months(), data.buildings())
+    return reports.meter_mix(data.meter_months(), data.buildings(), meter_types)
 
 
-def building_eui_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_eui_ranking(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
     """The twenty buildings with the highest electricity use per square foot."""
     data = Inputs(spark, data_dir)
     years = REPORT_YEAR - BASELINE_YEAR + 1
-    ranking = reports.building_eui_ranking(data.readings(), data.buildings(), years)
+    ranking = reports.building_eui_ranking(data.readings(), data.buildings(), years, n)
     return ranking.withColumnRenamed("total_kwh", f"total_kwh_{BASELINE_YEAR}_{REPORT_YEAR}")
 
 
-def top_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_buildings(
+    spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY, n: int = 10
+) -> DataFrame:
     """The ten buildings that use the most electricity."""
-    return reports.top_buildings(Inputs(spark, data_dir).readings())
+    return reports.top_buildings(Inputs(spark, data_dir).readings(), meter_type, n)
 
 
-def site_eui_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_eui_ranking(
+    spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
+) -> DataFrame:
     """All sites by daily electricity use per square foot."""
     data = Inputs(spark, data_dir)
-    return reports.site_eui_ranking(data.meter_months(), data.buildings())
+    return reports.site_eui_ranking(data.meter_months(), data.buildings(), meter_type)
 
 
-def site_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_monthly_trend(
+    spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY, site_id: str | None = None
+) -> DataFrame:
     """Every site's monthly electricity use, building count and intensity."""
-    return reports.site_monthly_trend(Inputs(spark, data_dir).site_months())
+    return reports.site_monthly_trend(Inputs(spark, data_dir).site_months(), meter_type, site_id)
 
 
 def site_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,33 +102,41 @@ def site_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.site_year_over_year(Inputs(spark, data_dir).site_months())
 
 
-def site_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_peak_demand(
+    spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
+) -> DataFrame:
     """Each site's monthly peak hour of electricity, against its buildings' separate peaks."""
     data = Inputs(spark, data_dir)
-    return reports.site_peak_demand(data.readings(), data.buildings())
+    return reports.site_peak_demand(data.readings(), data.buildings(), meter_type)
 
 
-def business_hours_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_hours_split(
+    spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
+) -> DataFrame:
     """Electricity inside and outside business hours for each site and kind of building."""
     data = Inputs(spark, data_dir)
-    return reports.business_hours_split(data.readings(), data.buildings())
+    return reports.business_hours_split(data.readings(), data.buildings(), meter_type=meter_type)
 
 
-def building_consumption_by(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_consumption_by(
+    spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
+) -> DataFrame:
     """Total and average daily electricity by site, by kind of building and by season."""
     data = Inputs(spark, data_dir)
-    return reports.consumption_by(data.meter_months(), data.buildings())
+    return reports.consumption_by(data.meter_months(), data.buildings(), meter_type=meter_type)
 
 
-def overnight_setback_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def overnight_setback_candidates(
+    spark: SparkSession, data_dir: str, *, ratio: float = 0.8
+) -> DataFrame:
     """Each building's night load against its working day, to find missing setback schedules."""
     data = Inputs(spark, data_dir)
-    return reports.overnight_setback_candidates(data.readings(), data.buildings())
+    return reports.overnight_setback_candidates(data.readings(), data.buildings(), ratio)
 
 
-def consumption_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumption_spikes(spark: SparkSession, data_dir: str, *, deviations: float = 3.0) -> DataFrame:
     """The days on which a meter lies more than three deviations from its own mean."""
-    return diagnostics.consumption_spikes(Inputs(spark, data_dir).readings())
+    return diagnostics.consumption_spikes(Inputs(spark, data_dir).readings(), deviations)
 
 
 def meter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,14 +149,20 @@ def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.stuck_meter_runs(Inputs(spark, data_dir).readings())
 
 
-def robust_daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_daily_baseline(
+    spark: SparkSession, data_dir: str, *, deviations: float = 3.0
+) -> DataFrame:
     """Each meter's normal daily consumption, once all spike days are removed."""
-    return baselines.robust_daily_baseline(Inputs(spark, data_dir).readings())
+    return baselines.robust_daily_baseline(Inputs(spark, data_dir).readings(), deviations)
 
 
-def consumption_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumption_level_shifts(
+    spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
+) -> DataFrame:
     """Each building's electricity history, cut into periods of steady load."""
-    return baselines.consumption_level_shifts(Inputs(spark, data_dir).readings())
+    return baselines.consumption_level_shifts(
+        Inputs(spark, data_dir).readings(), meter_type=meter_type
+    )
 
 
 def approx_load_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import goals
+from meterlake.operators import goals, ticket_reports
 from meterlake.plans import reporting
 from meterlake.queries.inputs import BASELINE_YEAR, REPORT_YEAR, Inputs, scratch_store
 from meterlake.sources.store import Store
 
 LED_DEADLINE = date(2017, 6, 30)
+HVAC_DEADLINE = date(2017, 6, 30)
 
 
 def annual_eui(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,38 +25,67 @@ def usage_annual_eui(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals.group_eui(data.meter_months(), data.buildings(), ["primaryspaceusage"])
 
 
-def site_target_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_target_status(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Each site's electricity intensity in the report year against its target."""
     data = Inputs(spark, data_dir)
     months = data.meter_months()
-    return goals.site_target_status(months, data.buildings(), data.targets(), REPORT_YEAR)
+    return goals.site_target_status(months, data.buildings(), data.targets(), year)
 
 
-def eui_reduction_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def eui_reduction_progress(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    baseline_year: int = BASELINE_YEAR,
+    year: int = REPORT_YEAR,
+    goal: float = 0.2,
+) -> DataFrame:
     """Each site and the portfolio against the goal of 20% less intensity than the baseline."""
     data = Inputs(spark, data_dir)
     months = data.meter_months()
-    return goals.eui_reduction_progress(months, data.buildings(), BASELINE_YEAR, REPORT_YEAR)
+    return goals.eui_reduction_progress(months, data.buildings(), baseline_year, year, goal)
 
 
-def peer_eui_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_eui_quartile(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Each building's quartile of electricity intensity among buildings of the same usage."""
     data = Inputs(spark, data_dir)
-    return goals.peer_eui_quartile(data.meter_months(), data.buildings(), REPORT_YEAR)
+    return goals.peer_eui_quartile(data.meter_months(), data.buildings(), year)
+
+
+def peer_savings_potential(
+    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
+) -> DataFrame:
+    """The electricity that each building must save to reach the best quartile of its peers."""
+    data = Inputs(spark, data_dir)
+    return goals.peer_savings_potential(data.meter_months(), data.buildings(), year)
 
 
-def audit_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_candidates(
+    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, margin: float = 0.2
+) -> DataFrame:
     """The buildings due for an energy audit: more than 20% above their site's target."""
     data = Inputs(spark, data_dir)
     months = data.meter_months()
-    return goals.audit_candidates(months, data.buildings(), data.targets(), REPORT_YEAR)
+    return goals.audit_candidates(months, data.buildings(), data.targets(), year, margin)
+
+
+def repeated_target_misses(
+    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
+) -> DataFrame:
+    """The buildings that were above their site's intensity target two years running."""
+    data = Inputs(spark, data_dir)
+    months = data.meter_months()
+    return goals.repeated_target_misses(months, data.buildings(), data.targets(), year)
 
 
-def at_risk_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+def at_risk_buildings(
+    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, category: str | None = None
+) -> DataFrame:
     """The buildings above their target that also have unresolved High or Critical tickets."""
     data = Inputs(spark, data_dir)
+    months = data.meter_months()
     return goals.at_risk_buildings(
-        data.meter_months(), data.buildings(), data.targets(), data.tickets(), REPORT_YEAR
+        months, data.buildings(), data.targets(), data.tickets(), year, category=category
     )
 
 
@@ -68,11 +98,16 @@ def monthly_eui_report(spark: SparkSession, data_dir: str, store: Store | None =
 
 
 def quarterly_scorecard(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: Store | None = None,
+    *,
+    baseline_year: int = BASELINE_YEAR,
+    year: int = REPORT_YEAR,
 ) -> DataFrame:
     """Store the quarterly scorecard: intensity, ticket flow and overdue work per site."""
     data = Inputs(spark, data_dir)
-    years = range(BASELINE_YEAR, REPORT_YEAR + 1)
+    years = range(baseline_year, year + 1)
     scorecard = goals.quarterly_scorecard(
         data.meter_months(), data.buildings(), data.targets(), data.tickets(), years
     )
@@ -80,13 +115,23 @@ def quarterly_scorecard(
     return reporting.publish_scorecard(store, scorecard)
 
 
+def urgent_hvac_progress(
+    spark: SparkSession, data_dir: str, *, deadline: date = HVAC_DEADLINE
+) -> DataFrame:
+    """Each site against the goal of closing all High and Critical HVAC tickets by mid-2017."""
+    data = Inputs(spark, data_dir)
+    return ticket_reports.urgent_hvac_progress(data.tickets(), data.buildings(), deadline)
+
+
 def steam_trap_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every steam-metered building had its steam traps looked at each year."""
     data = Inputs(spark, data_dir)
     return goals.steam_trap_review(data.meter_months(), data.tickets())
 
 
-def led_retrofit_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def led_retrofit_progress(
+    spark: SparkSession, data_dir: str, *, deadline: date = LED_DEADLINE
+) -> DataFrame:
     """Each site against the goal of LED lighting in all education buildings by mid-2017."""
     data = Inputs(spark, data_dir)
-    return goals.led_retrofit_progress(data.buildings(), data.tickets(), LED_DEADLINE)
+    return goals.led_retrofit_progress(data.buildings(), data.tickets(), deadline)

@@ -1,10 +1,13 @@
 """Household consumption, cost and power quality."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import household, metric_slices, sketches
 from meterlake.operators import household_reports as reports
 from meterlake.queries.inputs import Inputs
+from meterlake.rules import HIGH_USAGE_KWH
 
 
 def household_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,46 +46,66 @@ def household_metric_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).household_monthly()
 
 
-def metric_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_slice(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dimensions: Sequence[str] | None = None,
+    metrics: Sequence[str] | None = None,
+) -> DataFrame:
     """The ten named metrics by each named dimension, and by season, kind of day and peak period."""
     slices = [[name] for name in metric_slices.DIMENSIONS]
     slices.append(["season", "weekday_type", "peak_period"])
-    return metric_slices.stacked_slices(Inputs(spark, data_dir).household_staged(), slices)
+    staged = Inputs(spark, data_dir).household_staged()
+    return metric_slices.stacked_slices(staged, [dimensions] if dimensions else slices, metrics)
 
 
-def high_usage_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_usage_flag(
+    spark: SparkSession, data_dir: str, *, limit_kwh: float = HIGH_USAGE_KWH
+) -> DataFrame:
     """Every household day, flagged if it used more than 30 kWh."""
-    return reports.high_usage_flag(Inputs(spark, data_dir).household_daily())
+    return reports.high_usage_flag(Inputs(spark, data_dir).household_daily(), limit_kwh)
 
 
-def most_expensive_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_expensive_periods(
+    spark: SparkSession, data_dir: str, *, days: int = 10, months: int = 1
+) -> DataFrame:
     """Each household's most expensive month and its ten most expensive days."""
-    return reports.most_expensive_periods(Inputs(spark, data_dir).household_daily())
+    return reports.most_expensive_periods(Inputs(spark, data_dir).household_daily(), days, months)
 
 
-def monthly_zone_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_zone_consumption(
+    spark: SparkSession, data_dir: str, *, n: int | None = 12
+) -> DataFrame:
     """Consumption by zone in each household's first twelve months with data."""
-    return reports.monthly_zone_consumption(Inputs(spark, data_dir).household_monthly())
+    return reports.monthly_zone_consumption(Inputs(spark, data_dir).household_monthly(), n)
 
 
-def monthly_cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_cost_breakdown(
+    spark: SparkSession, data_dir: str, *, year: int | None = None
+) -> DataFrame:
     """Every household's monthly cost and its consumption by zone."""
-    return reports.monthly_cost_breakdown(Inputs(spark, data_dir).household_monthly())
+    return reports.monthly_cost_breakdown(Inputs(spark, data_dir).household_monthly(), year)
 
 
-def seasonal_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_comparison(
+    spark: SparkSession, data_dir: str, *, weighting: str = "hour"
+) -> DataFrame:
     """Each household's average daily consumption, cost and zones in each season."""
-    return reports.seasonal_comparison(Inputs(spark, data_dir).household_hourly())
+    hourly = Inputs(spark, data_dir).household_hourly()
+    return reports.seasonal_comparison(hourly, weighting=weighting)
 
 
-def seasonal_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_averages(spark: SparkSession, data_dir: str, *, weighting: str = "hour") -> DataFrame:
     """Each household's average daily consumption, cost and peak split in each season."""
-    return reports.seasonal_averages(Inputs(spark, data_dir).household_hourly())
+    hourly = Inputs(spark, data_dir).household_hourly()
+    return reports.seasonal_averages(hourly, weighting=weighting)
 
 
-def weekday_vs_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_vs_weekend(spark: SparkSession, data_dir: str, *, weighting: str = "hour") -> DataFrame:
     """Each household's average daily consumption on weekdays and at weekends."""
-    return reports.weekday_vs_weekend(Inputs(spark, data_dir).household_hourly())
+    hourly = Inputs(spark, data_dir).household_hourly()
+    return reports.weekday_vs_weekend(hourly, weighting=weighting)
 
 
 def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,19 +118,24 @@ def hourly_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_cost_profile(Inputs(spark, data_dir).household_hourly())
 
 
-def high_consumption_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_consumption_days(spark: SparkSession, data_dir: str, *, n: int | None = 10) -> DataFrame:
     """Each household's ten days of highest consumption, with their reading counts."""
-    return reports.high_consumption_days(Inputs(spark, data_dir).household_daily())
+    return reports.high_consumption_days(Inputs(spark, data_dir).household_daily(), n)
 
 
-def top_consumption_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_consumption_days(spark: SparkSession, data_dir: str, *, n: int | None = 10) -> DataFrame:
     """Each household's ten days of highest consumption, in tenths of a kWh."""
-    return reports.top_consumption_days(Inputs(spark, data_dir).household_daily())
+    return reports.top_consumption_days(Inputs(spark, data_dir).household_daily(), n)
 
 
-def voltage_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def voltage_anomaly_days(spark: SparkSession, data_dir: str, *, n: int | None = 10) -> DataFrame:
     """Each household's ten lowest days with an average voltage outside 220 to 240 V."""
-    return reports.voltage_anomaly_days(Inputs(spark, data_dir).household_daily())
+    return reports.voltage_anomaly_days(Inputs(spark, data_dir).household_daily(), n=n)
+
+
+def household_power_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each household's monthly power factor, and how many of its readings had a poor one."""
+    return reports.power_factor(Inputs(spark, data_dir).household_staged())
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The reporting period of the saved queries, and the input tables at each grain."""
+"""The default reporting period of the saved queries, and the input tables at each grain."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -75,9 +75,9 @@ class Inputs:
         """The sites' intensity targets."""
         return self.raw("site_targets")
 
-    def tickets(self) -> DataFrame:
+    def tickets(self, as_of: date = AS_OF) -> DataFrame:
         """Typed maintenance tickets."""
-        return ticket_table(self.raw("work_orders"), AS_OF)
+        return ticket_table(self.raw("work_orders"), as_of)
 
     def measures(self) -> DataFrame:
         """The catalogue of efficiency measures."""

@@ -92,6 +92,12 @@ def buildings_layer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks("files", from_files).unionByName(checks("feed", data.readings()))
 
 
+def context_layer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the tickets: ids, labels, dates and agreement with the building list."""
+    data = Inputs(spark, data_dir)
+    return quality.ticket_checks(data.tickets(), data.buildings())
+
+
 def data_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each household day and each building meter's day is."""
     data = Inputs(spark, data_dir)
@@ -117,11 +123,15 @@ def layer_profile(spark: SparkSession, data_dir: str, store: Store | None = None
 
 
 def adhoc_layer_sql(
-    spark: SparkSession, data_dir: str, statement: str = SITE_OVERVIEW_SQL
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = SITE_OVERVIEW_SQL,
+    *,
+    year: int = REPORT_YEAR,
 ) -> DataFrame:
     """Publish all three layers and run a read-only query, by default an overview of the sites."""
     data = Inputs(spark, data_dir)
     household_layer.define_household_layer(data.raw("household_readings")).publish()
     define_buildings_layer(data.readings(), building_dimension(data.buildings())).publish()
     define_context_layer(data.tickets(), data.measures(), data.targets()).publish()
-    return adhoc.run_read_only(spark, statement, year=REPORT_YEAR)
+    return adhoc.run_read_only(spark, statement, year=year)

@@ -11,6 +11,8 @@ from meterlake.sources.store import Store
 # Household zones are learned from the readings before this day.
 ZONE_TRAINING_END = date(2008, 1, 1)
 
+FORECAST_DAY = date(REPORT_YEAR + 1, 1, 1)
+
 
 def load_shape_clusters(
     spark: SparkSession, data_dir: str, store: Store | None = None
@@ -21,11 +23,18 @@ def load_shape_clusters(
 
 
 def building_load_forecast(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, *, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Day-ahead forecasts of each building's hourly electricity, tested over the report year."""
     store = store or scratch_store(spark, "forecast")
-    return forecast.backtest_forecasts(Inputs(spark, data_dir).readings(), store, REPORT_YEAR)
+    return forecast.backtest_forecasts(Inputs(spark, data_dir).readings(), store, year)
+
+
+def next_day_load_forecast(
+    spark: SparkSession, data_dir: str, *, day: date = FORECAST_DAY
+) -> DataFrame:
+    """Each building's hourly electricity on a coming day, the first after the report year."""
+    return forecast.forecast_day(Inputs(spark, data_dir).readings(), day)
 
 
 def usage_type_inference(
@@ -37,20 +46,26 @@ def usage_type_inference(
     return usage_type.infer_usage(data.readings(), data.buildings(), store)
 
 
-def work_order_triage(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def work_order_triage(
+    spark: SparkSession, data_dir: str, store: Store | None = None, *, year: int = REPORT_YEAR
+) -> DataFrame:
     """Ticket categories predicted from descriptions, learned from before the report year."""
     store = store or scratch_store(spark, "triage")
     tickets = Inputs(spark, data_dir).tickets()
-    return triage.triage_tickets(tickets, store, train_before=date(REPORT_YEAR, 1, 1))
+    return triage.triage_tickets(tickets, store, train_before=date(year, 1, 1))
 
 
 def zone_disaggregation(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: Store | None = None,
+    *,
+    train_before: date = ZONE_TRAINING_END,
 ) -> DataFrame:
     """Hourly kitchen, laundry and climate use, estimated from the main meter alone."""
     store = store or scratch_store(spark, "zones")
     staged = Inputs(spark, data_dir).household_staged()
-    return disaggregation.disaggregate_zones(staged, store, train_before=ZONE_TRAINING_END)
+    return disaggregation.disaggregate_zones(staged, store, train_before)
 
 
 def hourly_anomaly_scores(

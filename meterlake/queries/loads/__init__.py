@@ -1,5 +1,7 @@
 """Incremental jobs. Each applies the part of its input that the store does not hold yet."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.plans import household_refresh, meter_table, ticket_table
@@ -38,11 +40,13 @@ def household_daily_refresh(
     return household_refresh.stored_days(store)
 
 
-def work_orders_merge(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def work_orders_merge(
+    spark: SparkSession, data_dir: str, store: Store | None = None, *, as_of: date = AS_OF
+) -> DataFrame:
     """Merge later changes and new tickets, in two loads, into the stored tickets."""
     store = store or scratch_store(spark, "tickets")
     data = Inputs(spark, data_dir)
     ticket_table.seed_tickets(store, data.raw("work_orders"))
     updates = data.raw("work_order_updates")
     catch_up(store, updates, "update_id", ticket_table.apply_updates, loads=2)
-    return ticket_table.stored_tickets(store, AS_OF)
+    return ticket_table.stored_tickets(store, as_of)

@@ -1,18 +1,22 @@
 """Maintenance tickets and efficiency measures."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import maintenance, measures, work_orders
+from meterlake.operators import maintenance, measures, site_changes, ticket_reports, work_orders
+from meterlake.operators.buildings import of_site
 from meterlake.operators.diagnostics import consumption_spikes
 from meterlake.queries.inputs import AS_OF, Inputs
-from meterlake.rules import STEAM
+from meterlake.rules import ELECTRICITY, STEAM, URGENT_PRIORITIES
 
 SEARCH_TERM = "chiller"
 
 
-def work_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_order_table(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The exported tickets with typed dates and areas, and the days each has been open."""
-    return Inputs(spark, data_dir).tickets()
+    return Inputs(spark, data_dir).tickets(as_of)
 
 
 def measure_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,44 +24,74 @@ def measure_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).measures()
 
 
-def search_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_work_orders(spark: SparkSession, data_dir: str, *, term: str = SEARCH_TERM) -> DataFrame:
     """The tickets whose description or resolution notes mention a chiller."""
-    return work_orders.search_work_orders(Inputs(spark, data_dir).tickets(), SEARCH_TERM)
+    return work_orders.search_work_orders(Inputs(spark, data_dir).tickets(), term)
 
 
-def open_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_work_orders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    priorities: Sequence[str] = URGENT_PRIORITIES,
+    category: str | None = None,
+) -> DataFrame:
     """Each building's number of unresolved High or Critical tickets, and the oldest one's date."""
-    return work_orders.open_work_orders(Inputs(spark, data_dir).tickets())
+    return work_orders.open_work_orders(Inputs(spark, data_dir).tickets(), priorities, category)
 
 
-def overdue_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_work_orders(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The unresolved Critical HVAC tickets that break the 30-day goal."""
-    return work_orders.overdue_work_orders(Inputs(spark, data_dir).tickets())
+    return work_orders.overdue_work_orders(Inputs(spark, data_dir).tickets(as_of))
+
+
+def duplicate_work_orders(spark: SparkSession, data_dir: str, *, within_days: int = 7) -> DataFrame:
+    """The tickets that report a building's fault again within a week, with the first for it."""
+    return ticket_reports.duplicate_work_orders(Inputs(spark, data_dir).tickets(), within_days)
+
+
+def ticket_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days tickets took to close, by category and priority."""
+    return ticket_reports.resolution_times(Inputs(spark, data_dir).tickets())
 
 
-def work_order_period_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_order_period_consumption(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, meter_type: str = ELECTRICITY
+) -> DataFrame:
     """The electricity that each ticket's building used while the ticket was open."""
     data = Inputs(spark, data_dir)
-    return maintenance.work_order_period_consumption(data.tickets(), data.meter_days(), AS_OF)
+    return maintenance.work_order_period_consumption(
+        data.tickets(), data.meter_days(), as_of, meter_type
+    )
 
 
-def work_order_month_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_order_month_consumption(
+    spark: SparkSession, data_dir: str, *, term: str = SEARCH_TERM, meter_type: str = ELECTRICITY
+) -> DataFrame:
     """Chiller tickets with their building's electricity in the month they were raised."""
     data = Inputs(spark, data_dir)
     months = data.meter_months()
-    return maintenance.work_order_month_consumption(data.tickets(), months, SEARCH_TERM)
+    return maintenance.work_order_month_consumption(data.tickets(), months, term, meter_type)
 
 
-def maintenance_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintenance_impact(
+    spark: SparkSession, data_dir: str, *, window_days: int = 30, meter_type: str = ELECTRICITY
+) -> DataFrame:
     """The change in daily electricity from before a ticket was raised to after it was closed."""
     data = Inputs(spark, data_dir)
-    return maintenance.maintenance_impact(data.tickets(), data.meter_days())
+    return maintenance.maintenance_impact(
+        data.tickets(), data.meter_days(), window_days, meter_type
+    )
 
 
-def claimed_savings_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def claimed_savings_check(
+    spark: SparkSession, data_dir: str, *, window_days: int = 30, meter_type: str = ELECTRICITY
+) -> DataFrame:
     """The saving claimed in a ticket's notes against the change that the meter shows."""
     data = Inputs(spark, data_dir)
-    return maintenance.claimed_savings_check(data.tickets(), data.meter_days())
+    return maintenance.claimed_savings_check(
+        data.tickets(), data.meter_days(), window_days, meter_type
+    )
 
 
 def spike_ticket_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +100,31 @@ def spike_ticket_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.spike_ticket_attribution(consumption_spikes(data.readings()), data.tickets())
 
 
-def recommend_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_change_attribution(
+    spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
+) -> DataFrame:
+    """Each site month's change on the year before, the building that moved most and its tickets."""
+    data = Inputs(spark, data_dir)
+    months, tickets = data.meter_months(), data.tickets()
+    return site_changes.site_change_attribution(months, data.buildings(), tickets, meter_type)
+
+
+def recommend_measures(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    meter_type: str = STEAM,
+    categories: Sequence[str] = ("HVAC",),
+    terms: Sequence[str] = ("steam", "boiler"),
+    n: int = 10,
+    site_id: str | None = None,
+) -> DataFrame:
     """HVAC, steam and boiler measures for the ten buildings that use the most steam."""
     data = Inputs(spark, data_dir)
-    return measures.recommend_measures(
-        data.readings(), data.measures(), STEAM, categories=["HVAC"], terms=["steam", "boiler"]
-    )
+    readings = data.readings()
+    if site_id is not None:
+        readings = of_site(readings, data.buildings(), site_id)
+    return measures.recommend_measures(readings, data.measures(), meter_type, categories, terms, n)
 
 
 def ticket_measure_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streaming jobs, run until they have caught up with an input table's files."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.plans.household_refresh import stored_hours
@@ -72,11 +74,11 @@ def stream_silent_meters(
 
 
 def stream_urgent_backlog(
-    spark: SparkSession, data_dir: str, store: Store | None = None
+    spark: SparkSession, data_dir: str, store: Store | None = None, *, as_of: date = AS_OF
 ) -> DataFrame:
     """Keep each building's backlog of unresolved High or Critical tickets current."""
     store = store or scratch_store(spark, "backlog")
     updates = stream_table(spark, data_dir, "work_order_updates", FILES_PER_BATCH)
     exported = read_table(spark, data_dir, "work_orders")
-    tickets.start_urgent_backlog(updates, exported, store, AS_OF).awaitTermination()
+    tickets.start_urgent_backlog(updates, exported, store, as_of).awaitTermination()
     return tickets.stored_backlog(store)

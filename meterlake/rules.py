@@ -18,6 +18,10 @@ STEAM = "steam"
 
 # The building systems that maintenance tickets are filed under.
 TICKET_CATEGORIES = ("HVAC", "Electrical", "Envelope", "Lighting", "Plumbing")
+
+# The other labels that a ticket can have.
+TICKET_STATUSES = ("Open", "In Progress", "Closed")
+TICKET_PRIORITIES = ("Low", "Medium", "High", "Critical")
 URGENT_PRIORITIES = ("High", "Critical")
 
 # A critical HVAC ticket should not stay open for longer than this.

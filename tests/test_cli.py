@@ -1,20 +1,25 @@
 """The command line, from input files to answers."""
 
 from meterlake.cli import main
+from meterlake.plans.context_layer import export_tickets
 from meterlake.plans.household_layer import open_household_layer
 from meterlake.rules import Rules
 from meterlake.sources.store import Store
+from tests.builders import frame, ticket
 from tests.sample_files import MINUTE_FILE, write_export
 
 
 def test_layers_share_a_store_and_answer_sql(spark, tmp_path, capsys):
     minutes, store, output = tmp_path / "minutes.txt", str(tmp_path / "store"), tmp_path / "out"
     minutes.write_text(MINUTE_FILE)
+    tickets = export_tickets(frame(spark, "work_orders", [ticket("1")]), str(tmp_path))
     question = """SELECT (SELECT count(*) FROM household_dim_time) * 100
         + (SELECT count(*) FROM buildings_dim_time) AS hours"""
     for command in [
         ["build-household", str(minutes), store, "--tariff", "0.3"],
         ["build-buildings", write_export(tmp_path / "export"), store],
+        ["load-context", tickets, str(tmp_path / "no-measures.csv"), store],
+        ["compact", store],
         ["change-rules", store, "--peak-hours", "7", "22"],
         ["reports", store, "--output", str(output)],
         ["check", store],
@@ -22,7 +27,7 @@ def test_layers_share_a_store_and_answer_sql(spark, tmp_path, capsys):
     ]:
         assert main(command) == 0
     printed = capsys.readouterr().out
-    assert all(text in printed for text in ["month_sum", "meter_flagged", "|503 "])
+    assert all(text in printed for text in ["month_sum", "meter_flagged", "site_agrees", "|503 "])
     assert len(list(output.iterdir())) == 7
     assert open_household_layer(spark, store).rules == Rules(0.3, 7, 22)
 
@@ -32,6 +37,11 @@ def test_a_saved_job_keeps_its_tables_in_the_given_store(spark, odd_dir, tmp_pat
     assert "current_work_orders" in Store(spark, str(tmp_path))
 
 
+def test_a_saved_query_takes_settings(spark, odd_dir, tmp_path):
+    assert main(["query", "top_buildings", odd_dir, "--set", "n=3", "--output", str(tmp_path)]) == 0
+    assert spark.read.parquet(str(tmp_path / "top_buildings")).count() == 3
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["list"]) == 0
     assert "The ten buildings that use the most electricity." in capsys.readouterr().out
@@ -40,5 +50,6 @@ def test_queries_are_listed_with_their_purpose(capsys):
 def test_mistakes_are_explained(spark, tmp_path, capsys):
     assert main(["reports", str(tmp_path)]) == 1
     assert main(["query", "nonsense", str(tmp_path)]) == 1
+    assert main(["compact", str(tmp_path)]) == 1
     errors = capsys.readouterr().err
     assert "has not been built" in errors and "no saved query nonsense" in errors

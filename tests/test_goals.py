@@ -34,6 +34,26 @@ def tickets_of(spark, *rows):
     return ticket_table(frame(spark, "work_orders", list(rows)), date(2018, 3, 1))
 
 
+def test_savings_are_measured_from_the_edge_of_the_best_quartile(spark):
+    daily_kwh = {"A": 1.0, "B": 2.0, "C": 2.0, "D": 5.0, "E": 9.0}
+    offices = frame(spark, "building_metadata", [building(name, 365.0) for name in daily_kwh])
+    months = months_of(spark, *(("2017-01-01", kwh, name) for name, kwh in daily_kwh.items()))
+    savings = goals.peer_savings_potential(months, offices, 2017).orderBy("building_id")
+    expected = [("D", 2, 3 * 365), ("E", 2, 7 * 365)]
+    assert values(savings, "building_id", "benchmark_eui", "yearly_savings_kwh") == expected
+
+
+def test_a_year_at_the_target_breaks_a_run_of_misses(spark, listed, targets):
+    daily_kwh = {"A": (5.0, 20.0, 15.0), "B": (30.0, 10.0, 30.0)}
+    rows = [
+        (f"{year}-01-01", kwh, name)
+        for name, amounts in daily_kwh.items()
+        for year, kwh in enumerate(amounts, start=2015)
+    ]
+    misses = goals.repeated_target_misses(months_of(spark, *rows), listed, targets, 2017)
+    assert values(misses) == [("A", "North", 10, 20, 15, -25)]
+
+
 def test_eui_counts_only_the_days_with_data(spark, listed):
     months = months_of(spark, ("2017-01-31", 4.0), ("2017-01-31 01:00", 4.0), ("2017-09-01", 12.0))
     assert values(goals.annual_eui(months, listed), "days_with_data", "eui") == [(2, 10)]

@@ -190,3 +190,12 @@ def test_stock_reports_are_sorted_and_write_nothing(spark, tmp_path):
     assert column(tables["hourly_cost_profile"], "hour_of_day") == [2, 6, 8, 10, 14]
     assert column(tables["top_consumption_days"], "date_day")[0] == date(2007, 1, 1)
     assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_the_power_factor_is_that_of_the_months_energy(spark):
+    powers = [(3, "1"), (1, "-2"), (0, "0"), (50, "?"), (-1, "9")]
+    rows = [minute("2007-01-31 23:59", kw, global_reactive_power=kvar) for kw, kvar in powers]
+    months = reports.power_factor(layer_of(spark, rows)["stg_readings"])
+    assert values(months, "month_start", "readings_count", "poor_readings", "power_factor") == [
+        (date(2007, 1, 1), 3, 1, approx(0.8))
+    ]
