@@ -8,20 +8,23 @@ dates. A building's first date has no forecast.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.dates import is_weekend
 from meterlake.functions.numeric import array_sum
 from meterlake.models.evaluation import record_report
 from meterlake.operators.buildings import finite_readings, of_meter
-from meterlake.operators.day_rows import HOURS_PER_DAY, pack_days, unpack_days
+from meterlake.operators.day_rows import pack_days, unpack_days
 from meterlake.rules import ELECTRICITY
 from meterlake.sources.store import Store
 
 FORECASTS = "load_forecasts"
 ERRORS = "forecast_errors"
 
+# The columns for the last days of the same kind, and how many such days back each one lies.
+_RECENT_DAYS = {"last_kwh": 1, "second_last_kwh": 2, "third_last_kwh": 3}
+
 
 def _days_before(readings: DataFrame, end: date) -> DataFrame:
     usable = finite_readings(of_meter(readings, ELECTRICITY)).where(F.to_date("ts") < end)
@@ -44,38 +47,48 @@ def _naive_forecasts(days: DataFrame) -> DataFrame:
     )
 
 
+def _predicted_kwh() -> Column:
+    last, second, third = map(F.col, _RECENT_DAYS)
+    median = F.greatest(F.least(last, second), F.least(F.greatest(last, second), third))
+    if_complete = F.when((last + second + third).isNotNull(), median)
+    return F.coalesce(if_complete, last, second, third, "naive_kwh").alias("predicted_kwh")
+
+
 def _forecast_hours(days: DataFrame) -> DataFrame:
     # Spark would infer this filter for one side of the join only, and then scan once for each.
     days = days.withColumn("date", F.to_date("day_start")).where(F.isnotnull("date"))
     # A date occurs once in this window, so every preceding row is from an earlier date.
     past_the_hour = F.col("day_start") - F.col("date").cast("timestamp_ntz")
     alike = Window.partitionBy("building_id", is_weekend("date"), past_the_hour).orderBy("date")
-    recent = {f"back_{back}": F.lag("actual_kwh", back).over(alike) for back in (1, 2, 3)}
+    recent = {name: F.lag("actual_kwh", back).over(alike) for name, back in _RECENT_DAYS.items()}
     with_past = (
         days.join(_naive_forecasts(days), ["building_id", "date"])
         .withColumns(recent)
         .where(F.isnotnull("naive_kwh"))
     )
-
-    last, second, third = map(F.col, recent)
-    median = F.greatest(F.least(last, second), F.least(F.greatest(last, second), third))
-    has_all = (last + second + third).isNotNull()
-    predicted = F.coalesce(F.when(has_all, median), last, second, third, "naive_kwh")
     return unpack_days(with_past).select(
-        "building_id", "ts", "actual_kwh", predicted.alias("predicted_kwh"), "naive_kwh"
+        "building_id", "ts", "actual_kwh", _predicted_kwh(), "naive_kwh"
     )
 
 
 def forecast_day(readings: DataFrame, day: date) -> DataFrame:
     """The 24 hours of a coming day, for every building with readings before it."""
-    history = _days_before(readings, day)
-    upcoming = history.select(
-        "building_id",
-        F.lit(day).cast("timestamp_ntz").alias("day_start"),
-        F.array_repeat(F.lit(None).cast("double"), HOURS_PER_DAY).alias("actual_kwh"),
+    start, actual, metered = F.col("day_start"), F.col("actual_kwh"), F.array_compact("actual_kwh")
+    on_the_hour = start == F.to_date(start).cast("timestamp_ntz")
+    is_alike = on_the_hour & (is_weekend(start) == is_weekend(F.lit(day)))
+    latest_first = Window.partitionBy("building_id").orderBy(is_alike.desc(), start.desc())
+    recent = (
+        F.first(F.when(F.col("back") == back, actual), ignorenulls=True).alias(name)
+        for name, back in _RECENT_DAYS.items()
+    )
+    upcoming = (
+        _days_before(readings, day)
+        .withColumn("back", F.when(is_alike, F.row_number().over(latest_first)))
+        .groupBy("building_id")
+        .agg((F.sum(array_sum(metered)) / F.sum(F.size(metered))).alias("naive_kwh"), *recent)
+        .withColumn("day_start", F.lit(day).cast("timestamp_ntz"))
     )
-    hours = _forecast_hours(history.unionByName(upcoming.distinct()))
-    return hours.where(F.to_date("ts") == day).select("building_id", "ts", "predicted_kwh")
+    return unpack_days(upcoming).select("building_id", "ts", _predicted_kwh())
 
 
 def backtest_forecasts(readings: DataFrame, store: Store, year: int) -> DataFrame:

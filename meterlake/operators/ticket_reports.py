@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.parsing import parsed_once
 from meterlake.functions.text import normalized
 from meterlake.operators.buildings import with_attributes
 from meterlake.operators.joins import broadcast_if_few
@@ -19,14 +20,14 @@ def duplicate_work_orders(tickets: DataFrame, within_days: int = 7) -> DataFrame
     spacing, each raised at most ``within_days`` after the one before. Chains are found among the
     distinct dates, so a ticket that was filed a million times costs a window only one row.
     """
-    wording = normalized("description")
-    fault = ["building_id", "digest"]
-    reports = tickets.select(
-        "work_order_id",
-        "building_id",
-        "created_date",
-        F.sha2(F.nullif(wording, F.lit("")), 256).alias("digest"),
-    ).dropna()
+    fault, required = ["building_id", "digest"], ["work_order_id", "building_id", "created_date"]
+    reports = materialize(
+        tickets.dropna(subset=required)
+        .withColumn("wording", parsed_once(normalized("description")))
+        .where(F.col("wording") != "")
+        .select(*required, F.unhex(F.sha2("wording", 256)).alias("digest")),
+        "ticket-digests",
+    )
     in_order = Window.partitionBy(*fault).orderBy("created_date")
     gap = F.datediff("created_date", F.lag("created_date").over(in_order))
     chain = Window.partitionBy(*fault, "chain")

@@ -134,6 +134,15 @@ def test_a_coming_day_is_forecast_without_the_last_spike(spark):
     assert values(tomorrow.orderBy("ts"), "predicted_kwh") == [(33,)] * 8 + [(5,)] + [(33,)] * 15
 
 
+def test_a_coming_day_gets_the_forecast_that_the_backtest_measures(spark, odd_dir, store):
+    tested = learning.building_load_forecast(spark, odd_dir, store).drop("actual_kwh")
+    for day in (date(2017, 4, 1), date(2017, 4, 11)):
+        expected = tested.where((F.to_date("ts") == day) & (F.minute("ts") == 0))
+        coming = learning.next_day_load_forecast(spark, odd_dir, day=day)
+        assert not expected.isEmpty()
+        assert_same_rows(coming.join(expected, ["building_id", "ts"], "left_semi"), expected)
+
+
 def test_every_metered_building_gets_a_known_usage(spark, data_dir):
     predictions = learning.usage_type_inference(spark, data_dir)
     listed = """SELECT DISTINCT building_id, primaryspaceusage FROM {{finite_feed}}

@@ -30,6 +30,9 @@ def executed_plan(capsys, configure):
         "building_consumption_by",
         "building_weekday_load",
         "eui_reduction_progress",
+        "next_day_load_forecast",
+        "repeated_target_misses",
+        "site_change_attribution",
         "site_monthly_trend",
         "site_peak_demand",
         "work_order_month_consumption",
