@@ -1,6 +1,7 @@
 """Incremental loads: their counts, their laws and what a stop leaves behind."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -170,3 +171,16 @@ def test_cuts_order_and_grain_do_not_matter(
     for part in (2, 0, 1):
         apply_load(store, rows.where(F.pmod(F.hash(*rows.columns), 3) == part), f"part {part}")
     assert_matches_sql(read_back(store).drop("source"), connect(odd_dir), expected_sql(query))
+
+
+def test_after_late_loads_every_file_is_either_in_use_or_listed_as_unused(store):
+    upsert(store, "first", *(reading(f"2017-0{month}-01", 1.0) for month in (1, 2, 3)))
+    upsert(store, "late", reading("2017-01-02", 2.0), reading("2017-02-02", 2.0))
+    upsert(store, "later", reading("2017-02-03", 3.0), reading(None, 1.0))
+    used = [folder for table in store.tables for folder in store.folders(table)]
+
+    def files_in(folders):
+        return sorted(file for folder in folders for file in Path(folder).rglob("*.parquet"))
+
+    assert len(store.unused_folders()) == 3
+    assert files_in(used + store.unused_folders()) == files_in([store.location])
