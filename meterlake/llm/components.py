@@ -1,0 +1,52 @@
+"""Connected components by alternating large-star and small-star steps.
+
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never
+grows, and a chain is flattened in a logarithmic number of passes. Each step is a minimum, which is
+taken before the shuffle, and a join, so no node's neighbours are ever gathered in one place.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterlake.llm.rows import attach
+from meterlake.sources.scratch import materialize
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's larger neighbours on to its least neighbour."""
+    onward = attach(edges, _least_neighbours(edges).withColumnRenamed("high", "low"), "low")
+    return onward.select("high", F.coalesce("least", "low").alias("low")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node and its smaller neighbours to the least of them."""
+    tied = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    with_least = attach(edges, _least_neighbours(edges), "high")
+    return with_least.select(tied.alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node either points at one centre or is only pointed at."""
+    ends = edges.select(F.posexplode(F.array("high", "low")).alias("is_low", "node"))
+    roles = F.count_if(F.col("is_low") == 0) + F.max("is_low")
+    return ends.groupBy("node").agg(roles.alias("roles")).where("roles > 1").count() == 0
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the least node it can reach, for links ``left`` to ``right``.
+
+    Nodes may be of any ordered type. Links with a null end and links from a node to itself are
+    ignored, and a node without other links has no row.
+    """
+    edges = links.where(F.col("left") != F.col("right")).select(
+        F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low")
+    )
+    edges = materialize(edges.distinct(), "edges")
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)), "edges")
+    centres = edges.select(F.col("low").alias("high"), "low").distinct()
+    return edges.unionByName(centres).toDF("node", "component")
