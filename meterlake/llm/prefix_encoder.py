@@ -6,6 +6,7 @@ of all the tokens that end a prefix, just one may follow the last token of what
 table of those last tokens holds the encoding of every prefix, and more bytes only add to it.
 """
 
+import re
 from array import array
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from itertools import accumulate, pairwise
@@ -19,6 +20,21 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # A piece always ends where white space follows anything else, whatever stands further off.
 _SURE_BOUNDARY = r"(?<=\S)(?=\s)"
 
+# The code points that became letters or digits after Unicode 16.0. The tiktoken library splits by
+# that version, so they count as neither, however new the tables of the regex module are.
+_LATER_ALPHANUMERICS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _LATER_ALPHANUMERICS)
+# The same split with those left out. It is slower, so it serves only the texts that hold one.
+_PINNED_PATTERN = re.sub(r"\\p\{.\}", lambda kind: f"[{kind[0]}--[{_LATER}]]", SPLIT_PATTERN)
+_HAS_LATER = re.compile(f"[{_LATER[0]}-{_LATER[-1]}](?<=[{_LATER}])")
+
 NO_TOKEN = -1
 _MEMO_ENTRIES = 600_000
 
@@ -48,6 +64,7 @@ class PrefixEncoder:
             self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
         self._endings.make_automaton()
         self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split_pinned = regex.compile(_PINNED_PATTERN, regex.VERSION1).findall
         self._histories = _Memo(self._merge_history)
         self._valid_pairs = _Memo(lambda pair: self._may_follow(pair >> 32, pair & 0xFFFFFFFF))
         self._pieces = _Memo(self._encode_piece)
@@ -116,7 +133,8 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> array:
         """The token ids of a text."""
-        return array("i", b"".join(map(self._pieces.__getitem__, self._split(text))))
+        split = self._split_pinned if _HAS_LATER.search(text) else self._split
+        return array("i", b"".join(map(self._pieces.__getitem__, split(text))))
 
     def edit(self, text: str, ids: Sequence[int], start: int, end: int, new: str) -> list[int]:
         """The ids of ``text[:start] + new + text[end:]``, encoding only the words at the edit."""
