@@ -85,8 +85,8 @@ def _targets(entries: DataFrame, mix: Mix) -> tuple[DataFrame, float]:
     all_words, all_weight = sources.agg(F.sum(size), F.max("weights")).first()
     budget = (all_words or 0) * mix.budget_share
 
-    # Sources reach their limit in this order. Were all before one of them full, the rest would share
-    # what is left by weight. The true words per unit of weight are the most that any of these give.
+    # Sources reach their limit in this order. Were all before a given one full, the rest would
+    # share what is left by weight. The true words per unit of weight are the most of these rates.
     words_left = budget - (F.col("limits") - limit)
     weight_left = F.lit(all_weight) - F.col("weights") + weight
     rate = sources.where(weight > 0).agg(F.max(words_left / weight_left)).first()[0] or 0.0

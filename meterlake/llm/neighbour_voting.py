@@ -76,9 +76,9 @@ def _term_counts(texts: pa.Array) -> np.ndarray:
 
 
 def _unit_rows(matrix: np.ndarray, length: float = 1.0) -> np.ndarray:
-    """Scale rows in place; rows of zeros stay as they are."""
+    """Scale rows in place; rows that hold nothing but rounding errors become zero."""
     norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    matrix *= (length / np.where(norms > 0, norms, 1))[:, None]
+    matrix *= (length / np.where(norms > _TIE_MARGIN, norms, np.inf))[:, None]
     return matrix
 
 
