@@ -80,6 +80,12 @@ def rejected_readings(raw: DataFrame) -> DataFrame:
     return rejected.select(*raw.columns, "reject_reason")
 
 
+def staged_or_rejected(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Both from one parse: the staged columns and, if a row is rejected, ``raw`` and the reason."""
+    as_read = F.when(F.isnotnull("reject_reason"), F.struct(*raw.columns)).alias("raw")
+    return parse_readings(raw).select(*STAGED_COLUMNS, *keep, as_read, "reject_reason")
+
+
 def hourly_sums(staged: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
     """Sums and counts per household and clock hour, plus the aggregates in ``also``.
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import household
 from meterlake.operators.household import DAY_KEY
-from meterlake.plans.loads import Counts, apply_once
+from meterlake.plans.loads import Counts, Writable, apply_once
 from meterlake.rules import DEFAULT_RULES, Rules
-from meterlake.sources.scratch import materialize
 from meterlake.sources.store import PERIOD, Store, Transaction
 
 HOURS = "metric_hourly"
@@ -35,13 +34,11 @@ def _last_received(column: str) -> list[Column]:
     return [F.max(column).alias("last_received_at")]
 
 
-def merge_hours(pending: Transaction, raw: DataFrame, rules: Rules) -> Revision:
-    """Add raw readings to the stored hours, rewriting only the periods that they fall in."""
+def merge_hours(pending: Transaction, staged: DataFrame, rules: Rules) -> Revision:
+    """Add readings and their ``received_at`` to the stored hours of the periods they fall in."""
     if pending.properties.setdefault("rules", asdict(rules)) != asdict(rules):
         raise ValueError(f"The metrics in {pending.location} are kept under different rules")
-    staged = household.stage_readings(raw, keep=["received_at"])
-    added = household.hourly_sums(staged, also=_last_received("received_at"))
-    added = materialize(added, "added-hours")
+    added = pending.hold(household.hourly_sums(staged, also=_last_received("received_at")))
     periods = pending.touched_periods(HOURS, added, "date_day")
 
     sums = added
@@ -62,12 +59,12 @@ def replace_days(pending: Transaction, table: str, rows: DataFrame, revision: Re
 
 
 def refresh_daily(
-    store: Store, raw: DataFrame, load_id: str, rules: Rules = DEFAULT_RULES
+    store: Writable, raw: DataFrame, load_id: str, rules: Rules = DEFAULT_RULES
 ) -> Counts:
     """Apply one load of raw readings: recompute and count the household days that it touches."""
 
     def merge(pending: Transaction) -> Counts:
-        revision = merge_hours(pending, raw, rules)
+        revision = merge_hours(pending, household.stage_readings(raw, keep=["received_at"]), rules)
         days = household.daily_metrics(revision.hours, rules, _last_received("last_received_at"))
         replace_days(pending, DAYS, days, revision)
         return {"days": revision.days.count()}

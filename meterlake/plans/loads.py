@@ -1,30 +1,39 @@
-"""Bookkeeping for incremental loads, so that a restart neither skips nor repeats one."""
+"""Bookkeeping for incremental loads, so that a restart neither skips nor repeats one.
+
+Progress is kept by input file, not by arrival time: a row that lands tomorrow may well carry
+today's time. The files found in one look at the input are a *delivery*.
+"""
 
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.sources.scratch import materialize
 from meterlake.sources.store import Store, Transaction
+from meterlake.sources.tables import list_table_files, read_table_files
 
 logger = logging.getLogger(__name__)
 
 Counts = dict[str, int]
+Writable = Store | Transaction
 
-# A load reads its rows more than once, and Spark cannot skip Parquet data by a zoneless time. So a
-# backlog up to this share of its source is copied out first.
-_MAX_COPIED_SHARE = 0.2
+LOADED_FILES = "loaded_files"
+# A longer backlog is worked off in several deliveries.
+FILES_PER_DELIVERY = 10_000
+# The counts of older loads of `catch_up` stay in the commits of their time.
+_RECENT_LOADS = 100
+_LOAD_PREFIX = "delivery "
 
 
-def finished_loads(store: Store) -> dict[str, Counts]:
-    """The ids of the loads that a store holds, oldest first, with the counts they reported."""
+def finished_loads(store: Writable) -> dict[str, Counts]:
+    """The ids of the loads that a store remembers, oldest first, with the counts they reported."""
     return store.properties.get("loads", {})
 
 
 def apply_once(
-    store: Store, job: str, load_id: str, merge: Callable[[Transaction], Counts]
+    store: Writable, job: str, load_id: str, merge: Callable[[Transaction], Counts]
 ) -> Counts:
     """Run ``merge`` unless the load is finished already, and return the load's counts.
 
@@ -34,43 +43,84 @@ def apply_once(
     if load_id not in finished_loads(store):
         with store.transaction() as pending:
             pending.properties.setdefault("loads", {})[load_id] = merge(pending)
-        logger.info("Finished load %s: %s", load_id, finished_loads(store)[load_id])
+        logger.info("Applied load %s: %s", load_id, finished_loads(store)[load_id])
     return finished_loads(store)[load_id]
 
 
+def _new_files(store: Store, listed: DataFrame) -> DataFrame:
+    if LOADED_FILES in store:
+        loaded = store.read(LOADED_FILES).select("name", F.col("size").alias("loaded_size"))
+        listed = listed.join(loaded, "name", "left")
+        if changed := listed.where(F.col("size") != F.col("loaded_size")).first():
+            raise ValueError(f"{changed.path} has changed since it was loaded; only add new files")
+        listed = listed.where(F.isnull("loaded_size")).drop("loaded_size")
+    return listed.orderBy("name").limit(FILES_PER_DELIVERY)
+
+
+def _cuts(rows: DataFrame, arrival: str, loads: int) -> list[str]:
+    """The values of ``arrival`` that divide its range into ``loads`` equal parts."""
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first() if loads > 1 else (None, None)
+    if first == last:
+        return []
+    return list(map(str, sorted({first + (last - first) * n // loads for n in range(1, loads)})))
+
+
+def _in_part(rows: DataFrame, arrival: str, cuts: list[str], part: int) -> Column:
+    """Whether a row is above just ``part`` of the cuts. A row without an arrival is above none."""
+    kind = rows.schema[arrival].dataType
+    above = (F.when(F.col(arrival) > F.lit(cut).cast(kind), 1).otherwise(0) for cut in cuts)
+    return sum(above, F.lit(0)) == part
+
+
+def _record(pending: Transaction, files: pa.Table, progress: dict) -> None:
+    """Note how far a delivery has come and, with its first load, which files it holds."""
+    if progress["finished"] == 1:
+        listed = pending.spark.createDataFrame(files).coalesce(1)
+        pending.append(LOADED_FILES, listed.withColumn("delivery", F.lit(progress["number"])))
+    pending.properties["delivery"] = progress
+    history = finished_loads(pending)
+    for load in [load for load in history if load.startswith(_LOAD_PREFIX)][:-_RECENT_LOADS]:
+        del history[load]
+
+
 def catch_up(
     store: Store,
-    source: DataFrame,
+    data_dir: str,
+    table: str,
     arrival: str,
-    apply_load: Callable[[Store, DataFrame, str], Counts],
+    apply_load: Callable[[Writable, DataFrame, str], Counts],
     loads: int = 1,
 ) -> None:
-    """Apply the rows that have reached an append-only source since the last finished load.
+    """Apply every row of those files of an input table that the store has not had yet.
 
-    ``arrival`` is a time or number that is higher for new rows than for all rows loaded so far.
-    Its whole range is cut into ``loads`` equal parts, so that a failure repeats only one of them.
-    A restart makes the same cuts, and a short backlog falls into the last part alone.
+    Each delivery is cut by ``arrival`` into ``loads`` parts, so that a failure repeats only one of
+    them. Its files and cuts are committed with its first load. A restart finishes it as planned,
+    and only then turns to files that have landed since. Files loaded earlier are not opened.
     """
-    position, kind = F.col(arrival), source.schema[arrival].dataType
-    prefix = f"{arrival} up to "
-    marks = [load.removeprefix(prefix) for load in finished_loads(store) if load.startswith(prefix)]
-    is_waiting = position > F.lit(marks[-1]).cast(kind) if marks else F.lit(True)
-    first, last, next_up, waiting_share = source.agg(
-        F.min(position),
-        F.max(position),
-        F.min(F.when(is_waiting, position)),
-        F.avg(is_waiting.cast("int")),
-    ).first()
-    if next_up is None:
-        if not marks:
-            apply_load(store, source.limit(0), "create empty tables")
-        return
-
-    waiting = source.where(is_waiting)
-    if waiting_share <= _MAX_COPIED_SHARE:
-        waiting = materialize(waiting, "waiting-rows")
-    cuts = (first + (last - first) * step // loads for step in range(1, loads + 1))
-    for cut in sorted({cut for cut in cuts if cut >= next_up}):
-        is_due = position <= F.lit(str(cut)).cast(kind)
-        apply_load(store, waiting.where(is_due), f"{prefix}{cut}")
-        waiting = waiting.where(~is_due)
+    if any(load.startswith(f"{arrival} up to ") for load in finished_loads(store)):
+        raise ValueError(f"{store.location} has no record of its input files; load a new store")
+    spark = store.spark
+    listed = list_table_files(spark, data_dir, table)
+
+    def rows_of(files: pa.Table) -> DataFrame:
+        return read_table_files(spark, table, files["path"].to_pylist())
+
+    def apply(files: pa.Table, number: int, cuts: list[str], finished: int) -> None:
+        rows = rows_of(files)
+        for part in range(finished, len(cuts) + 1):
+            with store.transaction() as pending:
+                due = rows.where(_in_part(rows, arrival, cuts, part))
+                apply_load(pending, due, f"{_LOAD_PREFIX}{number}, part {part + 1}")
+                _record(pending, files, {"number": number, "cuts": cuts, "finished": part + 1})
+
+    last = store.properties.get("delivery")
+    if last and last["finished"] <= len(last["cuts"]):
+        planned = store.read(LOADED_FILES).where(F.col("delivery") == last["number"])
+        apply(planned.toArrow(), **last)
+    number, more = last["number"] if last else 0, True
+    while more:
+        files, number = _new_files(store, listed).toArrow(), number + 1
+        # Even without files, the first delivery creates the tables.
+        if len(files) or number == 1:
+            apply(files, number, _cuts(rows_of(files), arrival, loads), finished=0)
+        more = len(files) == FILES_PER_DELIVERY

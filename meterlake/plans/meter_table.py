@@ -9,7 +9,7 @@ from meterlake.operators.buildings import METER_KEY, READING_KEY, finite_reading
 from meterlake.operators.day_rows import pack_current_days, pack_days, unpack_days
 from meterlake.operators.joins import broadcast_if_few
 from meterlake.operators.wide_files import stage_meter_files
-from meterlake.plans.loads import Counts, apply_once
+from meterlake.plans.loads import Counts, Writable, apply_once
 from meterlake.sources.meter_files import from_numbered_lines
 from meterlake.sources.scratch import materialize
 from meterlake.sources.store import PERIOD, Store, Transaction, gather_periods
@@ -27,6 +27,11 @@ def stored_readings(store: Store) -> DataFrame:
     return store.read(READINGS).drop(PERIOD)
 
 
+def dated_readings(store: Store) -> DataFrame:
+    """`stored_readings` with a ``year`` and ``month`` on which filters skip whole periods."""
+    return store.read(READINGS).select("*", *store.year_and_month()).drop(PERIOD)
+
+
 def _rejected(feed: DataFrame) -> DataFrame:
     reason = (
         F.when(F.isnull("ts"), "missing_timestamp")
@@ -76,7 +81,7 @@ def _merge_feed(pending: Transaction, accepted: DataFrame) -> Counts:
     return dict(changes.get)
 
 
-def upsert_readings(store: Store, feed: DataFrame, load_id: str) -> Counts:
+def upsert_readings(store: Writable, feed: DataFrame, load_id: str) -> Counts:
     """Merge one load of the feed, and count the readings inserted, updated and rejected.
 
     The reading received last wins, and the highest on a tie, so loads may come in any order. Rows

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.ranking import first_per_group
 from meterlake.operators.work_orders import TICKET_FIELDS, parse_tickets, with_days_open
-from meterlake.plans.loads import Counts, apply_once
-from meterlake.sources.scratch import materialize
+from meterlake.plans.loads import Counts, Writable, apply_once
 from meterlake.sources.store import PERIOD, Snapshot, Store, Transaction
 
 TICKETS = "current_work_orders"
@@ -48,8 +47,11 @@ def seed_tickets(store: Store, raw_tickets: DataFrame) -> Counts:
     return apply_once(store, TICKETS, "full ticket export", seed)
 
 
-def merge_updates(pending: Transaction, updates: DataFrame) -> Counts:
-    """Replace each ticket with its latest change, unless the stored state is later still."""
+def merge_updates(pending: Transaction, updates: DataFrame) -> tuple[Counts, DataFrame]:
+    """Replace each ticket with its latest change, unless the stored state is later still.
+
+    Returns the counts, and the tickets that were inserted or replaced.
+    """
     versions = _versioned(pending, updates)
     offered = first_per_group(versions, ["ticket_key"], [F.desc("version")], 1)
     # With the table narrowed to the offered tickets first, a small load need not shuffle it.
@@ -59,12 +61,8 @@ def merge_updates(pending: Transaction, updates: DataFrame) -> Counts:
         "ticket_key", F.col("version").alias("old_version"), F.col(PERIOD).alias("old_period")
     )
     is_new = F.isnull("old_period")
-    changes = materialize(
-        offered.join(stored, "ticket_key", "left").where(
-            is_new | (F.col("version") > F.col("old_version"))
-        ),
-        "ticket-changes",
-    )
+    is_later = F.col("version") > F.col("old_version")
+    changes = pending.hold(offered.join(stored, "ticket_key", "left").where(is_new | is_later))
     # A corrected creation date moves a ticket, so its old period is rewritten too.
     inserted, updated, periods = changes.agg(
         F.count_if(is_new),
@@ -73,9 +71,9 @@ def merge_updates(pending: Transaction, updates: DataFrame) -> Counts:
     ).first()
     tickets = changes.drop("rank", "old_version", "old_period")
     pending.upsert(TICKETS, tickets, changes.select("ticket_key"), periods)
-    return {"inserted": inserted, "updated": updated}
+    return {"inserted": inserted, "updated": updated}, tickets
 
 
-def apply_updates(store: Store, updates: DataFrame, load_id: str) -> Counts:
+def apply_updates(store: Writable, updates: DataFrame, load_id: str) -> Counts:
     """Merge one load of ticket changes, and count the tickets inserted and updated."""
-    return apply_once(store, TICKETS, load_id, lambda pending: merge_updates(pending, updates))
+    return apply_once(store, TICKETS, load_id, lambda pending: merge_updates(pending, updates)[0])

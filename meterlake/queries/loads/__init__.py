@@ -1,4 +1,4 @@
-"""Incremental jobs. Each applies the part of its input that the store does not hold yet."""
+"""Incremental jobs. Each applies the files of its input that the store does not hold yet."""
 
 from datetime import date
 
@@ -15,8 +15,7 @@ def meter_readings_upsert(
 ) -> DataFrame:
     """Merge the feed, in three loads, into a table of one current reading per meter and hour."""
     store = store or scratch_store(spark, "meter-table")
-    feed = Inputs(spark, data_dir).readings()
-    catch_up(store, feed, "received_at", meter_table.upsert_readings, loads=3)
+    catch_up(store, data_dir, "meter_readings", "received_at", meter_table.upsert_readings, loads=3)
     return meter_table.stored_readings(store).drop("source")
 
 
@@ -26,7 +25,7 @@ def meter_backfill_merge(
     """Fill the holes in the stored feed from file exports, and count where the two disagree."""
     store = store or scratch_store(spark, "meter-table")
     data = Inputs(spark, data_dir)
-    catch_up(store, data.readings(), "received_at", meter_table.upsert_readings)
+    catch_up(store, data_dir, "meter_readings", "received_at", meter_table.upsert_readings)
     return meter_table.backfill_from_files(store, data.raw("meter_file_lines"))
 
 
@@ -35,8 +34,8 @@ def household_daily_refresh(
 ) -> DataFrame:
     """Keep the stored daily household metrics current over three loads of readings."""
     store = store or scratch_store(spark, "household-days")
-    raw = Inputs(spark, data_dir).raw("household_readings")
-    catch_up(store, raw, "received_at", household_refresh.refresh_daily, loads=3)
+    refresh = household_refresh.refresh_daily
+    catch_up(store, data_dir, "household_readings", "received_at", refresh, loads=3)
     return household_refresh.stored_days(store)
 
 
@@ -47,6 +46,6 @@ def work_orders_merge(
     store = store or scratch_store(spark, "tickets")
     data = Inputs(spark, data_dir)
     ticket_table.seed_tickets(store, data.raw("work_orders"))
-    updates = data.raw("work_order_updates")
-    catch_up(store, updates, "update_id", ticket_table.apply_updates, loads=2)
+    merge = ticket_table.apply_updates
+    catch_up(store, data_dir, "work_order_updates", "update_id", merge, loads=2)
     return ticket_table.stored_tickets(store, as_of)

@@ -4,15 +4,16 @@ Overwriting Parquet in place leaves a broken table behind when a job stops halfw
 always writes to a new folder, and a numbered commit file lists the folders of each table::
 
     <location>/_commits/0000000007.json
-    <location>/<table>/write=<id>/period=201703/part-*.parquet
+    <location>/<table>/write=<id>/period=20170309/part-*.parquet
 
 Readers see the last commit only. Nothing is ever deleted, and a store has one writer at a time.
 """
 
 import fnmatch
 import json
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 from copy import deepcopy
 from uuid import uuid4
 
@@ -24,7 +25,7 @@ from meterlake.sources import filesystem
 
 # The column that tables kept by date are partitioned on; see `Snapshot.period`.
 PERIOD = "period"
-GRAINS = ("month", "day")
+GRAINS = ("day", "month")
 
 # Compaction leaves folders of this size alone, so its cost does not grow with a table's history.
 COMPACT_BELOW_BYTES = 256 * 1024 * 1024
@@ -63,6 +64,12 @@ class Snapshot:
         """Small JSON values that are committed with the tables, such as the finished loads."""
         return self._state["properties"]
 
+    def claim(self, job: str) -> None:
+        """Reserve the store for one incremental job, so that no other one misreads its progress."""
+        owner = self.properties.setdefault("job", job)
+        if owner != job:
+            raise ValueError(f"{self.location} belongs to the {owner} job, not to the {job} job")
+
     def period(self, day: Column | str) -> Column:
         """A date's partition at the store's grain: yyyyMM or yyyyMMdd, and 0 without a date."""
         number = F.year(day) * 100 + F.month(day)
@@ -70,6 +77,12 @@ class Snapshot:
             number = number * 100 + F.dayofmonth(day)
         return F.coalesce(number, F.lit(0))
 
+    def year_and_month(self) -> list[Column]:
+        """The ``year`` and ``month`` of a row's period."""
+        yyyymm = F.floor(F.col(PERIOD) / (100 if self._state["grain"] == "day" else 1))
+        parts = {"year": F.floor(yyyymm / 100), "month": yyyymm % 100}
+        return [part.cast("int").alias(name) for name, part in parts.items()]
+
     def folders(self, table: str, partitions: Iterable | None = None) -> list[str]:
         """The folders that hold a table, or only the given partitions of it."""
         if table not in self:
@@ -110,12 +123,34 @@ class Transaction(Snapshot):
     Every write returns the number of rows that it wrote.
     """
 
+    def __init__(self, spark: SparkSession, location: str, state: dict, at_end: ExitStack) -> None:
+        super().__init__(spark, location, state)
+        self._at_end = at_end
+
+    def transaction(self) -> AbstractContextManager["Transaction"]:
+        """Itself: the changes of a job that is handed an open transaction are committed with it."""
+        return nullcontext(self)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Cache rows that several steps read, until the transaction ends.
+
+        It leaves no files behind, and Spark computes again what a lost executor held.
+        """
+        self._at_end.callback(rows.unpersist)
+        return rows.persist()
+
     def append(
-        self, table: str, rows: DataFrame, partition_by: str | None = None, gathered: bool = False
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        gathered: bool = False,
+        then_by: Sequence[str] = (),
     ) -> int:
         """Add rows to a table, creating it if need be.
 
         Rows for a table kept by period pass `gather_periods`, unless they are ``gathered`` already.
+        Partitions are divided further by the columns in ``then_by``, for Spark to prune.
         """
         if partition_by == PERIOD and not gathered:
             rows = gather_periods(rows)
@@ -123,7 +158,7 @@ class Transaction(Snapshot):
         target = f"{self.location}/{table}/{write}"
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(target, partitionBy=partition_by)
+        counted.write.parquet(target, partitionBy=partition_by and [partition_by, *then_by])
 
         new_table = {"schema": rows.schema.toNullable().jsonValue(), "folders": {}}
         entry = self._state["tables"].setdefault(table, new_table)
@@ -137,10 +172,16 @@ class Transaction(Snapshot):
                     folders.setdefault(value, []).append(f"{write}/{name}")
         return written.get["rows"]
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> int:
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        then_by: Sequence[str] = (),
+    ) -> int:
         """Replace a whole table. ``rows`` may be derived from the table itself."""
         self._state["tables"].pop(table, None)
-        return self.append(table, rows, partition_by)
+        return self.append(table, rows, partition_by, then_by=then_by)
 
     def replace_periods(
         self, table: str, rows: DataFrame, periods: Iterable[int], gathered: bool = False
@@ -183,28 +224,36 @@ class Store(Snapshot):
     """The last commit in a folder, and the way to make the next one.
 
     ``grain`` is how finely a new store partitions its tables by date. A load rewrites only the
-    periods that it touches, so ``"day"`` suits fleets for which a month is too much to rewrite.
+    periods that it touches. ``"month"`` makes fewer files, and suits small fleets and bulk loads.
     """
 
-    def __init__(self, spark: SparkSession, location: str, grain: str = "month") -> None:
+    def __init__(self, spark: SparkSession, location: str, grain: str = "day") -> None:
         if grain not in GRAINS:
             raise ValueError(f"The grain must be one of {GRAINS}, not {grain!r}")
         empty = {"grain": grain, "tables": {}, "properties": {}}
         super().__init__(spark, str(location).rstrip("/"), empty)
-        names = filesystem.list_names(spark, f"{self.location}/_commits")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(versions, default=0)
+        self.version = self._last_version()
         if self.version:
             self._state = json.loads(filesystem.read_text(spark, self._commit_file(self.version)))
 
     def _commit_file(self, version: int) -> str:
         return f"{self.location}/_commits/{version:010d}.json"
 
-    def claim(self, job: str) -> None:
-        """Reserve the store for one incremental job, so that no other one misreads its progress."""
-        owner = self.properties.setdefault("job", job)
-        if owner != job:
-            raise ValueError(f"{self.location} belongs to the {owner} job, not to the {job} job")
+    def _last_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last of any number."""
+
+        def is_missing(version: int) -> bool:
+            path = filesystem.escape_glob(self._commit_file(version))
+            return not filesystem.exists(self.spark, path)
+
+        if is_missing(1):
+            # Either the store is new, or someone has let its oldest commits expire.
+            names = filesystem.list_names(self.spark, f"{self.location}/_commits")
+            return int(max(fnmatch.filter(names, "*.json"), default="0").removesuffix(".json"))
+        beyond = 2
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing) - 1
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -213,7 +262,8 @@ class Store(Snapshot):
         Raises `FileExistsError` if another writer has committed since this store was opened.
         """
         state, version = deepcopy(self._state), self.version + 1
-        yield Transaction(self.spark, self.location, state)
+        with ExitStack() as at_end:
+            yield Transaction(self.spark, self.location, state, at_end)
         filesystem.publish_text(self.spark, self._commit_file(version), json.dumps(state))
         self._state, self.version = state, version
 

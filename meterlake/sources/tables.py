@@ -1,6 +1,9 @@
 """The raw input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterlake.sources.filesystem import escape_glob
 
 _TICKET_FIELDS = """
     work_order_id string, building_id string, site_id string, primaryspaceusage string,
@@ -41,6 +44,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def list_table_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Each file's ``path``, its ``name`` from the table's folder on, and its ``size``.
+
+    No file is opened.
+    """
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{table}.parquet")
+    name = F.regexp_extract("path", rf"/({table}\.parquet(/.*)?)$", 1)
+    return files.select("path", name.alias("name"), F.col("length").alias("size"))
+
+
+def read_table_files(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
+    """Read some of an input table's files under its declared schema."""
+    return spark.read.schema(SCHEMAS[table]).parquet(*map(escape_glob, paths))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

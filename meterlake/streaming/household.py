@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.operators.household import rejected_readings, stage_readings
+from meterlake.operators.household import stage_readings, staged_or_rejected
 from meterlake.operators.household_reports import high_usage_alerts
 from meterlake.operators.voltage import MAX_GAP, SIDE_KEY, excursion_fragments, merge_episodes
 from meterlake.plans.household_refresh import HOURS, merge_hours, replace_days
 from meterlake.rules import DEFAULT_RULES, HIGH_USAGE_KWH, VOLTAGE_BAND, Rules
-from meterlake.sources.scratch import materialize
 from meterlake.sources.store import PERIOD, Store, Transaction
 from meterlake.streaming.sink import start_stream
 
@@ -27,8 +26,10 @@ def start_hourly_metrics(
     """
 
     def apply_batch(pending: Transaction, batch: DataFrame) -> None:
-        merge_hours(pending, batch, rules)
-        pending.append(REJECTED, rejected_readings(batch))
+        parsed = pending.hold(staged_or_rejected(batch, keep=["received_at"]))
+        merge_hours(pending, parsed.where(F.isnull("reject_reason")), rules)
+        rejected = parsed.where(F.isnotnull("reject_reason"))
+        pending.append(REJECTED, rejected.select("raw.*", "reject_reason"))
 
     return start_stream(raw, store, HOURS, apply_batch, interval)
 
@@ -42,7 +43,7 @@ def start_high_usage_alerts(
     """
 
     def apply_batch(pending: Transaction, batch: DataFrame) -> None:
-        revision = merge_hours(pending, batch, DEFAULT_RULES)
+        revision = merge_hours(pending, stage_readings(batch, keep=["received_at"]), DEFAULT_RULES)
         replace_days(pending, ALERTS, high_usage_alerts(revision.hours, limit_kwh), revision)
 
     return start_stream(raw, store, ALERTS, apply_batch, interval)
@@ -80,9 +81,9 @@ def start_voltage_excursions(
     """
 
     def apply_batch(pending: Transaction, batch: DataFrame) -> None:
-        pieces = materialize(excursion_fragments(batch, band), "voltage-fragments")
+        pieces = pending.hold(excursion_fragments(batch, band))
         if EPISODES in pending:
-            reached = materialize(_episodes_within_reach(pending, pieces), "voltage-episodes")
+            reached = pending.hold(_episodes_within_reach(pending, pieces))
             pieces = pieces.unionByName(reached)
         pending.upsert(
             EPISODES,

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.functions.dates import whole_hours_between
 from meterlake.operators.buildings import METER_KEY, READING_KEY, finite_readings, with_attributes
 from meterlake.operators.joins import broadcast_if_few
-from meterlake.sources.scratch import materialize
 from meterlake.sources.store import PERIOD, Store, Transaction
 from meterlake.streaming.sink import start_stream
 
@@ -26,8 +25,7 @@ _REPORTING_METER = ["source_site", *METER_KEY]
 def _seen_on_the_same_days(pending: Transaction, batch: DataFrame) -> DataFrame:
     """The earlier readings of the batch's meter days; for a small batch, the rest stay in place."""
     meter_day = ["date", *METER_KEY]
-    days = batch.withColumn("date", F.to_date("ts")).select(*meter_day).distinct()
-    days = materialize(days, "meter-days")
+    days = pending.hold(batch.withColumn("date", F.to_date("ts")).select(*meter_day).distinct())
     seen = pending.read(SEEN, pending.touched_periods(SEEN, days, "date"))
     return seen.withColumn("date", F.to_date("ts")).join(broadcast_if_few(days), meter_day, "semi")
 

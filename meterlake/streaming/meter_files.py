@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from meterlake.operators.joins import broadcast_if_few
 from meterlake.operators.wide_files import file_ledger, stage_meter_files
 from meterlake.sources.filesystem import escape_glob
 from meterlake.sources.meter_files import (
@@ -19,7 +20,11 @@ LEDGER = "file_ledger"
 
 
 def _ingest(pending: Transaction, files: MeterFiles) -> None:
-    """Append the readings, then count those very rows for the ledger."""
+    """Append the readings of files not yet in the ledger, then count those very rows for it."""
+    if LEDGER in pending:
+        arrived = files.listing.select(*FILE_KEY)
+        again = broadcast_if_few(pending.hold(pending.read(LEDGER).join(arrived, FILE_KEY, "semi")))
+        files = MeterFiles(*(part.join(again, FILE_KEY, "left_anti") for part in files))
     pending.append(STAGING, stage_meter_files(files, keep=FILE_KEY), partition_by="meter_type")
     pending.append(LEDGER, file_ledger(files, pending.last_written(STAGING)))
 

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.operators.work_orders import urgent_backlog
-from meterlake.plans.ticket_table import TICKETS, merge_updates, seed_tickets, stored_tickets
+from meterlake.operators.work_orders import urgent_backlog, urgent_tickets, with_days_open
+from meterlake.plans.ticket_table import TICKETS, merge_updates, seed_tickets
 from meterlake.sources.store import Store, Transaction
 from meterlake.streaming.sink import start_stream
 
 BACKLOG = "urgent_backlog"
+URGENT = "urgent_tickets"
 
 
 def start_urgent_backlog(
@@ -22,22 +23,25 @@ def start_urgent_backlog(
 ) -> StreamingQuery:
     """Keep each building's backlog of urgent tickets current, on top of a full export.
 
-    The backlog is counted anew from the merged tickets, so closing, reopening or moving a ticket
-    needs no special care, and an emptied backlog loses its row. Overdue tickets are counted as of
-    the given date, or of the day on which a batch runs.
+    The backlog is counted anew from a small table of just the urgent tickets, so closing, reopening
+    or moving a ticket needs no special care, and an emptied backlog loses its row. Overdue tickets
+    are counted as of the given date, or of the day on which a batch runs.
     """
 
-    def recount(pending: Transaction) -> None:
-        pending.replace(BACKLOG, urgent_backlog(stored_tickets(pending, as_of or date.today())))
+    def recount(pending: Transaction, tickets: DataFrame) -> None:
+        pending.replace(URGENT, urgent_tickets(tickets).drop("description", "resolution_notes"))
+        urgent = with_days_open(pending.read(URGENT), as_of or date.today())
+        pending.replace(BACKLOG, urgent_backlog(urgent))
 
     def apply_batch(pending: Transaction, batch: DataFrame) -> None:
-        merge_updates(pending, batch)
-        recount(pending)
+        _, changed = merge_updates(pending, batch)
+        unchanged = pending.read(URGENT).join(changed, "ticket_key", "left_anti")
+        recount(pending, unchanged.unionByName(changed.select(*unchanged.columns)))
 
-    if BACKLOG not in store:
+    if URGENT not in store:
         seed_tickets(store, raw_tickets)
         with store.transaction() as first:
-            recount(first)
+            recount(first, first.read(TICKETS))
     return start_stream(updates, store, TICKETS, apply_batch, interval)
 
 

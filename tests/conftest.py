@@ -1,12 +1,14 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterlake.session import build_session
 from meterlake.sources.store import Store
-from tests.builders import write_tables
+from tests.builders import arrow_table, write_tables
 from tests.odd_tables import odd_tables
 
 
@@ -48,6 +50,25 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def land(spark, tmp_path):
+    """Add a file of rows to one of the tables in ``tmp_path``."""
+    numbers = count()
+
+    def write(table, *rows):
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, rows), folder / f"{next(numbers)}.parquet")
+
+    return write
+
+
+@pytest.fixture
+def resume(spark, tmp_path, store):
+    """Start a job over those tables as a new process would, and let it catch up."""
+    return lambda job: job(spark, str(tmp_path), Store(spark, store.location))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,6 +1,7 @@
 """Incremental loads: their counts, their laws and what a stop leaves behind."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,15 +9,17 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import joins
 from meterlake.plans import household_refresh, meter_table, ticket_table
-from meterlake.plans.loads import catch_up, finished_loads
-from meterlake.queries import loads
+from meterlake.plans.loads import LOADED_FILES, finished_loads
+from meterlake.queries import loads, streams
 from meterlake.queries.catalog import expected_sql
 from meterlake.rules import Rules
 from meterlake.sources import filesystem
+from meterlake.sources.scratch import scratch_location
 from meterlake.sources.store import Store
 from meterlake.sources.tables import read_table
-from tests.builders import file_lines, frame, minute, reading, ticket, update, values
+from tests.builders import building, file_lines, frame, minute, reading, ticket, update, values
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
+from tests.odd_tables import odd_tables
 
 AS_OF = date(2018, 3, 1)
 
@@ -27,7 +30,7 @@ def upsert(store, load_id, *rows):
 
 def test_upsert_counts_its_changes_and_sets_rejects_aside(store):
     upsert(store, "first", reading("2016-01-01", 1.0), reading("2016-02-01", 2.0))
-    january = store.folders(meter_table.READINGS, [201601])
+    january = store.folders(meter_table.READINGS, [20160101])
     second = [
         reading("2016-02-01", 0.5, received="2016-03-01"),
         reading("2016-02-01", -999.0, received="2016-04-01"),
@@ -39,7 +42,7 @@ def test_upsert_counts_its_changes_and_sets_rejects_aside(store):
         assert upsert(store, "second", *second) == {"inserted": 1, "updated": 1, "rejected": 3}
 
     assert values(meter_table.stored_readings(store).orderBy("ts"), "kwh") == [(1,), (0.5,), (3,)]
-    assert store.folders(meter_table.READINGS, [201601]) == january
+    assert store.folders(meter_table.READINGS, [20160101]) == january != []
     reasons = values(store.read(meter_table.REJECTED), "reject_reason")
     assert sorted(reasons) == [("missing_kwh",), ("missing_timestamp",), ("negative_kwh",)]
     assert upsert(store, "resent", *second) == {"inserted": 0, "updated": 0, "rejected": 3}
@@ -80,14 +83,14 @@ def test_refresh_adds_late_readings_to_their_day_and_leaves_other_periods_alone(
         return household_refresh.refresh_daily(store, raw, load_id, rules)
 
     refresh("first", minute("2007-01-01 08:00"), minute("2007-02-01 08:00"), minute("2007-02-02"))
-    january = store.folders(household_refresh.DAYS, [200701])
+    january = store.folders(household_refresh.DAYS, [20070101])
     late = minute("2007-02-01 08:00", volts=210), minute("2007-02-01 09:00", volts=250)
     for _ in range(2):
         assert refresh("late", *late) == {"days": 1}
 
     days = household_refresh.stored_days(store).orderBy("date_day")
     assert values(days, "readings_count", "avg_voltage") == [(1, 230), (3, 235), (1, 230)]
-    assert store.folders(household_refresh.DAYS, [200701]) == january
+    assert store.folders(household_refresh.DAYS, [20070101]) == january != []
     with pytest.raises(ValueError, match="different rules"):
         refresh("dearer", minute("2007-03-01"), rules=Rules(0.3))
 
@@ -138,12 +141,86 @@ def test_a_restart_continues_with_the_unfinished_load(spark, odd_dir, store, mon
     assert restarted.version == len(finished_loads(restarted)) == 3
 
 
-def test_a_short_backlog_is_one_load(spark, store):
-    rows = [reading(f"2016-{month:02}-01", 1.0) for month in range(1, 13)]
-    for arrived in (rows[:10], rows):
-        feed = frame(spark, "meter_readings", arrived)
-        catch_up(store, feed, "received_at", meter_table.upsert_readings, loads=3)
-    assert [counts["inserted"] for counts in finished_loads(store).values()] == [4, 3, 3, 2]
+@pytest.mark.parametrize(
+    ("job", "loaded"),
+    [
+        (loads.meter_readings_upsert, "meter_readings"),
+        (loads.meter_backfill_merge, "meter_readings"),
+        (loads.household_daily_refresh, "household_readings"),
+        (loads.work_orders_merge, "work_order_updates"),
+    ],
+)
+def test_files_with_equal_and_earlier_arrivals_are_loaded_once_across_a_stop(
+    odd_dir, land, resume, monkeypatch, job, loaded
+):
+    tables, publish = odd_tables(seed=1), filesystem.publish_text
+    rows = tables.pop(loaded)
+    for table, content in {**tables, loaded: rows[0::3]}.items():
+        land(table, *content)
+
+    def stop_after_the_first_load(spark, path, text):
+        publish(spark, path, text)
+        if LOADED_FILES in text:
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(filesystem, "publish_text", stop_after_the_first_load)
+        resume(job)
+    land(loaded, *rows[1::3])
+    land(loaded, *rows[2::3])
+    assert_matches_sql(resume(job), connect(odd_dir), expected_sql(job.__name__))
+
+
+def test_a_resumed_job_opens_only_new_files(tmp_path, land, resume, monkeypatch):
+    monkeypatch.setattr("meterlake.plans.loads.FILES_PER_DELIVERY", 2)
+    land("meter_readings", reading("2016-01-01", 1.0, received="2016-02-02"))
+    resume(loads.meter_readings_upsert)
+    # The loaded file is corrupted on purpose, so that opening it would fail the test.
+    (first,) = (tmp_path / "meter_readings.parquet").iterdir()
+    first.write_bytes(bytes(first.stat().st_size))
+    for day in (1, 2, 3):
+        land("meter_readings", reading(f"2016-01-1{day}", 1.0, received=f"2016-02-0{day}"))
+    assert resume(loads.meter_readings_upsert).count() == 4
+
+    first.write_bytes(b"other content")
+    with pytest.raises(ValueError, match="has changed since it was loaded"):
+        resume(loads.meter_readings_upsert)
+
+
+def test_a_store_that_was_kept_by_arrival_time_is_not_loaded_again(store, odd_dir):
+    upsert(store, "received_at up to 2016-01-02 00:00:00", reading("2016-01-01", 1.0))
+    with pytest.raises(ValueError, match="no record of its input files"):
+        loads.meter_readings_upsert(store.spark, odd_dir, store)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (loads.meter_readings_upsert, "meter_readings", partial(reading, kwh=1.0)),
+        (streams.stream_site_daily, "meter_readings", partial(reading, kwh=1.0)),
+        (loads.household_daily_refresh, "household_readings", minute),
+        (streams.stream_household_hourly, "household_readings", minute),
+        (streams.stream_high_usage_alerts, "household_readings", minute),
+    ],
+)
+def test_a_late_row_rewrites_only_its_day_and_leaves_nothing_behind(
+    spark, store, land, resume, job, table, row
+):
+    def periods():
+        return set(Path(store.location).glob("*/*/period=*"))
+
+    def leftovers():
+        scratch = Path(scratch_location(spark, "any").removeprefix("file:")).parent
+        return set(scratch.glob("*")), len(spark.sparkContext._jsc.getPersistentRDDs())
+
+    land("building_metadata", building("A"))
+    land(table, *(row(f"2017-01-0{day} 08:00") for day in (1, 2, 3)))
+    resume(job)
+    written, left = periods(), leftovers()
+    land(table, row("2017-01-02 09:00"))
+    resume(job)
+    assert {folder.name for folder in periods() - written} == {"period=20170102"}
+    assert leftovers() == left
 
 
 @pytest.mark.parametrize(
@@ -173,7 +250,8 @@ def test_cuts_order_and_grain_do_not_matter(
     assert_matches_sql(read_back(store).drop("source"), connect(odd_dir), expected_sql(query))
 
 
-def test_after_late_loads_every_file_is_either_in_use_or_listed_as_unused(store):
+def test_after_late_loads_every_file_is_either_in_use_or_listed_as_unused(spark, tmp_path):
+    store = Store(spark, str(tmp_path), grain="month")
     upsert(store, "first", *(reading(f"2017-0{month}-01", 1.0) for month in (1, 2, 3)))
     upsert(store, "late", reading("2017-01-02", 2.0), reading("2017-02-02", 2.0))
     upsert(store, "later", reading("2017-02-03", 3.0), reading(None, 1.0))

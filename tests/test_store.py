@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.sources import filesystem
 from meterlake.sources.scratch import materialize, scratch_location
 from meterlake.sources.store import PERIOD, Store
 from tests.builders import values
@@ -103,10 +104,18 @@ def test_a_second_writer_is_refused(spark, store):
 
 
 def test_a_store_keeps_the_grain_it_was_created_with(spark, tmp_path):
-    with Store(spark, str(tmp_path), grain="day").transaction():
+    with Store(spark, str(tmp_path), grain="month").transaction():
         pass
     period = Store(spark, str(tmp_path)).period(F.expr("DATE '2017-03-09'"))
-    assert spark.range(1).select(period).first()[0] == 20170309
+    assert spark.range(1).select(period).first()[0] == 201703
+
+
+def test_the_last_commit_is_found_without_listing_them_all(spark, store, monkeypatch):
+    monkeypatch.delattr(filesystem, "list_names")
+    for version in range(1, 19):
+        with store.transaction() as pending:
+            pending.properties["version"] = version
+        assert Store(spark, store.location).properties == {"version": version}
 
 
 def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
