@@ -7,21 +7,42 @@ It must not decide a rounding, a threshold or a tie.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The noise of summation stays below this share of a value.
+_NOISE = 1e-12
+# However large a value is, no more than this share of a unit is ever put down to noise.
+_MAX_NOISE_UNITS = 1e-5
+
+
+def _noise(value: Column, unit: float = 1.0) -> Column:
+    return F.least(F.abs(value) * _NOISE, F.lit(unit * _MAX_NOISE_UNITS))
+
+
+def _as_double(value: Column | str) -> Column:
+    return (F.col(value) if isinstance(value, str) else value).cast("double")
+
 
 def settled(value: Column | str) -> Column:
-    """A double at twelve significant digits, which is above the noise of summation."""
-    return F.format_string("%.11e", value).try_cast("double")
+    """A sort key in which values that differ only by noise tie.
+
+    It keeps twelve significant digits, and more where that would leave under five decimals.
+    """
+    value = _as_double(value)
+    decimals = F.least(F.greatest(11 - F.floor(F.log10(F.abs(value))), F.lit(5)), F.lit(22))
+    scale = F.pow(F.lit(10.0), decimals)
+    # Larger doubles do not have five decimals to begin with.
+    return F.when(F.abs(value) < 1e11, F.rint(value * scale) / scale).otherwise(value)
 
 
 def round_half_up(value: Column | str, decimals: int) -> Column:
     """Round as on paper, so that 1.005 gives 1.01. NaN and infinities pass through."""
-    return F.round(settled(value), decimals)
+    value = _as_double(value)
+    return F.round(value + F.signum(value) * _noise(value, 10.0**-decimals), decimals)
 
 
 def exceeds(value: Column, limit: Column | float) -> Column:
     """Whether ``value`` is above ``limit`` by more than noise; null if either is null."""
     bound = F.lit(limit).cast("double")
-    return (value > bound) & (settled(value) > settled(bound))
+    return value > bound + _noise(bound)
 
 
 def falls_below(value: Column, limit: Column | float) -> Column:
@@ -42,8 +63,3 @@ def percent_change(new: Column, old: Column) -> Column:
 def array_sum(numbers: Column | str) -> Column:
     """The sum of an array without nulls, as a double; 0 if it is empty."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
-
-
-def clamp(value: Column, low: float, high: float) -> Column:
-    """``value`` held within a range; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -1,4 +1,4 @@
-"""How unusual each reading is for its own meter at that hour, kind of day and season."""
+"""How unusual each reading is for its own meter at that hour, day of the week and season."""
 
 from collections.abc import Callable
 
@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import dates
+from meterlake.functions.numeric import is_finite
 from meterlake.operators.buildings import METER_KEY, finite_readings, with_attributes
-from meterlake.operators.day_rows import HOURS_PER_DAY, pack_days
+from meterlake.operators.day_rows import HOURS_PER_DAY, on_the_hour, pack_days
 from meterlake.operators.joins import broadcast_if_few
 from meterlake.sources.store import Store
 
@@ -15,9 +16,10 @@ NORMAL_LOADS = "normal_loads"
 
 _ATTRIBUTES = ("site_id", "primaryspaceusage")
 
-# A meter has a slot for each season, weekday or weekend, and hour, numbered in that order.
-_DAY_KINDS = 4 * 2
-_SLOTS_PER_SEASON = 2 * HOURS_PER_DAY
+# A meter has a slot for each season, day and hour, numbered in that order. Days 0 to 6 are Monday
+# to Sunday. Two more stand for all weekdays and for both weekend days, and back up the thin slots.
+_SEASONS, _DAYS = 4, 9
+_SATURDAY, _ALL_WEEKDAYS, _WHOLE_WEEKEND = 5, 7, 8
 
 # A slot with fewer readings borrows its normal load from the same hour in other slots.
 _MIN_READINGS = 5
@@ -30,8 +32,13 @@ _MIN_RELATIVE_SPREAD = 0.05
 _MIN_SPREAD_KWH = 0.001
 
 
-def _day_kind(ts: str) -> Column:
-    return dates.season_number(ts) * 2 + dates.is_weekend(ts).cast("int")
+def _day_kind(ts: str, day: Column) -> Column:
+    return dates.season_number(ts) * _DAYS + day
+
+
+def _broad_day(day: Column) -> Column:
+    is_weekday = (day < _SATURDAY) | (day == _ALL_WEEKDAYS)
+    return F.when(is_weekday, _ALL_WEEKDAYS).otherwise(_WHOLE_WEEKEND)
 
 
 def _for_each(count: int, value: Callable[[Column], Column]) -> Column:
@@ -46,7 +53,7 @@ def _slot_statistics(readings: DataFrame) -> DataFrame:
     """
 
     def days_of(kind: Column) -> Column:
-        return F.filter("history", lambda day: day["kind"] == kind)["kwh"]
+        return F.filter("history", lambda day: F.array_contains(day["kinds"], kind))["kwh"]
 
     def loads_at(hour: Column) -> Column:
         return F.sort_array(F.array_compact(F.transform("days", lambda day: day[hour])))
@@ -54,18 +61,21 @@ def _slot_statistics(readings: DataFrame) -> DataFrame:
     def quantile(fraction: float) -> Column:
         return F.zeroifnull(F.get("loads", (fraction * F.size("loads")).cast("int")))
 
-    clock_hour = dates.hour_start(F.to_date("ts"), F.hour("ts"))
-    hourly = finite_readings(readings).withColumn("ts", clock_hour)
-    day = F.struct(_day_kind("day_start").alias("kind"), "kwh")
+    weekday = F.weekday("day_start")
+    kinds = F.array(_day_kind("day_start", weekday), _day_kind("day_start", _broad_day(weekday)))
+    day = F.struct(kinds.alias("kinds"), "kwh")
     return (
-        pack_days(hourly, METER_KEY, kwh="avg(kwh)")
+        pack_days(on_the_hour(finite_readings(readings)), METER_KEY, kwh="avg(kwh)")
         .groupBy(*METER_KEY)
         .agg(F.collect_list(day).alias("history"))
-        .select(*METER_KEY, _for_each(_DAY_KINDS, days_of).alias("kind", "days"))
+        .select(*METER_KEY, _for_each(_SEASONS * _DAYS, days_of).alias("kind", "days"))
         .select(*METER_KEY, "kind", _for_each(HOURS_PER_DAY, loads_at).alias("hour", "loads"))
         .select(
             *METER_KEY,
             (F.col("kind") * HOURS_PER_DAY + F.col("hour")).alias("slot"),
+            F.floor(F.col("kind") / _DAYS).alias("season"),
+            (F.col("kind") % _DAYS).alias("day"),
+            "hour",
             F.size("loads").alias("readings"),
             quantile(0.5).alias("median"),
             ((quantile(0.75) - quantile(0.25)) / _QUARTILE_DEVIATIONS).alias("spread"),
@@ -73,35 +83,49 @@ def _slot_statistics(readings: DataFrame) -> DataFrame:
     )
 
 
-def _pooled(value: str, cycle: int = 1, min_readings: int = 1) -> Column:
-    """The mean of a statistic over the meter's slots that lie a multiple of ``cycle`` apart."""
-    alike = Window.partitionBy(*METER_KEY, F.col("slot") % cycle)
+def _pooled(value: str, *same: str, min_readings: int = _MIN_READINGS) -> Column:
+    """The mean of a statistic over the meter's slots that agree in ``same``, by their readings."""
+    alike = Window.partitionBy(*METER_KEY, "is_broad", *same)
     readings = F.sum("readings").over(alike)
     weighted = F.sum(F.col(value) * F.col("readings")).over(alike)
     return F.when(readings >= min_readings, weighted / readings)
 
 
+def _of_broad_slot(value: str) -> Column:
+    """A statistic of all weekdays, or of the whole weekend, in a slot's season and hour."""
+    family = Window.partitionBy(*METER_KEY, "season", "hour", _broad_day(F.col("day")))
+    return F.max(F.when(F.col("is_broad"), F.col(value))).over(family)
+
+
 def learn_normal_loads(readings: DataFrame, buildings: DataFrame, store: Store) -> None:
     """Store every meter's ``expected_kwh`` and ``spread_kwh`` for each of its slots.
 
-    They come from the median and the quartiles, so the faults to be found barely move them. The
-    building's site and usage are stored with them, so that scoring needs only one join.
+    They come from the median and the quartiles, so the faults to be found barely move them. A day
+    of the week with few readings in a season takes that season's weekday or weekend load, scaled
+    by how the day compares with it over all seasons. The building's site and usage are stored too,
+    so that scoring needs only one join.
     """
-    expected = F.coalesce(
-        F.when(F.col("readings") >= _MIN_READINGS, F.col("median")),
-        _pooled("median", _SLOTS_PER_SEASON, _MIN_READINGS),
-        _pooled("median", HOURS_PER_DAY, _MIN_READINGS),
-        "usual_kwh",
-    )
+    is_thick = F.col("readings") >= _MIN_READINGS
+    own = F.when(is_thick, F.col("median"))
+    day_factor = F.try_divide("day_kwh", _pooled("broad_kwh", "day", "hour"))
+    expected = F.coalesce(own, F.col("broad_kwh") * day_factor, "day_kwh", "broad_kwh")
     trust = F.col("readings") / (F.col("readings") + _PRIOR_READINGS)
     spread = F.greatest(
-        trust * F.col("spread") + (1 - trust) * F.col("usual_spread"),
+        F.when(is_thick, F.col("spread")).otherwise(F.col("broad_spread")),
         _MIN_RELATIVE_SPREAD * F.greatest("expected_kwh", "usual_kwh"),
         F.lit(_MIN_SPREAD_KWH),
     )
     normal = (
         _slot_statistics(readings)
-        .withColumns({"usual_kwh": _pooled("median"), "usual_spread": _pooled("spread")})
+        .withColumn("is_broad", F.col("day") >= _ALL_WEEKDAYS)
+        .withColumn("usual_kwh", _pooled("median", min_readings=1))
+        .withColumn("usual_spread", _pooled("spread", min_readings=1))
+        .withColumn("spread", trust * F.col("spread") + (1 - trust) * F.col("usual_spread"))
+        .withColumn("day_kwh", _pooled("median", "day", "hour"))
+        .withColumn("level", F.coalesce(own, "day_kwh", "usual_kwh"))
+        .withColumn("broad_kwh", _of_broad_slot("level"))
+        .withColumn("broad_spread", _of_broad_slot("spread"))
+        .where(~F.col("is_broad"))
         .withColumn("expected_kwh", expected)
         .select(*METER_KEY, "slot", "readings", "expected_kwh", spread.alias("spread_kwh"))
     )
@@ -110,15 +134,19 @@ def learn_normal_loads(readings: DataFrame, buildings: DataFrame, store: Store)
 
 
 def score_readings(readings: DataFrame, store: Store, threshold: float = 6.0) -> DataFrame:
-    """Score every finite reading against the stored normal loads.
+    """Score every reading against the stored normal loads.
 
     ``anomaly_score`` is the number of spreads between a reading and its expected load, in either
-    direction. A meter that the model has never seen gets neither a score nor attributes.
+    direction, and infinite for a reading that is NaN or infinite. Otherwise, a meter that the model
+    has never seen gets no score. Rows without a time or an amount are no readings, and nor are the
+    negative codes by which loggers say that they have none.
     """
-    score = F.abs(F.col("kwh") - F.col("expected_kwh")) / F.col("spread_kwh")
+    kwh = F.col("kwh")
+    spreads = F.abs(kwh - F.col("expected_kwh")) / F.col("spread_kwh")
+    score = F.when(is_finite(kwh), spreads).otherwise(float("inf"))
     return (
-        finite_readings(readings)
-        .withColumn("slot", _day_kind("ts") * HOURS_PER_DAY + F.hour("ts"))
+        readings.where(F.isnotnull("ts") & ((kwh >= 0) | ~is_finite(kwh)))
+        .withColumn("slot", _day_kind("ts", F.weekday("ts")) * HOURS_PER_DAY + F.hour("ts"))
         .join(broadcast_if_few(store.read(NORMAL_LOADS)), ["slot", *METER_KEY], "left")
         .select(*METER_KEY, *_ATTRIBUTES, "ts", "kwh", "expected_kwh", "spread_kwh")
         .withColumns({"anomaly_score": score, "is_anomaly": score > threshold})

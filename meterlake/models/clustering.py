@@ -15,6 +15,7 @@ CLUSTERS = "load_shape_clusters"
 
 _HOURS = 24
 _SHAPES_PER_TASK = 50_000
+_MAX_ITERATIONS = 2000
 
 
 def _assign_clusters(shapes: DataFrame, clusters: int, seed: int) -> DataFrame:
@@ -25,14 +26,17 @@ def _assign_clusters(shapes: DataFrame, clusters: int, seed: int) -> DataFrame:
     # K-means draws its first centres by position, so positions must depend on the data alone.
     tasks = ceil(count / _SHAPES_PER_TASK)
     in_fixed_order = points.repartition(tasks, "building_id").sortWithinPartitions("building_id")
-    k_means = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster")
-    return k_means.fit(in_fixed_order).transform(points)
+    k_means = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
+    model = k_means.fit(in_fixed_order)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        raise RuntimeError(f"K-means did not converge in {_MAX_ITERATIONS} iterations")
+    return model.transform(points)
 
 
 def cluster_load_shapes(
     readings: DataFrame, store: Store, clusters: int = 6, seed: int = 0
 ) -> DataFrame:
-    """Group buildings by their 24-hour electricity profile, with k-means.
+    """Group buildings by their 24-hour electricity profile, with k-means run to convergence.
 
     Each group's mean shape and size is stored. The result has every building's ``cluster`` and
     its ``distance`` from that mean, which is large for unusual operators. Buildings that lack an

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.dates import hour_start
-from meterlake.functions.numeric import clamp
+from meterlake.functions.numeric import is_finite
 from meterlake.models.evaluation import record_report
 from meterlake.operators.household import SUBMETERS
 from meterlake.sources.scratch import materialize
@@ -29,13 +29,17 @@ _POWER_STEP_KW = 0.25
 _REACTIVE_STEP_KW = 0.05
 # The coarser estimate counts for as much as this many readings on the finer level.
 _PRIOR_READINGS = 10
-# Far beyond any home. The limits only keep garbled values from making estimates infinite.
-_MAX_KW = 1e4
-_MAX_WH_PER_MINUTE = 1e6
+# The step of a power that is missing or not finite.
+_UNKNOWN_STEP = -(2**63)
 
 
 def _step(column: str, width: float) -> Column:
-    return F.coalesce(F.floor(clamp(F.col(column), 0, _MAX_KW) / width), F.lit(-1))
+    return F.when(is_finite(column), F.floor(F.col(column) / width)).otherwise(_UNKNOWN_STEP)
+
+
+def _usable(mean: Column) -> Column:
+    """A zone uses no less than nothing, and a mean whose sum overflowed says nothing."""
+    return F.when(is_finite(mean), F.greatest(mean, F.lit(0.0)))
 
 
 def signature_counts(staged: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def signature_counts(staged: DataFrame) -> DataFrame:
         hour_start(F.to_date("reading_ts"), F.hour("reading_ts")).alias("hour_ts"),
         _step("global_active_power_kw", _POWER_STEP_KW).alias("power_step"),
         _step("global_reactive_power_kw", _REACTIVE_STEP_KW).alias("reactive_step"),
-        sum(channels).isNotNull().alias("is_submetered"),
+        is_finite(sum(channels)).eqNullSafe(True).alias("is_submetered"),
     ).agg(
         F.count("*").alias("readings"),
         *(F.sum(column).alias(f"{zone}_wh") for zone, column in SUBMETERS.items()),
@@ -54,7 +58,7 @@ def signature_counts(staged: DataFrame) -> DataFrame:
 
 
 def train_zones(signatures: DataFrame, store: Store) -> None:
-    """Learn from the readings that have all three submeters, and store the model."""
+    """Learn from the readings whose three submeters are all finite, and store the model."""
     readings = F.sum("readings")
     levels = (
         signatures.where("is_submetered")
@@ -62,10 +66,7 @@ def train_zones(signatures: DataFrame, store: Store) -> None:
         .agg(
             (len(_LEVEL_KEYS) - F.bit_count(F.grouping_id())).alias("level"),
             readings.alias("support"),
-            *(
-                clamp(F.sum(f"{zone}_wh") / readings, 0, _MAX_WH_PER_MINUTE).alias(f"{zone}_mean")
-                for zone in SUBMETERS
-            ),
+            *(_usable(F.sum(f"{zone}_wh") / readings).alias(f"{zone}_mean") for zone in SUBMETERS),
         )
     )
     with store.transaction() as pending:

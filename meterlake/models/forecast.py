@@ -31,20 +31,12 @@ def _days_before(readings: DataFrame, end: date) -> DataFrame:
     return pack_days(usable, ["building_id"], actual_kwh="avg(kwh)")
 
 
-def _naive_forecasts(days: DataFrame) -> DataFrame:
+def _naive_kwh() -> Column:
     metered = F.array_compact("actual_kwh")
-    earlier = (
-        Window.partitionBy("building_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    mean_so_far = F.try_divide(F.sum("kwh").over(earlier), F.sum("metered").over(earlier))
-    return (
-        days.groupBy("building_id", "date")
-        .agg(
-            F.sum(array_sum(metered)).alias("kwh"),
-            F.sum(F.size(metered)).alias("metered"),
-        )
-        .select("building_id", "date", mean_so_far.alias("naive_kwh"))
-    )
+    by_date = Window.partitionBy("building_id").orderBy("date")
+    earlier = by_date.rangeBetween(Window.unboundedPreceding, -1)
+    total, hours = (F.sum(amount).over(earlier) for amount in (array_sum(metered), F.size(metered)))
+    return F.try_divide(total, hours)
 
 
 def _predicted_kwh() -> Column:
@@ -55,24 +47,22 @@ def _predicted_kwh() -> Column:
 
 
 def _forecast_hours(days: DataFrame) -> DataFrame:
-    # Spark would infer this filter for one side of the join only, and then scan once for each.
-    days = days.withColumn("date", F.to_date("day_start")).where(F.isnotnull("date"))
+    days = days.withColumn("date", F.to_date("day_start")).withColumn("naive_kwh", _naive_kwh())
     # A date occurs once in this window, so every preceding row is from an earlier date.
     past_the_hour = F.col("day_start") - F.col("date").cast("timestamp_ntz")
     alike = Window.partitionBy("building_id", is_weekend("date"), past_the_hour).orderBy("date")
     recent = {name: F.lag("actual_kwh", back).over(alike) for name, back in _RECENT_DAYS.items()}
-    with_past = (
-        days.join(_naive_forecasts(days), ["building_id", "date"])
-        .withColumns(recent)
-        .where(F.isnotnull("naive_kwh"))
-    )
+    with_past = days.withColumns(recent).where(F.isnotnull("naive_kwh"))
     return unpack_days(with_past).select(
         "building_id", "ts", "actual_kwh", _predicted_kwh(), "naive_kwh"
     )
 
 
 def forecast_day(readings: DataFrame, day: date) -> DataFrame:
-    """The 24 hours of a coming day, for every building with readings before it."""
+    """The 24 hours of a coming day, for every building with readings before it.
+
+    ``last_reading_date`` shows how stale the readings behind a building's forecast are.
+    """
     start, actual, metered = F.col("day_start"), F.col("actual_kwh"), F.array_compact("actual_kwh")
     on_the_hour = start == F.to_date(start).cast("timestamp_ntz")
     is_alike = on_the_hour & (is_weekend(start) == is_weekend(F.lit(day)))
@@ -85,10 +75,14 @@ def forecast_day(readings: DataFrame, day: date) -> DataFrame:
         _days_before(readings, day)
         .withColumn("back", F.when(is_alike, F.row_number().over(latest_first)))
         .groupBy("building_id")
-        .agg((F.sum(array_sum(metered)) / F.sum(F.size(metered))).alias("naive_kwh"), *recent)
+        .agg(
+            (F.sum(array_sum(metered)) / F.sum(F.size(metered))).alias("naive_kwh"),
+            F.to_date(F.max(start)).alias("last_reading_date"),
+            *recent,
+        )
         .withColumn("day_start", F.lit(day).cast("timestamp_ntz"))
     )
-    return unpack_days(upcoming).select("building_id", "ts", _predicted_kwh())
+    return unpack_days(upcoming).select("building_id", "ts", _predicted_kwh(), "last_reading_date")
 
 
 def backtest_forecasts(readings: DataFrame, store: Store, year: int) -> DataFrame:

@@ -10,9 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.dates import hour_start
+
 HOURS_PER_DAY = 24
 
 
+def on_the_hour(readings: DataFrame) -> DataFrame:
+    """The readings with each ``ts`` moved back to the start of its clock hour."""
+    return readings.withColumn("ts", hour_start(F.to_date("ts"), F.hour("ts")))
+
+
 def per_hour(aggregate: str) -> Column:
     """The array of a SQL aggregate for each hour of the day, which ``{hour}`` stands for."""
     each_hour = (aggregate.format(hour=hour) for hour in range(HOURS_PER_DAY))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.dates import hour_start, whole_hours_between
 from meterlake.functions.numeric import exceeds
 from meterlake.operators.buildings import METER_KEY, finite_readings, meter_days, valid_readings
+from meterlake.operators.day_rows import on_the_hour, pack_days, unpack_days
 
 # A series that deviates less than this is taken to be constant.
 MIN_DEVIATION_KWH = 1e-6
@@ -65,32 +66,26 @@ def meter_outages(readings: DataFrame) -> DataFrame:
 
 
 def stuck_meter_runs(readings: DataFrame, min_hours: int = 12) -> DataFrame:
-    """Runs of days on which a meter repeated one positive value, as a frozen logger does.
+    """Runs of ``min_hours`` clock hours or more in which a meter repeated one positive value.
 
-    A day counts if it has readings in at least ``min_hours`` hours and all of them are equal. Zero
-    is left out, since many meters rightly rest for months.
+    That is what a frozen logger does. An hour without a reading, or with two different ones, ends
+    a run. Zero is left out, since many meters rightly rest for months.
     """
-    flat_days = (
-        finite_readings(readings)
-        .groupBy(F.to_date("ts").alias("date"), *METER_KEY)
-        .agg(
-            F.min("kwh").alias("stuck_kwh"),
-            F.max("kwh").alias("highest"),
-            F.expr("bit_count(bit_or(shiftleft(1, hour(ts))))").alias("hours"),
-        )
-        .where((F.col("stuck_kwh") == F.col("highest")) & (F.col("stuck_kwh") > 0))
-        .where(F.col("hours") >= min_hours)
-    )
+    hourly = on_the_hour(finite_readings(readings))
+    days = pack_days(hourly, METER_KEY, stuck_kwh="min(kwh)", highest="max(kwh)")
+    hours = unpack_days(days.repartition(*METER_KEY))
     same_value = [*METER_KEY, "stuck_kwh"]
-    # Consecutive dates keep the same distance from their row numbers.
-    run = F.date_sub("date", F.row_number().over(Window.partitionBy(*same_value).orderBy("date")))
+    # Consecutive hours keep the same distance from their row numbers.
+    number = F.row_number().over(Window.partitionBy(*same_value).orderBy("ts"))
     return (
-        flat_days.withColumn("run", run)
+        hours.where((F.col("stuck_kwh") == F.col("highest")) & (F.col("stuck_kwh") > 0))
+        .withColumn("run", F.timestamp_add("HOUR", -number, "ts"))
         .groupBy(*same_value, "run")
         .agg(
-            F.min("date").alias("start_date"),
-            F.max("date").alias("end_date"),
-            F.sum("hours").alias("stuck_hours"),
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("stuck_hours"),
         )
+        .where(F.col("stuck_hours") >= min_hours)
         .drop("run")
     )

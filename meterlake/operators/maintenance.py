@@ -4,7 +4,7 @@ One building can own a large share of the tickets, so nothing here pairs a build
 all of its days. ``days`` and ``months`` are the results of `meter_days` and `meter_months`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -76,9 +76,15 @@ def usage_during(
 
 
 def work_order_period_consumption(
-    tickets: DataFrame, days: DataFrame, as_of: date, meter_type: str = ELECTRICITY
+    tickets: DataFrame,
+    days: DataFrame,
+    as_of: date,
+    meter_type: str = ELECTRICITY,
+    priorities: Sequence[str] | None = None,
 ) -> DataFrame:
     """What each ticket's building used while it was open; overlapping tickets each get it all."""
+    if priorities is not None:
+        tickets = tickets.where(F.col("priority").isin(list(priorities)))
     periods = tickets.select(
         "work_order_id",
         "building_id",
@@ -212,7 +218,8 @@ def spike_ticket_attribution(
     )
     spike = ["building_id", "meter_type", "date", "z_score"]
     nearest_dates = F.array(day - F.col("distance"), day + F.col("distance"))
-    nearest = F.min(F.when(F.col("last_day") >= day, F.col("ticket")))
+    is_related = day.between(F.col("created_date") - lead_days, F.col("last_day"))
+    nearest = F.min(F.when(is_related, F.col("ticket")))
     return (
         spikes.join(_ticket_calendars(spans, lead_days), "building_id", "left")
         .select(*spike, F.zeroifnull(related).alias("related_tickets"), distance.alias("distance"))

@@ -2,9 +2,7 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.text import distinct_words, empty_to_null, mentions
@@ -27,8 +25,6 @@ _WORD = "[A-Za-z]{4,}"
 _TERM = ["category", "word"]
 _WORDING = ["category", "words", "size"]
 
-MEASURES_PER_SECTION = 4000
-
 
 def measure_catalogue(raw: DataFrame) -> DataFrame:
     """The measures under business column names; empty text becomes null."""
@@ -55,66 +51,82 @@ def recommend_measures(
     return measures.where(applies).select(F.inline(shortlist), "eem_id", "category", "measure_name")
 
 
-def _word_index(measures: DataFrame) -> DataFrame:
-    """For each category and word, the ids and word counts of the measures that use it.
-
-    Of measures with the same words only the first is listed. A large catalogue is indexed in
-    separate sections, so that not even its commonest word has a long list.
-    """
-    sections = measures.count() // MEASURES_PER_SECTION + 1
-    users = F.collect_list(F.struct("eem_id", F.size("words").alias("size")))
+def _rarest_first(texts: DataFrame, uses: DataFrame) -> DataFrame:
+    """Add each text's ``size``, and keep of its ``words`` those that measures use, rarest first."""
+    in_order = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     return (
-        measures.groupBy("category", distinct_words("measure_name", _WORD).alias("words"))
-        .agg(F.min("eem_id").alias("eem_id"))
-        .withColumn("word", F.explode("words"))
-        .groupBy(*_TERM, F.pmod(F.xxhash64("eem_id"), sections).alias("section"))
-        .agg(F.struct(users["eem_id"].alias("ids"), users["size"].alias("sizes")).alias("users"))
+        texts.withColumns({"size": F.size("words"), "word": F.explode("words")})
+        .join(uses, _TERM)
+        .groupBy(*texts.drop("words").columns, "size")
+        .agg(in_order.alias("words"))
     )
 
 
-def _closest_measures(wordings: DataFrame, index: DataFrame, n: int) -> DataFrame:
-    """Look up each wording's words; a measure shares as many as the times it turns up."""
+def _word_index(measures: DataFrame, n: int) -> DataFrame:
+    """For each category and word, the measures that could win with it as the rarest shared word.
 
-    def closest(size: int, ids: np.ndarray, sizes: np.ndarray) -> list[dict]:
-        found, first, shared = np.unique(ids, return_index=True, return_counts=True)
-        similarity = shared / (size + sizes[first] - shared)
-        best = np.argsort(-similarity, kind="stable")[:n]
-        return [{"eem_id": found[i], "similarity": similarity[i]} for i in best]
+    Such a match is decided by the measure's size and its commoner words. Of the measures that
+    agree in those, only the ``n`` lowest ids can win, so the commonest words have short lists.
+    """
+    entries = measures.select("*", F.posexplode("words").alias("position", "word")).withColumn(
+        "commoner", F.slice("words", F.col("position") + 1, F.col("size"))
+    )
+    return first_per_group(entries, ["category", "commoner", "size"], ["eem_id"], n).select(
+        *_TERM,
+        "eem_id",
+        F.col("words").alias("measure_words"),
+        F.size("commoner").alias("measure_words_left"),
+    )
 
-    @F.pandas_udf("array<struct<eem_id: bigint, similarity: double>>")
-    def closest_in_section(size: pd.Series, ids: pd.Series, sizes: pd.Series) -> pd.Series:
-        return pd.Series(map(closest, size, ids, sizes))
 
-    matches = closest_in_section("size", F.flatten("hits.ids"), F.flatten("hits.sizes"))
-    candidates = (
-        wordings.withColumn("word", F.explode("words"))
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("size") + F.size("measure_words") - shared)
+
+
+def _best_matches(lookups: DataFrame, index: DataFrame, n: int) -> DataFrame:
+    """The best ``n`` of the measures that each ``word`` leads to and that can reach ``floor``."""
+    at_best = _similarity(F.least("words_left", "measure_words_left"))
+    similarity = _similarity(F.size(F.array_intersect("words", "measure_words")))
+    # A measure that several words lead to has one dense rank. Spark cuts at n before it shuffles.
+    best_first = Window.partitionBy(*_WORDING).orderBy(F.desc("similarity"), "eem_id")
+    return (
+        lookups.where(F.col("words_left") / F.col("size") >= F.col("floor"))
         .join(index, _TERM)
-        .groupBy(*_WORDING, "section")
-        .agg(F.collect_list("users").alias("hits"))
-        .select(*_WORDING, F.inline(matches))
+        .where(at_best >= F.col("floor"))
+        .select(*_WORDING, "eem_id", similarity.alias("similarity"))
+        .withColumn("rank", F.dense_rank().over(best_first))
+        .where(F.col("rank") <= n)
+        .distinct()
     )
-    return first_per_group(candidates, _WORDING, [F.desc("similarity"), "eem_id"], n)
+
+
+def _closest_measures(wordings: DataFrame, index: DataFrame, n: int) -> DataFrame:
+    """Look up each wording's rarest word, and the others only where they could do as well."""
+    lookups = wordings.select("*", F.posexplode("words").alias("position", "word"))
+    lookups = lookups.withColumn("words_left", F.size("words") - F.col("position"))
+    rarest = lookups.where(F.col("position") == 0).withColumn("floor", F.lit(0.0))
+    floors = _best_matches(rarest, index, n).where(F.col("rank") == n)
+    floors = floors.select(*_WORDING, F.col("similarity").alias("floor"))
+    return _best_matches(lookups.join(floors, _WORDING, "left").fillna(0.0, ["floor"]), index, n)
 
 
 def ticket_measure_match(tickets: DataFrame, measures: DataFrame, n: int = 3) -> DataFrame:
     """For each unresolved ticket, the ``n`` measures of its category with the closest wording.
 
-    Similarity is shared words over words in either text; ties go to the lower ``eem_id``. The
-    result is exact, yet no row is made per ticket and measure. A word that no measure uses matters
-    only for a ticket's length, so tickets shrink to far fewer distinct wordings, and each of those
-    is looked up once in an index of the catalogue's words.
+    Similarity is shared words over words in either text; ties go to the lower ``eem_id``, and of
+    measures with the same words only the first counts. The result is exact, yet no row is made per
+    ticket and measure. A word that no measure uses matters only for a ticket's length, so tickets
+    shrink to far fewer distinct wordings, and those are looked up in an index of the catalogue.
     """
-    index = _word_index(measures)
-    requests = materialize(
-        tickets.where(is_unresolved())
-        .withColumn("words", distinct_words("description", _WORD))
-        .withColumn("size", F.size("words"))
-        .withColumn("word", F.explode("words"))
-        .join(index, _TERM, "left_semi")
-        .groupBy("work_order_id", "category", "size")
-        .agg(F.sort_array(F.collect_list("word")).alias("words")),
-        "ticket-wordings",
+    names = measures.groupBy("category", distinct_words("measure_name", _WORD).alias("words"))
+    names = names.agg(F.min("eem_id").alias("eem_id"))
+    uses = names.withColumn("word", F.explode("words")).groupBy(*_TERM).count()
+    uses = materialize(uses, "word-uses")
+    index = materialize(_word_index(_rarest_first(names, uses), n), "word-index")
+    described = tickets.where(is_unresolved()).select(
+        "work_order_id", "category", distinct_words("description", _WORD).alias("words")
     )
+    requests = materialize(_rarest_first(described, uses), "ticket-wordings")
     wordings = requests.select(*_WORDING).distinct()
     suggestions = materialize(_closest_measures(wordings, index, n), "suggestions")
     return requests.join(suggestions, _WORDING, "left").select(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.parsing import parsed_once
 from meterlake.functions.text import normalized
-from meterlake.operators.buildings import with_attributes
 from meterlake.operators.joins import broadcast_if_few
 from meterlake.rules import URGENT_PRIORITIES
 from meterlake.sources.scratch import materialize
@@ -84,10 +83,11 @@ def resolution_times(tickets: DataFrame) -> DataFrame:
 def urgent_hvac_progress(tickets: DataFrame, buildings: DataFrame, deadline: date) -> DataFrame:
     """Per site, what became of the High and Critical HVAC tickets raised up to a deadline.
 
-    The goal is met if all were closed by then. Tickets count by their dates, not by their status
-    today, and those of buildings without a site form one null site.
+    The goal is met if all were closed by then, as it is by a site without any. Tickets count by
+    their dates, not by their status today, and a closing date before creation is no closing.
+    Buildings without a site form one null site.
     """
-    closed = F.col("closed_date")
+    closed = F.when(F.col("closed_date") >= F.col("created_date"), F.col("closed_date"))
     outcomes = {
         "closed_in_time": closed <= deadline,
         "closed_late": closed > deadline,
@@ -100,8 +100,8 @@ def urgent_hvac_progress(tickets: DataFrame, buildings: DataFrame, deadline: dat
         .agg(*(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()))
     )
     return (
-        with_attributes(per_building, buildings, "site_id")
+        per_building.join(buildings.select("building_id", "site_id"), "building_id", "full")
         .groupBy("site_id")
-        .agg(*(F.sum(name).alias(name) for name in outcomes))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in outcomes))
         .withColumn("meets_goal", F.col("closed_late") + F.col("not_closed") == 0)
     )

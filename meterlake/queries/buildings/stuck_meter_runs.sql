@@ -1,17 +1,19 @@
-WITH flat_days AS (
-    SELECT building_id, meter_type, date, min(kwh) AS stuck_kwh, count(DISTINCT hour(ts)) AS hours
+WITH flat_hours AS (
+    SELECT building_id, meter_type, date_trunc('hour', ts) AS hour_ts, min(kwh) AS stuck_kwh
     FROM {{finite_feed}}
     GROUP BY ALL
-    HAVING count(DISTINCT kwh) = 1 AND stuck_kwh > 0 AND hours >= 12
+    HAVING count(DISTINCT kwh) = 1 AND stuck_kwh > 0
 ), marked AS (
-    SELECT *, lag((date + 1, stuck_kwh)) OVER series IS DISTINCT FROM (date, stuck_kwh) AS starts
-    FROM flat_days
-    WINDOW series AS (PARTITION BY building_id, meter_type ORDER BY date)
+    SELECT *, lag((hour_ts + INTERVAL 1 HOUR, stuck_kwh)) OVER series
+        IS DISTINCT FROM (hour_ts, stuck_kwh) AS starts
+    FROM flat_hours
+    WINDOW series AS (PARTITION BY building_id, meter_type ORDER BY hour_ts)
 ), numbered AS (
-    SELECT *, count_if(starts) OVER (PARTITION BY building_id, meter_type ORDER BY date) AS run
+    SELECT *, count_if(starts) OVER (PARTITION BY building_id, meter_type ORDER BY hour_ts) AS run
     FROM marked
 )
-SELECT building_id, meter_type, stuck_kwh, min(date) AS start_date, max(date) AS end_date,
-    sum(hours)::BIGINT AS stuck_hours
+SELECT building_id, meter_type, stuck_kwh, min(hour_ts) AS start_ts, max(hour_ts) AS end_ts,
+    count(*) AS stuck_hours
 FROM numbered
 GROUP BY building_id, meter_type, stuck_kwh, run
+HAVING stuck_hours >= 12

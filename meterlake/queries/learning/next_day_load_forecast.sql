@@ -15,9 +15,12 @@ WITH hours AS (
     GROUP BY ALL
 ), coming AS (
     SELECT *, unnest(range(24)) AS hour
-    FROM (SELECT building_id, avg(kwh) AS mean_kwh FROM hours GROUP BY ALL)
+    FROM (
+        SELECT building_id, avg(kwh) AS mean_kwh, max(date) AS last_reading_date
+        FROM hours GROUP BY ALL
+    )
 )
 SELECT building_id, TIMESTAMP '2018-01-01' + to_hours(hour) AS ts,
-    coalesce(recent_kwh, mean_kwh) AS predicted_kwh
+    coalesce(recent_kwh, mean_kwh) AS predicted_kwh, last_reading_date
 FROM coming
 LEFT JOIN recent USING (building_id, hour)

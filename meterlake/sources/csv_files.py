@@ -1,6 +1,7 @@
 """Delimited text files. Every field is read as text and picked by the name in its header."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,6 @@ HOUSEHOLD_FIELDS = (
 )
 _LOGGER_NAMES = {"date": "reading_date", "time": "reading_time"}
 
-# Spark also reads quoted empty text as null, unless its null marker is something else.
-_UNUSED_NULL_MARKER = "\uffff"
-
 
 def _read_with_header(spark: SparkSession, path: str, **options) -> DataFrame:
     if not filesystem.exists(spark, path):
@@ -54,7 +52,8 @@ def read_household_csv(spark: SparkSession, path: str, household_id: int = 0) ->
 
 def read_table_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read the named columns of comma-separated files whose quoted text may span lines."""
-    rows = _read_with_header(spark, path, multiLine=True, nullValue=_UNUSED_NULL_MARKER)
+    # Spark also reads quoted empty text as null, unless its null marker is something else.
+    rows = _read_with_header(spark, path, multiLine=True, nullValue=uuid4().hex)
     return _pick(rows, columns, path)
 
 

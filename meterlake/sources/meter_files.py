@@ -46,17 +46,26 @@ def _meter_headers(first_lines: DataFrame) -> DataFrame:
     )
 
 
-def _attach_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _gather_months(lines: DataFrame) -> DataFrame:
+    """Bring together the lines of each meter type and month, so that few tasks write its folder.
+
+    Wide lines are far less to shuffle than the readings that they turn into.
+    """
+    dated = lines.withColumn("month_text", F.left("line_text", F.lit(len("yyyy-MM"))))
+    return dated.hint("rebalance", "file_name", "month_text").drop("month_text")
+
+
+def _attach_headers(lines: DataFrame, headers: DataFrame, by_month: bool) -> DataFrame:
     """Broadcast the headers if they are small; else shuffle, and let Spark split large files.
 
     Their size is measured because Spark's estimate for them is that of all the lines.
     """
     size = headers.agg(F.sum(F.octet_length("header_text") + _ROW_OVERHEAD_BYTES)).first()[0]
     strategy = "broadcast" if (size or 0) <= MAX_BROADCAST_HEADER_BYTES else "merge"
-    return lines.join(headers.hint(strategy), FILE_KEY)
+    return (_gather_months(lines) if by_month else lines).join(headers.hint(strategy), FILE_KEY)
 
 
-def from_numbered_lines(lines: DataFrame) -> MeterFiles:
+def from_numbered_lines(lines: DataFrame, by_month: bool = False) -> MeterFiles:
     """Files delivered as rows of ``export_id``, ``file_name``, ``line_no`` and ``line_text``.
 
     Line 0 is the header; a file that lacks it is no meter file.
@@ -65,11 +74,14 @@ def from_numbered_lines(lines: DataFrame) -> MeterFiles:
     listing = lines.groupBy(*FILE_KEY).agg(F.count_if(is_data).alias("data_lines"))
     first_lines = lines.where(F.col("line_no") == 0).withColumnRenamed("line_text", "header_text")
     headers = _meter_headers(first_lines)
-    return MeterFiles(listing, headers, _attach_headers(lines.where(is_data), headers))
+    return MeterFiles(listing, headers, _attach_headers(lines.where(is_data), headers, by_month))
 
 
 def read_meter_files(
-    spark: SparkSession, paths: Sequence[str], names: str = f"*{FILE_SUFFIX}"
+    spark: SparkSession,
+    paths: Sequence[str],
+    names: str = f"*{FILE_SUFFIX}",
+    by_month: bool = False,
 ) -> MeterFiles:
     """The files at or below some paths whose names match a glob; ``export_id`` is the folder."""
     text = spark.read.text(list(paths), recursiveFileLookup=True, pathGlobFilter=names).select(
@@ -79,19 +91,31 @@ def read_meter_files(
         F.col("value").alias("line_text"),
     )
     # Ids rise in reading order within a split, so the header has the first split's lowest one.
+    position = F.struct("split_start", F.monotonically_increasing_id())
+    # The few lines that start with no digit are counted by wording, to find repeats of the header.
+    wording = F.when(~F.left("line_text", F.lit(1)).between("0", "9"), F.xxhash64("line_text"))
     first_lines = materialize(
-        text.withColumn("position", F.struct("split_start", F.monotonically_increasing_id()))
+        text.withColumns({"position": position, "wording": wording})
+        .groupBy(*FILE_KEY, "wording")
+        .agg(F.min(F.struct("position", "line_text")).alias("first"), F.count("*").alias("lines"))
         .groupBy(*FILE_KEY)
         .agg(
-            F.min_by("line_text", "position").alias("header_text"),
-            (F.count("*") - 1).alias("data_lines"),
+            F.min("first")["line_text"].alias("header_text"),
+            (F.min_by("lines", "first.position") - 1).cast("int").alias("repeats"),
+            (F.sum("lines") - 1).alias("data_lines"),
         ),
         "meter-file-headers",
     )
+    # Positions are not the same in a second scan. So it drops every copy of a header, and those
+    # that were not the first line are put back.
+    repeated = first_lines.select(
+        *FILE_KEY, F.explode(F.array_repeat("header_text", "repeats")).alias("line_text"), "repeats"
+    )
     headers = _meter_headers(first_lines)
-    lines = _attach_headers(text.drop("split_start"), headers)
+    lines = text.drop("split_start").unionByName(repeated, allowMissingColumns=True)
+    is_data = (F.col("line_text") != F.col("header_text")) | F.isnotnull("repeats")
     return MeterFiles(
-        first_lines.drop("header_text"),
+        first_lines.select(*FILE_KEY, "data_lines"),
         headers,
-        lines.where(F.col("line_text") != F.col("header_text")),
+        _attach_headers(lines, headers, by_month).where(is_data).drop("repeats"),
     )

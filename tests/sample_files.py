@@ -1,4 +1,8 @@
-"""Small CSV inputs. Their contents, the broken lines included, are made up for the tests."""
+"""Small CSV inputs.
+
+The eight usable minute readings are those of FIXTURES.md §1. All else, the broken lines included,
+is made up for the tests.
+"""
 
 # The last two readings are unusable on purpose.
 MINUTE_FILE = """\

@@ -1,7 +1,7 @@
 """The buildings layer, its reports and diagnostics. File contents are made up for the tests."""
 
 import math
-from datetime import date, timedelta
+from datetime import timedelta
 
 import pytest
 from pytest import approx
@@ -140,12 +140,30 @@ def test_a_stuck_run_ends_when_the_value_changes(spark):
         for hour in range(24)
     ]
     runs = diagnostics.stuck_meter_runs(readings_of(spark, [*rows, reading("2016-01-03", 6.0)]))
-    assert sorted(values(runs, "start_date", "end_date", "stuck_hours")) == [
-        (date(2016, 1, 1), date(2016, 1, 2), 48),
-        (date(2016, 1, 5), date(2016, 1, 5), 24),
+    assert sorted(values(runs, "start_ts", "end_ts", "stuck_hours")) == [
+        (at("2016-01-01 00:00"), at("2016-01-02 23:00"), 48),
+        (at("2016-01-03 01:00"), at("2016-01-03 23:00"), 23),
+        (at("2016-01-05 00:00"), at("2016-01-05 23:00"), 24),
     ]
 
 
+def test_a_freeze_across_midnight_is_listed_and_a_missing_hour_ends_it(spark):
+    hours = [*range(20), *range(21, 32)]
+    rows = [reading(at("2016-03-26 14:00") + timedelta(hours=n), 4.0) for n in hours]
+    assert values(diagnostics.stuck_meter_runs(readings_of(spark, rows * 2))) == [
+        ("A", "electricity", 4, at("2016-03-26 14:00"), at("2016-03-27 09:00"), 20)
+    ]
+
+
+def test_a_line_that_repeats_the_header_is_data(spark, tmp_path):
+    lines = ["timestamp,7", "2016-01-01 00:00:00,1", "timestamp,7", "", "timestamp,7"]
+    (tmp_path / "gas_cleaned.csv").write_text("\n".join(lines))
+    files = meter_files.read_meter_files(spark, [str(tmp_path)])
+    staged = stage_meter_files(files).orderBy("kwh")
+    assert values(staged, "ts", "kwh") == [(at("2016-01-01"), 1), (None, 7), (None, 7)]
+    assert values(files.listing, "data_lines") == [(4,)]
+
+
 def test_profile_is_exact_whatever_the_families(spark):
     table = spark.createDataFrame(
         [(9, "", 0.5, None), (10, "a", None, None), (9, None, -2.0, None)],

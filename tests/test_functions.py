@@ -92,6 +92,18 @@ def test_rounding_is_half_up_despite_noise(check):
     check(lambda value: numeric.round_half_up(value, 2), cases, "double")
 
 
+def test_rounding_keeps_every_digit_of_a_large_total(check):
+    cases = {100000000.4996: 100000000, 1234567890123.4: 1234567890123, 1e12 + 0.5: 1e12 + 1}
+    check(lambda value: numeric.round_half_up(value, 0), {**cases, -2.5: -3, 0.0: 0}, "double")
+
+
+def test_sort_keys_lose_noise_but_no_real_difference(check):
+    kept = [0.0, 1e12 + 1, 1e12 + 4, 100000000.4996, -1.5e-9, 1e308, math.inf, None]
+    noisy = {0.1 + 0.2: 0.3, math.nextafter(1000, 0): 1000}
+    check(numeric.settled, {**noisy, **dict(zip(kept, kept))}, "double")
+    check(lambda value: numeric.exceeds(value, 1e15), {1e15: False, 1e15 + 1: True}, "double")
+
+
 def test_noise_does_not_cross_a_threshold(check):
     cases = {0.1 + 0.2: False, 0.3000001: True, math.inf: True, None: None}
     check(lambda value: numeric.exceeds(value, 0.3), cases, "double")

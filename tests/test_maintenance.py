@@ -3,6 +3,7 @@
 import csv
 import math
 from datetime import date
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -20,6 +21,7 @@ AS_OF = date(2018, 3, 1)
 AWKWARD_TEXTS = [
     *(None, "", " ", " padded ", "a,b", '"', '""', '"quoted" word', "back\\", '\\"', "#note"),
     *("two\nlines", "two\r\nlines", "return\r", "\n", "\ttab\t", "点検 ⚠️", "null", "x" * 50_000),
+    "\uffff",
 ]
 
 
@@ -164,9 +166,38 @@ def test_a_spike_goes_to_the_nearest_ticket_that_was_still_open(spark):
     assert values(found, "related_tickets", "nearest_work_order_id") == [(3, "1 two days after")]
 
 
-@pytest.mark.parametrize("section_size", [1, 4000])
-def test_matching_reads_the_whole_text_as_a_set_of_words(spark, monkeypatch, section_size):
-    monkeypatch.setattr(measures, "MEASURES_PER_SECTION", section_size)
+def test_a_ticket_raised_too_late_is_not_named_even_if_it_is_as_near(spark):
+    spikes = spark.createDataFrame(
+        [("A", "gas", date(2017, 3, 15), 4.0)],
+        "building_id string, meter_type string, date date, z_score double",
+    )
+    tickets = tickets_of(spark, ticket("WO-2", "2017-03-05"), ticket("WO-1", "2017-03-25"))
+    found = maintenance.spike_ticket_attribution(spikes, tickets)
+    assert values(found, "related_tickets", "nearest_work_order_id") == [(1, "WO-2")]
+
+
+def test_matching_equals_brute_force_when_one_word_is_in_every_measure(spark):
+    rng, vocabulary = Random(0), [f"word{letter}" for letter in "abcdefghijklmnopqrst"]
+
+    def words(*always):
+        return {*always, *rng.choices(vocabulary, range(1, 21), k=rng.randint(0, 6))}
+
+    names = [words("pump") for _ in range(300)]
+    texts = [words(*rng.sample(["pump", "unknown"], rng.randint(0, 2))) for _ in range(200)]
+    expected = []
+    for number, text in enumerate(texts):
+        scored = {(-len(text & name) / len(text | name), names.index(name)) for name in names}
+        best = enumerate(sorted(scored)[:3], start=1)
+        expected += [(str(number), rank, eem_id, -score) for rank, (score, eem_id) in best if score]
+
+    rows = [{"eem_id": n, "cat_lev1": "HVAC", "eem_name": " ".join(w)} for n, w in enumerate(names)]
+    catalogue = measures.measure_catalogue(frame(spark, "efficiency_measures", rows))
+    tickets = [ticket(str(n), description=" ".join(text)) for n, text in enumerate(texts)]
+    matched = measures.ticket_measure_match(tickets_of(spark, *tickets), catalogue)
+    assert sorted(values(matched)) == sorted(expected)
+
+
+def test_matching_reads_the_whole_text_as_a_set_of_words(spark):
     names = ["Clean the chiller pump", "PUMP, chiller: clean", "Pump", "Swap pump", "Tune pump"]
     rows = [{"eem_id": n, "cat_lev1": "HVAC", "eem_name": name} for n, name in enumerate(names)]
     catalogue = measures.measure_catalogue(frame(spark, "efficiency_measures", rows))

@@ -15,13 +15,13 @@ from pytest import approx
 
 from meterlake.models import anomalies, clustering, disaggregation, forecast, triage, usage_type
 from meterlake.operators.buildings import finite_readings
-from meterlake.operators.household import SUBMETERS
+from meterlake.operators.household import SUBMETERS, stage_readings
 from meterlake.queries import learning
 from meterlake.queries.catalog import expand_sql
 from meterlake.queries.inputs import Inputs, scratch_store
 from meterlake.rules import TICKET_CATEGORIES
 from meterlake.sources.store import Store
-from tests.builders import at, building, frame, reading, values
+from tests.builders import at, building, frame, minute, reading, values
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 
 SHAPES_SQL = """
@@ -104,6 +104,12 @@ def test_clusters_ignore_size_and_row_order(sample, new_store):
     assert all(cluster[name] == cluster[name.rstrip("+")] for name in cluster)
 
 
+def test_clusters_that_have_not_converged_are_refused(sample, store, monkeypatch):
+    monkeypatch.setattr(clustering, "_MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        clustering.cluster_load_shapes(sample.readings(), store)
+
+
 def test_forecasts_cover_every_hour_with_a_past(spark, data_dir, store):
     forecasts = learning.building_load_forecast(spark, data_dir, store)
     assert_finite_and_not_negative(forecasts, "predicted_kwh")
@@ -132,13 +138,14 @@ def test_a_coming_day_is_forecast_without_the_last_spike(spark):
     rows = [reading(f"2017-01-0{day} 08:00", kwh) for day, kwh in [(2, 4.0), (3, 5.0), (4, 90.0)]]
     tomorrow = forecast.forecast_day(frame(spark, "meter_readings", rows), date(2017, 1, 5))
     assert values(tomorrow.orderBy("ts"), "predicted_kwh") == [(33,)] * 8 + [(5,)] + [(33,)] * 15
+    assert set(values(tomorrow, "last_reading_date")) == {(date(2017, 1, 4),)}
 
 
 def test_a_coming_day_gets_the_forecast_that_the_backtest_measures(spark, odd_dir, store):
     tested = learning.building_load_forecast(spark, odd_dir, store).drop("actual_kwh")
     for day in (date(2017, 4, 1), date(2017, 4, 11)):
         expected = tested.where((F.to_date("ts") == day) & (F.minute("ts") == 0))
-        coming = learning.next_day_load_forecast(spark, odd_dir, day=day)
+        coming = learning.next_day_load_forecast(spark, odd_dir, day=day).drop("last_reading_date")
         assert not expected.isEmpty()
         assert_same_rows(coming.join(expected, ["building_id", "ts"], "left_semi"), expected)
 
@@ -269,12 +276,43 @@ def test_zone_estimates_are_null_without_training(sample, store):
     assert set(values(estimates, "est_kitchen_wh")) == {(None,)}
 
 
-def test_every_finite_reading_gets_a_score(spark, data_dir):
+def test_zones_of_any_size_are_learnt_and_infinite_readings_are_not(spark, store):
+    rows = [minute("2007-01-01", kw=3e5, submeters=(4e6, 0, 0))] * 5000
+    rows += [minute("2007-01-01", kw=2e5, submeters=(2e6, 0, 0))] * 5000
+    rows += [minute("2007-01-01", kw=3e5, submeters=("1e999", 0, 0))]
+    rows += [minute(f"2008-01-0{n}", kw=kw) for n, kw in enumerate([3e5, 2e5, "1e999"], start=1)]
+    staged = stage_readings(frame(spark, "household_readings", rows))
+    estimates = disaggregation.disaggregate_zones(staged, store, date(2008, 1, 1))
+    kitchen = [wh for (wh,) in values(estimates.orderBy("hour_ts"), "est_kitchen_wh")]
+    assert kitchen == approx([4e6, 2e6, 3e6])
+
+
+def test_every_reading_gets_a_score(spark, data_dir):
     scores = learning.hourly_anomaly_scores(spark, data_dir)
     columns = ["building_id", "meter_type", "ts", "kwh"]
-    readings = finite_readings(Inputs(spark, data_dir).readings())
-    assert_same_rows(scores.select(*columns), readings.select(*columns))
-    assert_finite_and_not_negative(scores, "anomaly_score")
+    readings = f"""SELECT {", ".join(columns)} FROM meter_readings
+        WHERE ts IS NOT NULL AND (kwh >= 0 OR NOT isfinite(kwh))"""
+    assert_matches_sql(scores.select(*columns), connect(data_dir), readings)
+    assert_finite_and_not_negative(finite_readings(scores), "anomaly_score")
+
+
+def test_a_weekly_closing_day_is_normal_and_opening_on_it_is_not(spark, store):
+    rng, rows = Random(0), []
+    for hours in range(24 * 7 * 13):
+        ts = at("2017-01-02") + timedelta(hours=hours)
+        is_busy = 0 < ts.weekday() < 5 and 8 <= ts.hour < 18
+        rows.append(reading(ts, (100 if is_busy else 10) * rng.uniform(0.9, 1.1)))
+    faults = {
+        at("2017-01-16 12:00"): 100.0,
+        at("2017-03-13 12:00"): 100.0,
+        at("2017-02-01 12:00"): math.nan,
+        at("2017-02-02 12:00"): math.inf,
+    }
+    rows = [{**row, "kwh": faults.get(row["ts"], row["kwh"])} for row in rows]
+    readings = frame(spark, "meter_readings", rows)
+    anomalies.learn_normal_loads(readings, frame(spark, "building_metadata", []), store)
+    scores = anomalies.score_readings(readings, store)
+    assert {ts for (ts,) in values(scores.where("is_anomaly"), "ts")} == set(faults)
 
 
 def test_a_load_is_unusual_only_at_the_wrong_time(spark, store):

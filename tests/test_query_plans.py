@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.operators import buildings
+from meterlake.operators import buildings, measures
 from meterlake.queries.catalog import saved_queries
 
 QUERIES = saved_queries()
@@ -73,6 +73,11 @@ def test_range_and_text_joins_need_no_product_and_no_broadcast(
     assert "Cartesian" not in plan and "Broadcast" not in plan
 
 
+def test_matching_tickets_to_measures_stays_in_the_jvm(spark, odd_dir, executed_plan, monkeypatch):
+    monkeypatch.setattr(measures, "materialize", lambda rows, label: rows)
+    assert "Python" not in executed_plan(QUERIES["ticket_measure_match"](spark, odd_dir))
+
+
 def test_a_hot_building_is_split_when_the_list_is_too_large_to_broadcast(
     spark, executed_plan, configure
 ):
