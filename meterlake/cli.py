@@ -12,8 +12,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from meterlake.operators.quality import building_checks, ticket_checks
-from meterlake.plans import adhoc, buildings_layer, context_layer, household_layer
+from meterlake.plans import (
+    adhoc,
+    building_analyses,
+    buildings_layer,
+    context_layer,
+    household_layer,
+)
 from meterlake.queries.catalog import saved_queries
+from meterlake.queries.inputs import BASELINE_YEAR, REPORT_YEAR
 from meterlake.queries.settings import default_settings, parse_settings
 from meterlake.rules import DEFAULT_RULES, Rules
 from meterlake.session import build_session
@@ -64,7 +71,26 @@ def _change_rules(args: Namespace) -> None:
 
 def _reports(args: Namespace) -> None:
     """Run the seven stock reports on the household layer."""
-    for name, report in household_layer.stock_reports(build_session(), args.store).items():
+    reports = household_layer.stock_reports(build_session(), args.store, args.year)
+    for name, report in reports.items():
+        _deliver(report, name, args)
+
+
+def _building_reports(args: Namespace) -> None:
+    """Run the ten stock reports on the buildings, goals and tickets in a store."""
+    spark = build_session()
+    reports = building_analyses.stock_reports(
+        spark,
+        args.store,
+        range(args.baseline_year, args.year + 1),
+        context_layer.read_targets(spark, args.targets) if args.targets else None,
+        names=args.report,
+        usage=args.usage,
+        site_id=args.site,
+        priorities=args.priority,
+        meter_store=Store(spark, args.meter_store) if args.meter_store else None,
+    )
+    for name, report in reports.items():
         _deliver(report, name, args)
 
 
@@ -89,7 +115,7 @@ def _sql(args: Namespace) -> None:
 
 
 def _query(args: Namespace) -> None:
-    """Run a saved query or job over a folder of input tables."""
+    """Run a saved query or job over a built store or a folder of input tables."""
     query = saved_queries().get(args.name)
     if query is None:
         raise ValueError(f"There is no saved query {args.name}; see the list command")
@@ -152,7 +178,17 @@ def _parser() -> ArgumentParser:
     context.add_argument("--targets", help="a CSV file of site_id and target_eui")
     context.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     command("change-rules", _change_rules, "store", rules, output)
-    command("reports", _reports, "store", output)
+    reports = command("reports", _reports, "store", output)
+    reports.add_argument("--year", type=int, help="read only this year")
+    analyses = command("building-reports", _building_reports, "store", output)
+    analyses.add_argument("--report", action="append", choices=building_analyses.REPORT_KEYS)
+    analyses.add_argument("--baseline-year", type=int, default=BASELINE_YEAR)
+    analyses.add_argument("--year", type=int, default=REPORT_YEAR)
+    analyses.add_argument("--targets", help="a CSV file; default: the targets in the store")
+    analyses.add_argument("--usage", help="of the hourly profile")
+    analyses.add_argument("--site", help="of the monthly trend")
+    analyses.add_argument("--priority", action="append", help="of the tickets' consumption")
+    analyses.add_argument("--meter-store", help="read this store's upserted readings instead")
     command("check", _check, "store", output)
     command("sql", _sql, "store statement", output)
     query = command("query", _query, "name data_dir", output)
@@ -160,7 +196,7 @@ def _parser() -> ArgumentParser:
         "--set", action="append", default=[], metavar="NAME=VALUE", help="see the list command"
     )
     query.add_argument("--store", help="keep the job's tables here, and resume from them")
-    query.add_argument("--grain", choices=GRAINS, default="month", help="of a new store")
+    query.add_argument("--grain", choices=GRAINS, default="day", help="of a new store")
     command("compact", _compact, "store")
     command("unused", _unused, "store")
     command("list", _list, "")

@@ -26,9 +26,14 @@ NIGHT_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
 
 
 def hourly_profile(
-    readings: DataFrame, buildings: DataFrame, meter_type: str = ELECTRICITY
+    readings: DataFrame,
+    buildings: DataFrame,
+    meter_type: str = ELECTRICITY,
+    usage: str | None = None,
 ) -> DataFrame:
-    """The mean reading by hour of day and kind of building, over listed buildings."""
+    """The mean reading by hour of day for each kind of listed building, or for one ``usage``."""
+    if usage is not None:
+        buildings = buildings.where(F.col("primaryspaceusage") == usage)
     building_hours = (
         valid_readings(of_meter(readings, meter_type))
         .groupBy("building_id", F.hour("ts").alias("hour"))

@@ -40,6 +40,18 @@ METADATA_FIELDS = (
 )
 
 
+def year_and_month(rows: DataFrame, moment: str = "ts") -> list[Column]:
+    """``year`` and ``month`` of a time, or the rows' own columns of those names if they have them.
+
+    Stored readings are partitioned on these, so a filter on either then skips whole folders.
+    """
+    parts = {"year": F.year, "month": F.month}
+    return [
+        F.col(name) if name in rows.columns else part(moment).alias(name)
+        for name, part in parts.items()
+    ]
+
+
 def has_valid_kwh() -> Column:
     """Whether ``kwh`` is at least 0 or NaN.
 
@@ -119,8 +131,7 @@ def hourly_metrics(
         *attributes,
         energy_intensity(F.col("kwh"), F.col("sqft")).alias("kwh_per_sqft"),
         F.to_date("ts").alias("date"),
-        F.year("ts").alias("year"),
-        F.month("ts").alias("month"),
+        *year_and_month(readings),
         F.hour("ts").alias("hour"),
         dates.weekday_type("ts").alias("weekday_type"),
         dates.season("ts").alias("season"),
@@ -130,9 +141,10 @@ def hourly_metrics(
 
 def meter_days(readings: DataFrame) -> DataFrame:
     """Valid readings per building meter and date. ``hours_with_data`` counts repeats too."""
+    partitions = [name for name in ("year", "month") if name in readings.columns]
     return (
         valid_readings(readings)
-        .groupBy(F.to_date("ts").alias("date"), *METER_KEY)
+        .groupBy(F.to_date("ts").alias("date"), *METER_KEY, *partitions)
         .agg(
             F.sum("kwh").alias("total_kwh"),
             F.count("*").alias("hours_with_data"),
@@ -150,7 +162,7 @@ def meter_months(readings: DataFrame) -> DataFrame:
     day_bit = F.expr("shiftleft(1L, dayofmonth(ts))")
     return (
         valid_readings(readings)
-        .groupBy(*METER_KEY, F.year("ts").alias("year"), F.month("ts").alias("month"))
+        .groupBy(*METER_KEY, *year_and_month(readings))
         .agg(
             F.sum("kwh").alias("total_kwh"),
             F.bit_count(F.bit_or(day_bit)).cast("bigint").alias("days_with_data"),
@@ -178,8 +190,7 @@ def daily_metrics(days: DataFrame, buildings: DataFrame) -> DataFrame:
         "sqft",
         "sqm",
         energy_intensity(F.col("total_kwh"), F.col("sqft")).alias("daily_kwh_per_sqft"),
-        F.year("date").alias("year"),
-        F.month("date").alias("month"),
+        *year_and_month(days, "date"),
         dates.season("date").alias("season"),
         dates.weekday_type("date").alias("weekday_type"),
     )

@@ -25,10 +25,10 @@ def define_buildings_layer(
     readings: DataFrame, dimension: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> Layer:
     """The layer as views over long readings, from files or a feed, and the building dimension."""
-    staged = readings.where(buildings.has_valid_kwh()).select(*STAGED_COLUMNS)
+    staged = readings.where(buildings.has_valid_kwh())
     days, months = buildings.meter_days(staged), buildings.meter_months(staged)
     relations = {
-        _READINGS: staged,
+        _READINGS: staged.select(*STAGED_COLUMNS),
         _DIMENSION: dimension,
         "dim_time": buildings.time_dimension(staged, rules),
         "metric_building_hourly": buildings.hourly_metrics(staged, dimension, rules),
@@ -48,10 +48,41 @@ def open_buildings_layer(spark: SparkSession, location: str) -> Layer:
     return replace(layer, row_counts=recorded["row_counts"])
 
 
+def stored_readings(store: Store) -> DataFrame:
+    """The layer's readings, with the ``year`` and ``month`` that they are partitioned on."""
+    layer_properties(store, NAME)
+    return store.read(_READINGS)
+
+
+def stored_dimension(store: Store) -> DataFrame:
+    """The layer's buildings."""
+    layer_properties(store, NAME)
+    return store.read(_DIMENSION)
+
+
+def store_buildings_layer(
+    files: MeterFiles, metadata: DataFrame, location: str, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Replace a stored layer with one made from wide files and raw building metadata.
+
+    Both tables are replaced together, so a stop halfway leaves the previous layer in place. The
+    readings are partitioned by meter type and month, so the files are best read ``by_month``.
+    """
+    staged = stage_meter_files(files)
+    readings = staged.select("*", *buildings.year_and_month(staged))
+    with Store(metadata.sparkSession, location).transaction() as pending:
+        row_counts = {
+            _READINGS: pending.replace(_READINGS, readings, "meter_type", ["year", "month"]),
+            _DIMENSION: pending.replace(_DIMENSION, buildings.building_dimension(metadata)),
+        }
+        pending.properties[NAME] = {"rules": asdict(rules), "row_counts": row_counts}
+    logger.info("Stored the buildings layer in %s: %s", location, row_counts)
+
+
 def _find_meter_files(spark: SparkSession, input_dir: str) -> MeterFiles:
     if not filesystem.exists(spark, input_dir):
         raise FileNotFoundError(f"Input not found: {input_dir}")
-    files = read_meter_files(spark, [input_dir])
+    files = read_meter_files(spark, [input_dir], by_month=True)
     present = {row.meter_type for row in files.headers.select("meter_type").distinct().collect()}
     if not present:
         raise FileNotFoundError(f"No <meter type>{FILE_SUFFIX} file in {input_dir}")
@@ -70,17 +101,10 @@ def build_buildings_layer(
 ) -> Layer:
     """Build the layer from the wide meter files at or below ``input_dir`` and publish it.
 
-    The building metadata is ``metadata.csv`` in that folder unless another path is given. Both
-    tables are replaced together, so a build that stops halfway leaves the previous layer in place.
+    The building metadata is ``metadata.csv`` in that folder unless another path is given.
     """
-    readings = stage_meter_files(_find_meter_files(spark, input_dir))
+    files = _find_meter_files(spark, input_dir)
     metadata_path = metadata_path or f"{input_dir}/metadata.csv"
     metadata = read_table_csv(spark, metadata_path, buildings.METADATA_FIELDS)
-    with Store(spark, location).transaction() as pending:
-        row_counts = {
-            _READINGS: pending.replace(_READINGS, readings, partition_by="meter_type"),
-            _DIMENSION: pending.replace(_DIMENSION, buildings.building_dimension(metadata)),
-        }
-        pending.properties[NAME] = {"rules": asdict(rules), "row_counts": row_counts}
-    logger.info("Stored the buildings layer in %s: %s", location, row_counts)
+    store_buildings_layer(files, metadata, location, rules)
     return open_buildings_layer(spark, location).publish()

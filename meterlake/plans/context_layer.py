@@ -34,6 +34,40 @@ def open_context_layer(spark: SparkSession, location: str) -> Layer:
     return Layer(NAME, {table: store.read(table) for table in row_counts}, row_counts=row_counts)
 
 
+def stored_as_of(store: Store) -> date:
+    """The day up to which the stored tickets without a closing date count as open."""
+    return date.fromisoformat(layer_properties(store, NAME)["as_of"])
+
+
+def stored_tickets(store: Store) -> DataFrame:
+    """The typed tickets that have been loaded."""
+    layer_properties(store, NAME)
+    return store.read(_TICKETS)
+
+
+def stored_measures(store: Store) -> DataFrame:
+    """The catalogue of measures that has been loaded."""
+    return store.read(_MEASURES)
+
+
+def stored_targets(store: Store) -> DataFrame:
+    """The site targets that have been loaded."""
+    return store.read(_TARGETS)
+
+
+def store_context_layer(
+    store: Store, raw_tickets: DataFrame, as_of: date, **tables: DataFrame
+) -> None:
+    """Replace the stored tickets, and the typed ``measures`` and ``site_targets`` if given."""
+    tables = {_TICKETS: ticket_table(raw_tickets, as_of), **tables}
+    with store.transaction() as pending:
+        row_counts = {table: pending.replace(table, rows) for table, rows in tables.items()}
+        recorded = pending.properties.setdefault(NAME, {"row_counts": {}})
+        recorded["row_counts"].update(row_counts)
+        recorded["as_of"] = as_of.isoformat()
+    logger.info("Stored the context layer in %s: %s", store.location, row_counts)
+
+
 def export_tickets(raw_tickets: DataFrame, export_dir: str) -> str:
     """Write tickets as CSV into a new folder under ``export_dir``, and return that folder."""
     path = f"{export_dir}/{_TICKETS}-{uuid4().hex}"
@@ -41,6 +75,12 @@ def export_tickets(raw_tickets: DataFrame, export_dir: str) -> str:
     return path
 
 
+def read_targets(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file of ``site_id`` and ``target_eui``."""
+    targets = read_table_csv(spark, path, ["site_id", "target_eui"])
+    return targets.withColumn("target_eui", parse_decimal(targets["target_eui"]))
+
+
 def load_context_layer(
     spark: SparkSession,
     tickets_path: str,
@@ -58,18 +98,14 @@ def load_context_layer(
     if not store.version:
         logger.warning("Loading nothing: build the buildings layer in %s first", location)
         return None
-    tables = {_TICKETS: ticket_table(read_table_csv(spark, tickets_path, TICKET_FIELDS), as_of)}
+    raw_tickets, tables = read_table_csv(spark, tickets_path, TICKET_FIELDS), {}
     if filesystem.exists(spark, measures_path):
         tables[_MEASURES] = measure_catalogue(read_table_csv(spark, measures_path, MEASURE_FIELDS))
     else:
         logger.warning("Skipping the measures: %s not found", measures_path)
     if targets_path:
-        targets = read_table_csv(spark, targets_path, ["site_id", "target_eui"])
-        tables[_TARGETS] = targets.withColumn("target_eui", parse_decimal(targets["target_eui"]))
-    with store.transaction() as pending:
-        row_counts = {table: pending.replace(table, rows) for table, rows in tables.items()}
-        pending.properties.setdefault(NAME, {"row_counts": {}})["row_counts"].update(row_counts)
-    logger.info("Stored the context layer in %s: %s", location, row_counts)
+        tables[_TARGETS] = read_targets(spark, targets_path)
+    store_context_layer(store, raw_tickets, as_of, **tables)
     return open_context_layer(spark, location).publish()
 
 

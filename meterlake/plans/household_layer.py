@@ -43,35 +43,42 @@ def define_household_layer(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Laye
     return Layer(NAME, _relations(staged, rejected, sums, rules), rules)
 
 
-def open_household_layer(spark: SparkSession, location: str) -> Layer:
-    """A stored layer, under the rules that it was last published with."""
+def open_household_layer(spark: SparkSession, location: str, year: int | None = None) -> Layer:
+    """A stored layer, under the rules that it was last published with.
+
+    Given a ``year``, the readings and metrics are only that year's, and no other's are read.
+    """
     store = Store(spark, location)
     recorded = layer_properties(store, NAME)
     rules = Rules(**recorded["rules"])
-    staged = store.read(_READINGS, ["staged"]).select(*household.STAGED_COLUMNS)
+    wanted = F.lit(True) if year is None else F.col("year") == year
+    staged = store.read(_READINGS, ["staged"]).where(wanted).select(*household.STAGED_COLUMNS)
     rejected = store.read(_READINGS, ["rejected"]).select("raw.*", "reject_reason")
-    relations = _relations(staged, rejected, store.read(_HOURLY_SUMS), rules)
+    relations = _relations(staged, rejected, store.read(_HOURLY_SUMS).where(wanted), rules)
     return Layer(NAME, relations, rules, recorded["row_counts"])
 
 
 def store_household_layer(raw: DataFrame, location: str, rules: Rules = DEFAULT_RULES) -> None:
     """Replace a stored layer with one made from raw rows.
 
-    Staged and rejected rows are two partitions of one write, so the input is parsed once. The
-    hourly sums are stored too: they hold under any rules and spare the views the minute rows.
+    Staged and rejected rows are two partitions of one write, so the input is parsed once, and the
+    staged ones are divided by month. The hourly sums are stored too, by year: they hold under any
+    rules and spare the views the minute rows.
     """
     is_rejected = F.isnotnull("reject_reason")
-    parsed = household.parse_readings(raw).select(
-        *household.STAGED_COLUMNS,
-        F.when(is_rejected, F.struct(*raw.columns)).alias("raw"),
-        "reject_reason",
-        F.when(is_rejected, "rejected").otherwise("staged").alias("outcome"),
+    parsed = household.staged_or_rejected(raw).withColumns(
+        {
+            "outcome": F.when(is_rejected, "rejected").otherwise("staged"),
+            "year": F.when(~is_rejected, F.year("reading_ts")),
+            "month": F.when(~is_rejected, F.month("reading_ts")),
+        }
     )
     rejects = Observation()
     counted = parsed.observe(rejects, F.count_if(is_rejected).alias("rows"))
     with Store(raw.sparkSession, location).transaction() as pending:
-        rows = pending.replace(_READINGS, counted, partition_by="outcome")
-        pending.replace(_HOURLY_SUMS, household.hourly_sums(pending.read(_READINGS, ["staged"])))
+        rows = pending.replace(_READINGS, counted, "outcome", then_by=["year", "month"])
+        sums = household.hourly_sums(pending.read(_READINGS, ["staged"]))
+        pending.replace(_HOURLY_SUMS, sums.withColumn("year", F.year("date_day")), "year")
         rejected = rejects.get["rows"]
         row_counts = {"stg_readings": rows - rejected, "rejected_readings": rejected}
         pending.properties[NAME] = {"rules": asdict(rules), "row_counts": row_counts}
@@ -113,9 +120,11 @@ def check_household_layer(layer: Layer) -> DataFrame:
     )
 
 
-def stock_reports(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+def stock_reports(
+    spark: SparkSession, location: str, year: int | None = None
+) -> dict[str, DataFrame]:
     """The seven standard reports on a stored layer, each as a sorted table. Nothing is written."""
-    layer = open_household_layer(spark, location)
+    layer = open_household_layer(spark, location, year)
     hourly, daily = layer["metric_hourly"], layer["metric_daily"]
     return {
         "monthly_zone_consumption": reports.monthly_zone_consumption(layer["metric_monthly"]),

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.dates import MONTH_NAMES
+from meterlake.operators.gap_filling import hours_by_origin
 from meterlake.operators.profiling import profile_table
 from meterlake.sources.store import PERIOD, Store
 
 MONTHLY_EUI = "monthly_eui_report"
 SCORECARD = "quarterly_scorecard"
 CATALOGUE = "column_catalogue"
+RESTATEMENT = "monthly_eui_restatement"
+FILLED_SERIES = "filled_readings"
+FILLED_HOURS = "filled_hours_per_meter"
 
 # Columns of the layers that vary together: those of a time, and those of a meter.
 _COLUMN_FAMILIES = (
@@ -66,6 +70,20 @@ def publish_scorecard(store: Store, scorecard: DataFrame) -> DataFrame:
     return _publish(store, SCORECARD, scorecard)
 
 
+def publish_restatement(store: Store, restatement: DataFrame) -> DataFrame:
+    """Store a `monthly_eui_restatement` in place of the last one, and return the stored table."""
+    return _publish(store, RESTATEMENT, restatement)
+
+
+def publish_filled_series(store: Store, series: DataFrame) -> DataFrame:
+    """Store and return the result of `fill_gaps`, and beside it each meter's hours by origin."""
+    by_month = series.withColumn(PERIOD, F.year("ts") * 100 + F.month("ts"))
+    with store.transaction() as pending:
+        pending.replace(FILLED_SERIES, by_month, partition_by=PERIOD)
+        pending.replace(FILLED_HOURS, hours_by_origin(pending.read(FILLED_SERIES)))
+    return store.read(FILLED_SERIES).drop(PERIOD)
+
+
 def publish_catalogue(store: Store, relations: Mapping[str, DataFrame]) -> DataFrame:
     """Profile every column of the named relations, and store that in place of the last profile."""
     profiles = [

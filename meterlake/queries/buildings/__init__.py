@@ -4,72 +4,75 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import baselines, buildings, diagnostics, sketches
+from meterlake.operators import baselines, buildings, diagnostics, gap_filling, sketches
 from meterlake.operators import building_reports as reports
 from meterlake.operators.wide_files import stage_meter_files
-from meterlake.queries.inputs import BASELINE_YEAR, REPORT_YEAR, Inputs
+from meterlake.plans import reporting
+from meterlake.queries.inputs import BASELINE_YEAR, REPORT_YEAR, open_inputs, scratch_store
 from meterlake.rules import ELECTRICITY
 from meterlake.sources.meter_files import from_numbered_lines
+from meterlake.sources.store import Store
 
 
 def meter_file_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide meter files, each with its own building columns, as one long table of readings."""
-    return stage_meter_files(from_numbered_lines(Inputs(spark, data_dir).raw("meter_file_lines")))
+    lines = open_inputs(spark, data_dir).raw("meter_file_lines")
+    return stage_meter_files(from_numbered_lines(lines))
 
 
 def dim_building(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed building dimension with its six meter flags."""
-    return buildings.building_dimension(Inputs(spark, data_dir).buildings())
+    return open_inputs(spark, data_dir).dimension()
 
 
 def buildings_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar, season and business-hours labels for each observed meter timestamp."""
-    return buildings.time_dimension(Inputs(spark, data_dir).readings())
+    return buildings.time_dimension(open_inputs(spark, data_dir).readings())
 
 
 def metric_building_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid reading with its building's attributes, its intensity and time labels."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return buildings.hourly_metrics(data.readings(), data.buildings())
 
 
 def metric_building_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption, peak load and intensity per building, meter type and day."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return buildings.daily_metrics(data.meter_days(), data.buildings())
 
 
 def metric_site_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption per site, meter type and month, for portfolio benchmarking."""
-    return Inputs(spark, data_dir).site_months()
+    return open_inputs(spark, data_dir).site_months()
 
 
 def building_hourly_profile(
-    spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
+    spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY, usage: str | None = None
 ) -> DataFrame:
     """The average electricity load by hour of day for each kind of building."""
-    data = Inputs(spark, data_dir)
-    return reports.hourly_profile(data.readings(), data.buildings(), meter_type)
+    data = open_inputs(spark, data_dir)
+    return reports.hourly_profile(data.readings(), data.buildings(), meter_type, usage)
 
 
 def building_weekday_load(
     spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
 ) -> DataFrame:
     """The portfolio's average hourly electricity load on weekdays and at weekends."""
-    return reports.weekday_load(Inputs(spark, data_dir).meter_days(), meter_type)
+    return reports.weekday_load(open_inputs(spark, data_dir).meter_days(), meter_type)
 
 
 def meter_mix(
     spark: SparkSession, data_dir: str, *, meter_types: Sequence[str] | None = None
 ) -> DataFrame:
     """Each site's consumption by meter type, as amounts and shares."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return reports.meter_mix(data.meter_months(), data.buildings(), meter_types)
 
 
 def building_eui_ranking(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
     """The twenty buildings with the highest electricity use per square foot."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     years = REPORT_YEAR - BASELINE_YEAR + 1
     ranking = reports.building_eui_ranking(data.readings(), data.buildings(), years, n)
     return ranking.withColumnRenamed("total_kwh", f"total_kwh_{BASELINE_YEAR}_{REPORT_YEAR}")
@@ -79,14 +82,14 @@ def top_buildings(
     spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY, n: int = 10
 ) -> DataFrame:
     """The ten buildings that use the most electricity."""
-    return reports.top_buildings(Inputs(spark, data_dir).readings(), meter_type, n)
+    return reports.top_buildings(open_inputs(spark, data_dir).readings(), meter_type, n)
 
 
 def site_eui_ranking(
     spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
 ) -> DataFrame:
     """All sites by daily electricity use per square foot."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return reports.site_eui_ranking(data.meter_months(), data.buildings(), meter_type)
 
 
@@ -94,19 +97,20 @@ def site_monthly_trend(
     spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY, site_id: str | None = None
 ) -> DataFrame:
     """Every site's monthly electricity use, building count and intensity."""
-    return reports.site_monthly_trend(Inputs(spark, data_dir).site_months(), meter_type, site_id)
+    months = open_inputs(spark, data_dir).site_months()
+    return reports.site_monthly_trend(months, meter_type, site_id)
 
 
 def site_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's monthly consumption against the same month one year before."""
-    return reports.site_year_over_year(Inputs(spark, data_dir).site_months())
+    return reports.site_year_over_year(open_inputs(spark, data_dir).site_months())
 
 
 def site_peak_demand(
     spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
 ) -> DataFrame:
     """Each site's monthly peak hour of electricity, against its buildings' separate peaks."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return reports.site_peak_demand(data.readings(), data.buildings(), meter_type)
 
 
@@ -114,7 +118,7 @@ def business_hours_split(
     spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
 ) -> DataFrame:
     """Electricity inside and outside business hours for each site and kind of building."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return reports.business_hours_split(data.readings(), data.buildings(), meter_type=meter_type)
 
 
@@ -122,7 +126,7 @@ def building_consumption_by(
     spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
 ) -> DataFrame:
     """Total and average daily electricity by site, by kind of building and by season."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return reports.consumption_by(data.meter_months(), data.buildings(), meter_type=meter_type)
 
 
@@ -130,30 +134,36 @@ def overnight_setback_candidates(
     spark: SparkSession, data_dir: str, *, ratio: float = 0.8
 ) -> DataFrame:
     """Each building's night load against its working day, to find missing setback schedules."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return reports.overnight_setback_candidates(data.readings(), data.buildings(), ratio)
 
 
 def consumption_spikes(spark: SparkSession, data_dir: str, *, deviations: float = 3.0) -> DataFrame:
     """The days on which a meter lies more than three deviations from its own mean."""
-    return diagnostics.consumption_spikes(Inputs(spark, data_dir).readings(), deviations)
+    return diagnostics.consumption_spikes(open_inputs(spark, data_dir).readings(), deviations)
 
 
 def meter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of missing hours in each building meter's series."""
-    return diagnostics.meter_outages(Inputs(spark, data_dir).readings())
+    return diagnostics.meter_outages(open_inputs(spark, data_dir).readings())
+
+
+def meter_gap_fill(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Store each meter's hourly series, with missing hours estimated and marked as such."""
+    series = gap_filling.fill_gaps(open_inputs(spark, data_dir).readings())
+    return reporting.publish_filled_series(store or scratch_store(spark, "filled-series"), series)
 
 
-def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run of days on which a meter reported one and the same positive value."""
-    return diagnostics.stuck_meter_runs(Inputs(spark, data_dir).readings())
+def stuck_meter_runs(spark: SparkSession, data_dir: str, *, min_hours: int = 12) -> DataFrame:
+    """Every run of twelve hours or more in which a meter reported the same positive value."""
+    return diagnostics.stuck_meter_runs(open_inputs(spark, data_dir).readings(), min_hours)
 
 
 def robust_daily_baseline(
     spark: SparkSession, data_dir: str, *, deviations: float = 3.0
 ) -> DataFrame:
     """Each meter's normal daily consumption, once all spike days are removed."""
-    return baselines.robust_daily_baseline(Inputs(spark, data_dir).readings(), deviations)
+    return baselines.robust_daily_baseline(open_inputs(spark, data_dir).readings(), deviations)
 
 
 def consumption_level_shifts(
@@ -161,16 +171,16 @@ def consumption_level_shifts(
 ) -> DataFrame:
     """Each building's electricity history, cut into periods of steady load."""
     return baselines.consumption_level_shifts(
-        Inputs(spark, data_dir).readings(), meter_type=meter_type
+        open_inputs(spark, data_dir).readings(), meter_type=meter_type
     )
 
 
 def approx_load_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of hourly intensity for each kind of building and meter type."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return sketches.load_percentiles(data.readings(), data.buildings())
 
 
 def approx_reporting_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct buildings and building-hours per meter type, by month and by year."""
-    return sketches.reporting_buildings(Inputs(spark, data_dir).readings())
+    return sketches.reporting_buildings(open_inputs(spark, data_dir).readings())

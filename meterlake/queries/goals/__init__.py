@@ -4,9 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import goals, ticket_reports
-from meterlake.plans import reporting
-from meterlake.queries.inputs import BASELINE_YEAR, REPORT_YEAR, Inputs, scratch_store
+from meterlake.operators import goals, restatement, ticket_reports
+from meterlake.operators.buildings import of_meter
+from meterlake.plans import meter_table, reporting
+from meterlake.queries.inputs import BASELINE_YEAR, REPORT_YEAR, open_inputs, scratch_store
+from meterlake.queries.settings import Month
+from meterlake.rules import ELECTRICITY
 from meterlake.sources.store import Store
 
 LED_DEADLINE = date(2017, 6, 30)
@@ -15,19 +18,19 @@ HVAC_DEADLINE = date(2017, 6, 30)
 
 def annual_eui(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's yearly electricity intensity, allowing for days without data."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return goals.annual_eui(data.meter_months(), data.buildings())
 
 
 def usage_annual_eui(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly electricity intensity of each kind of building, as a benchmark for its peers."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return goals.group_eui(data.meter_months(), data.buildings(), ["primaryspaceusage"])
 
 
 def site_target_status(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Each site's electricity intensity in the report year against its target."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     months = data.meter_months()
     return goals.site_target_status(months, data.buildings(), data.targets(), year)
 
@@ -41,14 +44,27 @@ def eui_reduction_progress(
     goal: float = 0.2,
 ) -> DataFrame:
     """Each site and the portfolio against the goal of 20% less intensity than the baseline."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     months = data.meter_months()
     return goals.eui_reduction_progress(months, data.buildings(), baseline_year, year, goal)
 
 
+def eui_goal_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    baseline_year: int = BASELINE_YEAR,
+    year: int = REPORT_YEAR,
+    goal: float = 0.2,
+) -> DataFrame:
+    """Whether each site and the portfolio are on track for 20% less intensity a year from now."""
+    data = open_inputs(spark, data_dir)
+    return goals.eui_goal_outlook(data.meter_days(), data.buildings(), baseline_year, year, goal)
+
+
 def peer_eui_quartile(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Each building's quartile of electricity intensity among buildings of the same usage."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return goals.peer_eui_quartile(data.meter_months(), data.buildings(), year)
 
 
@@ -56,7 +72,7 @@ def peer_savings_potential(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
 ) -> DataFrame:
     """The electricity that each building must save to reach the best quartile of its peers."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return goals.peer_savings_potential(data.meter_months(), data.buildings(), year)
 
 
@@ -64,7 +80,7 @@ def audit_candidates(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, margin: float = 0.2
 ) -> DataFrame:
     """The buildings due for an energy audit: more than 20% above their site's target."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     months = data.meter_months()
     return goals.audit_candidates(months, data.buildings(), data.targets(), year, margin)
 
@@ -73,7 +89,7 @@ def repeated_target_misses(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
 ) -> DataFrame:
     """The buildings that were above their site's intensity target two years running."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     months = data.meter_months()
     return goals.repeated_target_misses(months, data.buildings(), data.targets(), year)
 
@@ -82,19 +98,41 @@ def at_risk_buildings(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, category: str | None = None
 ) -> DataFrame:
     """The buildings above their target that also have unresolved High or Critical tickets."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     months = data.meter_months()
     return goals.at_risk_buildings(
         months, data.buildings(), data.targets(), data.tickets(), year, category=category
     )
 
 
-def monthly_eui_report(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def monthly_eui_report(
+    spark: SparkSession, data_dir: str, store: Store | None = None, *, month: Month | None = None
+) -> DataFrame:
     """Store the monthly intensity report: each site's month, year to date and year before."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     report = goals.monthly_eui_report(data.meter_months(), data.buildings(), data.targets())
     store = store or scratch_store(spark, "monthly-eui")
-    return reporting.publish_monthly_eui(store, report)
+    return reporting.publish_monthly_eui(store, report, month)
+
+
+def monthly_eui_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    store: Store | None = None,
+    *,
+    meter_store: str | None = None,
+) -> DataFrame:
+    """Store how late and corrected readings changed each site's month after it was reported."""
+    data = open_inputs(spark, data_dir)
+    feed = data.raw("meter_readings")
+    if meter_store is None:
+        upserted = scratch_store(spark, "meter-table")
+        meter_table.upsert_readings(upserted, of_meter(feed, ELECTRICITY), "whole feed")
+    else:
+        upserted = Store(spark, meter_store)
+    current = meter_table.stored_readings(upserted)
+    report = restatement.monthly_eui_restatement(current, feed, data.buildings())
+    return reporting.publish_restatement(store or scratch_store(spark, "restatement"), report)
 
 
 def quarterly_scorecard(
@@ -106,7 +144,7 @@ def quarterly_scorecard(
     year: int = REPORT_YEAR,
 ) -> DataFrame:
     """Store the quarterly scorecard: intensity, ticket flow and overdue work per site."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     years = range(baseline_year, year + 1)
     scorecard = goals.quarterly_scorecard(
         data.meter_months(), data.buildings(), data.targets(), data.tickets(), years
@@ -119,13 +157,13 @@ def urgent_hvac_progress(
     spark: SparkSession, data_dir: str, *, deadline: date = HVAC_DEADLINE
 ) -> DataFrame:
     """Each site against the goal of closing all High and Critical HVAC tickets by mid-2017."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return ticket_reports.urgent_hvac_progress(data.tickets(), data.buildings(), deadline)
 
 
 def steam_trap_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every steam-metered building had its steam traps looked at each year."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return goals.steam_trap_review(data.meter_months(), data.tickets())
 
 
@@ -133,5 +171,5 @@ def led_retrofit_progress(
     spark: SparkSession, data_dir: str, *, deadline: date = LED_DEADLINE
 ) -> DataFrame:
     """Each site against the goal of LED lighting in all education buildings by mid-2017."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return goals.led_retrofit_progress(data.buildings(), data.tickets(), deadline)

@@ -6,44 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import household, metric_slices, sketches
 from meterlake.operators import household_reports as reports
-from meterlake.queries.inputs import Inputs
+from meterlake.queries.inputs import open_inputs
 from meterlake.rules import HIGH_USAGE_KWH
 
 
 def household_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw minute rows as typed readings, with the consumption that no submeter covers."""
-    return Inputs(spark, data_dir).household_staged()
+    return open_inputs(spark, data_dir).household_staged()
 
 
 def household_rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw minute rows that cannot be used, each with the reason."""
-    return household.rejected_readings(Inputs(spark, data_dir).raw("household_readings"))
+    return household.rejected_readings(open_inputs(spark, data_dir).raw("household_readings"))
 
 
 def household_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar, peak, season and weekend labels for each observed household hour."""
-    staged = Inputs(spark, data_dir).household_staged()
-    return household.time_dimension(household.hourly_sums(staged))
+    data = open_inputs(spark, data_dir)
+    sums = household.hourly_sums(data.household_staged())
+    return household.time_dimension(sums, data.household_rules())
 
 
 def household_metric_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's hourly consumption by zone, cost and power quality."""
-    return Inputs(spark, data_dir).household_hourly()
+    return open_inputs(spark, data_dir).household_hourly()
 
 
 def household_metric_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's daily consumption and cost, with the peak and off-peak split."""
-    return Inputs(spark, data_dir).household_daily()
+    return open_inputs(spark, data_dir).household_daily()
 
 
 def household_metric_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's consumption and cost per week from Monday to Sunday."""
-    return household.weekly_metrics(Inputs(spark, data_dir).household_daily())
+    return household.weekly_metrics(open_inputs(spark, data_dir).household_daily())
 
 
 def household_metric_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's consumption and cost per month."""
-    return Inputs(spark, data_dir).household_monthly()
+    return open_inputs(spark, data_dir).household_monthly()
 
 
 def metric_slice(
@@ -56,93 +57,95 @@ def metric_slice(
     """The ten named metrics by each named dimension, and by season, kind of day and peak period."""
     slices = [[name] for name in metric_slices.DIMENSIONS]
     slices.append(["season", "weekday_type", "peak_period"])
-    staged = Inputs(spark, data_dir).household_staged()
-    return metric_slices.stacked_slices(staged, [dimensions] if dimensions else slices, metrics)
+    data = open_inputs(spark, data_dir)
+    wanted, rules = [dimensions] if dimensions else slices, data.household_rules()
+    return metric_slices.stacked_slices(data.household_staged(), wanted, metrics, rules)
 
 
 def high_usage_flag(
     spark: SparkSession, data_dir: str, *, limit_kwh: float = HIGH_USAGE_KWH
 ) -> DataFrame:
     """Every household day, flagged if it used more than 30 kWh."""
-    return reports.high_usage_flag(Inputs(spark, data_dir).household_daily(), limit_kwh)
+    return reports.high_usage_flag(open_inputs(spark, data_dir).household_daily(), limit_kwh)
 
 
 def most_expensive_periods(
     spark: SparkSession, data_dir: str, *, days: int = 10, months: int = 1
 ) -> DataFrame:
     """Each household's most expensive month and its ten most expensive days."""
-    return reports.most_expensive_periods(Inputs(spark, data_dir).household_daily(), days, months)
+    daily = open_inputs(spark, data_dir).household_daily()
+    return reports.most_expensive_periods(daily, days, months)
 
 
 def monthly_zone_consumption(
     spark: SparkSession, data_dir: str, *, n: int | None = 12
 ) -> DataFrame:
     """Consumption by zone in each household's first twelve months with data."""
-    return reports.monthly_zone_consumption(Inputs(spark, data_dir).household_monthly(), n)
+    return reports.monthly_zone_consumption(open_inputs(spark, data_dir).household_monthly(), n)
 
 
 def monthly_cost_breakdown(
     spark: SparkSession, data_dir: str, *, year: int | None = None
 ) -> DataFrame:
     """Every household's monthly cost and its consumption by zone."""
-    return reports.monthly_cost_breakdown(Inputs(spark, data_dir).household_monthly(), year)
+    return reports.monthly_cost_breakdown(open_inputs(spark, data_dir).household_monthly(), year)
 
 
 def seasonal_comparison(
     spark: SparkSession, data_dir: str, *, weighting: str = "hour"
 ) -> DataFrame:
     """Each household's average daily consumption, cost and zones in each season."""
-    hourly = Inputs(spark, data_dir).household_hourly()
-    return reports.seasonal_comparison(hourly, weighting=weighting)
+    data = open_inputs(spark, data_dir)
+    return reports.seasonal_comparison(data.household_hourly(), data.household_rules(), weighting)
 
 
 def seasonal_averages(spark: SparkSession, data_dir: str, *, weighting: str = "hour") -> DataFrame:
     """Each household's average daily consumption, cost and peak split in each season."""
-    hourly = Inputs(spark, data_dir).household_hourly()
-    return reports.seasonal_averages(hourly, weighting=weighting)
+    data = open_inputs(spark, data_dir)
+    return reports.seasonal_averages(data.household_hourly(), data.household_rules(), weighting)
 
 
 def weekday_vs_weekend(spark: SparkSession, data_dir: str, *, weighting: str = "hour") -> DataFrame:
     """Each household's average daily consumption on weekdays and at weekends."""
-    hourly = Inputs(spark, data_dir).household_hourly()
+    hourly = open_inputs(spark, data_dir).household_hourly()
     return reports.weekday_vs_weekend(hourly, weighting=weighting)
 
 
 def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's average power, zone use and cost by hour of day."""
-    return reports.hourly_load_profile(Inputs(spark, data_dir).household_hourly())
+    return reports.hourly_load_profile(open_inputs(spark, data_dir).household_hourly())
 
 
 def hourly_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hour of the day costs a household, with the two zones that drive it."""
-    return reports.hourly_cost_profile(Inputs(spark, data_dir).household_hourly())
+    return reports.hourly_cost_profile(open_inputs(spark, data_dir).household_hourly())
 
 
 def high_consumption_days(spark: SparkSession, data_dir: str, *, n: int | None = 10) -> DataFrame:
     """Each household's ten days of highest consumption, with their reading counts."""
-    return reports.high_consumption_days(Inputs(spark, data_dir).household_daily(), n)
+    return reports.high_consumption_days(open_inputs(spark, data_dir).household_daily(), n)
 
 
 def top_consumption_days(spark: SparkSession, data_dir: str, *, n: int | None = 10) -> DataFrame:
     """Each household's ten days of highest consumption, in tenths of a kWh."""
-    return reports.top_consumption_days(Inputs(spark, data_dir).household_daily(), n)
+    return reports.top_consumption_days(open_inputs(spark, data_dir).household_daily(), n)
 
 
 def voltage_anomaly_days(spark: SparkSession, data_dir: str, *, n: int | None = 10) -> DataFrame:
     """Each household's ten lowest days with an average voltage outside 220 to 240 V."""
-    return reports.voltage_anomaly_days(Inputs(spark, data_dir).household_daily(), n=n)
+    return reports.voltage_anomaly_days(open_inputs(spark, data_dir).household_daily(), n=n)
 
 
 def household_power_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's monthly power factor, and how many of its readings had a poor one."""
-    return reports.power_factor(Inputs(spark, data_dir).household_staged())
+    return reports.power_factor(open_inputs(spark, data_dir).household_staged())
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's consumption, cost and days with data per year."""
-    return reports.yearly_totals(Inputs(spark, data_dir).household_daily())
+    return reports.yearly_totals(open_inputs(spark, data_dir).household_daily())
 
 
 def approx_breaker_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's highest current and approximate upper percentiles of current."""
-    return sketches.breaker_sizing(Inputs(spark, data_dir).household_staged())
+    return sketches.breaker_sizing(open_inputs(spark, data_dir).household_staged())

@@ -4,24 +4,29 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.operators import buildings, household
 from meterlake.operators.measures import measure_catalogue
-from meterlake.operators.work_orders import ticket_table
+from meterlake.operators.work_orders import ticket_table, with_days_open
+from meterlake.plans import buildings_layer, context_layer, meter_table
+from meterlake.plans.household_layer import open_household_layer
+from meterlake.rules import DEFAULT_RULES, Rules
 from meterlake.sources.scratch import scratch_location
 from meterlake.sources.store import Store
 from meterlake.sources.tables import read_table
 
 BASELINE_YEAR = 2016
 REPORT_YEAR = 2017
+REPORT_YEARS = range(BASELINE_YEAR, REPORT_YEAR + 1)
 
 # The day up to which tickets without a closing date count as open.
 AS_OF = date(2018, 3, 1)
 
 
 def scratch_store(spark: SparkSession, label: str) -> Store:
-    """An empty store for one run of a job."""
-    return Store(spark, scratch_location(spark, label))
+    """An empty store for one run of a job, which loads all history in bulk and so by month."""
+    return Store(spark, scratch_location(spark, label), grain="month")
 
 
 @dataclass(frozen=True)
@@ -35,6 +40,10 @@ class Inputs:
         """An input table as it is."""
         return read_table(self.spark, self.data_dir, table)
 
+    def household_rules(self) -> Rules:
+        """The tariff and peak hours that household metrics follow."""
+        return DEFAULT_RULES
+
     def household_staged(self) -> DataFrame:
         """Typed household minute readings."""
         return household.stage_readings(self.raw("household_readings"))
@@ -45,7 +54,7 @@ class Inputs:
 
     def household_daily(self) -> DataFrame:
         """Household metrics per day."""
-        return household.daily_metrics(self.household_hourly())
+        return household.daily_metrics(self.household_hourly(), self.household_rules())
 
     def household_monthly(self) -> DataFrame:
         """Household metrics per month."""
@@ -71,6 +80,10 @@ class Inputs:
         """The listed buildings with their site, usage and area."""
         return self.raw("building_metadata")
 
+    def dimension(self) -> DataFrame:
+        """The listed buildings with all their typed attributes."""
+        return buildings.building_dimension(self.buildings())
+
     def targets(self) -> DataFrame:
         """The sites' intensity targets."""
         return self.raw("site_targets")
@@ -82,3 +95,54 @@ class Inputs:
     def measures(self) -> DataFrame:
         """The catalogue of efficiency measures."""
         return measure_catalogue(self.raw("efficiency_measures"))
+
+
+@dataclass(frozen=True)
+class StoredInputs(Inputs):
+    """The same tables from the layers that have been built in a store.
+
+    Building readings are the upserted ones if the store holds any, and else the layer's.
+    """
+
+    store: Store
+
+    def raw(self, table: str) -> DataFrame:
+        raise ValueError(f"This query needs the raw table {table}, but {self.data_dir} is a store")
+
+    def household_rules(self) -> Rules:
+        return open_household_layer(self.spark, self.data_dir).rules
+
+    def household_staged(self) -> DataFrame:
+        return open_household_layer(self.spark, self.data_dir)["stg_readings"]
+
+    def household_hourly(self) -> DataFrame:
+        return open_household_layer(self.spark, self.data_dir)["metric_hourly"]
+
+    def readings(self) -> DataFrame:
+        # Readings from files have no arrival time, and count as older than any from the feed.
+        long_ago = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+        if meter_table.READINGS in self.store:
+            upserted = meter_table.dated_readings(self.store)
+            return upserted.withColumn("received_at", F.coalesce("received_at", long_ago))
+        return buildings_layer.stored_readings(self.store).withColumn("received_at", long_ago)
+
+    def buildings(self) -> DataFrame:
+        return self.dimension()
+
+    def dimension(self) -> DataFrame:
+        return buildings_layer.stored_dimension(self.store)
+
+    def targets(self) -> DataFrame:
+        return context_layer.stored_targets(self.store)
+
+    def tickets(self, as_of: date = AS_OF) -> DataFrame:
+        return with_days_open(context_layer.stored_tickets(self.store), as_of)
+
+    def measures(self) -> DataFrame:
+        return context_layer.stored_measures(self.store)
+
+
+def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The tables of a folder, which is either a built store or holds raw Parquet tables."""
+    store = Store(spark, data_dir)
+    return StoredInputs(spark, data_dir, store) if store.version else Inputs(spark, data_dir)

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators import quality
-from meterlake.operators.buildings import building_dimension
 from meterlake.operators.household import daily_metrics
 from meterlake.operators.wide_files import stage_meter_files
-from meterlake.plans import adhoc, household_layer, reporting
-from meterlake.plans.buildings_layer import define_buildings_layer
-from meterlake.plans.context_layer import define_context_layer
-from meterlake.queries.inputs import REPORT_YEAR, Inputs, scratch_store
+from meterlake.plans import adhoc, building_analyses, household_layer, reporting
+from meterlake.plans.buildings_layer import define_buildings_layer, store_buildings_layer
+from meterlake.plans.context_layer import define_context_layer, store_context_layer
+from meterlake.queries.inputs import AS_OF, REPORT_YEAR, REPORT_YEARS, open_inputs, scratch_store
 from meterlake.rules import Rules
 from meterlake.sources.meter_files import from_numbered_lines
 from meterlake.sources.scratch import materialize, scratch_location
@@ -56,7 +55,7 @@ LEFT JOIN help USING (site_id)
 
 def _stored_household_layer(spark: SparkSession, data_dir: str) -> str:
     location = scratch_location(spark, "household-layer")
-    raw = Inputs(spark, data_dir).raw("household_readings")
+    raw = open_inputs(spark, data_dir).raw("household_readings")
     household_layer.store_household_layer(raw, location)
     return location
 
@@ -67,6 +66,16 @@ def household_stock_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.stock_report_figures(household_layer.stock_reports(spark, location))
 
 
+def buildings_stock_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the buildings and tickets, and list the figures of the ten stock reports on them."""
+    data, location = open_inputs(spark, data_dir), scratch_location(spark, "buildings-layer")
+    files = from_numbered_lines(data.raw("meter_file_lines"), by_month=True)
+    store_buildings_layer(files, data.raw("building_metadata"), location)
+    store_context_layer(Store(spark, location), data.raw("work_orders"), AS_OF)
+    tables = building_analyses.stock_reports(spark, location, REPORT_YEARS, data.targets())
+    return building_analyses.report_figures(tables)
+
+
 def tariff_change_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the household layer at a new tariff and peak, with each month before and after."""
     location = _stored_household_layer(spark, data_dir)
@@ -81,8 +90,8 @@ def household_layer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buildings_layer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the readings from files and from the feed: keys, values, day lengths and metadata."""
-    data = Inputs(spark, data_dir)
-    dimension = building_dimension(data.buildings())
+    data = open_inputs(spark, data_dir)
+    dimension = data.dimension()
 
     def checks(source: str, readings: DataFrame) -> DataFrame:
         report = quality.building_checks(readings, dimension)
@@ -94,25 +103,25 @@ def buildings_layer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_layer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the tickets: ids, labels, dates and agreement with the building list."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return quality.ticket_checks(data.tickets(), data.buildings())
 
 
 def data_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each household day and each building meter's day is."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     households = quality.household_completeness(data.household_staged())
     return households.unionByName(quality.building_completeness(data.readings()))
 
 
 def layer_profile(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store the catalogue that profiles every column of the main published relations."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     hourly = materialize(data.household_hourly(), "household-hours")
-    layer = define_buildings_layer(data.readings(), building_dimension(data.buildings()))
+    layer = define_buildings_layer(data.readings(), data.dimension())
     relations = {
         "household_metric_hourly": hourly,
-        "household_metric_daily": daily_metrics(hourly),
+        "household_metric_daily": daily_metrics(hourly, data.household_rules()),
         "dim_building": layer["dim_building"],
         "metric_building_hourly": layer["metric_building_hourly"],
         "metric_building_daily": layer["metric_building_daily"],
@@ -130,8 +139,8 @@ def adhoc_layer_sql(
     year: int = REPORT_YEAR,
 ) -> DataFrame:
     """Publish all three layers and run a read-only query, by default an overview of the sites."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     household_layer.define_household_layer(data.raw("household_readings")).publish()
-    define_buildings_layer(data.readings(), building_dimension(data.buildings())).publish()
+    define_buildings_layer(data.readings(), data.dimension()).publish()
     define_context_layer(data.tickets(), data.measures(), data.targets()).publish()
     return adhoc.run_read_only(spark, statement, year=year)

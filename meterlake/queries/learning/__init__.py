@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.models import anomalies, clustering, disaggregation, forecast, triage, usage_type
-from meterlake.queries.inputs import REPORT_YEAR, Inputs, scratch_store
+from meterlake.queries.inputs import REPORT_YEAR, open_inputs, scratch_store
 from meterlake.sources.store import Store
 
 # Household zones are learned from the readings before this day.
@@ -19,7 +19,7 @@ def load_shape_clusters(
 ) -> DataFrame:
     """Six groups of buildings by the shape of their daily electricity profile."""
     store = store or scratch_store(spark, "clusters")
-    return clustering.cluster_load_shapes(Inputs(spark, data_dir).readings(), store)
+    return clustering.cluster_load_shapes(open_inputs(spark, data_dir).readings(), store)
 
 
 def building_load_forecast(
@@ -27,14 +27,14 @@ def building_load_forecast(
 ) -> DataFrame:
     """Day-ahead forecasts of each building's hourly electricity, tested over the report year."""
     store = store or scratch_store(spark, "forecast")
-    return forecast.backtest_forecasts(Inputs(spark, data_dir).readings(), store, year)
+    return forecast.backtest_forecasts(open_inputs(spark, data_dir).readings(), store, year)
 
 
 def next_day_load_forecast(
     spark: SparkSession, data_dir: str, *, day: date = FORECAST_DAY
 ) -> DataFrame:
     """Each building's hourly electricity on a coming day, the first after the report year."""
-    return forecast.forecast_day(Inputs(spark, data_dir).readings(), day)
+    return forecast.forecast_day(open_inputs(spark, data_dir).readings(), day)
 
 
 def usage_type_inference(
@@ -42,7 +42,7 @@ def usage_type_inference(
 ) -> DataFrame:
     """Each building's usage as its electricity load suggests it, beside its listed usage."""
     store = store or scratch_store(spark, "usage")
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return usage_type.infer_usage(data.readings(), data.buildings(), store)
 
 
@@ -51,7 +51,7 @@ def work_order_triage(
 ) -> DataFrame:
     """Ticket categories predicted from descriptions, learned from before the report year."""
     store = store or scratch_store(spark, "triage")
-    tickets = Inputs(spark, data_dir).tickets()
+    tickets = open_inputs(spark, data_dir).tickets()
     return triage.triage_tickets(tickets, store, train_before=date(year, 1, 1))
 
 
@@ -64,7 +64,7 @@ def zone_disaggregation(
 ) -> DataFrame:
     """Hourly kitchen, laundry and climate use, estimated from the main meter alone."""
     store = store or scratch_store(spark, "zones")
-    staged = Inputs(spark, data_dir).household_staged()
+    staged = open_inputs(spark, data_dir).household_staged()
     return disaggregation.disaggregate_zones(staged, store, train_before)
 
 
@@ -73,6 +73,6 @@ def hourly_anomaly_scores(
 ) -> DataFrame:
     """Every reading scored against its meter's normal load for that hour, day and season."""
     store = store or scratch_store(spark, "anomalies")
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     anomalies.learn_normal_loads(data.readings(), data.buildings(), store)
     return anomalies.score_readings(data.readings(), store)

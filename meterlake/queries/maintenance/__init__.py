@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.operators import maintenance, measures, site_changes, ticket_reports, work_orders
 from meterlake.operators.buildings import of_site
 from meterlake.operators.diagnostics import consumption_spikes
-from meterlake.queries.inputs import AS_OF, Inputs
+from meterlake.queries.inputs import AS_OF, open_inputs
 from meterlake.rules import ELECTRICITY, STEAM, URGENT_PRIORITIES
 
 SEARCH_TERM = "chiller"
@@ -16,17 +16,17 @@ SEARCH_TERM = "chiller"
 
 def work_order_table(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The exported tickets with typed dates and areas, and the days each has been open."""
-    return Inputs(spark, data_dir).tickets(as_of)
+    return open_inputs(spark, data_dir).tickets(as_of)
 
 
 def measure_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue of efficiency measures under business column names."""
-    return Inputs(spark, data_dir).measures()
+    return open_inputs(spark, data_dir).measures()
 
 
 def search_work_orders(spark: SparkSession, data_dir: str, *, term: str = SEARCH_TERM) -> DataFrame:
     """The tickets whose description or resolution notes mention a chiller."""
-    return work_orders.search_work_orders(Inputs(spark, data_dir).tickets(), term)
+    return work_orders.search_work_orders(open_inputs(spark, data_dir).tickets(), term)
 
 
 def open_work_orders(
@@ -37,31 +37,37 @@ def open_work_orders(
     category: str | None = None,
 ) -> DataFrame:
     """Each building's number of unresolved High or Critical tickets, and the oldest one's date."""
-    return work_orders.open_work_orders(Inputs(spark, data_dir).tickets(), priorities, category)
+    tickets = open_inputs(spark, data_dir).tickets()
+    return work_orders.open_work_orders(tickets, priorities, category)
 
 
 def overdue_work_orders(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The unresolved Critical HVAC tickets that break the 30-day goal."""
-    return work_orders.overdue_work_orders(Inputs(spark, data_dir).tickets(as_of))
+    return work_orders.overdue_work_orders(open_inputs(spark, data_dir).tickets(as_of))
 
 
 def duplicate_work_orders(spark: SparkSession, data_dir: str, *, within_days: int = 7) -> DataFrame:
     """The tickets that report a building's fault again within a week, with the first for it."""
-    return ticket_reports.duplicate_work_orders(Inputs(spark, data_dir).tickets(), within_days)
+    return ticket_reports.duplicate_work_orders(open_inputs(spark, data_dir).tickets(), within_days)
 
 
 def ticket_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days tickets took to close, by category and priority."""
-    return ticket_reports.resolution_times(Inputs(spark, data_dir).tickets())
+    return ticket_reports.resolution_times(open_inputs(spark, data_dir).tickets())
 
 
 def work_order_period_consumption(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, meter_type: str = ELECTRICITY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    meter_type: str = ELECTRICITY,
+    priorities: Sequence[str] | None = None,
 ) -> DataFrame:
     """The electricity that each ticket's building used while the ticket was open."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return maintenance.work_order_period_consumption(
-        data.tickets(), data.meter_days(), as_of, meter_type
+        data.tickets(), data.meter_days(), as_of, meter_type, priorities
     )
 
 
@@ -69,7 +75,7 @@ def work_order_month_consumption(
     spark: SparkSession, data_dir: str, *, term: str = SEARCH_TERM, meter_type: str = ELECTRICITY
 ) -> DataFrame:
     """Chiller tickets with their building's electricity in the month they were raised."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     months = data.meter_months()
     return maintenance.work_order_month_consumption(data.tickets(), months, term, meter_type)
 
@@ -78,7 +84,7 @@ def maintenance_impact(
     spark: SparkSession, data_dir: str, *, window_days: int = 30, meter_type: str = ELECTRICITY
 ) -> DataFrame:
     """The change in daily electricity from before a ticket was raised to after it was closed."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return maintenance.maintenance_impact(
         data.tickets(), data.meter_days(), window_days, meter_type
     )
@@ -88,7 +94,7 @@ def claimed_savings_check(
     spark: SparkSession, data_dir: str, *, window_days: int = 30, meter_type: str = ELECTRICITY
 ) -> DataFrame:
     """The saving claimed in a ticket's notes against the change that the meter shows."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return maintenance.claimed_savings_check(
         data.tickets(), data.meter_days(), window_days, meter_type
     )
@@ -96,7 +102,7 @@ def claimed_savings_check(
 
 def spike_ticket_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption spikes and drops with the tickets that were open then or raised soon after."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return maintenance.spike_ticket_attribution(consumption_spikes(data.readings()), data.tickets())
 
 
@@ -104,7 +110,7 @@ def site_change_attribution(
     spark: SparkSession, data_dir: str, *, meter_type: str = ELECTRICITY
 ) -> DataFrame:
     """Each site month's change on the year before, the building that moved most and its tickets."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     months, tickets = data.meter_months(), data.tickets()
     return site_changes.site_change_attribution(months, data.buildings(), tickets, meter_type)
 
@@ -120,7 +126,7 @@ def recommend_measures(
     site_id: str | None = None,
 ) -> DataFrame:
     """HVAC, steam and boiler measures for the ten buildings that use the most steam."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     readings = data.readings()
     if site_id is not None:
         readings = of_site(readings, data.buildings(), site_id)
@@ -129,5 +135,5 @@ def recommend_measures(
 
 def ticket_measure_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every unresolved ticket, the three measures of its category whose wording fits best."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return measures.ticket_measure_match(data.tickets(), data.measures())

@@ -4,13 +4,27 @@ import inspect
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from types import UnionType
-from typing import get_args
+from typing import NamedTuple, get_args
+
+
+class Month(NamedTuple):
+    """A calendar month, written like ``2017-03``."""
+
+    year: int
+    month: int
+
+    @classmethod
+    def parse(cls, text: str) -> "Month":
+        first_day = date.fromisoformat(f"{text}-01")
+        return cls(first_day.year, first_day.month)
+
 
 _READERS = {
     str: str,
     int: int,
     float: float,
     date: date.fromisoformat,
+    Month: Month.parse,
     Sequence[str]: lambda text: tuple(item for item in text.split(",") if item),
 }
 

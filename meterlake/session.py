@@ -14,8 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    # A task that writes to one or two partitions, as most do, then need not sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # A task that writes to a few months' partitions, as most do, then need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "40",
     # Keeps the state of streams off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
