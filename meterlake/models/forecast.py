@@ -33,7 +33,7 @@ def _days_before(readings: DataFrame, end: date) -> DataFrame:
 
 def _naive_kwh() -> Column:
     metered = F.array_compact("actual_kwh")
-    by_date = Window.partitionBy("building_id").orderBy("date")
+    by_date = Window.partitionBy("building_id").orderBy(F.unix_date("date"))
     earlier = by_date.rangeBetween(Window.unboundedPreceding, -1)
     total, hours = (F.sum(amount).over(earlier) for amount in (array_sum(metered), F.size(metered)))
     return F.try_divide(total, hours)
