@@ -61,8 +61,9 @@ def _attach_headers(lines: DataFrame, headers: DataFrame, by_month: bool) -> Dat
     Their size is measured because Spark's estimate for them is that of all the lines.
     """
     size = headers.agg(F.sum(F.octet_length("header_text") + _ROW_OVERHEAD_BYTES)).first()[0]
-    strategy = "broadcast" if (size or 0) <= MAX_BROADCAST_HEADER_BYTES else "merge"
-    return (_gather_months(lines) if by_month else lines).join(headers.hint(strategy), FILE_KEY)
+    if (size or 0) > MAX_BROADCAST_HEADER_BYTES:
+        return lines.join(headers.hint("merge"), FILE_KEY)
+    return (_gather_months(lines) if by_month else lines).join(F.broadcast(headers), FILE_KEY)
 
 
 def from_numbered_lines(lines: DataFrame, by_month: bool = False) -> MeterFiles:

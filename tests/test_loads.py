@@ -173,6 +173,8 @@ def test_files_with_equal_and_earlier_arrivals_are_loaded_once_across_a_stop(
 
 def test_a_resumed_job_opens_only_new_files(tmp_path, land, resume, monkeypatch):
     monkeypatch.setattr("meterlake.plans.loads.FILES_PER_DELIVERY", 2)
+    (tmp_path / "meter_readings.parquet").mkdir()
+    assert resume(loads.meter_readings_upsert).count() == 0
     land("meter_readings", reading("2016-01-01", 1.0, received="2016-02-02"))
     resume(loads.meter_readings_upsert)
     # The loaded file is corrupted on purpose, so that opening it would fail the test.
