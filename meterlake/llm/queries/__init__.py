@@ -10,6 +10,7 @@ from meterlake.llm import (
     neighbour_voting,
     page_differencing,
     quality_rules,
+    reply_trees,
     simhash,
     url_filters,
     vector_search,
@@ -77,6 +78,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.apply_quality_rules(documents, ratios).drop("text")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one text, with the spans that the loss is taken over."""
+    return reply_trees.format_conversations(inputs.read(spark, data_dir, "conversations"))
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """What can be read back from formatted conversations: their turns and their loss masks."""
     turns = read_turns(F.col("formatted"))
@@ -110,3 +116,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near copies."""
     return simhash.near_duplicate_groups(inputs.read(spark, data_dir, "documents"))
+
+
+QUERIES = (
+    nearest_embeddings,
+    quality_scores,
+    page_texts,
+    token_digests,
+    source_mix,
+    rule_verdicts,
+    formatted_conversations,
+    url_verdicts,
+    language_model_scores,
+    near_duplicates,
+)

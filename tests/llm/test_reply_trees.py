@@ -7,10 +7,11 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.llm.__main__ import main
 from meterlake.llm.chat_template import read_spans, read_turns
 from meterlake.llm.queries import conversation_digests
 from meterlake.llm.reply_trees import format_conversations, format_reply_trees
-from tests.llm.corpus import ODD_TEXTS, prose, records, table, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, prose, records, sample_rows, table, with_clashing_columns
 
 TREES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -100,6 +101,13 @@ def test_every_row_is_kept_when_turns_repeat_or_are_null(spark):
     assert [texts_of(row) for row in found] == [["x", "x", "a", "b", "last"]] * 2
 
 
+def test_the_sample_is_formatted_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["formatted_conversations", sample_dir, f"{tmp_path}/chats"])
+    rows = read_back(spark.read.parquet(f"{tmp_path}/chats"))
+    turns = sorted(tuple(row.values()) for row in sample_rows(sample_dir, "conversations"))
+    assert [text for row in rows for text in texts_of(row)] == [text for *_, text in turns]
+
+
 def test_empty_tables_give_no_conversations(spark):
     assert records(format_conversations(table(spark, [], TURNS))) == []
     assert records(format_reply_trees(table(spark, [], TREES))) == []
