@@ -5,6 +5,9 @@ from collections import Counter
 from html import unescape
 from itertools import groupby
 
+# Each line's text, and whether the markup vouches for it as running text of an article.
+Lines = list[tuple[str, bool]]
+
 # Elements that have no content, that start a new line, that hold running text, that are closed by
 # the next of their kind, and that are never part of an article.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -22,8 +25,8 @@ _FURNITURE_TAGS = frozenset(
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related share sidebar social sponsor sponsored
-    subscribe""".split()
+    navigation newsletter notice pagination popup promo related share sidebar social sponsor
+    sponsored subscribe""".split()
 )
 # Names such as has-sidebar or tag-cookies describe the page, and do not say what the element is.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
@@ -111,8 +114,8 @@ def _text_runs(html: str) -> list[tuple[int, int, str]]:
     return runs
 
 
-def candidate_lines(html: str) -> list[tuple[str, bool]]:
-    """Each line's text, and whether the markup vouches for it as running text of an article.
+def candidate_lines(html: str) -> Lines:
+    """The page's lines in order, with character references decoded and white space reduced.
 
     Left out is what the markup itself calls furniture, what stands outside the page's ``article``
     or else ``main`` element if it has one, and outside an article any line made only of links.

@@ -9,22 +9,25 @@ Pages are paired on the hashes of their lines, range-partitioned by host and pat
 is spread over many tasks. The lines themselves are shuffled once, and the HTML never.
 """
 
-from collections.abc import Iterator
+import json
+import zlib
+from collections.abc import Callable
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from meterlake.llm.batches import text_udf
 from meterlake.llm.expressions import text_of
-from meterlake.llm.html_lines import candidate_lines
+from meterlake.llm.html_lines import Lines, candidate_lines
 from meterlake.llm.ordered import with_adjacent_rows
 from meterlake.llm.rows import attach, packed, unpack
 from meterlake.llm.urls import host_of, path_of
 
-_LINES = pa.list_(pa.struct({"text": pa.string(), "vouched": pa.bool_()}))
+_RESULTS = pa.struct({"text": pa.string(), "n_template_lines": pa.int32()})
 
 
 def _common_lengths(lines: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -48,33 +51,42 @@ def aligned_lines(lines: np.ndarray, other: np.ndarray) -> np.ndarray:
     return aligned
 
 
-def _template_lines(page: dict, copy_share: float) -> np.ndarray:
-    """Which of a page's lines it shares with the nearest neighbour that is no copy of it."""
-    hashes, sizes = np.array(page["hashes"], np.int64), np.array(page["sizes"])
-    path, neighbours = page["path"], page["neighbours"] or []
+def _line_hashes(lines: Lines) -> np.ndarray:
+    return np.array([xxh64_intdigest(text.encode()) for text, _ in lines], np.uint64).view(np.int64)
+
+
+def _own_lines(lines: Lines, path: str, neighbours: list[dict], copy_share: float) -> list[str]:
+    """The lines left after a comparison with the nearest neighbour that is no copy of the page."""
+    hashes, sizes = _line_hashes(lines), np.array([len(text) for text, _ in lines])
     neighbours.sort(key=lambda other: -len(commonprefix([path, other["path"]])))
     for neighbour in neighbours:
         shared = aligned_lines(hashes, np.array(neighbour["hashes"], np.int64))
         if sizes[shared].sum() < copy_share * sizes.sum():
-            return shared
-    return np.zeros(len(hashes), bool)
+            return [text for (text, vouched), common in zip(lines, shared) if vouched or not common]
+    return [text for text, _ in lines]
+
+
+def _from_lines(convert: Callable[[Lines], object], returns: str) -> Column:
+    """What ``convert`` makes of the candidate lines of each page's ``html``."""
 
+    def parse(pages: pa.Array) -> pa.Array:
+        return pa.array([convert(candidate_lines(html)) for html in pages.to_pylist()])
 
-def _parse(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for pages in parts:
-        yield pa.array([candidate_lines(html) for html in pages.to_pylist()], _LINES)
+    return text_udf(lambda parts: map(parse, parts), returns)(text_of("html"))
 
 
-def _line_hashes() -> Column:
-    return F.transform("lines", lambda line: F.xxhash64(line.text))
+def _compressed(lines: Lines) -> bytes:
+    # Spark's own shuffle compression does next to nothing for prose.
+    return zlib.compress(json.dumps(lines, ensure_ascii=False).encode(), level=1)
 
 
-def _neighbours(parsed: DataFrame) -> DataFrame:
+def _neighbours(pages: DataFrame, place: list[Column]) -> DataFrame:
     """For each host and path, the line hashes of the paths before and after it on that host."""
     outlines = (
-        parsed.where((F.col("host") != "") & (F.size("lines") > 0))
+        pages.select(*place, _from_lines(_line_hashes, "array<long>").alias("hashes"))
+        .where((F.col("host") != "") & (F.size("hashes") > 0))
         .groupBy("host", "path")
-        .agg(F.min(_line_hashes()).alias("hashes"))
+        .agg(F.min("hashes").alias("hashes"))
     )
     on_host = F.filter(F.array("previous", "following"), lambda other: other.host == F.col("host"))
     adjacent = with_adjacent_rows(outlines, ["host", "path"])
@@ -95,28 +107,17 @@ def extract_main_text(pages: DataFrame, *, copy_share: float = 0.9) -> DataFrame
     what its markup rules out. Repeated rows get equal texts, and an empty table gives an empty one.
     """
 
-    @F.arrow_udf("array<boolean>")
-    def template_lines(outlines: pa.Array) -> pa.Array:
-        shared = [_template_lines(page.as_py(), copy_share) for page in outlines]
-        return pa.array(shared, pa.list_(pa.bool_()))
-
-    parse = text_udf(_parse, "array<struct<text: string, vouched: boolean>>")
-    url = text_of("url")
-    parsed = pages.select(
-        packed(),
-        host_of(url).alias("host"),
-        path_of(url).alias("path"),
-        parse(text_of("html")).alias("lines"),
-    )
-    sizes = F.transform("lines", lambda line: F.length(line.text))
-    outline = F.struct("path", _line_hashes().alias("hashes"), sizes.alias("sizes"), "neighbours")
-    compared = (
-        attach(parsed, _neighbours(parsed), "host", "path")
-        .withColumn("shared", template_lines(outline))
-        .withColumn("own", F.filter("lines", lambda line, at: line.vouched | ~F.col("shared")[at]))
-    )
-    results = {
-        "text": F.array_join(F.col("own.text"), " "),
-        "n_template_lines": F.size("lines") - F.size("own"),
-    }
-    return unpack(compared, results)
+    def main_text(lines: bytes, path: str, neighbours: list[dict] | None) -> tuple[str, int]:
+        candidates = json.loads(zlib.decompress(lines))
+        own = _own_lines(candidates, path, neighbours or [], copy_share)
+        return " ".join(own), len(candidates) - len(own)
+
+    @F.arrow_udf("text string, n_template_lines int")
+    def difference(compared: pa.Array) -> pa.Array:
+        return pa.array([main_text(**page.as_py()) for page in compared], _RESULTS)
+
+    place = [host_of(text_of("url")).alias("host"), path_of(text_of("url")).alias("path")]
+    parsed = pages.select(packed(), *place, _from_lines(_compressed, "binary").alias("lines"))
+    paired = attach(parsed, _neighbours(pages, place), "host", "path")
+    found = paired.withColumn("found", difference(F.struct("lines", "path", "neighbours")))
+    return unpack(found, {name: F.col("found")[name] for name in _RESULTS.names})
