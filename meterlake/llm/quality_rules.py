@@ -47,6 +47,9 @@ def fit_log_ratios(
     Every ``text`` of both tables is counted. The raw counts get ``smoothing`` added per bucket. The
     trusted counts get as much in all, spread like the raw text, so that little evidence means small
     ratios, and no trusted text at all means ratios of zero.
+
+    Copies count each time. So a text that fills a large part of the raw corpus, and is absent from
+    the trusted one, gets low ratios however clean it is; drop such copies from ``raw`` first.
     """
     raw_counts, trusted_counts = _bucket_counts(raw, buckets), _bucket_counts(trusted, buckets)
     prior = smoothing * buckets
