@@ -76,7 +76,7 @@ def _from_lines(convert: Callable[[Lines], object], returns: str) -> Column:
 
 
 def _compressed(lines: Lines) -> bytes:
-    # Spark's own shuffle compression does next to nothing for prose.
+    # Spark's default shuffle codec saves little on prose.
     return zlib.compress(json.dumps(lines, ensure_ascii=False).encode(), level=1)
 
 
@@ -94,7 +94,7 @@ def _neighbours(pages: DataFrame, place: list[Column]) -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame, *, copy_share: float = 0.9) -> DataFrame:
-    """Add the main ``text`` of every page (``url``, ``html``) and its ``n_template_lines``.
+    """Replace the ``html`` of each ``url`` with its main ``text`` and its ``n_template_lines``.
 
     Of the two paths next to the page's own on its host, the one with the longer common prefix is
     nearest; at a tie, the earlier. Lines in the longest common subsequence with that page are
@@ -117,7 +117,8 @@ def extract_main_text(pages: DataFrame, *, copy_share: float = 0.9) -> DataFrame
         return pa.array([main_text(**page.as_py()) for page in compared], _RESULTS)
 
     place = [host_of(text_of("url")).alias("host"), path_of(text_of("url")).alias("path")]
-    parsed = pages.select(packed(), *place, _from_lines(_compressed, "binary").alias("lines"))
+    rest = packed().dropFields("html").alias("row")
+    parsed = pages.select(rest, *place, _from_lines(_compressed, "binary").alias("lines"))
     paired = attach(parsed, _neighbours(pages, place), "host", "path")
     found = paired.withColumn("found", difference(F.struct("lines", "path", "neighbours")))
     return unpack(found, {name: F.col("found")[name] for name in _RESULTS.names})

@@ -40,6 +40,7 @@ def extract(spark, pages):
     rows = table(spark, [(n, *page) for n, page in enumerate(pages)], SCHEMA)
     found = records(extract_main_text(with_clashing_columns(rows)), "page_id")
     assert_clashing_columns_survive(found)
+    assert not any("html" in row for row in found)
     return [row["text"] for row in found]
 
 
@@ -117,6 +118,14 @@ def test_odd_and_very_long_pages(spark):
     assert extract(spark, []) == []
 
 
+def test_the_html_is_never_shuffled(spark, sample_dir, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    extract_main_text(spark.read.parquet(f"{sample_dir}/pages.parquet")).explain("formatted")
+    plan = capsys.readouterr().out
+    carried = re.findall(r"\) Exchange\nInput .*|struct\(.*?\) AS row", plan)
+    assert any("AS row" in part for part in carried) and not any("html" in part for part in carried)
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     found = {row["page_id"]: row for row in records(page_texts(spark, sample_dir))}
     for page in sample_rows(sample_dir, "pages"):
