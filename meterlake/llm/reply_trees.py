@@ -24,21 +24,22 @@ def _node(message_id: str) -> Column:
 
 def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each node's ``score`` and ``depth`` from its root, and its ancestors 1, 2, 4... steps up."""
-    level, jumps, left_before = links.withColumn("depth", F.lit(1).cast("long")), [], None
+    level = links.withColumn("depth", F.lit(1).cast("long"))
+    arrived, jumps, left_before = level.limit(0), [], None
     while True:
         climbing = level.where(F.col("ancestor").isNotNull())
-        arrived = level.where(F.col("ancestor").isNull())
+        arrived = arrived.unionByName(level.where(F.col("ancestor").isNull()))
         # Every step brings some node to its root, unless only cycles and their replies are left.
         if (left := climbing.count()) in (0, left_before):
             return arrived, jumps
         jumps.append(climbing.select("node", "ancestor"))
-        above = level.select("node", F.struct("ancestor", "score", "depth")).toDF("ancestor", "up")
-        moved = climbing.join(above, "ancestor").select(
+        above = arrived.unionByName(climbing).select("node", F.struct("ancestor", "score", "depth"))
+        moved = climbing.join(above.toDF("ancestor", "up"), "ancestor").select(
             "node",
             "up.ancestor",
             *[(F.col(name) + F.col("up")[name]).alias(name) for name in ("score", "depth")],
         )
-        level, left_before = materialize(arrived.unionByName(moved), "ancestors"), left
+        level, left_before = materialize(moved, "ancestors"), left
 
 
 def _best_paths(links: DataFrame, branches: int | None) -> DataFrame:
@@ -48,14 +49,12 @@ def _best_paths(links: DataFrame, branches: int | None) -> DataFrame:
     leaves = rooted.join(parents, "node", "left_anti")
     best_first = [F.desc("score"), F.desc("depth"), "node"]
     paths = first_per_group(leaves, ["node.conv_id"], best_first, branches).drop("ancestor")
-    for doublings, jump in enumerate(jumps):
-        higher = F.col("depth") - (1 << doublings)
-        steps = F.array(
-            F.struct("node", "depth"),
-            F.struct(F.col("ancestor").alias("node"), higher.alias("depth")),
-        )
+    # The longest jumps come first, so a path stays one row until they are shorter than it is.
+    for doublings, jump in reversed(list(enumerate(jumps))):
+        own, higher = F.struct("node", "depth"), F.col("depth") - (1 << doublings)
+        reached = F.struct(F.col("ancestor").alias("node"), higher.alias("depth"))
+        steps = F.when(F.isnull("ancestor"), F.array(own)).otherwise(F.array(own, reached))
         paths = paths.join(jump, "node", "left").select("rank", "score", F.inline(steps))
-        paths = paths.where(F.col("node").isNotNull())
     return materialize(paths, "paths")
 
 
