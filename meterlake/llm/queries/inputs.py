@@ -7,13 +7,26 @@ from meterlake.llm.expressions import in_fold
 from meterlake.llm.fair_queueing import Mix, cycling_weights
 from meterlake.llm.neighbour_voting import NeighbourModel, fit_neighbour_model
 from meterlake.operators.joins import broadcast_if_few
+from meterlake.sources.filesystem import size_in_bytes
 
 SOURCE_MIX = Mix(cycling_weights(1, 2, 3), budget_share=1.0, max_epochs=3)
 
+_ROW_GROUP_BYTES = 128 << 20
+_BYTES_WORTH_A_TASK = 1 << 20
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The Parquet file or folder ``<table>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """The Parquet file or folder ``<table>.parquet``.
+
+    A single small file is usually one row group, which Spark cannot split. Work on texts costs far
+    more than moving them, so its rows are dealt out over the cores.
+    """
+    location = f"{data_dir}/{table}.parquet"
+    rows, size = spark.read.parquet(location), size_in_bytes(spark, location)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    if tasks > 1 and size <= _ROW_GROUP_BYTES and len(rows.inputFiles()) == 1:
+        return rows.repartition(tasks)
+    return rows
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,17 @@
-"""Whole-table windows, connected components and sums over partitions."""
+"""Whole-table windows, connected components, sums over partitions and reading tables."""
 
 import random
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import portions, sum_over_partitions
 from meterlake.llm.components import connected_components
 from meterlake.llm.ordered import with_adjacent_rows, with_running_totals
-from tests.llm.corpus import least_connected, records, table
+from meterlake.llm.queries.inputs import read
+from tests.llm.corpus import arrow_rows, least_connected, plan_of, records, table
 
 
 def test_running_totals_continue_across_slices(spark, several_partitions):
@@ -43,3 +45,17 @@ def test_arrays_are_summed_over_all_partitions(spark):
 
     total = sum_over_partitions(spark.range(15_000, numPartitions=7), terms_of, 9000)
     assert total.tolist() == [3] * 5000 + [0] * 4000
+
+
+def test_only_a_table_in_a_single_file_is_dealt_out(spark, tmp_path):
+    rng, folder = random.Random(2), tmp_path / "documents.parquet"
+    texts = [rng.randbytes(20_000).hex() for _ in range(100)]
+    rows = arrow_rows(enumerate(texts), "doc_id long, text string")
+    folder.mkdir()
+    pq.write_table(rows, folder / "0.parquet")
+    single = read(spark, str(tmp_path), "documents")
+    assert records(single, "doc_id") == rows.to_pylist()
+    assert single.rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)
+
+    pq.write_table(rows, folder / "1.parquet")
+    assert "Exchange" not in plan_of(read(spark, str(tmp_path), "documents"))
