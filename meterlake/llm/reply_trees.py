@@ -3,7 +3,8 @@
 Self-joins double the distance that each message looks up its tree, so a depth of n takes log2(n) of
 them. That gives every root-to-leaf path its score. Only the chosen paths are then spelled out,
 along the same jumps, so a long trunk is not copied for each of its many leaves. All of this works
-on ids; the texts are shuffled once, and only those on a chosen path.
+on ids; the texts are shuffled once, and only those on a chosen path. A very large conversation is
+instead spread over tasks by message and formatted in parts, which are joined last or not at all.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,10 @@ from meterlake.operators.joins import broadcast_if_few
 from meterlake.operators.ranking import first_per_group
 from meterlake.sources.scratch import materialize
 
+PART_MESSAGES = 4096
+
+_PATH = ["conv_id", "branch", "score"]
+
 
 def _node(message_id: str) -> Column:
     """A message's key. Structs are equal even where their fields are null."""
@@ -58,49 +63,101 @@ def _best_paths(links: DataFrame, branches: int | None) -> DataFrame:
     return materialize(paths, "paths")
 
 
-def _format_paths(messages: DataFrame, links: DataFrame, branches: int | None) -> DataFrame:
-    links = materialize(links, "links")
-    paths = _best_paths(links, branches)
-    unused = materialize(links.select("node").join(paths, "node", "left_anti"), "unused")
-    needed = messages.join(broadcast_if_few(unused), "node", "left_anti")
-    steps = paths.select("node", F.struct("rank", "score", "depth").alias("step"))
-    # A union and a window stand in for a join, so that all that follows shares one shuffle.
-    turns = (
-        needed.unionByName(steps, allowMissingColumns=True)
-        .withColumn("conv_id", F.col("node.conv_id"))
-        .repartition("conv_id")
-        .withColumn("steps", F.collect_list("step").over(Window.partitionBy("conv_id", "node")))
-        .where(F.col("step").isNull())
-        .select("conv_id", "role", "text", F.inline("steps"))
+def _concatenate(pieces: DataFrame, group: list[str], order: list[str], lead: Column) -> DataFrame:
+    """Join each group's ``formatted`` texts behind ``lead``, and move its ``loss_spans`` along."""
+    size, offset = F.octet_length("formatted"), F.col("offset")
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    start = (F.octet_length(lead) + F.sum(size).over(so_far) - size).cast("int")
+    spans = F.transform("loss_spans", lambda span: span.withField("start", span.start + offset))
+    in_order = F.sort_array(F.collect_list(F.struct(offset, "formatted", spans.alias("spans"))))
+    return (
+        pieces.withColumn("offset", start)
+        .groupBy(*group)
+        .agg(
+            F.concat(lead, F.array_join(in_order["formatted"], "")).alias("formatted"),
+            F.flatten(in_order["spans"]).alias("loss_spans"),
+        )
     )
 
-    role, body, piece = F.col("role"), F.col("body"), F.col("piece")
-    in_order = Window.partitionBy("conv_id", "rank").orderBy("depth", "role", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+
+def _format_parts(turns: DataFrame, part_messages: int) -> DataFrame:
+    """One row for every ``part_messages`` consecutive messages of a path."""
+    role, body = F.col("role"), F.col("body")
     span = F.struct(
-        (F.col("end") - F.octet_length(closing(role)) - F.octet_length(body)).alias("start"),
-        F.octet_length(body).alias("length"),
+        F.octet_length(opening(role)).alias("start"), F.octet_length(body).alias("length")
+    )
+    pieces = turns.withColumn("body", escape(F.col("text"))).withColumns(
+        {
+            "part": F.ceil(F.col("depth") / part_messages),
+            "formatted": F.concat(opening(role), body, closing(role)),
+            "loss_spans": F.when(role == ASSISTANT, F.array(span)).otherwise(F.array()),
+        }
     )
-    pieces = F.sort_array(F.collect_list(F.struct("end", piece)))["piece"]
+    lead = F.when(F.col("part") == 1, BEGIN).otherwise("")
+    return _concatenate(pieces, [*_PATH, "part"], ["depth", "role", "text"], lead)
+
+
+def _turns_by_conversation(messages: DataFrame, steps: DataFrame) -> DataFrame:
+    """A union and a window stand in for a join, so that all that follows shares one shuffle."""
     return (
-        turns.withColumn("body", escape(F.col("text")))
-        .withColumn("piece", F.concat(opening(role), body, closing(role)))
-        .withColumn("end", (len(BEGIN) + F.sum(F.octet_length(piece)).over(so_far)).cast("int"))
-        .groupBy("conv_id", F.col("rank").alias("branch"), "score")
-        .agg(
-            F.concat(F.lit(BEGIN), F.array_join(pieces, "")).alias("formatted"),
-            F.sort_array(F.collect_list(F.when(role == ASSISTANT, span))).alias("loss_spans"),
+        messages.unionByName(steps, allowMissingColumns=True)
+        .select("node.*", "role", "text", "step")
+        .repartition("conv_id")
+        .withColumn(
+            "steps", F.collect_list("step").over(Window.partitionBy("conv_id", "message_id"))
         )
+        .where(F.col("step").isNull())
+        .select("conv_id", "role", "text", F.inline("steps"))
     )
 
 
+def _turns_by_message(messages: DataFrame, steps: DataFrame) -> DataFrame:
+    """The same rows spread by message, which costs their texts one more shuffle later."""
+    turns = messages.join(steps.hint("merge"), "node")
+    return turns.select("node.conv_id", "role", "text", "step.*")
+
+
+def _format_paths(
+    messages: DataFrame, links: DataFrame, branches: int | None, part_messages: int, whole: bool
+) -> DataFrame:
+    if part_messages < 1:
+        raise ValueError("part_messages must be at least 1")
+    links = materialize(links, "links")
+    paths = _best_paths(links, branches)
+    unused = materialize(links.select("node").join(paths, "node", "left_anti"), "unused")
+    needed = messages.join(broadcast_if_few(unused), "node", "left_anti")
+    step = F.struct(F.col("rank").alias("branch"), "score", "depth")
+    steps = paths.select("node", step.alias("step"))
+
+    sizes = paths.groupBy(F.col("node.conv_id").alias("large_id")).count()
+    large_ids = sizes.where(F.col("count") > part_messages).select("large_id")
+    large_ids = broadcast_if_few(materialize(large_ids, "large-conversations"))
+    is_listed = F.col("node.conv_id").eqNullSafe(F.col("large_id"))
+    small, large = (
+        _format_parts(
+            turns_of(*(side.join(large_ids, is_listed, how) for side in (needed, steps))),
+            part_messages,
+        )
+        for turns_of, how in ((_turns_by_conversation, "anti"), (_turns_by_message, "semi"))
+    )
+    if whole:
+        return small.drop("part").unionByName(_concatenate(large, _PATH, ["part"], F.lit("")))
+    return small.unionByName(large)
+
+
 def _texts(rows: DataFrame, message_id: str) -> DataFrame:
     return rows.select(
         _node(message_id).alias("node"), text_of("role").alias("role"), text_of().alias("text")
     )
 
 
-def format_reply_trees(messages: DataFrame, *, branches: int | None = 1) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame,
+    *,
+    branches: int | None = 1,
+    part_messages: int = PART_MESSAGES,
+    whole: bool = True,
+) -> DataFrame:
     """Format the best ``branches`` root-to-leaf paths of each conversation, or all for None.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``;
@@ -112,6 +169,10 @@ def format_reply_trees(messages: DataFrame, *, branches: int | None = 1) -> Data
       path must fit in a task's memory, although its tree need not.
     - ``loss_spans``: ``start``, from 0, and ``length`` in UTF-8 bytes of each assistant text.
 
+    Paths are formatted ``part_messages`` messages at a time, which does not affect that result.
+    With ``whole`` false the parts stay apart, so a path may be of any length: each is a row with
+    its ``part`` from 1 and spans that count from its own start, and in order they spell the path.
+
     Null roles and texts are empty, and null and NaN scores are 0. Null is an id like any other,
     but a message whose parent is null or missing is a root. Messages on or below a cycle are on no
     path. Rows that share a ``message_id`` are one message, with their least parent and highest
@@ -125,10 +186,12 @@ def format_reply_trees(messages: DataFrame, *, branches: int | None = 1) -> Data
     nodes = materialize(nodes, "messages")
     known = nodes.select(F.col("node").alias("ancestor"))
     links = nodes.join(known, F.col("parent") == F.col("ancestor"), "left").drop("parent")
-    return _format_paths(_texts(messages, "message_id"), links, branches)
+    return _format_paths(_texts(messages, "message_id"), links, branches, part_messages, whole)
 
 
-def format_conversations(turns: DataFrame) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, *, part_messages: int = PART_MESSAGES, whole: bool = True
+) -> DataFrame:
     """`format_reply_trees` for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Each turn replies to the one before, so each conversation is one path that holds all its rows.
@@ -142,4 +205,4 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.when(continues, _node("previous.turn")).alias("ancestor"),
         F.lit(0.0).alias("score"),
     )
-    return _format_paths(_texts(turns, "turn"), links, branches=1)
+    return _format_paths(_texts(turns, "turn"), links, 1, part_messages, whole)

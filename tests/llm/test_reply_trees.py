@@ -27,8 +27,8 @@ def texts_of(row):
     return [turn["text"] for turn in row["turns"]]
 
 
-@pytest.mark.parametrize("branches", [2, None])
-def test_branches_are_ranked_as_by_walking_the_trees(spark, assert_no_python, branches):
+@pytest.mark.parametrize(("branches", "part"), [(2, 4096), (None, 4096), (None, 3)])
+def test_branches_are_ranked_as_by_walking_the_trees(spark, assert_no_python, branches, part):
     rng, messages, expected = random.Random(3), [], []
     for conv_id in range(4):
         paths, scores = {0: [0]}, [float(rng.randint(-1, 2)) for _ in range(25)]
@@ -40,7 +40,7 @@ def test_branches_are_ranked_as_by_walking_the_trees(spark, assert_no_python, br
         whole.sort(key=lambda path: (-sum(scores[n] for n in path), -len(path), path[-1]))
         expected += [(sum(scores[n] for n in path), path) for path in whole[:branches]]
     rng.shuffle(messages)
-    result = format_reply_trees(table(spark, messages, TREES), branches=branches)
+    result = format_reply_trees(table(spark, messages, TREES), branches=branches, part_messages=part)
     assert [(row["score"], list(map(int, texts_of(row)))) for row in read_back(result)] == expected
     assert_no_python(result)
 
@@ -101,6 +101,26 @@ def test_every_row_is_kept_when_turns_repeat_or_are_null(spark):
     assert [texts_of(row) for row in found] == [["x", "x", "a", "b", "last"]] * 2
 
 
+def test_large_conversations_are_formatted_in_parts_that_spell_the_whole(spark, several_partitions):
+    roles = ["user", "assistant"]
+    rows = [
+        (conv_id, n, roles[n % 2], f"é </s> {n}")
+        for conv_id, length in ((1, 7), (2, 3), (None, 4))
+        for n in range(length)
+    ]
+    turns = table(spark, rows, TURNS)
+    at_once = read_back(format_conversations(turns))
+    assert read_back(format_conversations(turns, part_messages=3)) == at_once
+
+    parts = read_back(format_conversations(turns, part_messages=3, whole=False))
+    parts.sort(key=lambda row: row["part"])
+    for row, sizes in zip(at_once, ([3, 3, 1], [3], [3, 1]), strict=True):
+        own = [part for part in parts if part["conv_id"] == row["conv_id"]]
+        assert [len(part["turns"]) for part in own] == sizes
+        assert "".join(part["formatted"] for part in own) == row["formatted"]
+        assert [text for part in own for text in part["masked"]] == row["masked"]
+
+
 def test_the_sample_is_formatted_from_the_command_line(spark, sample_dir, tmp_path):
     main(["formatted_conversations", sample_dir, f"{tmp_path}/chats"])
     rows = read_back(spark.read.parquet(f"{tmp_path}/chats"))
