@@ -2,7 +2,8 @@
 
 Stored vectors and queries are both shuffled to the hash cells that they fall in or probe, so
 neither side has to fit anywhere. Candidates are then ranked by their exact inner product. A crowded
-cell is cut into a grid of tiles that run in different tasks, and nothing in it is skipped.
+cell is cut into a grid of tiles that run in different tasks, and nothing in it is skipped. Ties
+among the copies of a vector are settled once, so a query's work does not grow with their number.
 """
 
 import math
@@ -41,11 +42,29 @@ def _squared_norm(vector: str) -> Column:
 def _usable(vectors: DataFrame) -> DataFrame:
     # A null component makes the norm null, and NaN sorts above infinity.
     has_direction = _squared_norm("embedding").between(np.finfo(float).tiny, np.finfo(float).max)
-    return (
-        vectors.select(F.col("vec_id").cast("long"), "embedding")
-        .where(F.col("vec_id").isNotNull() & has_direction)
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    return rows.where(F.col("vec_id").isNotNull() & has_direction)
+
+
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """The distinct indexed rows that can be among the ``k`` best of any query.
+
+    Copies of a vector tie, and ties go to the lesser id. So the ``k`` + 1 least ids, of which one
+    may be the query's own, beat all its other copies. Only vectors that have a copy are shuffled.
+    """
+    keyed = rows.withColumn("key", F.xxhash64("embedding"))
+    repeated = keyed.groupBy("key").count().where(F.col("count") > 1).select("key")
+    repeated = broadcast_if_few(materialize(repeated, "repeated-vectors"))
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    leading = (
+        keyed.join(repeated, "key", "left_semi")
+        .withColumn("place", place)
+        .where(F.col("place") <= k + 1)
+        .select(*rows.columns)
         .distinct()
     )
+    single = keyed.join(repeated, "key", "left_anti").select(*rows.columns)
+    return single.unionByName(materialize(leading, "leading-copies"))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -219,7 +238,8 @@ def search(
     """
     if k < 1 or probes < 1:
         raise ValueError("k and probes must be at least 1")
-    waiting, results = _usable(queries), []
+    index = index._replace(rows=_contenders(index.rows, k))
+    waiting, results = _usable(queries).distinct(), []
     while True:
         probes = min(probes, index.hasher.buckets)
         found = materialize(_probe(index, waiting, k, probes, tile_rows), "neighbours")

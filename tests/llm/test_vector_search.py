@@ -74,6 +74,18 @@ def test_unequal_lengths_and_a_crowded_cell_cut_into_tiles(spark):
     assert found == as_tuples(search(index, queries, 10, probes))
 
 
+def test_copies_beyond_the_least_ids_never_change_the_result(spark, several_partitions):
+    rng = np.random.default_rng(2)
+    matrix = rng.standard_normal((240, 3))
+    matrix[::3] = [4.0, 4.0, 4.0]
+    matrix[1::3] = [-4.0, 4.0, 0.0] + rng.standard_normal((80, 3)) / 1e6
+    vectors = dict(enumerate(matrix.tolist()))
+    rows = table(spark, [*vectors.items(), *[(3, vectors[3])] * 9], SCHEMA)
+    index, queries = build_index(rows), rows.where("vec_id % 2 = 0")
+    found = search(index, queries, 4, index.hasher.buckets, tile_rows=32)
+    assert as_tuples(found) == brute_force(vectors, range(0, 240, 2), 4)
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     good = {1: [1.0, 2.0], 2: [1.0, 2.0], 3: [-1.0, -2.0], 4: [3.0], 5: [1.0, 2.0]}
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
