@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product, through multiprobe cross-polytope tables.
 
-Stored vectors and queries are both shuffled to the hash cells that they fall in or probe, so
-neither side has to fit anywhere. Candidates are then ranked by their exact inner product. A crowded
-cell is cut into a grid of tiles that run in different tasks, and nothing in it is skipped. Ties
-among the copies of a vector are settled once, so a query's work does not grow with their number.
+Queries that fit a fixed size are broadcast, and the index is searched where it lies. Beyond that
+size, stored vectors and queries are both shuffled to the hash cells that they fall in or probe, so
+neither side has to fit anywhere, and a crowded cell is cut into a grid of tiles that run in
+different tasks. Both ways rank the same candidates by their exact inner product. Ties among the
+copies of a vector are settled once, so a query's work does not grow with their number.
 """
 
 import math
@@ -18,14 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.cross_polytope import CrossPolytopeHash
+from meterlake.llm.reranking import MATCH_COLUMNS, TILE_ROWS, as_matrix, rerank
 from meterlake.operators.joins import broadcast_if_few
 from meterlake.sources.scratch import materialize
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 _BUCKET_ROWS = 256
 _SHARD_ROWS = 16_384
 _BATCH_NUMBERS = 1 << 18
-_MATCH_COLUMNS = "query_id long, vec_id long, score double"
-_MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 class VectorIndex(NamedTuple):
@@ -67,14 +69,6 @@ def _contenders(rows: DataFrame, k: int) -> DataFrame:
     return single.unionByName(materialize(leading, "leading-copies"))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """The vectors as rows of doubles, cut or padded with zeros to ``dimension``."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=dimension)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix[:, :dimension]
-
-
 def _cells_of(cells: Callable[[np.ndarray], np.ndarray], dimension: int, row_cost: int) -> Column:
     step = max(1, _BATCH_NUMBERS // row_cost)
 
@@ -82,7 +76,7 @@ def _cells_of(cells: Callable[[np.ndarray], np.ndarray], dimension: int, row_cos
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
             for start in range(0, len(vectors), step):
-                found = cells(_matrix(vectors[start : start + step], dimension))
+                found = cells(as_matrix(vectors[start : start + step], dimension))
                 yield pa.array(list(found.reshape(len(found), -1)))
 
     return apply("embedding")
@@ -92,9 +86,10 @@ def build_index(vectors: DataFrame, *, tables: int = 8, seed: int = 0) -> Vector
     """Index every row of ``vectors`` (``vec_id``, ``embedding``); buckets grow with their number.
 
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite component,
-    take no part. Equal rows count once. Shorter vectors are padded with zeros.
+    take no part. Equal rows count once. Shorter vectors are padded with zeros. The input is read
+    twice: to size the hash tables, and to fill them.
     """
-    usable = materialize(_usable(vectors), "vectors")
+    usable = _usable(vectors)
     count, dimension, squared_norm = usable.agg(
         F.count("*"), F.max(F.size("embedding")), F.max(_squared_norm("embedding"))
     ).first()
@@ -104,26 +99,6 @@ def build_index(vectors: DataFrame, *, tables: int = 8, seed: int = 0) -> Vector
     return VectorIndex(hasher, materialize(hashed, "vector-index"))
 
 
-def _rerank(queries: pa.Table, candidates: pa.Table, k: int, dimension: int) -> pa.RecordBatch:
-    """Each query's ``k`` best candidates other than itself, by exact inner product."""
-    left, right = (_matrix(side["embedding"], dimension) for side in (queries, candidates))
-    query_ids, vec_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    is_other = query_ids[:, None] != vec_ids
-    rough = np.where(is_other, left @ right.T, -np.inf)
-    cut = -min(k, len(right))
-    # A matrix product rounds differently from place to place. It only makes a shortlist, with room
-    # for that error, and the scores are summed in order, so that equal vectors tie exactly.
-    error = 1e-9 * np.abs(left).sum(axis=1, keepdims=True) * np.abs(right).max()
-    query, candidate = np.nonzero(is_other & (rough >= np.partition(rough, cut)[:, [cut]] - error))
-    scores = np.zeros(len(query))
-    for query_axis, candidate_axis in zip(left.T, right.T):
-        scores += query_axis[query] * candidate_axis[candidate]
-    order = np.lexsort((vec_ids[candidate], -scores, query))
-    best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    columns = [query_ids[query[best]], vec_ids[candidate[best]], scores[best]]
-    return pa.record_batch(columns, _MATCHES)
-
-
 def _top(matches: DataFrame, k: int) -> DataFrame:
     # A match that several tables found has one dense rank. Spark cuts at k before it shuffles.
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -131,6 +106,17 @@ def _top(matches: DataFrame, k: int) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", "score").distinct()
 
 
+def _match_in_place(index: VectorIndex, probing: pa.Table, k: int, tile_rows: int) -> DataFrame:
+    """Each partition's best matches for queries that are small enough to broadcast."""
+    shared = index.rows.sparkSession.sparkContext.broadcast(probing)
+    dimension = index.hasher.dimension
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield rerank(shared.value, batches, k, dimension, tile_rows)
+
+    return index.rows.mapInArrow(match, MATCH_COLUMNS)
+
+
 def tune_probes(
     index: VectorIndex, queries: DataFrame, k: int, *, recall: float = 0.96, sample: int = 256
 ) -> int:
@@ -141,12 +127,11 @@ def tune_probes(
     """
     hasher = index.hasher
     once = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    chosen = once.orderBy(F.xxhash64("vec_id")).limit(sample).toArrow().sort_by("vec_id")
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_rerank(chosen, batch, k, hasher.dimension) for batch in batches)
-
-    nearest = _top(index.rows.drop("cells").mapInArrow(scan, _MATCH_COLUMNS), k)
+    one_cell = {"cells": F.array(F.lit(0))}
+    chosen = once.withColumns(one_cell).orderBy(F.xxhash64("vec_id")).limit(sample)
+    chosen = chosen.toArrow().sort_by("vec_id")
+    unhashed = index._replace(rows=index.rows.withColumns(one_cell))
+    nearest = _top(_match_in_place(unhashed, chosen, k, TILE_ROWS), k)
     truth = (
         index.rows.join(F.broadcast(nearest), "vec_id")
         .groupBy("query_id", "vec_id")
@@ -157,7 +142,7 @@ def tune_probes(
         return 1
     homes = pc.list_flatten(truth["cells"]).to_numpy().reshape(len(truth), -1, 1)
     askers = np.searchsorted(chosen["vec_id"].to_numpy(), truth["query_id"].to_numpy())
-    vectors, count = _matrix(chosen["embedding"], hasher.dimension), 1
+    vectors, count = as_matrix(chosen["embedding"], hasher.dimension), 1
     while count < hasher.buckets:
         count = min(4 * count, hasher.buckets)
         hits = (hasher.probes(vectors, count)[askers] == homes).any(axis=1)
@@ -190,43 +175,53 @@ def _tiles(stored: DataFrame, probing: DataFrame, tile_rows: int) -> list[DataFr
     ]
 
 
-def _by_tile(rows: pa.Table) -> dict[int, pa.Table]:
-    rows = rows.sort_by("tile")
-    tiles, starts, sizes = np.unique(rows["tile"].to_numpy(), return_index=True, return_counts=True)
-    return {tile: rows.slice(start, size) for tile, start, size in zip(tiles, starts, sizes)}
+def _match_by_shuffle(index: VectorIndex, probing: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """The best matches in each shard of tiles, for any number of queries."""
+    dimension = index.hasher.dimension
+    entries = index.rows.select("cells").union(probing.select("cells")).agg(F.sum(F.size("cells")))
+    tasks = int(probing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Tiles are small, so they go to Python in shards of many.
+    shards = max(4 * tasks, (entries.first()[0] or 0) // _SHARD_ROWS)
+    placed = {"shard": F.pmod("tile", F.lit(shards)), "cells": F.array("tile")}
+    stored, asking = (
+        side.withColumns(placed).drop("tile").groupBy("shard")
+        for side in _tiles(index.rows, probing, tile_rows)
+    )
+
+    def match(stored_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
+        return pa.table(rerank(query_rows, [stored_rows], k, dimension, tile_rows))
+
+    return stored.cogroup(asking).applyInArrow(match, MATCH_COLUMNS)
 
 
 def _probe(
-    index: VectorIndex, queries: DataFrame, k: int, probes: int, tile_rows: int
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    probes: int,
+    tile_rows: int,
+    max_broadcast_bytes: int,
 ) -> DataFrame:
     hasher = index.hasher
     cells = _cells_of(
         lambda vectors: hasher.probes(vectors, probes), hasher.dimension, hasher.width * probes
     )
     probing = materialize(queries.withColumn("cells", cells), "probes")
-    entries = hasher.tables * (index.rows.count() + probes * probing.count())
-    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Tiles are small, so they go to Python in shards of many.
-    shard = F.pmod("tile", F.lit(max(4 * tasks, entries // _SHARD_ROWS)))
-    stored, asking = (
-        side.withColumn("shard", shard).groupBy("shard")
-        for side in _tiles(index.rows, probing, tile_rows)
-    )
-
-    def match(stored_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
-        candidates = _by_tile(stored_rows)
-        found = [
-            _rerank(asked, candidates[tile], k, hasher.dimension)
-            for tile, asked in _by_tile(query_rows).items()
-            if tile in candidates
-        ]
-        return pa.Table.from_batches(found, _MATCHES).combine_chunks()
-
-    return _top(stored.cogroup(asking).applyInArrow(match, _MATCH_COLUMNS), k)
+    # A task holds each query's vector and cells, and three numbers for each of its matches.
+    numbers = probing.agg(F.sum(F.size("embedding") + F.size("cells") + 3 * k)).first()[0] or 0
+    if 8 * numbers <= max_broadcast_bytes:
+        return _top(_match_in_place(index, probing.toArrow(), k, tile_rows), k)
+    return _top(_match_by_shuffle(index, probing, k, tile_rows), k)
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int, probes: int, *, tile_rows: int = 1024
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    probes: int,
+    *,
+    tile_rows: int = TILE_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best rows found for each query.
 
@@ -234,7 +229,8 @@ def search(
     score is the exact inner product in double precision, and ties go to the lesser ``vec_id``. Rows
     with the query's own id are no candidates; queries that share an id share one list. A query that
     finds fewer than ``k`` rows probes further, until it has them or has seen all. Without usable
-    rows or queries the result is empty. ``tile_rows`` bounds memory and does not affect the result.
+    rows or queries the result is empty. ``tile_rows`` and ``max_broadcast_bytes`` bound memory, and
+    do not affect the result.
     """
     if k < 1 or probes < 1:
         raise ValueError("k and probes must be at least 1")
@@ -242,7 +238,8 @@ def search(
     waiting, results = _usable(queries).distinct(), []
     while True:
         probes = min(probes, index.hasher.buckets)
-        found = materialize(_probe(index, waiting, k, probes, tile_rows), "neighbours")
+        found = _probe(index, waiting, k, probes, tile_rows, max_broadcast_bytes)
+        found = materialize(found, "neighbours")
         served = found.where(F.col("rank") == k).select("query_id")
         waiting = materialize(waiting.join(served.toDF("vec_id"), "vec_id", "left_anti"), "queries")
         if probes == index.hasher.buckets or waiting.isEmpty():

@@ -3,15 +3,19 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meterlake.llm.cross_polytope import CrossPolytopeHash, hadamard
 from meterlake.llm.queries import nearest_embeddings
-from meterlake.llm.vector_search import build_index, search, tune_probes
+from meterlake.llm.reranking import rerank
+from meterlake.llm.vector_search import MAX_BROADCAST_BYTES, build_index, search, tune_probes
 from tests.llm.corpus import records, sample_rows, table, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
 
+both_ways = pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, 0], ids=["in place", "shuffled"])
+
 
 def inner_product(left, right):
     return float(np.cumsum([a * b for a, b in zip(left, right)])[-1])
@@ -52,6 +56,20 @@ def test_probes_start_at_the_home_cell_and_reach_every_bucket_once():
     assert sorted(probes[0].ravel()) == list(range(3 * 1024))
 
 
+@pytest.mark.parametrize(("batch_rows", "tile_rows"), [(300, 1024), (7, 1024), (100, 4)])
+def test_reranking_is_exact_among_the_rows_that_share_a_cell(batch_rows, tile_rows):
+    rng = np.random.default_rng(3)
+    vectors, cells = (rng.integers(-3, 4, (300, 3)) / 10).tolist(), rng.integers(0, 9, (300, 2))
+    rows = pa.table({"vec_id": range(300), "embedding": vectors, "cells": cells.tolist()})
+    batches = rows.take(rng.permutation(300)).to_batches(batch_rows)
+    expected = []
+    for query in range(30):
+        met = {n: vectors[n] for n in range(300) if set(cells[n]) & set(cells[query])}
+        expected += [(query, *row[2:]) for row in brute_force(met, [query], 5)]
+    found = rerank(rows.slice(0, 30), batches, 5, 3, tile_rows)
+    assert [tuple(row.values()) for row in found.to_pylist()] == expected
+
+
 def test_recall_and_exact_scores_on_the_sample(spark, sample_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in sample_rows(sample_dir, "embeddings")}
     truth = brute_force(vectors, sorted(n for n in vectors if n % 20 == 0), 20)
@@ -68,13 +86,14 @@ def test_unequal_lengths_and_a_crowded_cell_cut_into_tiles(spark):
     rows = table(spark, vectors.items(), SCHEMA)
     index, queries = build_index(rows), rows.where("vec_id % 5 = 0")
     probes = tune_probes(index, queries, 10, sample=40)
-    found = as_tuples(search(index, queries, 10, probes, tile_rows=32))
+    found = as_tuples(search(index, queries, 10, probes, tile_rows=32, max_broadcast_bytes=0))
     assert probes < index.hasher.buckets / 2
     assert recall(found, brute_force(vectors, range(0, 600, 5), 10)) >= 0.9
     assert found == as_tuples(search(index, queries, 10, probes))
 
 
-def test_copies_beyond_the_least_ids_never_change_the_result(spark, several_partitions):
+@both_ways
+def test_copies_beyond_the_least_ids_never_change_the_result(spark, several_partitions, limit):
     rng = np.random.default_rng(2)
     matrix = rng.standard_normal((240, 3))
     matrix[::3] = [4.0, 4.0, 4.0]
@@ -82,16 +101,18 @@ def test_copies_beyond_the_least_ids_never_change_the_result(spark, several_part
     vectors = dict(enumerate(matrix.tolist()))
     rows = table(spark, [*vectors.items(), *[(3, vectors[3])] * 9], SCHEMA)
     index, queries = build_index(rows), rows.where("vec_id % 2 = 0")
-    found = search(index, queries, 4, index.hasher.buckets, tile_rows=32)
+    found = search(index, queries, 4, index.hasher.buckets, tile_rows=32, max_broadcast_bytes=limit)
     assert as_tuples(found) == brute_force(vectors, range(0, 240, 2), 4)
 
 
-def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
+@both_ways
+def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark, limit):
     good = {1: [1.0, 2.0], 2: [1.0, 2.0], 3: [-1.0, -2.0], 4: [3.0], 5: [1.0, 2.0]}
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     listed = [*good.items(), (1, good[1]), (None, [9.0, 9.0]), *enumerate(odd, 10)]
     rows = with_clashing_columns(table(spark, listed, SCHEMA))
-    assert as_tuples(search(build_index(rows), rows, 20, 1)) == brute_force(good, good, 20)
+    found = search(build_index(rows), rows, 20, 1, max_broadcast_bytes=limit)
+    assert as_tuples(found) == brute_force(good, good, 20)
 
 
 def test_an_empty_table_has_no_neighbours(spark):
