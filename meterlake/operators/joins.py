@@ -1,6 +1,7 @@
-"""The choice between broadcasting and shuffling, where file sizes would mislead Spark."""
+"""Joins that hold up where file sizes or hot keys would mislead Spark."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -12,3 +13,14 @@ def broadcast_if_few(table: DataFrame) -> DataFrame:
     a table under its threshold could still take gigabytes of memory.
     """
     return table.hint("broadcast" if table.count() <= MAX_BROADCAST_ROWS else "merge")
+
+
+def attach(rows: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
+    """Left-join a table that has one row per key, matching null with null.
+
+    The null-safe condition also gives both sides a shuffle of their own. Adaptive execution needs
+    that to split a hot key, and a plain join to an aggregate would not have it.
+    """
+    renamed = {key: f"matched_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(facts.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
