@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.expressions import text_of, words_of
 from meterlake.llm.ordered import with_running_totals
-from meterlake.llm.rows import attach, content_key, fetch_rows, unpack
+from meterlake.llm.rows import content_key, fetch_rows, unpack
+from meterlake.operators.joins import attach
 from meterlake.sources.scratch import materialize
 
 # A source's weight from its name and its number, from 1 in code point order with null last.

@@ -32,14 +32,3 @@ def fetch_rows(chosen: DataFrame, source: DataFrame) -> DataFrame:
     """Add to each chosen ``content_key`` the ``row`` of ``source`` that it stands for."""
     distinct = source.select(content_key(), packed()).dropDuplicates(["content_key"])
     return distinct.join(chosen, "content_key")
-
-
-def attach(rows: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
-    """Left-join a table that has one row per key, matching null with null.
-
-    The null-safe condition also gives both sides a shuffle of their own. Adaptive execution needs
-    that to split a hot key, and a plain join to an aggregate would not have it.
-    """
-    renamed = {key: f"matched_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(facts.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from meterlake.llm.batches import text_udf, utf8_of
-from meterlake.llm.components import connected_components
 from meterlake.llm.expressions import text_of
 from meterlake.llm.gray_index import link_fingerprints
-from meterlake.llm.rows import attach, content_key, fetch_rows
+from meterlake.llm.rows import content_key, fetch_rows
+from meterlake.operators.components import connected_components
+from meterlake.operators.joins import attach
 from meterlake.sources.scratch import materialize
 
 SHINGLE_WORDS = 3

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm.components import connected_components
 from meterlake.llm.expressions import lower_ascii, text_of
-from meterlake.llm.rows import attach, packed, unpack
+from meterlake.llm.rows import packed, unpack
 from meterlake.llm.urls import address_of, host_of, path_of, resolve
+from meterlake.operators.components import connected_components
+from meterlake.operators.joins import attach
 from meterlake.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"

@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import portions, sum_over_partitions
-from meterlake.llm.components import connected_components
 from meterlake.llm.ordered import with_adjacent_rows, with_running_totals
 from meterlake.llm.queries.inputs import read
+from meterlake.operators.components import connected_components
 from tests.llm.corpus import arrow_rows, least_connected, plan_of, records, table
 
 
