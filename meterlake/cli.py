@@ -57,8 +57,9 @@ def _build_buildings(args: Namespace) -> None:
 
 def _load_context(args: Namespace) -> None:
     """Load ticket and measure CSV files beside the buildings layer."""
+    spark = build_session()
     context_layer.load_context_layer(
-        build_session(), args.tickets, args.measures, args.store, args.as_of, args.targets
+        spark, args.tickets, args.measures, args.store, args.as_of, args.targets, args.requests
     )
 
 
@@ -176,6 +177,7 @@ def _parser() -> ArgumentParser:
     buildings.add_argument("--metadata", help="default: metadata.csv in the input folder")
     context = command("load-context", _load_context, "tickets measures store")
     context.add_argument("--targets", help="a CSV file of site_id and target_eui")
+    context.add_argument("--requests", help="a CSV file of the help desk's service requests")
     context.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     command("change-rules", _change_rules, "store", rules, output)
     reports = command("reports", _reports, "store", output)

@@ -1,4 +1,4 @@
-"""The context layer: maintenance tickets, efficiency measures and site targets."""
+"""The context layer: maintenance tickets, service requests, efficiency measures and targets."""
 
 import logging
 from datetime import date
@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.functions.parsing import parse_decimal
+from meterlake.functions.parsing import parse_decimal, parse_iso_timestamp
 from meterlake.operators.measures import MEASURE_FIELDS, measure_catalogue
 from meterlake.operators.work_orders import TICKET_FIELDS, ticket_table
 from meterlake.plans.layer import Layer, layer_properties
@@ -20,6 +20,7 @@ NAME = "context"
 _TICKETS = "work_orders"
 _MEASURES = "measures"
 _TARGETS = "site_targets"
+_REQUESTS = "service_requests"
 
 
 def define_context_layer(tickets: DataFrame, measures: DataFrame, targets: DataFrame) -> Layer:
@@ -55,10 +56,15 @@ def stored_targets(store: Store) -> DataFrame:
     return store.read(_TARGETS)
 
 
+def stored_requests(store: Store) -> DataFrame:
+    """The help desk's requests that have been loaded."""
+    return store.read(_REQUESTS)
+
+
 def store_context_layer(
     store: Store, raw_tickets: DataFrame, as_of: date, **tables: DataFrame
 ) -> None:
-    """Replace the stored tickets, and the typed ``measures`` and ``site_targets`` if given."""
+    """Replace the stored tickets, and each other typed table that is given by its name."""
     tables = {_TICKETS: ticket_table(raw_tickets, as_of), **tables}
     with store.transaction() as pending:
         row_counts = {table: pending.replace(table, rows) for table, rows in tables.items()}
@@ -81,6 +87,16 @@ def read_targets(spark: SparkSession, path: str) -> DataFrame:
     return targets.withColumn("target_eui", parse_decimal(targets["target_eui"]))
 
 
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file of ``request_id``, ``building_id``, ``created_at`` and ``description``."""
+    rows = read_table_csv(spark, path, ["request_id", "building_id", "created_at", "description"])
+    typed = {
+        "request_id": rows["request_id"].try_cast("bigint"),
+        "created_at": parse_iso_timestamp(rows["created_at"]),
+    }
+    return rows.withColumns(typed)
+
+
 def load_context_layer(
     spark: SparkSession,
     tickets_path: str,
@@ -88,8 +104,9 @@ def load_context_layer(
     location: str,
     as_of: date,
     targets_path: str | None = None,
+    requests_path: str | None = None,
 ) -> Layer | None:
-    """Load CSV files of tickets, measures and site targets beside the buildings, and publish them.
+    """Load and publish CSV files of tickets, measures, targets and requests beside the buildings.
 
     Tickets without a closing date count as open until ``as_of``. Only the tickets are required. If
     the store does not exist yet, this only warns and returns None.
@@ -105,6 +122,8 @@ def load_context_layer(
         logger.warning("Skipping the measures: %s not found", measures_path)
     if targets_path:
         tables[_TARGETS] = read_targets(spark, targets_path)
+    if requests_path:
+        tables[_REQUESTS] = read_requests(spark, requests_path)
     store_context_layer(store, raw_tickets, as_of, **tables)
     return open_context_layer(spark, location).publish()
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.queries import (
     buildings,
     goals,
+    help_desk,
     household,
     layers,
     learning,
@@ -20,7 +21,7 @@ from meterlake.queries import (
 
 SavedQuery = Callable[[SparkSession, str], DataFrame]
 
-_SUBJECTS = (household, buildings, goals, maintenance, layers, loads, streams, learning)
+_SUBJECTS = (household, buildings, goals, maintenance, help_desk, layers, loads, streams, learning)
 _SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 

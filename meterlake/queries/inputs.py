@@ -92,6 +92,10 @@ class Inputs:
         """Typed maintenance tickets."""
         return ticket_table(self.raw("work_orders"), as_of)
 
+    def requests(self) -> DataFrame:
+        """What tenants reported to the help desk."""
+        return self.raw("service_requests")
+
     def measures(self) -> DataFrame:
         """The catalogue of efficiency measures."""
         return measure_catalogue(self.raw("efficiency_measures"))
@@ -138,6 +142,9 @@ class StoredInputs(Inputs):
     def tickets(self, as_of: date = AS_OF) -> DataFrame:
         return with_days_open(context_layer.stored_tickets(self.store), as_of)
 
+    def requests(self) -> DataFrame:
+        return context_layer.stored_requests(self.store)
+
     def measures(self) -> DataFrame:
         return context_layer.stored_measures(self.store)
 

@@ -36,6 +36,9 @@ SCHEMAS = {
     "efficiency_measures": """
         eem_id bigint, document string, cat_lev1 string, cat_lev2 string, eem_name string
     """,
+    "service_requests": """
+        request_id bigint, building_id string, created_at timestamp_ntz, description string
+    """,
 }
 
 

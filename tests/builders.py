@@ -74,6 +74,12 @@ def update(update_id, changed_at, work_order_id, **fields) -> dict:
     return {"update_id": update_id, "changed_at": at(changed_at), **ticket(work_order_id, **fields)}
 
 
+def service_request(request_id, created, description, building="A") -> dict:
+    """A row of ``service_requests``."""
+    named = {"request_id": request_id, "building_id": building, "description": description}
+    return {**named, "created_at": at(created)}
+
+
 def file_lines(lines, name="gas_cleaned.csv", export=1, first_line_no=0) -> list[dict]:
     """The rows of one file in ``meter_file_lines``."""
     return [

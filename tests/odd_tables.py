@@ -6,7 +6,7 @@ All names and texts here, the corrupted ones included, are made up for the tests
 from datetime import date, datetime, timedelta
 from random import Random
 
-from tests.builders import at, building, file_lines, minute, reading, ticket
+from tests.builders import at, building, file_lines, minute, reading, service_request, ticket
 
 NAN, INF = float("nan"), float("inf")
 
@@ -142,6 +142,12 @@ def _ticket(rng: Random, work_order_id: str) -> dict:
     )
 
 
+def _service_request(rng: Random, request_id: int) -> dict:
+    created = datetime(2017, 3, 1) + timedelta(hours=rng.randrange(50 * 24))
+    moment = rng.choice([created] * 30 + [None, datetime(1969, 12, 31)])
+    return service_request(request_id, moment, _text(rng), rng.choice([*BUILDINGS, None, *"A" * 9]))
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for all input tables."""
     rng = Random(seed)
@@ -167,4 +173,5 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             {"eem_id": 500 - number, "cat_lev1": rng.choice(CATEGORIES), "eem_name": _text(rng)}
             for number in range(200)
         ],
+        "service_requests": [_service_request(rng, 900 - number) for number in range(300)],
     }

@@ -17,8 +17,13 @@ from meterlake.sources.store import Store
 from tests.builders import frame, reading, ticket, values
 from tests.sample_files import MINUTE_FILE, write_export
 
-# A later export, made up for the tests.
+# A later export and two service requests, made up for the tests.
 NEXT_YEAR = "timestamp,A,B.1\n2017-03-01 08:00:00,1,9\n2017-04-01 09:00:00,3,11\n"
+REQUESTS = """request_id,building_id,created_at,description
+7,A,2017-03-01 08:00:00,Pump leaks
+8,A,2017-03-04 09:00:00,"The pump,
+leaks"
+"""
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +33,7 @@ def lake(spark, tmp_path_factory):
     files = {
         "export/2016/electricity_cleaned.csv": NEXT_YEAR,
         "minutes.txt": MINUTE_FILE,
+        "requests.csv": REQUESTS,
         "targets.csv": "site_id,target_eui\nNorth,10\n",
         "measures.csv": "eem_id,document,cat_lev1,cat_lev2,eem_name\n1,,HVAC,,Tune the pump\n",
     }
@@ -38,7 +44,7 @@ def lake(spark, tmp_path_factory):
     context = [exported, f"{folder}/measures.csv", store, "--targets", f"{folder}/targets.csv"]
     assert main(["build-buildings", export, store]) == 0
     assert main(["build-household", f"{folder}/minutes.txt", store, "--tariff", "10"]) == 0
-    assert main(["load-context", *context]) == 0
+    assert main(["load-context", *context, "--requests", f"{folder}/requests.csv"]) == 0
     return store
 
 
@@ -70,6 +76,7 @@ def partition_filters(rows):
         ("work_order_period_consumption", ["priorities=Low"], "priority total_kwh", [("Low", 4)]),
         ("monthly_eui_report", ["month=2017-04"], "month ytd_eui", [(4, approx(10.95))]),
         ("eui_goal_outlook", ["goal=0.5"], "goal_eui paired_days", [(18.25, 0)] * 2),
+        ("reported_faults", ["within_days=3"], "fault_id requests", [(7, 2)]),
         ("yearly_totals", [], "total_cost_eur", [(2.43,)]),
     ],
 )
