@@ -4,14 +4,15 @@ Tenants report a fault many times, in other words and days apart, and maintenanc
 order for it as well. No key ties these reports together, so they are matched by building, date and
 wording. A fault is a chain of matches, which lets it last for months while its wording drifts.
 
-Equal reports of one day are matched as one. The others meet only if they are near in time and share
+Reports of one day that are equal, or differ only in words that no other report uses, such as an
+alarm's serial number, are matched as one. The others meet only if they are near in time and share
 one of their rarest words, which misses no match (Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection", 2008). So a busy building is spread over tasks by date and by word.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.text import distinct_words, empty_to_null
@@ -20,7 +21,7 @@ from meterlake.operators.joins import broadcast_if_few
 from meterlake.sources.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_WORDING = ["building_id", "created_date", "words"]
+_WORDING = ["building_id", "created_date", "n_words", "words", "variant"]
 
 
 @dataclass(frozen=True)
@@ -53,51 +54,61 @@ def _reports(requests: DataFrame, tickets: DataFrame) -> DataFrame:
     return materialize(both.withColumn("report", F.monotonically_increasing_id()), "fault-reports")
 
 
-def _rarest_words(wordings: DataFrame, matching: Matching) -> DataFrame:
-    """The words of each wording that can be the rarest one that it shares with a match.
+def _comparable(reports: DataFrame, matching: Matching) -> DataFrame:
+    """Each report's ``n_words``, and those of its ``words`` that others use too, commonest first.
 
-    If a word is that one, the two share no more than the ``remaining`` words from it on.
+    Reports that agree in both are equally like any third. Unless they are also like each other,
+    ``variant`` keeps them apart.
     """
-    uses = wordings.withColumns({"size": F.size("words"), "word": F.explode("words")}).drop("words")
+    report, n_words = ["report", "building_id", "created_date"], F.col("n_words")
+    uses = reports.dropna(subset=report).select(
+        *report, F.size("words").alias("n_words"), F.explode("words").alias("word")
+    )
     counts = materialize(uses.groupBy("word").count().where(F.col("count") > 1), "shared-words")
-    commonest_first = Window.partitionBy("wording").orderBy(F.desc("count"), "word")
-    remaining = F.col("remaining")
-    rarest = (
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "word")), asc=False)
+    alike = matching.is_similar(F.size("words"), n_words, n_words)
+    comparable = (
         uses.join(broadcast_if_few(counts), "word")
-        .withColumn("remaining", F.row_number().over(commonest_first))
-        .where(matching.is_similar(remaining, F.col("size"), remaining))
+        .groupBy(*report, n_words)
+        .agg(commonest_first["word"].alias("words"))
+        .withColumn("variant", F.when(alike, -1).otherwise(F.col("report")))
     )
-    return materialize(rarest.drop("count"), "rarest-words")
+    return materialize(comparable, "comparable-reports")
 
 
 def _candidates(wordings: DataFrame, matching: Matching) -> DataFrame:
-    """Pairs of wordings, ``left`` and ``right``, among which are all that match."""
-    rarest, day = _rarest_words(wordings, matching), F.unix_date("created_date")
+    """Pairs of wordings, ``left`` and ``right``, among which are all that match.
+
+    If a word is the rarest that two wordings share, they share no more words than its ``rank``.
+    """
+    rank, day = F.col("position") + 1, F.unix_date("created_date")
+    uses = wordings.select("*", F.posexplode("words").alias("position", "word"))
+    rarest = uses.where(matching.is_similar(rank, F.col("n_words"), rank))
     period = F.floor(day / (matching.within_days + 1))
-    use = F.struct("wording", "size", "remaining", day.alias("day"))
+    use = F.struct("wording", "n_words", rank.alias("rank"), day.alias("day"))
     earlier, later = (
         rarest.select("building_id", "word", F.explode(periods).alias("period"), use.alias(side))
         for side, periods in (("a", F.array(period)), ("b", F.array(period, period - 1)))
     )
     a, b = F.col("a"), F.col("b")
     return (
-        earlier.join(later, ["building_id", "word", "period"])
+        earlier.join(later.hint("merge"), ["building_id", "word", "period"])
         .where((b.day - a.day).between(0, matching.within_days))
         .where((a.day < b.day) | (a.wording < b.wording))
-        .where(matching.is_similar(F.least(a.remaining, b.remaining), a["size"], b["size"]))
+        .where(matching.is_similar(F.least(a.rank, b.rank), a.n_words, b.n_words))
         .select(a.wording.alias("left"), b.wording.alias("right"))
         .distinct()
     )
 
 
 def _matches(wordings: DataFrame, matching: Matching) -> DataFrame:
-    words = wordings.select("wording", "words")
-    shared = F.size(F.array_intersect("left_words", "right_words"))
+    texts, a, b = wordings.select("wording", F.struct("n_words", "words")), F.col("a"), F.col("b")
+    shared = F.size(F.array_intersect(a.words, b.words))
     return (
         _candidates(wordings, matching)
-        .join(words.toDF("left", "left_words"), "left")
-        .join(words.toDF("right", "right_words"), "right")
-        .where(matching.is_similar(shared, F.size("left_words"), F.size("right_words")))
+        .join(texts.toDF("left", "a"), "left")
+        .join(texts.toDF("right", "b"), "right")
+        .where(matching.is_similar(shared, a.n_words, b.n_words))
     )
 
 
@@ -114,13 +125,16 @@ def match_reports(
     without a building, a date or a word is a fault of its own, and one without an id is ignored.
     """
     reports = _reports(requests, tickets)
-    comparable = reports.dropna(subset=_WORDING).where(F.size("words") > 0)
+    comparable = _comparable(reports, matching)
     wordings = comparable.groupBy(*_WORDING).agg(F.min("report").alias("wording"))
     wordings = materialize(wordings, "wordings")
     chains = connected_components(_matches(wordings, matching)).toDF("wording", "chain")
+    faults = comparable.join(wordings.join(chains, "wording", "left"), _WORDING).select(
+        "report", F.coalesce("chain", "wording").alias("fault")
+    )
     matched = (
-        reports.join(wordings.join(chains, "wording", "left"), _WORDING, "left")
-        .withColumn("fault", F.coalesce("chain", "wording", "report"))
-        .drop("words", "chain", "wording", "report")
+        reports.join(faults, "report", "left")
+        .withColumn("fault", F.coalesce("fault", "report"))
+        .drop("words", "report")
     )
     return materialize(matched, "matched-reports")

@@ -99,6 +99,14 @@ def test_matching_on_rare_words_finds_what_all_pairs_would(spark):
     assert sorted(values(found, "request_id", "fault_id")) == list(enumerate(expected))
 
 
+def test_a_flood_of_numbered_alarms_is_one_fault_but_short_numbered_notes_are_not(spark):
+    notes = ["Room a1", "Room a2", "No heat b1", "No heat b2", "No heat"]
+    alarms = [f"Chiller pressure alarm number {number}" for number in range(30_000)]
+    requests = [service_request(n, "2017-01-01", text) for n, text in enumerate(notes + alarms)]
+    found = values(faults.reported_faults(matched(spark, requests)), "fault_id", "requests")
+    assert sorted(found) == [(0, 1), (1, 1), (2, 3), (5, 30_000)]
+
+
 @pytest.mark.parametrize("settings", [{"within_days": -1}, {"similarity": 0}, {"similarity": 1.1}])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError, match="must be"):
