@@ -20,6 +20,11 @@ def on_the_hour(readings: DataFrame) -> DataFrame:
     return readings.withColumn("ts", hour_start(F.to_date("ts"), F.hour("ts")))
 
 
+def hours_of_day() -> Column:
+    """The array of the hours 0 to 23."""
+    return F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
+
+
 def per_hour(aggregate: str) -> Column:
     """The array of a SQL aggregate for each hour of the day, which ``{hour}`` stands for."""
     each_hour = (aggregate.format(hour=hour) for hour in range(HOURS_PER_DAY))
@@ -64,7 +69,7 @@ def unpack_days(days: DataFrame) -> DataFrame:
     """A row for each ``hour`` and ``ts`` of packed days, with every array cut to that hour."""
     values = {name: F.get(name, "hour") for name, kind in days.dtypes if kind.startswith("array")}
     return (
-        days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
+        days.withColumn("hour", F.explode(hours_of_day()))
         .withColumns({**values, "ts": F.timestamp_add("HOUR", "hour", "day_start")})
         .drop("day_start")
     )

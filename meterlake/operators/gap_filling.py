@@ -4,69 +4,140 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.dates import whole_hours_between
+from meterlake.functions.numeric import array_sum
 from meterlake.operators.buildings import METER_KEY, finite_readings
-from meterlake.operators.day_rows import HOURS_PER_DAY, on_the_hour, pack_current_days, unpack_days
+from meterlake.operators.day_rows import (
+    HOURS_PER_DAY,
+    hours_of_day,
+    on_the_hour,
+    pack_current_days,
+    unpack_days,
+)
 
 MEASURED, INTERPOLATED, PROFILE = "measured", "interpolated", "profile"
 
-_HOURS_PER_WEEK = 7 * HOURS_PER_DAY
 
+def _is_missing(hour: Column) -> Column:
+    return F.isnull(F.get("kwh", hour))
 
-def _hours_within_reach(readings: DataFrame, reach_days: int) -> DataFrame:
-    """Every hour of a meter's days, and of its missing days up to ``reach_days`` after one of them.
 
-    Nothing further into a gap can be estimated, so a stray date does not make centuries of rows.
+def _number(hour: Column) -> Column:
+    return F.col("day") * HOURS_PER_DAY + hour
+
+
+def _measurement(hour: Column) -> Column:
+    """The running ``number`` and the ``kwh`` of an hour of a packed day; null without an hour."""
+    point = F.struct(_number(hour).alias("number"), F.get("kwh", hour).alias("kwh"))
+    return F.when(hour.isNotNull(), point)
+
+
+def _last_before(hour: Column | int) -> Column:
+    measured = F.filter(hours_of_day(), lambda other: (other < hour) & ~_is_missing(other))
+    return _measurement(F.array_max(measured))
+
+
+def _first_after(hour: Column | int) -> Column:
+    measured = F.filter(hours_of_day(), lambda other: (other > hour) & ~_is_missing(other))
+    return _measurement(F.array_min(measured))
+
+
+def _days_within_reach(readings: DataFrame, reach_days: int) -> DataFrame:
+    """A meter's packed days, and the missing ones with a packed day within reach on both sides.
+
+    Each has the nearest measurement ``before`` and ``after`` it. Nothing further into a gap can be
+    estimated, so a stray date does not make centuries of rows.
     """
-    days = pack_current_days(on_the_hour(finite_readings(readings)), METER_KEY)
-    following = F.lead("day_start").over(Window.partitionBy(*METER_KEY).orderBy("day_start"))
-    missing = F.least(F.zeroifnull(F.datediff(following, "day_start") - 1), F.lit(reach_days))
-    later = F.col("days_later")
-    return unpack_days(
-        days.withColumn("missing", missing)
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), "missing")))
+    in_order = Window.partitionBy(*METER_KEY).orderBy("day")
+    days = (
+        pack_current_days(on_the_hour(finite_readings(readings)), METER_KEY)
+        .select(*METER_KEY, F.unix_date(F.to_date("day_start")).alias("day"), "kwh")
+        .withColumns({"first": _first_after(-1), "last": _last_before(HOURS_PER_DAY)})
+        .withColumns(
+            {
+                "before": F.lag("last").over(in_order),
+                "after": F.lead("first").over(in_order),
+                "days_to_next": F.lead("day").over(in_order) - F.col("day"),
+            }
+        )
+    )
+    to_next, later = F.col("days_to_next"), F.col("days_later")
+    missing = F.least(F.zeroifnull(to_next - 1), F.lit(reach_days))
+    return (
+        days.withColumn("days_later", F.explode(F.sequence(F.lit(0), missing)))
+        .where((later == 0) | (to_next - later <= reach_days))
         .select(
             *METER_KEY,
-            F.timestamp_add("DAY", later, "day_start").alias("day_start"),
+            (F.col("day") + later).alias("day"),
             F.when(later == 0, F.col("kwh")).alias("kwh"),
+            F.when(later == 0, F.col("before")).otherwise(F.col("last")).alias("before"),
+            "after",
         )
     )
 
 
+def _interpolated(short_gap_hours: int) -> Column:
+    """For each hour of a day that lies in a short gap, its value on the line across that gap."""
+
+    def gap_around(hour: Column) -> Column:
+        before = F.coalesce(_last_before(hour), "before").alias("before")
+        after = F.coalesce(_first_after(hour), "after").alias("after")
+        return F.when(_is_missing(hour), F.struct(before, after))
+
+    def on_the_line(gap: Column, hour: Column) -> Column:
+        before, after = gap.before, gap.after
+        span = after.number - before.number
+        kwh = before.kwh + (after.kwh - before.kwh) * ((_number(hour) - before.number) / span)
+        return F.when(span <= short_gap_hours + 1, kwh)
+
+    return F.transform(F.transform(hours_of_day(), gap_around), on_the_line)
+
+
+def _profile(hour: Column) -> Column:
+    """A missing hour's mean over the ``earlier`` and ``later`` days, if both sides have it."""
+    earlier, later = (
+        F.array_compact(F.transform(side, lambda day: day[hour])) for side in ("earlier", "later")
+    )
+    both = F.concat(earlier, later)
+    is_covered = _is_missing(hour) & (F.size(earlier) > 0) & (F.size(later) > 0)
+    return F.when(is_covered, array_sum(both) / F.size(both))
+
+
 def fill_gaps(readings: DataFrame, short_gap_hours: int = 2, weeks: int = 4) -> DataFrame:
     """Each meter's measured and estimated hours, with their ``origin``.
 
     An hour's measurement is the reading received last, and the highest on a tie. A short gap is
     bridged by a straight line. In a longer one, an hour gets the mean of the same hour in the
     ``weeks`` before and after, if both sides have one. Estimates are made from measurements only.
+
+    All windows run over packed days. Spark sizes their tasks by those few rows, so sorting the
+    hours that they unpack to would overfill a task.
     """
-    number, kwh, before, after = map(F.col, ("number", "kwh", "before", "after"))
-    series = Window.partitionBy(*METER_KEY).rowsBetween(Window.unboundedPreceding, 0)
-    nearest = F.last(F.when(kwh.isNotNull(), F.struct(number, kwh)), ignorenulls=True)
-    same_hour = Window.partitionBy(*METER_KEY, F.pmod(number, _HOURS_PER_WEEK)).orderBy(number)
-
-    def over_weeks(aggregate: Column, first: int, last: int) -> Column:
-        frame = same_hour.rangeBetween(first * _HOURS_PER_WEEK, last * _HOURS_PER_WEEK)
-        return aggregate.over(frame)
-
-    span = after.number - before.number
-    on_the_line = before.kwh + (after.kwh - before.kwh) * ((number - before.number) / span)
-    thinner_side = F.least(over_weeks(F.count(kwh), -weeks, -1), over_weeks(F.count(kwh), 1, weeks))
-    origins = {
-        MEASURED: kwh,
-        INTERPOLATED: F.when(span <= short_gap_hours + 1, on_the_line),
-        PROFILE: F.col("profile"),
+    same_weekday = Window.partitionBy(*METER_KEY, "weekday").orderBy("day")
+    sides = {"earlier": (-7 * weeks, -7), "later": (7, 7 * weeks)}
+    neighbours = {
+        side: F.collect_list("kwh").over(same_weekday.rangeBetween(*reach))
+        for side, reach in sides.items()
     }
-    labels = (F.when(value.isNotNull(), name) for name, value in origins.items())
+    days = (
+        _days_within_reach(readings, max(7 * weeks, short_gap_hours // HOURS_PER_DAY))
+        .withColumn("weekday", F.pmod("day", F.lit(7)))
+        .withColumns(neighbours)
+        .select(
+            *METER_KEY,
+            F.date_from_unix_date("day").cast("timestamp_ntz").alias("day_start"),
+            F.col("kwh").alias(MEASURED),
+            _interpolated(short_gap_hours).alias(INTERPOLATED),
+            F.transform(hours_of_day(), _profile).alias(PROFILE),
+        )
+    )
+    origins = (MEASURED, INTERPOLATED, PROFILE)
+    labels = (F.when(F.isnotnull(origin), origin) for origin in origins)
     return (
-        _hours_within_reach(readings, max(7 * weeks, short_gap_hours // HOURS_PER_DAY))
-        .withColumn("number", F.unix_date(F.to_date("ts")) * HOURS_PER_DAY + F.col("hour"))
-        .withColumn("before", nearest.over(series.orderBy(number)))
-        .withColumn("after", nearest.over(series.orderBy(number.desc())))
-        .withColumn("profile", F.when(thinner_side > 0, over_weeks(F.avg(kwh), -weeks, weeks)))
+        unpack_days(days)
         .select(
             *METER_KEY,
             "ts",
-            F.coalesce(*origins.values()).alias("kwh"),
+            F.coalesce(*origins).alias("kwh"),
             F.coalesce(*labels).alias("origin"),
         )
         .where(F.isnotnull("origin"))
