@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.dates import hour_start, whole_hours_between
 from meterlake.functions.numeric import exceeds
 from meterlake.operators.buildings import METER_KEY, finite_readings, meter_days, valid_readings
-from meterlake.operators.day_rows import on_the_hour, pack_days, unpack_days
+from meterlake.operators.day_rows import HOURS_PER_DAY, hours_of_day, on_the_hour, pack_days
 
 # A series that deviates less than this is taken to be constant.
 MIN_DEVIATION_KWH = 1e-6
@@ -65,26 +65,56 @@ def meter_outages(readings: DataFrame) -> DataFrame:
     )
 
 
+def _steady_stretches(readings: DataFrame, min_hours: int) -> DataFrame:
+    """The stretches of one positive value within a day that can be part of a long enough run.
+
+    A shorter stretch than ``min_hours`` can only if it touches midnight, so a working meter leaves
+    two rows a day.
+    """
+    hourly = on_the_hour(finite_readings(readings))
+    days = pack_days(hourly, METER_KEY, lowest="min(kwh)", highest="max(kwh)")
+    steady = F.zip_with("lowest", "highest", lambda low, high: F.when(low == high, low))
+
+    def is_change(hour: Column) -> Column:
+        return ~F.get("steady", hour).eqNullSafe(F.get("steady", hour - 1))
+
+    start = F.col("start")
+    end = F.coalesce(F.get("changes", F.col("position") + 1), F.lit(HOURS_PER_DAY))
+    return (
+        days.withColumn("steady", steady)
+        .withColumn("changes", F.filter(hours_of_day(), is_change))
+        .select("*", F.posexplode_outer("changes").alias("position", "start"))
+        .where((start == 0) | (end == HOURS_PER_DAY) | (end - start >= min_hours))
+        .select(
+            *METER_KEY,
+            F.get("steady", start).alias("stuck_kwh"),
+            F.timestamp_add("HOUR", start, "day_start").alias("start_ts"),
+            (end - start).alias("hours"),
+        )
+        .where(F.col("stuck_kwh") > 0)
+    )
+
+
 def stuck_meter_runs(readings: DataFrame, min_hours: int = 12) -> DataFrame:
     """Runs of ``min_hours`` clock hours or more in which a meter repeated one positive value.
 
     That is what a frozen logger does. An hour without a reading, or with two different ones, ends
     a run. Zero is left out, since many meters rightly rest for months.
     """
-    hourly = on_the_hour(finite_readings(readings))
-    days = pack_days(hourly, METER_KEY, stuck_kwh="min(kwh)", highest="max(kwh)")
-    hours = unpack_days(days.repartition(*METER_KEY))
     same_value = [*METER_KEY, "stuck_kwh"]
-    # Consecutive hours keep the same distance from their row numbers.
-    number = F.row_number().over(Window.partitionBy(*same_value).orderBy("ts"))
+    in_order = Window.partitionBy(*same_value).orderBy("start_ts")
+    # The ends of adjoining stretches keep the same distance from the running total of their hours.
+    so_far = F.sum("hours").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        hours.where((F.col("stuck_kwh") == F.col("highest")) & (F.col("stuck_kwh") > 0))
-        .withColumn("run", F.timestamp_add("HOUR", -number, "ts"))
+        _steady_stretches(readings, min_hours)
+        .withColumn("so_far", so_far)
+        .withColumn("end_ts", F.timestamp_add("HOUR", F.col("hours") - 1, "start_ts"))
+        .withColumn("run", F.timestamp_add("HOUR", -F.col("so_far"), "end_ts"))
         .groupBy(*same_value, "run")
         .agg(
-            F.min("ts").alias("start_ts"),
-            F.max("ts").alias("end_ts"),
-            F.count("*").alias("stuck_hours"),
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("hours").alias("stuck_hours"),
         )
         .where(F.col("stuck_hours") >= min_hours)
         .drop("run")

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from meterlake.operators import gap_filling
+from meterlake.operators import diagnostics, gap_filling
 from tests.builders import at, frame, reading, values
 
 
@@ -35,3 +35,16 @@ def test_gaps_are_filled_across_midnight_without_sorting_single_hours(spark, pla
     assert sorted(values(estimates, "ts")) == [(hour(23),), (hour(24),)]
     after_unpacking, *_ = re.split(r"Generate explode.*\[hour#", plan_of(series))
     assert "Sort" not in after_unpacking
+
+
+@pytest.mark.parametrize("min_hours", [1, 2, 12, 27])
+def test_stuck_runs_are_joined_from_stretches_and_not_from_single_hours(spark, plan_of, min_hours):
+    runs = [(1.0, 0, 0), (2.0, 1, 12), (3.0, 13, 13), (2.0, 14, 22), (4.0, 23, 48), (4.0, 50, 51)]
+    feed = hourly_feed(spark, {n: kwh for kwh, first, last in runs for n in range(first, last + 1)})
+    found = diagnostics.stuck_meter_runs(feed, min_hours)
+    assert values(found.orderBy("start_ts"), "stuck_kwh", "start_ts", "end_ts", "stuck_hours") == [
+        (kwh, hour(first), hour(last), last - first + 1)
+        for kwh, first, last in runs
+        if last - first + 1 >= min_hours
+    ]
+    assert not re.search(r"Generate explode.*\[hour#", plan_of(found))
