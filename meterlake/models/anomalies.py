@@ -10,6 +10,7 @@ from meterlake.functions.numeric import is_finite
 from meterlake.operators.buildings import METER_KEY, finite_readings, with_attributes
 from meterlake.operators.day_rows import HOURS_PER_DAY, on_the_hour, pack_days
 from meterlake.operators.joins import broadcast_if_few
+from meterlake.operators.task_sizes import task_count
 from meterlake.sources.store import Store
 
 NORMAL_LOADS = "normal_loads"
@@ -20,6 +21,8 @@ _ATTRIBUTES = ("site_id", "primaryspaceusage")
 # to Sunday. Two more stand for all weekdays and for both weekend days, and back up the thin slots.
 _SEASONS, _DAYS = 4, 9
 _SATURDAY, _ALL_WEEKDAYS, _WHOLE_WEEKEND = 5, 7, 8
+# Pooling sorts the slots several times over, and a task holds all those sorts at once.
+_SLOTS_PER_TASK = 200_000
 
 # A slot with fewer readings borrows its normal load from the same hour in other slots.
 _MIN_READINGS = 5
@@ -50,6 +53,7 @@ def _slot_statistics(readings: DataFrame) -> DataFrame:
     """Every slot of every meter, with zeros for the slots that have no readings.
 
     Repeated readings of an hour count as their mean, so the calendar bounds a meter's history.
+    Even the shortest history turns into all slots, so the number of meters sets that of the tasks.
     """
 
     def days_of(kind: Column) -> Column:
@@ -64,8 +68,10 @@ def _slot_statistics(readings: DataFrame) -> DataFrame:
     weekday = F.weekday("day_start")
     kinds = F.array(_day_kind("day_start", weekday), _day_kind("day_start", _broad_day(weekday)))
     day = F.struct(kinds.alias("kinds"), "kwh")
+    slots = readings.select(*METER_KEY).distinct().count() * _SEASONS * _DAYS * HOURS_PER_DAY
     return (
         pack_days(on_the_hour(finite_readings(readings)), METER_KEY, kwh="avg(kwh)")
+        .repartition(task_count(readings.sparkSession, slots, _SLOTS_PER_TASK), *METER_KEY)
         .groupBy(*METER_KEY)
         .agg(F.collect_list(day).alias("history"))
         .select(*METER_KEY, _for_each(_SEASONS * _DAYS, days_of).alias("kind", "days"))

@@ -4,7 +4,9 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from meterlake.models import anomalies
 from meterlake.operators import diagnostics, gap_filling
 from tests.builders import at, frame, reading, values
 
@@ -48,3 +50,12 @@ def test_stuck_runs_are_joined_from_stretches_and_not_from_single_hours(spark, p
         if last - first + 1 >= min_hours
     ]
     assert not re.search(r"Generate explode.*\[hour#", plan_of(found))
+
+
+def test_many_meters_with_short_histories_are_not_learnt_in_one_task(spark, store):
+    feed = frame(spark, "meter_readings", [reading(hour(0), 1.0, str(n)) for n in range(500)])
+    anomalies.learn_normal_loads(feed, frame(spark, "building_metadata", []), store)
+    meters = store.read(anomalies.NORMAL_LOADS).where("slot = 0")
+    per_task = meters.select(F.input_file_name().alias("file")).groupBy("file").count()
+    counts = [count for (count,) in values(per_task, "count")]
+    assert sum(counts) == 500 and max(counts) <= 250
