@@ -15,6 +15,16 @@ def broadcast_if_few(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if table.count() <= MAX_BROADCAST_ROWS else "merge")
 
 
+def narrow_if_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Only the rows with one of the stored ``keys`` if those are few, and else all rows.
+
+    It spares a later shuffle the rows that cannot matter, but never costs a shuffle itself.
+    """
+    if keys.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "semi")
+
+
 def attach(rows: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
     """Left-join a table that has one row per key, matching null with null.
 

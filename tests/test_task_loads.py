@@ -2,13 +2,18 @@
 
 import re
 from datetime import timedelta
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meterlake.models import anomalies
-from meterlake.operators import diagnostics, gap_filling
-from tests.builders import at, frame, reading, values
+from meterlake.operators import diagnostics, gap_filling, joins
+from meterlake.queries import loads
+from tests.builders import at, file_lines, frame, reading, values
+
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def hour(number):
@@ -59,3 +64,37 @@ def test_many_meters_with_short_histories_are_not_learnt_in_one_task(spark, stor
     per_task = meters.select(F.input_file_name().alias("file")).groupBy("file").count()
     counts = [count for (count,) in values(per_task, "count")]
     assert sum(counts) == 500 and max(counts) <= 250
+
+
+class Write(NamedTuple):
+    table: str
+    plan: str
+    open_files: int
+
+
+@pytest.fixture
+def writes(spark, configure, monkeypatch, plan_of):
+    """The writes that a test makes, in a session with Spark's default number of open files."""
+    configure({OPEN_FILES: "0"})
+    spark.conf.unset(OPEN_FILES)
+    made, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        open_files = int(writer._df.sparkSession.conf.get(OPEN_FILES))
+        made.append(Write(path.split("/")[-2], plan_of(writer._df), open_files))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return made
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_a_backfill_shuffles_whole_days(land, resume, writes, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    # The file contents are made up for the test. Building A has two columns.
+    lines = ["timestamp,A,A", f"{hour(1)},64,", f"{hour(0)},32,", f"{hour(1)},1,2"]
+    older = ["timestamp,A", f"{hour(1.5)},4", "", "", f"{hour(1)},128"]
+    land("meter_file_lines", *file_lines(lines, export=2), *file_lines(older, export=1))
+    land("meter_readings", reading(hour(0), 1.0, meter="gas"), reading(hour(30), 8.0, meter="gas"))
+    assert values(resume(loads.meter_backfill_merge)) == [("A", "gas", 2, 2, 1, 1, 15)]
+    assert not any("hashpartitioning(ts#" in write.plan for write in writes)
