@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.dates import whole_hours_between
 from meterlake.operators.buildings import METER_KEY, READING_KEY, finite_readings, with_attributes
-from meterlake.operators.joins import broadcast_if_few
+from meterlake.operators.joins import narrow_if_few
+from meterlake.operators.task_sizes import task_count
 from meterlake.sources.store import PERIOD, Store, Transaction
 from meterlake.streaming.sink import start_stream
 
@@ -20,27 +21,34 @@ SITE_CLOCKS = "site_clocks"
 
 _SITE_DAY_SUMS = ("total_kwh", "readings_count", "late_readings")
 _REPORTING_METER = ["source_site", *METER_KEY]
+_READINGS_PER_TASK = 1_000_000
 
 
 def _seen_on_the_same_days(pending: Transaction, batch: DataFrame) -> DataFrame:
-    """The earlier readings of the batch's meter days; for a small batch, the rest stay in place."""
+    """The earlier readings of the batch's meter days; for a large batch, all of their periods."""
     meter_day = ["date", *METER_KEY]
     days = pending.hold(batch.withColumn("date", F.to_date("ts")).select(*meter_day).distinct())
     seen = pending.read(SEEN, pending.touched_periods(SEEN, days, "date"))
-    return seen.withColumn("date", F.to_date("ts")).join(broadcast_if_few(days), meter_day, "semi")
+    return narrow_if_few(seen.withColumn("date", F.to_date("ts")), days)
 
 
 def _news(pending: Transaction, batch: DataFrame) -> DataFrame:
-    """The batch's readings that are new, or that were late so far and turn out to be on time."""
+    """The batch's readings that are new, or that were late so far and turn out to be on time.
+
+    One shuffle by ranges both brings copies together and gathers the periods for writing. It keeps
+    a meter's hours side by side, where they compress well and add up to days within a task.
+    """
     copies = batch.withColumn("was_late", F.lit(None).cast("boolean"))
     if SEEN in pending:
         seen = _seen_on_the_same_days(pending, batch).withColumn("was_late", F.col("is_late"))
         copies = copies.unionByName(seen.select(*copies.columns))
+    tasks = task_count(pending.spark, copies.count(), _READINGS_PER_TASK)
     return (
-        copies.groupBy(*READING_KEY, "kwh")
+        copies.withColumn(PERIOD, pending.period("ts"))
+        .repartitionByRange(tasks, PERIOD, *METER_KEY, "ts")
+        .groupBy(*READING_KEY, "kwh", PERIOD)
         .agg(F.bool_and("is_late").alias("is_late"), F.bool_and("was_late").alias("was_late"))
         .where(~F.col("is_late").eqNullSafe(F.col("was_late")))
-        .withColumn(PERIOD, pending.period("ts"))
     )
 
 
@@ -77,7 +85,7 @@ def start_site_daily(
     """
 
     def apply_batch(pending: Transaction, batch: DataFrame) -> None:
-        pending.append(SEEN, _news(pending, batch), partition_by=PERIOD)
+        pending.append(SEEN, _news(pending, batch), partition_by=PERIOD, gathered=True)
         _add_to_site_days(pending, pending.last_written(SEEN), buildings)
 
     is_late = F.col("received_at") > F.col("ts") + late_after

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from meterlake.models import anomalies
 from meterlake.operators import diagnostics, gap_filling, joins
-from meterlake.queries import loads
-from tests.builders import at, file_lines, frame, reading, values
+from meterlake.queries import loads, streams
+from meterlake.streaming import meter_feed
+from tests.builders import at, building, file_lines, frame, reading, values
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -98,3 +99,15 @@ def test_a_backfill_shuffles_whole_days(land, resume, writes, monkeypatch, broad
     land("meter_readings", reading(hour(0), 1.0, meter="gas"), reading(hour(30), 8.0, meter="gas"))
     assert values(resume(loads.meter_backfill_merge)) == [("A", "gas", 2, 2, 1, 1, 15)]
     assert not any("hashpartitioning(ts#" in write.plan for write in writes)
+
+
+def test_a_large_batch_of_the_feed_is_shuffled_once(land, resume, writes, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    land("building_metadata", building("A"), building("B"))
+    land("meter_readings", reading(hour(0), 1.0, received=hour(99)), reading(hour(0), 2.0, "B"))
+    resume(streams.stream_site_daily)
+    land("meter_readings", reading(hour(0), 1.0), *[reading(hour(0), 4.0, received=hour(99))] * 2)
+    site_days = resume(streams.stream_site_daily)
+    assert values(site_days, "total_kwh", "readings_count", "late_readings") == [(7, 3, 1)]
+    plans = [write.plan for write in writes if write.table == meter_feed.SEEN]
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
