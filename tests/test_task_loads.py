@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from meterlake.models import anomalies
 from meterlake.operators import diagnostics, gap_filling, joins
-from meterlake.queries import loads, streams
+from meterlake.plans import meter_table
+from meterlake.queries import goals, loads, streams
 from meterlake.sources.store import Transaction
 from meterlake.streaming import meter_feed
 from tests.builders import at, building, file_lines, frame, minute, reading, values
@@ -125,3 +126,16 @@ def test_a_stream_of_minute_rows_caches_only_their_hours(land, resume, monkeypat
     land("household_readings", *(minute(f"2007-01-01 08:{number:02}") for number in range(60)))
     assert values(resume(streams.stream_household_hourly), "readings_count") == [(60,)]
     assert held == [1]
+
+
+def open_files(writes, table):
+    """For each write to a table, the partitions that a task can write without sorting its rows."""
+    return [write.open_files for write in writes if write.table == table]
+
+
+def test_a_restatement_stores_its_readings_without_sorting_them(spark, land, resume, writes):
+    land("building_metadata", building("A"))
+    land("meter_readings", reading("2017-01-02", 1.0), reading("2017-02-02", 2.0))
+    assert sorted(values(resume(goals.monthly_eui_restatement), "current_kwh")) == [(1,), (2,)]
+    assert open_files(writes, meter_table.READINGS) == [40]
+    assert spark.conf.get(OPEN_FILES, None) is None
