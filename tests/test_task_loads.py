@@ -139,3 +139,14 @@ def test_a_restatement_stores_its_readings_without_sorting_them(spark, land, res
     assert sorted(values(resume(goals.monthly_eui_restatement), "current_kwh")) == [(1,), (2,)]
     assert open_files(writes, meter_table.READINGS) == [40]
     assert spark.conf.get(OPEN_FILES, None) is None
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, 40), ("2", 2)])
+def test_loads_are_stored_unsorted_within_the_sessions_limit(
+    spark, land, resume, writes, configure, chosen, used
+):
+    configure({OPEN_FILES: chosen} if chosen else {})
+    land("meter_readings", *(reading(hour(24 * day), 1.0) for day in range(9)))
+    assert resume(loads.meter_readings_upsert).count() == 9
+    assert open_files(writes, meter_table.READINGS) == [used] * 3
+    assert spark.conf.get(OPEN_FILES, None) == chosen
