@@ -25,7 +25,9 @@ def _ingest(pending: Transaction, files: MeterFiles) -> None:
         arrived = files.listing.select(*FILE_KEY)
         again = broadcast_if_few(pending.hold(pending.read(LEDGER).join(arrived, FILE_KEY, "semi")))
         files = MeterFiles(*(part.join(again, FILE_KEY, "left_anti") for part in files))
-    pending.append(STAGING, stage_meter_files(files, keep=FILE_KEY), partition_by="meter_type")
+    staged = stage_meter_files(files, keep=FILE_KEY)
+    # There are so few meter types that a task can write to all of them at once.
+    pending.append(STAGING, staged, partition_by="meter_type", gathered=True)
     pending.append(LEDGER, file_ledger(files, pending.last_written(STAGING)))
 
 

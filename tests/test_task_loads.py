@@ -13,7 +13,7 @@ from meterlake.operators import diagnostics, gap_filling, joins
 from meterlake.plans import meter_table
 from meterlake.queries import goals, loads, streams
 from meterlake.sources.store import Transaction
-from meterlake.streaming import meter_feed
+from meterlake.streaming import meter_feed, meter_files
 from tests.builders import at, building, file_lines, frame, minute, reading, values
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -150,3 +150,11 @@ def test_loads_are_stored_unsorted_within_the_sessions_limit(
     assert resume(loads.meter_readings_upsert).count() == 9
     assert open_files(writes, meter_table.READINGS) == [used] * 3
     assert spark.conf.get(OPEN_FILES, None) == chosen
+
+
+def test_the_cells_of_wide_files_are_staged_without_sorting_them(land, resume, writes):
+    # The file contents are made up for the test.
+    lines = ["timestamp,A,B", "2016-01-01 00:00:00,1,2"]
+    land("meter_file_lines", *file_lines(lines), *file_lines(lines, name="steam_cleaned.csv"))
+    assert values(resume(streams.stream_meter_file_ingest), "staged_rows") == [(2,), (2,)]
+    assert open_files(writes, meter_files.STAGING) == [40]
