@@ -51,20 +51,35 @@ def pack_days(
     )
 
 
-def pack_current_days(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Packed ``kwh`` and ``received_at`` of the reading received last; the highest wins a tie.
+def pack_deliveries(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Packed ``kwh`` for each ``received_at`` of a day; the highest, where an hour has several."""
+    return pack_days(readings, [*keys, "received_at"], kwh="max(kwh)")
 
-    Meters deliver whole days, so each delivery is packed first and the deliveries are then
-    compared hour by hour. Readings that arrive one by one give the same result, more slowly.
+
+def merge_deliveries(
+    deliveries: DataFrame, keys: Sequence[str], also: Sequence[Column] = ()
+) -> DataFrame:
+    """Packed ``kwh`` and ``received_at`` of each hour's last delivery.
+
+    The aggregates in ``also`` span all of the day's rows.
     """
-    deliveries = pack_days(readings, [*keys, "received_at"], kwh="max(kwh)")
     if_delivered = " FILTER (WHERE kwh[{hour}] IS NOT NULL)"
     return deliveries.groupBy("day_start", *keys).agg(
         per_hour("max_by(kwh[{hour}], received_at)" + if_delivered).alias("kwh"),
         per_hour("max(received_at)" + if_delivered).alias("received_at"),
+        *also,
     )
 
 
+def pack_current_days(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Packed ``kwh`` and ``received_at`` of the reading received last; the highest wins a tie.
+
+    Meters deliver whole days, so each delivery is packed first and the deliveries are then
+    compared hour by hour. Readings that arrive one by one give the same result, more slowly.
+    """
+    return merge_deliveries(pack_deliveries(readings, keys), keys)
+
+
 def unpack_days(days: DataFrame) -> DataFrame:
     """A row for each ``hour`` and ``ts`` of packed days, with every array cut to that hour."""
     values = {name: F.get(name, "hour") for name, kind in days.dtypes if kind.startswith("array")}

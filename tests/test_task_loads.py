@@ -152,6 +152,32 @@ def test_loads_are_stored_unsorted_within_the_sessions_limit(
     assert spark.conf.get(OPEN_FILES, None) == chosen
 
 
+def test_neither_a_large_load_nor_a_large_stored_day_is_merged_in_one_task(
+    spark, store, writes, configure
+):
+    def upsert(load_id, feed):
+        counts = meter_table.upsert_readings(store, feed, load_id)
+        files = meter_table.stored_readings(store).select(F.input_file_name().alias("file"))
+        assert max(values(files.groupBy("file").count(), "count")) < (60_000,)
+        return counts
+
+    configure({"spark.sql.shuffle.partitions": "1"})
+    meters = spark.range(110_000).select(F.col("id").cast("string").alias("building_id"))
+    fleet = meters.crossJoin(hourly_feed(spark, {0: 1.0}).drop("building_id"))
+    assert upsert("fleet", fleet) == {"inserted": 110_000, "updated": 0, "rejected": 0}
+    late = [
+        reading(hour(0), 0.5, "7", received=hour(99)),
+        reading(hour(0), 9.0, "8", received=hour(1)),
+        reading(hour(1), 2.0, "8"),
+    ]
+    counts = upsert("late", frame(spark, "meter_readings", late))
+    assert counts == {"inserted": 1, "updated": 1, "rejected": 0}
+    amounts = meter_table.stored_readings(store).groupBy("kwh").count()
+    assert dict(values(amounts)) == {0.5: 1, 1.0: 109_999, 2.0: 1}
+    plans = [write.plan for write in writes if write.table == meter_table.READINGS]
+    assert ["Sort" in plan for plan in plans] == [False, False]
+
+
 def test_the_cells_of_wide_files_are_staged_without_sorting_them(land, resume, writes):
     # The file contents are made up for the test.
     lines = ["timestamp,A,B", "2016-01-01 00:00:00,1,2"]
